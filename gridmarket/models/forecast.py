@@ -168,6 +168,8 @@ def _backtest(
     prices = checkpoint(prices)
     is_test = clock.reads_from(F.col("ts_utc"), as_wall_clock(as_date(cutoff)))
     typical = TypicalDay.learn(prices.where(~is_test))
+    if typical is None and prices.isEmpty():
+        return prices.withColumn(output, F.lit(None).cast("double"))
     if typical is None:
         raise ValueError(f"there are no day-ahead prices before {as_date(cutoff)} to learn from")
     featured = checkpoint(with_features(prices, typical))

@@ -3,19 +3,19 @@ WITH plausible_prices AS (
   SELECT node, timezone('UTC', intervalstarttime) AS ts_utc,
          timezone('America/Los_Angeles', intervalstarttime) AS local_time, avg(lmp) AS price
   FROM energy_prices
-  WHERE market_run_id = 'DAM' AND lmp BETWEEN -150 AND 2000
+  WHERE market_run_id = 'DAM' AND NOT isnan(lmp) AND lmp BETWEEN -150 AND 2000
   GROUP BY node, intervalstarttime
 ),
 demand AS (
   SELECT date_trunc('hour', timezone('UTC', interval_start_utc)) AS hour_start,
-         avg(nullif("load", 'NaN')) AS load_mw
+         avg(if(isnan("load"), NULL, "load")) AS load_mw
   FROM area_load
   WHERE baa_id = 'MAIN'
   GROUP BY ALL
 ),
 supply AS (
   SELECT date_trunc('hour', timezone('UTC', interval_start_utc)) AS hour_start,
-         avg(nullif(solar, 'NaN')) AS solar, avg(nullif(wind, 'NaN')) AS wind
+         avg(if(isnan(solar), NULL, solar)) AS solar, avg(if(isnan(wind), NULL, wind)) AS wind
   FROM fuel_mix
   WHERE baa_id = 'MAIN'
   GROUP BY ALL

@@ -14,7 +14,7 @@ spreads AS (
   HAVING count(*) >= 8
 ),
 regulation AS (
-  SELECT opr_dt AS local_date, avg(nullif(reg_up + reg_down, 'NaN')) AS reg
+  SELECT opr_dt AS local_date, avg(if(isnan(reg_up + reg_down), NULL, reg_up + reg_down)) AS reg
   FROM as_prices
   WHERE market_run_id = 'DAM' AND anc_region = 'AS_SYSTEM_EXP'
   GROUP BY ALL

@@ -3,7 +3,7 @@ WITH plausible_prices AS (
   SELECT node, timezone('UTC', intervalstarttime) AS ts_utc,
          timezone('America/Los_Angeles', intervalstarttime) AS local_time, avg(lmp) AS price
   FROM energy_prices
-  WHERE market_run_id = 'DAM' AND lmp BETWEEN -150 AND 2000
+  WHERE market_run_id = 'DAM' AND NOT isnan(lmp) AND lmp BETWEEN -150 AND 2000
   GROUP BY node, intervalstarttime
 ),
 hours AS (

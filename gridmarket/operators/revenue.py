@@ -49,7 +49,7 @@ def per_capacity(
     """
     return (
         df.join(daily_capacity(capacity, norm), "local_date", "left")
-        .withColumns({name: F.try_divide(df[f"`{name}`"], "capacity") for name in columns})
+        .withColumns({name: F.try_divide(name, "capacity") for name in columns})
         .drop("capacity")
     )
 
@@ -106,13 +106,16 @@ def wide_index(
         raise ValueError("too many services for one column each; use long_index instead")
     names = [{ANCILLARY: "ancillary", "": "unlabelled"}.get(name, name) for name in services]
     earned = service_revenue(revenue, grouping).withColumn("local_time", clock.local_time("ts_utc"))
-    sums = [
-        total(F.when(F.col("service") == service, F.col("revenue"))).alias(name)
-        for service, name in zip(services, names)
-    ]
-    local_date = F.col("local_time").cast("date").alias("local_date")
-    wide = earned.groupBy("local_time").agg(local_date, *sums)
-    return per_capacity(wide, capacity, names, norm).drop("local_date")
+    # Services may differ only in case, which Spark cannot tell apart, so they are named last.
+    sums = {
+        f"_{n}": total(F.when(F.col("service") == service, F.col("revenue")))
+        for n, service in enumerate(services)
+    }
+    wide = earned.groupBy("local_time").agg(
+        F.col("local_time").cast("date").alias("local_date"),
+        *(value.alias(slot) for slot, value in sums.items()),
+    )
+    return per_capacity(wide, capacity, list(sums), norm).drop("local_date").toDF("local_time", *names)
 
 
 def long_index(

@@ -69,8 +69,9 @@ class DateRange:
     def covers(self, other: DateRange) -> bool:
         return self.first <= other.first and other.final <= self.final
 
-    def intersect(self, other: DateRange) -> DateRange:
-        return DateRange(max(self.first, other.first), min(self.final, other.final))
+    def on_wall_clock(self) -> Period:
+        """The stretch between the two local midnights."""
+        return Period.of(f"{self.first}..{self.final}", self.first, self.final, closed=False)
 
     def has_date(self, day: Column) -> Column:
         return (day >= self.first) & (day < self.final)

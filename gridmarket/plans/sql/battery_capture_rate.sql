@@ -14,7 +14,7 @@ spreads AS (
   HAVING count(*) >= 8
 ),
 capacities AS (
-  SELECT resource_id, nullif(net_dependable_capacity, 'NaN') AS capacity
+  SELECT resource_id, if(isnan(net_dependable_capacity), NULL, net_dependable_capacity) AS capacity
   FROM master_list
   WHERE snapshot_date = DATE '2025-06-30'
   QUALIFY row_number() OVER (PARTITION BY resource_id ORDER BY row_no) = 1
@@ -31,7 +31,7 @@ benchmarks AS (
   GROUP BY resource_id, local_date, capacity
 ),
 earned AS (
-  SELECT resource_id, date AS local_date, sum(coalesce(nullif(revenue, 'NaN'), 0)) AS revenue
+  SELECT resource_id, date AS local_date, sum(coalesce(if(isnan(revenue), NULL, revenue), 0)) AS revenue
   FROM index_revenue
   WHERE ends_with(market, ' energy')
   GROUP BY ALL

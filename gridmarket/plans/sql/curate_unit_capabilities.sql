@@ -4,7 +4,7 @@ WITH registry AS (
   FROM unit_capabilities
 )
 SELECT resource_id, energy_source,
-       nullif(net_dependable_capacity, 'NaN') AS net_dependable_capacity,
+       if(isnan(net_dependable_capacity), NULL, net_dependable_capacity) AS net_dependable_capacity,
        CASE WHEN regexp_full_match(trim(cod, ' '), pattern)
             THEN TRY_CAST(left(trim(cod, ' '), 19) AS TIMESTAMP) END AS cod,
        CASE WHEN regexp_full_match(trim(valid_from, ' '), pattern)

@@ -2,7 +2,7 @@
 WITH prices AS (
   SELECT CASE market_run_id WHEN 'DAM' THEN 'da' ELSE 'rt' END AS market, node,
          timezone('America/Los_Angeles', intervalstarttime) AS local_time,
-         intervalstarttime AS instant, nullif(lmp, 'NaN') AS lmp
+         intervalstarttime AS instant, if(isnan(lmp), NULL, lmp) AS lmp
   FROM energy_prices
   WHERE market_run_id IN ('DAM', 'RTM')
 ),

@@ -10,14 +10,14 @@ settlements AS (
          split_part(market, ' ', 1) AS run,
          CASE WHEN strpos(market, ' ') > 0 THEN substr(market, strpos(market, ' ') + 1) ELSE '' END
              AS rest,
-         coalesce(nullif(revenue, 'NaN'), 0) AS revenue
+         coalesce(if(isnan(revenue), NULL, revenue), 0) AS revenue
   FROM index_revenue
 ),
 earnings AS (
   SELECT ts_utc, local_time, revenue,
          CASE WHEN rest <> 'energy' THEN 'as' WHEN run = 'ifm' THEN 'da_energy' ELSE 'rt_energy' END
              AS service,
-         nullif(nullif(mw_capacity, 'NaN'), 0) AS capacity
+         nullif(if(isnan(mw_capacity), NULL, mw_capacity), 0) AS capacity
   FROM settlements LEFT JOIN index_capacity ON local_time::DATE = index_capacity.date
 ),
 revenues AS (
@@ -30,7 +30,7 @@ revenues AS (
 prices AS (
   SELECT 'da' AS market, node,
          timezone('America/Los_Angeles', intervalstarttime) AS local_time,
-         intervalstarttime AS instant, nullif(lmp, 'NaN') AS lmp
+         intervalstarttime AS instant, if(isnan(lmp), NULL, lmp) AS lmp
   FROM energy_prices
   WHERE market_run_id = 'DAM' AND node = 'DGAP_CISO-APND'
 ),
@@ -91,14 +91,14 @@ durations AS (
 ),
 demand AS (
   SELECT baa_id, timezone('America/Los_Angeles', interval_start_utc) AS local_time,
-         nullif("load", 'NaN') AS load_mw
+         if(isnan("load"), NULL, "load") AS load_mw
   FROM area_load
   WHERE baa_id = 'MAIN'
 ),
 supply AS (
   SELECT baa_id, timezone('America/Los_Angeles', interval_start_utc) AS local_time,
-         nullif(solar, 'NaN') AS solar,
-         coalesce(nullif(solar, 'NaN'), 0) + coalesce(nullif(wind, 'NaN'), 0) AS solar_wind
+         if(isnan(solar), NULL, solar) AS solar,
+         coalesce(if(isnan(solar), NULL, solar), 0) + coalesce(if(isnan(wind), NULL, wind), 0) AS solar_wind
   FROM fuel_mix
   WHERE baa_id = 'MAIN'
 ),
@@ -130,7 +130,7 @@ net AS (
 ),
 regulation_means AS (
   SELECT period, CASE market_run_id WHEN 'DAM' THEN 'da' ELSE 'rt' END AS market,
-         avg(nullif(reg_up, 'NaN')) AS reg_up, avg(nullif(reg_down, 'NaN')) AS reg_down
+         avg(if(isnan(reg_up), NULL, reg_up)) AS reg_up, avg(if(isnan(reg_down), NULL, reg_down)) AS reg_down
   FROM as_prices JOIN periods
     ON timezone('America/Los_Angeles', intervalstarttime) BETWEEN opens AND closes
   WHERE market_run_id = 'RTM' OR (market_run_id = 'DAM' AND anc_region = 'AS_SYSTEM_EXP')
@@ -138,8 +138,8 @@ regulation_means AS (
 ),
 awards AS (
   SELECT period, unnest(['da', 'rt']) AS market,
-         coalesce(sum(nullif(volume_mw, 'NaN')) FILTER (v.market = 'ifm ru'), 0) AS up_volume,
-         coalesce(sum(nullif(volume_mw, 'NaN')) FILTER (v.market = 'ifm rd'), 0) AS down_volume
+         coalesce(sum(if(isnan(volume_mw), NULL, volume_mw)) FILTER (v.market = 'ifm ru'), 0) AS up_volume,
+         coalesce(sum(if(isnan(volume_mw), NULL, volume_mw)) FILTER (v.market = 'ifm rd'), 0) AS down_volume
   FROM periods LEFT JOIN index_volume AS v
     ON timezone('America/Los_Angeles', "timestamp") BETWEEN opens AND closes
   GROUP BY period

@@ -1,6 +1,6 @@
 -- Registered battery capacity beside the index's, day by day.
 WITH versions AS (
-  SELECT resource_id, baa_id, nullif(net_dependable_capacity, 'NaN') AS capacity,
+  SELECT resource_id, baa_id, if(isnan(net_dependable_capacity), NULL, net_dependable_capacity) AS capacity,
          TRY_CAST(regexp_extract(cod, '^\d{4}-\d\d-\d\d') AS DATE) AS cod,
          TRY_CAST(regexp_extract(valid_from, '^\d{4}-\d\d-\d\d') AS DATE) AS valid_from,
          TRY_CAST(regexp_extract(valid_to, '^\d{4}-\d\d-\d\d') AS DATE) AS valid_to
@@ -22,6 +22,6 @@ totals AS (
   FROM days LEFT JOIN in_force USING (day)
   GROUP BY ALL
 )
-SELECT day AS local_date, n_batteries, registry_mw, nullif(mw_capacity, 'NaN') AS index_mw,
+SELECT day AS local_date, n_batteries, registry_mw, if(isnan(mw_capacity), NULL, mw_capacity) AS index_mw,
        index_mw / nullif(registry_mw, 0) AS index_share
 FROM totals LEFT JOIN index_capacity ON day = index_capacity.date

@@ -1,6 +1,6 @@
 -- Existing and new capacity from each period's latest index capacity.
 WITH readings AS (
-  SELECT date, nullif(mw_capacity, 'NaN') AS capacity
+  SELECT date, if(isnan(mw_capacity), NULL, mw_capacity) AS capacity
   FROM index_capacity
   WHERE date >= DATE '2021-01-01'
 ),

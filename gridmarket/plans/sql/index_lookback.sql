@@ -5,14 +5,14 @@ WITH settlements AS (
          split_part(market, ' ', 1) AS run,
          CASE WHEN strpos(market, ' ') > 0 THEN substr(market, strpos(market, ' ') + 1) ELSE '' END
              AS rest,
-         coalesce(nullif(revenue, 'NaN'), 0) AS revenue
+         coalesce(if(isnan(revenue), NULL, revenue), 0) AS revenue
   FROM index_revenue
 ),
 earnings AS (
   SELECT ts_utc, local_time, revenue,
          CASE WHEN rest <> 'energy' THEN 'as' WHEN run = 'ifm' THEN 'da_energy' ELSE 'rt_energy' END
              AS service,
-         nullif(nullif(mw_capacity, 'NaN'), 0) AS capacity
+         nullif(if(isnan(mw_capacity), NULL, mw_capacity), 0) AS capacity
   FROM settlements LEFT JOIN index_capacity ON local_time::DATE = index_capacity.date
 ),
 months AS (

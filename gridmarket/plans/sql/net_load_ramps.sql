@@ -1,12 +1,12 @@
 -- Each area's daily net-load extremes and steepest three-hour rise.
 WITH demand AS (
-  SELECT baa_id, interval_start_utc, avg(nullif("load", 'NaN')) AS load_mw
+  SELECT baa_id, interval_start_utc, avg(if(isnan("load"), NULL, "load")) AS load_mw
   FROM area_load
   GROUP BY ALL
 ),
 supply AS (
-  SELECT baa_id, interval_start_utc, coalesce(avg(nullif(solar, 'NaN')), 0) AS solar,
-         coalesce(avg(nullif(wind, 'NaN')), 0) AS wind
+  SELECT baa_id, interval_start_utc, coalesce(avg(if(isnan(solar), NULL, solar)), 0) AS solar,
+         coalesce(avg(if(isnan(wind), NULL, wind)), 0) AS wind
   FROM fuel_mix
   GROUP BY ALL
 ),

@@ -6,7 +6,7 @@ WITH periods AS (
 ),
 regulation_means AS (
   SELECT period, CASE market_run_id WHEN 'DAM' THEN 'da' ELSE 'rt' END AS market,
-         avg(nullif(reg_up, 'NaN')) AS reg_up, avg(nullif(reg_down, 'NaN')) AS reg_down
+         avg(if(isnan(reg_up), NULL, reg_up)) AS reg_up, avg(if(isnan(reg_down), NULL, reg_down)) AS reg_down
   FROM as_prices JOIN periods
     ON timezone('America/Los_Angeles', intervalstarttime) BETWEEN opens AND closes
   WHERE market_run_id = 'RTM' OR (market_run_id = 'DAM' AND anc_region = 'AS_SYSTEM_EXP')
@@ -14,8 +14,8 @@ regulation_means AS (
 ),
 awards AS (
   SELECT period, unnest(['da', 'rt']) AS market,
-         coalesce(sum(nullif(volume_mw, 'NaN')) FILTER (v.market = 'ifm ru'), 0) AS up_volume,
-         coalesce(sum(nullif(volume_mw, 'NaN')) FILTER (v.market = 'ifm rd'), 0) AS down_volume
+         coalesce(sum(if(isnan(volume_mw), NULL, volume_mw)) FILTER (v.market = 'ifm ru'), 0) AS up_volume,
+         coalesce(sum(if(isnan(volume_mw), NULL, volume_mw)) FILTER (v.market = 'ifm rd'), 0) AS down_volume
   FROM periods LEFT JOIN index_volume AS v
     ON timezone('America/Los_Angeles', "timestamp") BETWEEN opens AND closes
   GROUP BY period

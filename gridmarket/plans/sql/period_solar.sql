@@ -6,8 +6,8 @@ WITH periods AS (
 ),
 supply AS (
   SELECT baa_id, timezone('America/Los_Angeles', interval_start_utc) AS local_time,
-         nullif(solar, 'NaN') AS solar,
-         coalesce(nullif(solar, 'NaN'), 0) + coalesce(nullif(wind, 'NaN'), 0) AS solar_wind
+         if(isnan(solar), NULL, solar) AS solar,
+         coalesce(if(isnan(solar), NULL, solar), 0) + coalesce(if(isnan(wind), NULL, wind), 0) AS solar_wind
   FROM fuel_mix
 ),
 solar_hours AS (

@@ -10,7 +10,7 @@ nodes AS (
   WHERE snapshot_date = DATE '2025-06-30' AND resource_id IN (FROM resources)
 )
 SELECT node, timezone('UTC', intervalstarttime) AS intervalstarttime, opr_dt,
-       nullif(lmp, 'NaN') AS lmp, nullif(congestion_price, 'NaN') AS congestion_price
+       if(isnan(lmp), NULL, lmp) AS lmp, if(isnan(congestion_price), NULL, congestion_price) AS congestion_price
 FROM energy_prices
 WHERE market_run_id = 'DAM' AND opr_dt >= DATE '2025-01-01' AND opr_dt < DATE '2025-07-01'
   AND node IN (FROM nodes)

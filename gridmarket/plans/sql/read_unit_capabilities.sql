@@ -1,5 +1,5 @@
 -- The raw plant registry.
 SELECT resource_id, energy_source,
-       nullif(net_dependable_capacity, 'NaN') AS net_dependable_capacity,
+       if(isnan(net_dependable_capacity), NULL, net_dependable_capacity) AS net_dependable_capacity,
        cod, valid_from, valid_to, baa_id
 FROM unit_capabilities

@@ -1,7 +1,7 @@
 -- Load by hour, day, month and quarter, with empty bins.
 WITH demand AS (
   SELECT baa_id, timezone('America/Los_Angeles', interval_start_utc) AS local_time,
-         nullif("load", 'NaN') AS load_mw
+         if(isnan("load"), NULL, "load") AS load_mw
   FROM area_load
 ),
 repeated AS (

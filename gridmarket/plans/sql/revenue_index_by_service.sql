@@ -5,7 +5,7 @@ WITH settlements AS (
          split_part(market, ' ', 1) AS run,
          CASE WHEN strpos(market, ' ') > 0 THEN substr(market, strpos(market, ' ') + 1) ELSE '' END
              AS rest,
-         coalesce(nullif(revenue, 'NaN'), 0) AS revenue
+         coalesce(if(isnan(revenue), NULL, revenue), 0) AS revenue
   FROM index_revenue
 ),
 coded AS (
@@ -20,7 +20,7 @@ cells AS (
   FROM (SELECT DISTINCT local_time FROM sums)
 )
 SELECT local_time, service,
-       coalesce(revenue, 0) / nullif(nullif(mw_capacity, 'NaN'), 0) AS revenue_per_mw
+       coalesce(revenue, 0) / nullif(if(isnan(mw_capacity), NULL, mw_capacity), 0) AS revenue_per_mw
 FROM cells
 LEFT JOIN sums USING (local_time, service)
 LEFT JOIN index_capacity ON local_time::DATE = index_capacity.date

@@ -5,11 +5,11 @@ WITH settlements AS (
          split_part(market, ' ', 1) AS run,
          CASE WHEN strpos(market, ' ') > 0 THEN substr(market, strpos(market, ' ') + 1) ELSE '' END
              AS rest,
-         coalesce(nullif(revenue, 'NaN'), 0) AS revenue
+         coalesce(if(isnan(revenue), NULL, revenue), 0) AS revenue
   FROM index_revenue
 ),
 storage AS (
-  SELECT date, nullif(nullif(mwh_capacity, 'NaN'), 0) AS capacity FROM index_capacity
+  SELECT date, nullif(if(isnan(mwh_capacity), NULL, mwh_capacity), 0) AS capacity FROM index_capacity
 )
 SELECT local_time,
        sum(CASE rest WHEN 'energy' THEN revenue ELSE 0 END) / capacity AS energy,

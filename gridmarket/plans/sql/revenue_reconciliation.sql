@@ -1,11 +1,11 @@
 -- Settled revenue beside volume times price, per battery, label and day.
 WITH award_prices AS (
-  SELECT "timestamp", resource_id, market, avg(nullif(price, 'NaN')) AS price
+  SELECT "timestamp", resource_id, market, avg(if(isnan(price), NULL, price)) AS price
   FROM index_price
   GROUP BY ALL
 ),
 valued AS (
-  SELECT resource_id, market, date, nullif(volume_mw, 'NaN') * price * period_length / 60 AS worth
+  SELECT resource_id, market, date, if(isnan(volume_mw), NULL, volume_mw) * price * period_length / 60 AS worth
   FROM index_volume LEFT JOIN award_prices USING ("timestamp", resource_id, market)
 ),
 expected AS (
@@ -15,7 +15,7 @@ expected AS (
   GROUP BY ALL
 ),
 settled AS (
-  SELECT resource_id, market, date, sum(nullif(revenue, 'NaN')) AS settled_revenue
+  SELECT resource_id, market, date, sum(if(isnan(revenue), NULL, revenue)) AS settled_revenue
   FROM index_revenue
   GROUP BY ALL
 )

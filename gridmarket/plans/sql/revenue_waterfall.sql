@@ -5,7 +5,7 @@ WITH settlements AS (
          split_part(market, ' ', 1) AS run,
          CASE WHEN strpos(market, ' ') > 0 THEN substr(market, strpos(market, ' ') + 1) ELSE '' END
              AS rest,
-         coalesce(nullif(revenue, 'NaN'), 0) AS revenue
+         coalesce(if(isnan(revenue), NULL, revenue), 0) AS revenue
   FROM index_revenue
 ),
 coded AS (
@@ -13,7 +13,7 @@ coded AS (
   FROM settlements
 ),
 worth AS (
-  SELECT service, local_time, revenue / nullif(nullif(mw_capacity, 'NaN'), 0) AS worth
+  SELECT service, local_time, revenue / nullif(if(isnan(mw_capacity), NULL, mw_capacity), 0) AS worth
   FROM coded LEFT JOIN index_capacity ON local_time::DATE = index_capacity.date
   WHERE service <> 'ruc_energy'
 ),

@@ -7,7 +7,7 @@ WITH stacked AS (
   SELECT 'index_price' AS source_table, * FROM index_price
 )
 SELECT source_table, timezone('UTC', "timestamp") AS ts_utc, date AS local_date, resource_id, market,
-       nullif(revenue, 'NaN') AS revenue, timezone('UTC', ingested_at) AS ingested_at,
-       nullif(volume_mw, 'NaN') AS volume_mw, period_length,
-       nullif(price, 'NaN') AS price, price_unit
+       if(isnan(revenue), NULL, revenue) AS revenue, timezone('UTC', ingested_at) AS ingested_at,
+       if(isnan(volume_mw), NULL, volume_mw) AS volume_mw, period_length,
+       if(isnan(price), NULL, price) AS price, price_unit
 FROM stacked

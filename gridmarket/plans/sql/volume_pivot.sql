@@ -1,7 +1,7 @@
 -- Awarded MW per start time, one column per label.
 WITH awards AS (
   SELECT timezone('America/Los_Angeles', "timestamp") AS local_time, market,
-         coalesce(nullif(volume_mw, 'NaN'), 0) AS mw
+         coalesce(if(isnan(volume_mw), NULL, volume_mw), 0) AS mw
   FROM index_volume
   WHERE regexp_full_match(market, '(ifm|fmm) (energy|ru|rd|sr|nsr)|(rtd|ruc) energy')
 )

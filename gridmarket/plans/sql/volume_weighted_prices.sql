@@ -1,6 +1,6 @@
 -- Monthly volume-weighted selling and buying prices per label.
 WITH award_prices AS (
-  SELECT "timestamp", resource_id, market, avg(nullif(price, 'NaN')) AS price
+  SELECT "timestamp", resource_id, market, avg(if(isnan(price), NULL, price)) AS price
   FROM index_price
   GROUP BY ALL
 ),

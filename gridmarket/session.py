@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # INT96, Spark's default, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column expression slows plan building severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 Item = TypeVar("Item")

@@ -32,11 +32,15 @@ def is_ignored(name: str) -> bool:
     return name.rpartition("/")[2] in ("", ".DS_Store")
 
 
+def csv_header(content: bytes) -> list[str]:
+    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", errors="replace", newline="")
+    return next(filter(None, csv.reader(text)), [])
+
+
 def read_csv(content: bytes) -> pa.Table:
     """Headed UTF-8 CSV as text columns. Quoted fields may hold commas and line breaks."""
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    header = next(filter(None, csv.reader(text)), None)
-    if header is None:
+    header = csv_header(content)
+    if not header:
         raise ValueError("the file is empty")
     return arrow_csv.read_csv(
         pa.py_buffer(content + b"\n"),

@@ -11,10 +11,12 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gridmarket.functions import clock
 from gridmarket.operators.frames import literal_rows, stack
@@ -25,6 +27,7 @@ from gridmarket.sources.decoding import (
     REJECTED,
     FileDecoder,
     Reader,
+    csv_header,
     is_ignored,
     read_any,
 )
@@ -35,6 +38,12 @@ from gridmarket.sources.schemas import SchemaError, TableSchema, quoted
 LARGE_FILE_BYTES = 128 * 1024 * 1024
 MAX_EXTRA_COLUMNS = 1_000
 
+# Enough of a file to tell its format and read a CSV header.
+_HEAD_BYTES = 100_000
+
+# Spark's error conditions that blame a file's content rather than the cluster.
+_DAMAGE_CONDITIONS = ("CANNOT_READ_FILE_FOOTER", "MALFORMED_RECORD_IN_PARSING")
+
 _NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*\z"
 
 
@@ -210,21 +219,42 @@ def _extra_columns(rows: DataFrame) -> Mapping[str, str]:
 
 
 def _read_large_file(spark: SparkSession, file: FileInfo, schema: TableSchema) -> Delivery:
-    """Read one file natively. Damage beyond its header fails the job instead of the file."""
-    path = escape_glob(file.path)
-    if FileSystem(spark, file.path).read(file.path, len(PARQUET_MAGIC)) == PARQUET_MAGIC:
-        rows = spark.read.parquet(path)
-    else:
-        text = spark.read.csv(path, header=True, multiLine=True, escape='"', mode="FAILFAST")
-        others = [name for name in text.columns if name not in schema.columns]
-        extra = F.map_from_arrays(F.lit(others), F.array(*map(quoted, others))).alias("extra")
-        kinds = {**(_extra_columns(text.select(extra)) if others else {}), **schema.columns}
-        rows = text.select(
-            *(parse_text(quoted(c), kinds.get(c, "string")).alias(c) for c in text.columns)
-        )
+    """Read one file with Spark's own readers, which split Parquet and stream CSV."""
+    path, head = escape_glob(file.path), FileSystem(spark, file.path).read(file.path, _HEAD_BYTES)
     try:
+        if head.startswith(PARQUET_MAGIC):
+            rows = _parse_texts(spark.read.parquet(path), schema.columns)
+        else:
+            rows = _read_large_csv(spark, path, csv_header(head), schema)
         rows, verdict = schema.conform(rows), (file.name, OK, None)
-    except SchemaError as error:
-        rows, verdict = rows.select().limit(0), (file.name, REJECTED, str(error))
+    except (SchemaError, Py4JJavaError, PySparkException) as error:
+        damage = next((name for name in _DAMAGE_CONDITIONS if name in str(error)), None)
+        if not damage and not isinstance(error, SchemaError):
+            raise
+        rows, verdict = spark.range(0).select(), (file.name, REJECTED, damage or str(error))
     verdicts = literal_rows(spark, [verdict], "file_name string, status string, reason string")
     return Delivery(rows.withColumn("file_name", F.lit(file.name)), verdicts)
+
+
+def _read_large_csv(
+    spark: SparkSession, path: str, header: list[str], schema: TableSchema
+) -> DataFrame:
+    texts = StructType([StructField(name, StringType()) for name in header])
+    options = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
+    # Left to detect CRLF, Spark would also rewrite the line breaks inside quoted fields.
+    text = spark.read.csv(path, texts, lineSep="\n", **options).withColumns(
+        {last: F.regexp_replace(quoted(last), r"\r\z", "") for last in header[-1:]}
+    )
+    # This pass parses every line, so damage shows before any row is used.
+    if not text.where(F.concat_ws("", "*").contains("\N{REPLACEMENT CHARACTER}")).isEmpty():
+        raise SchemaError("the file is not valid UTF-8")
+    kinds = dict(schema.columns)
+    if others := [name for name in header if name not in kinds]:
+        extra = F.map_from_arrays(F.lit(others), F.array(*map(quoted, others)))
+        kinds.update(_extra_columns(text.select(extra.alias("extra"))))
+    return _parse_texts(text, kinds)
+
+
+def _parse_texts(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    texts = (name for name, stored in df.dtypes if stored == "string")
+    return df.withColumns({name: parse_text(quoted(name), kinds.get(name, "string")) for name in texts})

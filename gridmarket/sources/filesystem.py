@@ -35,6 +35,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is absent."""
         if not self.exists(folder):

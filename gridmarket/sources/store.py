@@ -2,7 +2,7 @@
 
 Layout under the store's root:
 
-    cleaned/<table>    the cleaned table, partitioned by month
+    cleaned/<table>    the cleaned table, partitioned by local month
     landing/<table>    raw files that someone dropped in, in any supported format
     pulled/<table>     raw Parquet saved from the warehouse, if pulls are landed
     rejected/<table>   the landed files that could not be used, with the reason
@@ -12,11 +12,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from gridmarket.functions import clock
 from gridmarket.market import Market
@@ -88,7 +87,7 @@ class CuratedStore(MarketSource):
 
         def serve(market: Market | None) -> DataFrame:
             def raw() -> DataFrame:
-                return self._raw(dataset, market, selection, reuse_pull=not rebuild)
+                return self._raw(dataset, market, selection, fresh=rebuild)
 
             return self.materialize(dataset.table_name(market), dataset, selection, raw, rebuild)
 
@@ -108,13 +107,14 @@ class CuratedStore(MarketSource):
             rows = _with_month(dataset.clean(raw()), dataset)
             table.replace(rows, _sort_order(dataset), properties=selection.to_json())
         rows = table.read()
-        if dataset.monthly and selection.dates:
-            months = replace(selection.dates, first=selection.dates.first.replace(day=1))
-            rows = rows.where(months.has_date(F.col(MONTH)))
+        # An operating day can be wrong by any amount, so it is left to Parquet's statistics.
+        if dataset.monthly and selection.dates and dataset.time != "operating_date":
+            first_month = (selection.dates.first - timedelta(days=1)).replace(day=1)
+            rows = rows.where(DateRange(first_month, selection.dates.final).has_date(F.col(MONTH)))
         return selection.apply(rows, dataset.time).drop(MONTH)
 
     def refresh_month(self, name: str, month: DateLike, market: str | None = None) -> None:
-        """Rebuild one month of a cleaned table from fresh raw rows. Other months stay untouched."""
+        """Rebuild one local month of a cleaned table from fresh raw rows, leaving the others."""
         dataset, days = dataset_named(name), DateRange.month(month)
         if not dataset.monthly:
             raise ValueError(f"dataset {name} is not stored by month; rebuild it instead")
@@ -123,8 +123,11 @@ class CuratedStore(MarketSource):
             if not table.exists():
                 raise MissingSourceError(f"there is no cleaned table to refresh at {table.path}")
             held = Selection.from_json(table.properties())
-            wanted = replace(held, dates=days.intersect(held.dates or days))
-            rows = dataset.clean(self._raw(dataset, each, wanted, reuse_pull=False))
+            rows = dataset.clean(self._raw(dataset, each, held, fresh=True))
+            if "ts_utc" in rows.columns:
+                rows = rows.where(days.on_wall_clock().has_instant(F.col("ts_utc")))
+            else:
+                rows = rows.where(days.has_date(F.col(dataset.time)))
             table.replace_partitions(_with_month(rows, dataset), [days.first], _sort_order(dataset))
 
     def table(self, table_name: str, dataset: Dataset) -> Table:
@@ -150,8 +153,9 @@ class CuratedStore(MarketSource):
         return str(self.landing.get(table_name) or f"{self.root}/landing/{table_name}")
 
     def _raw(
-        self, dataset: Dataset, market: Market | None, selection: Selection, reuse_pull: bool = True
+        self, dataset: Dataset, market: Market | None, selection: Selection, fresh: bool = False
     ) -> DataFrame:
+        """Raw rows from landed files, an earlier pull or the warehouse. ``fresh`` bypasses pulls."""
         table_name, market_name = dataset.table_name(market), market and market.name
         folder = self._landing_folder(table_name)
         pulled = Table(self.spark, f"{self.root}/pulled/{table_name}")
@@ -159,7 +163,7 @@ class CuratedStore(MarketSource):
         if self.landing.get(table_name) or has_files(self.spark, folder):
             rows = self.accept(table_name, read_files(self.spark, folder, dataset.schema))
             rows = rows if dataset.keeps_file_name else rows.drop("file_name")
-        elif reuse_pull and _holds(pulled, selection):
+        elif not fresh and _holds(pulled, selection):
             rows = pulled.read()
         elif self.warehouse is None:
             raise MissingSourceError(
@@ -168,7 +172,7 @@ class CuratedStore(MarketSource):
             )
         else:
             rows = self.warehouse.raw(dataset.name, market_name, selection)
-            if self.land_pulls:
+            if self.land_pulls and not fresh:
                 pulled.replace(rows, properties=selection.to_json())
                 rows = pulled.read()
         return select_raw(rows, dataset, market_name, selection)
@@ -181,8 +185,7 @@ def _holds(table: Table, selection: Selection) -> bool:
 def _with_month(rows: DataFrame, dataset: Dataset) -> DataFrame:
     if not dataset.monthly:
         return rows
-    is_date = isinstance(rows.schema[dataset.time].dataType, DateType)
-    day = F.col(dataset.time) if is_date else clock.utc_date(dataset.time)
+    day = clock.local_date("ts_utc") if "ts_utc" in rows.columns else F.col(dataset.time)
     return rows.withColumn(MONTH, F.trunc(day, "month"))
 
 

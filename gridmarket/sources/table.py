@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridmarket.sources.filesystem import FileSystem
+from gridmarket.sources.filesystem import FileSystem, escape_glob
 from gridmarket.sources.schemas import quoted
 
 # The folder name that Spark gives to rows whose partition value is null.
@@ -63,7 +63,7 @@ class Table:
             blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*blanks).limit(0)
         reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
-        stored = reader.option("basePath", f"{self.path}/data").parquet(*folders)
+        stored = reader.option("basePath", f"{self.path}/data").parquet(*map(escape_glob, folders))
         return stored.select(*map(quoted, schema.names))
 
     def folders(self) -> list[str]:

@@ -26,7 +26,7 @@ from gridmarket.sources.files import (
     scan_folder,
     split_delivery,
 )
-from gridmarket.sources.filesystem import FileSystem
+from gridmarket.sources.filesystem import FileSystem, escape_glob
 from gridmarket.sources.schemas import SchemaError, TableSchema
 
 TableNames = Mapping[str, str | Sequence[str]]
@@ -117,7 +117,7 @@ class FolderWarehouse(Warehouse):
     def _open(self, schema: TableSchema) -> DataFrame | None:
         location = f"{self.path}/{schema.name}"
         if FileSystem(self.spark, location).exists(f"{location}.parquet"):
-            return self.spark.read.parquet(f"{location}.parquet")
+            return self.spark.read.parquet(escape_glob(f"{location}.parquet"))
         if not has_files(self.spark, location):
             return None
         if schema is schemas.RENEWABLE_FILES:

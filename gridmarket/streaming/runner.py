@@ -62,7 +62,7 @@ def replay(
     location = f"{source}/{schema.name}.parquet"
     copy = Table(spark, f"{target}/replay/{schema.name}")
     n_files = len(rows.inputFiles())
-    if copy.exists() or n_files < batches or not FileSystem(spark, location).exists(location):
+    if copy.exists() or n_files < batches or not FileSystem(spark, location).is_folder(location):
         if not copy.exists():
             n_slices = batches * max(rows.rdd.getNumPartitions(), 1)
             copy.replace(rows.repartitionByRange(n_slices, arrival))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     """Run DuckDB SQL with each table of ``folder`` as a view under its name."""
     with duckdb.connect() as connection:
+        # Parquet's min and max leave NaN out, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for table in Path(folder).glob("*.parquet"):
             files = f"{table}/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
