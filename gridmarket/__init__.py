@@ -1,8 +1,37 @@
-"""Analytics for wholesale electricity markets and grid batteries, on PySpark."""
+"""Analytics for wholesale electricity markets and grid batteries, on PySpark.
+
+The jobs are in ``plans``, ``streaming`` and ``models``. This module has what their arguments are
+made of.
+"""
 
 import sys
 
 from pyspark import cloudpickle
 
+from gridmarket.functions.labels import ServiceGrouping
+from gridmarket.periods import DateRange, Period
+from gridmarket.session import build_session
+from gridmarket.sources.datasets import Selection
+from gridmarket.sources.store import CuratedStore
+from gridmarket.sources.warehouse import (
+    CatalogWarehouse,
+    FolderWarehouse,
+    FrameWarehouse,
+    JdbcWarehouse,
+)
+
+__all__ = [
+    "CatalogWarehouse",
+    "CuratedStore",
+    "DateRange",
+    "FolderWarehouse",
+    "FrameWarehouse",
+    "JdbcWarehouse",
+    "Period",
+    "Selection",
+    "ServiceGrouping",
+    "build_session",
+]
+
 # The few functions that run in Python tasks travel with the job, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

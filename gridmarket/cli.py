@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmarket.edition import CURRENT_PERIOD, REFERENCE_PERIOD
+from gridmarket.edition import CURRENT_PERIOD, FLEET_HISTORY, REFERENCE_PERIOD
 from gridmarket.jobs import all_jobs
 from gridmarket.periods import DateRange, Period
 from gridmarket.plans import charts, curation, ingestion, report
@@ -80,7 +80,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = all_jobs()[arguments.job]
     if arguments.target and "target" not in inspect.signature(job).parameters:
         raise SystemExit(f"{arguments.job} writes nothing itself; use --save to keep its result")
-    result = job(spark, arguments.source, **({"target": arguments.target} if arguments.target else {}))
+    options = {"target": arguments.target} if arguments.target else {}
+    result = job(spark, arguments.source, **options)
     if not arguments.save:
         return result
     result.write.parquet(arguments.save)
@@ -101,7 +102,7 @@ def _review(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     where = spark, arguments.source, arguments.target
     reference = Period.of("reference", *arguments.reference)
     current = Period.of("current", *arguments.current)
-    fleet_history = DateRange(charts.FLEET_HISTORY.first, DateRange.day(current.end).final)
+    fleet_history = DateRange(FLEET_HISTORY.first, DateRange.day(current.end).final)
     exports = (
         lambda: report.driver_table(*where, reference, current),
         lambda: charts.revenue_waterfall(*where, reference, current),

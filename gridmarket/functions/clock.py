@@ -42,6 +42,17 @@ def local_time(instant: Column | str, zone: str = MARKET_ZONE) -> Column:
     return reading_from_micros(F.unix_micros(F.from_utc_timestamp(instant, zone)))
 
 
+def time_key(name: str) -> Column:
+    """The column by which intervals are matched, derived from ``ts_utc``.
+
+    Under 'local_time' the two passes of the repeated autumn hour fall together; under 'ts_utc'
+    they stay apart.
+    """
+    if name not in ("local_time", "ts_utc"):
+        raise ValueError(f"cannot match intervals on {name!r}: expected 'local_time' or 'ts_utc'")
+    return local_time("ts_utc").alias(name) if name == "local_time" else F.col(name)
+
+
 def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from abc import ABC, abstractmethod
 from dataclasses import asdict, dataclass
 from datetime import datetime, time, timedelta
+from typing import ClassVar, Self
 from zoneinfo import ZoneInfo
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,9 +28,10 @@ from gridmarket.edition import CURRENT_PERIOD
 from gridmarket.functions import clock
 from gridmarket.functions.numeric import or_zero
 from gridmarket.market import MARKET_ZONE
+from gridmarket.operators.frames import stack
 from gridmarket.operators.prices import HOURS_PER_DAY, plausible_interval_prices
 from gridmarket.periods import DateLike, as_date, as_wall_clock
-from gridmarket.session import checkpoint, output_folder
+from gridmarket.session import output_folder, stage
 from gridmarket.sources.filesystem import FileSystem
 from gridmarket.sources.table import Table
 from gridmarket.sources.warehouse import Source, open_source
@@ -62,137 +65,188 @@ class TypicalDay:
         return cls(*map(list, zip(*(found.get(h, found[None]) for h in range(HOURS_PER_DAY)))))
 
 
+def _remembered(deviation: Column, weight: Column, keys: list[str], days: int | None) -> Column:
+    """The mean deviation over earlier days, shrunk towards 0 where there is little evidence."""
+    earlier = Window.partitionBy(*keys).orderBy("day")
+    earlier = earlier.rangeBetween(-days if days else Window.unboundedPreceding, -1)
+    return or_zero(F.sum(deviation * weight).over(earlier) / (1 + F.sum(weight).over(earlier)))
+
+
 def with_features(prices: DataFrame, typical: TypicalDay) -> DataFrame:
     """Add the model inputs to one row per ``node`` and ``ts_utc``. ``lmp`` may be null."""
-    hour, day = clock.local_hour("ts_utc"), clock.local_date("ts_utc")
-    rows = prices.withColumns({"hour": hour, "day": F.unix_date(day), "weekend": F.weekday(day) >= 5})
+    day = clock.local_date("ts_utc")
+    rows = prices.withColumns({"hour": clock.local_hour("ts_utc"), "day": F.unix_date(day)})
     typical_price = F.get(F.lit(typical.price), "hour")
     typical_share = F.get(F.lit(typical.negative_share), "hour")
 
-    def remembered(deviation: Column, weight: Column, keys: list[str], days: int | None) -> Column:
-        """The mean over earlier days, shrunk towards 0 where there is little evidence."""
-        earlier = Window.partitionBy(*keys).orderBy("day")
-        earlier = earlier.rangeBetween(-days if days else Window.unboundedPreceding, -1)
-        return or_zero(F.sum(deviation * weight).over(earlier) / (1 + F.sum(weight).over(earlier)))
-
-    market = rows.groupBy("hour", "day").agg(F.avg("lmp").alias("level"), F.count("lmp").alias("n"))
-    from_typical = F.col("level") - typical_price
-    market = market.withColumns(
-        {name: remembered(from_typical, F.col("n"), ["hour"], d) for name, d in MARKET_MEMORY.items()}
+    from_typical, from_market = F.col("level") - typical_price, F.col("lmp") - F.col("level")
+    market_deviations = {
+        name: _remembered(from_typical, F.col("n_nodes"), ["hour"], days)
+        for name, days in MARKET_MEMORY.items()
+    }
+    node_deviations = {
+        name: _remembered(from_market, F.col("lmp").isNotNull().cast("int"), ["node", "hour"], days)
+        for name, days in NODE_MEMORY.items()
+    }
+    market = (
+        rows.groupBy("hour", "day")
+        .agg(F.avg("lmp").alias("level"), F.count("lmp").alias("n_nodes"))
+        .withColumns(market_deviations)
     )
-    from_market, is_known = F.col("lmp") - F.col("level"), F.col("lmp").isNotNull().cast("int")
-    return rows.join(market, ["hour", "day"]).select(
-        *prices.columns,
-        "weekend",
-        typical_price.alias("typical_price"),
-        typical_share.alias("typical_share"),
-        F.log((typical_share + 0.001) / (1.001 - typical_share)).alias("typical_odds"),
-        *MARKET_MEMORY,
-        *(
-            remembered(from_market, is_known, ["node", "hour"], days).alias(name)
-            for name, days in NODE_MEMORY.items()
-        ),
+    return (
+        rows.join(market, ["hour", "day"])
+        .withColumns(node_deviations)
+        .select(
+            *prices.columns,
+            *DEVIATIONS,
+            (F.weekday(day) >= 5).alias("weekend"),
+            typical_price.alias("typical_price"),
+            typical_share.alias("typical_share"),
+            F.log((typical_share + 0.001) / (1.001 - typical_share)).alias("typical_odds"),
+        )
     )
 
 
 @dataclass(frozen=True)
-class HourlyModel:
-    """A fitted model. ``output`` is 'predicted_lmp' or, for a negative price, 'probability'."""
+class HourlyModel(ABC):
+    """A fitted model that adds the column ``output``. It has to beat the feature ``baseline``."""
+
+    output: ClassVar[str]
+    baseline: ClassVar[str]
 
-    output: str
     typical: TypicalDay
     stages: PipelineModel
 
     @classmethod
-    def fit(cls, output: str, typical: TypicalDay, training: DataFrame) -> HourlyModel:
+    @abstractmethod
+    def fit(cls, typical: TypicalDay, training: DataFrame) -> Self:
         """Fit to rows from ``with_features``."""
-        if output == "predicted_lmp":
-            inputs, label = [*DEVIATIONS, "weekend"], F.col("lmp") - F.col("typical_price")
-            estimator = LinearRegression(regParam=0.1, solver="normal")
-        elif output == "probability":
-            inputs, label = [*DEVIATIONS, "typical_price", "typical_odds"], F.col("lmp") < 0
-            estimator = LogisticRegression(regParam=0.003, tol=1e-4, family="binomial")
-        else:
-            raise ValueError(f"unknown output {output!r}")
-        steps = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), estimator])
-        return cls(output, typical, steps.fit(training.withColumn("label", label.cast("double"))))
+
+    @staticmethod
+    @abstractmethod
+    def loss(estimate: Column) -> Column:
+        """How wrong an estimate is, given the row's ``lmp``."""
+
+    @abstractmethod
+    def _estimate(self) -> Column:
+        """The output, from the columns that the fitted stages add."""
 
     def score(self, featured: DataFrame) -> DataFrame:
         """Add the ``output`` column to rows from ``with_features``."""
-        if self.output == "predicted_lmp":
-            value = F.col("typical_price") + F.col("prediction")
-        else:
-            value = vector_to_array(F.col("probability"))[1]
         # Rounded so that the order in which tasks finish leaves no trace in the last digits.
-        scored = self.stages.transform(featured)
-        return scored.select(*featured.columns, F.round(value, 4).alias(self.output))
+        estimate = F.round(self._estimate(), 4).alias(self.output)
+        return self.stages.transform(featured).select(*featured.columns, estimate)
 
     def predict_day(self, history: DataFrame, day: DateLike) -> DataFrame:
-        """Predict every hour of a local day for each node of ``history``, one price per interval."""
+        """Predict each hour of a local day for every node in a table of ``interval_prices``."""
         start, end = (
             clock.instant_literal(datetime.combine(midnight, time.min, ZoneInfo(MARKET_ZONE)))
             for midnight in (as_date(day), as_date(day) + timedelta(days=1))
         )
-        seconds = F.sequence(F.unix_seconds(start), F.unix_seconds(end) - 1, F.lit(3_600))
+        hours = F.sequence(start, clock.plus_minutes(end, -60), F.expr("INTERVAL 1 HOUR"))
         known = history.where(F.col("ts_utc") < start)
-        wanted = known.select("node").distinct().withColumn("ts_utc", F.explode(seconds))
-        wanted = wanted.withColumn("ts_utc", F.timestamp_seconds("ts_utc"))
-        featured = with_features(known.unionByName(wanted, allowMissingColumns=True), self.typical)
-        return self.score(featured.where(F.col("ts_utc") >= start)).select(
-            "node", "ts_utc", self.output
-        )
+        wanted = known.select("node").distinct().withColumn("ts_utc", F.explode(hours))
+        featured = with_features(stack([known, wanted]), self.typical)
+        scored = self.score(featured.where(F.col("ts_utc") >= start))
+        return scored.select("node", "ts_utc", self.output)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.stages.save(f"{path}/stages")
-        described = json.dumps({"output": self.output, **asdict(self.typical)})
-        FileSystem(spark, path).create(f"{path}/model.json", described.encode())
+        typical = json.dumps(asdict(self.typical))
+        FileSystem(spark, path).create(f"{path}/typical_day.json", typical.encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        typical = json.loads(FileSystem(spark, path).read(f"{path}/typical_day.json"))
+        return cls(TypicalDay(**typical), PipelineModel.load(f"{path}/stages"))
+
+    @classmethod
+    def backtest_scores(cls, spark: SparkSession, target: str) -> Table:
+        """The latest backtest's ``model_error``, ``baseline_error`` and ``model_path``."""
+        return Table(spark, f"{target}/{cls.output}/scores")
+
+
+def _fit(estimator: Estimator, inputs: list[str], label: Column, rows: DataFrame) -> PipelineModel:
+    assembler = VectorAssembler(inputCols=[*DEVIATIONS, *inputs], outputCol="features")
+    return Pipeline(stages=[assembler, estimator]).fit(rows.withColumn("label", label))
+
+
+class PriceModel(HourlyModel):
+    """Ridge regression of a price's distance from the typical one, judged by absolute error."""
+
+    output = "predicted_lmp"
+    baseline = "typical_price"
+
+    @classmethod
+    def fit(cls, typical: TypicalDay, training: DataFrame) -> Self:
+        estimator = LinearRegression(regParam=0.1, solver="normal")
+        label = F.col("lmp") - F.col("typical_price")
+        return cls(typical, _fit(estimator, ["weekend"], label, training))
+
+    @staticmethod
+    def loss(estimate: Column) -> Column:
+        return F.abs(estimate - F.col("lmp"))
+
+    def _estimate(self) -> Column:
+        return F.col("typical_price") + F.col("prediction")
+
+
+class NegativePriceModel(HourlyModel):
+    """Logistic regression of whether a price is below zero, judged by squared error."""
+
+    output = "probability"
+    baseline = "typical_share"
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> HourlyModel:
-        described = json.loads(FileSystem(spark, path).read(f"{path}/model.json"))
-        output = described.pop("output")
-        return cls(output, TypicalDay(**described), PipelineModel.load(f"{path}/stages"))
+    def fit(cls, typical: TypicalDay, training: DataFrame) -> Self:
+        estimator = LogisticRegression(regParam=0.003, tol=1e-4, family="binomial")
+        label = (F.col("lmp") < 0).cast("double")
+        return cls(typical, _fit(estimator, ["typical_price", "typical_odds"], label, training))
 
+    @staticmethod
+    def loss(estimate: Column) -> Column:
+        return (estimate - (F.col("lmp") < 0).cast("double")) ** 2
 
-def backtest_scores(spark: SparkSession, target: str, output: str) -> Table:
-    """The latest backtest: ``model_error``, ``baseline_error``, ``n_rows`` and ``model_path``."""
-    return Table(spark, f"{target}/{output}/scores")
+    def _estimate(self) -> Column:
+        return vector_to_array(F.col("probability"))[1]
 
 
-def _backtest(
-    spark: SparkSession, source: Source, target: str | None, cutoff: DateLike, output: str
+def backtest(
+    spark: SparkSession,
+    source: Source,
+    kind: type[HourlyModel],
+    target: str | None = None,
+    cutoff: DateLike = CURRENT_PERIOD.start,
 ) -> DataFrame:
-    """Fit on the local days before ``cutoff``, save the model, and score all later days."""
+    """Fit on the local days before ``cutoff``, save the model, and score every later day.
+
+    The mean errors of the model and of its baseline are logged, and kept with the model's path
+    in ``kind.backtest_scores``.
+    """
     target = output_folder(spark, target, "backtest")
-    prices = plausible_interval_prices(open_source(spark, source).cleaned("energy_prices", "da"))
-    prices = checkpoint(prices)
+    delivered = open_source(spark, source).cleaned("energy_prices", "da")
+    prices = stage(plausible_interval_prices(delivered))
     is_test = clock.reads_from(F.col("ts_utc"), as_wall_clock(as_date(cutoff)))
     typical = TypicalDay.learn(prices.where(~is_test))
     if typical is None and prices.isEmpty():
-        return prices.withColumn(output, F.lit(None).cast("double"))
+        return prices.withColumn(kind.output, F.lit(None).cast("double"))
     if typical is None:
         raise ValueError(f"there are no day-ahead prices before {as_date(cutoff)} to learn from")
-    featured = checkpoint(with_features(prices, typical))
-    model = HourlyModel.fit(output, typical, featured.where(~is_test))
-    model_path = f"{target}/{output}/model-{uuid.uuid4().hex[:8]}"
-    model.save(spark, model_path)
 
-    def error(estimate: str) -> Column:
-        if output == "predicted_lmp":
-            return F.avg(F.abs(F.col(estimate) - F.col("lmp")))
-        return F.avg((F.col(estimate) - (F.col("lmp") < 0).cast("double")) ** 2)
+    featured = stage(with_features(prices, typical))
+    model = kind.fit(typical, featured.where(~is_test))
+    model_path = f"{target}/{kind.output}/model-{uuid.uuid4().hex[:8]}"
+    model.save(spark, model_path)
 
-    tested, scores = model.score(featured.where(is_test)), backtest_scores(spark, target, output)
-    baseline = "typical_price" if output == "predicted_lmp" else "typical_share"
+    tested, scores = model.score(featured.where(is_test)), kind.backtest_scores(spark, target)
     scores.replace(
         tested.agg(
-            error(output).alias("model_error"),
-            error(baseline).alias("baseline_error"),
-            F.count("*").alias("n_rows"),
+            F.avg(kind.loss(F.col(kind.output))).alias("model_error"),
+            F.avg(kind.loss(F.col(kind.baseline))).alias("baseline_error"),
             F.lit(model_path).alias("model_path"),
         )
     )
-    log.info("backtest of %s: %s", output, scores.read().first().asDict())
+    log.info("backtest of %s: %s", kind.__name__, scores.read().first().asDict())
     return tested
 
 
@@ -202,12 +256,8 @@ def day_ahead_price_forecast(
     target: str | None = None,
     cutoff: DateLike = CURRENT_PERIOD.start,
 ) -> DataFrame:
-    """Train the price model on the days before ``cutoff`` and backtest it one day ahead after it.
-
-    ``backtest_scores`` holds the saved model's path and its mean absolute error, beside that of
-    always predicting the hour's typical price.
-    """
-    tested = _backtest(spark, source, target, cutoff, "predicted_lmp")
+    """Train and save the ``PriceModel``, and ``backtest`` its one-day-ahead forecasts."""
+    tested = backtest(spark, source, PriceModel, target, cutoff)
     return tested.select("node", "ts_utc", F.col("lmp").alias("actual_lmp"), "predicted_lmp")
 
 
@@ -217,10 +267,6 @@ def negative_price_classifier(
     target: str | None = None,
     cutoff: DateLike = CURRENT_PERIOD.start,
 ) -> DataFrame:
-    """Train the negative-price model on the days before ``cutoff`` and backtest it after it.
-
-    ``backtest_scores`` holds the saved model's path and its mean squared error, beside that of
-    always predicting the hour's typical share of negative prices.
-    """
-    tested = _backtest(spark, source, target, cutoff, "probability")
+    """Train and save the ``NegativePriceModel``, and ``backtest`` its one-day-ahead odds."""
+    tested = backtest(spark, source, NegativePriceModel, target, cutoff)
     return tested.select("node", "ts_utc", (F.col("lmp") < 0).alias("is_negative"), "probability")

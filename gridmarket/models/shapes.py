@@ -50,7 +50,7 @@ def price_shape_clusters(
 
 
 def cluster_profiles(profiles: DataFrame, k: int) -> tuple[DataFrame, list[Centre]]:
-    """K-means over ``profile``: the other columns plus ``cluster_id`` and ``distance``; the centres.
+    """K-means: the rows with ``cluster_id`` and ``distance`` for ``profile``, and the centres.
 
     MLlib's seeding follows the layout of its input, so rows are laid out by their keys alone and
     the same input gives the same clusters on any cluster size. MLlib can leave a cluster empty
@@ -59,7 +59,7 @@ def cluster_profiles(profiles: DataFrame, k: int) -> tuple[DataFrame, list[Centr
     keys = profiles.drop("profile").columns
     profiles, size = checkpoint_with_totals(profiles, n=F.count("*"))
     if not size["n"]:
-        return profiles.select(*keys, F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance")), []
+        return profiles.selectExpr(*keys, "0 AS cluster_id", "0D AS distance"), []
 
     rounded = F.array(*(F.round(F.col("profile")[hour], 6) for hour in range(HOURS_PER_DAY)))
     laid_out = (

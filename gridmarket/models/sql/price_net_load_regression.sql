@@ -21,7 +21,8 @@ supply AS (
   GROUP BY ALL
 ),
 net AS (
-  SELECT hour_start, (load_mw - solar - wind) / 1000 AS gw FROM demand JOIN supply USING (hour_start)
+  SELECT hour_start, (load_mw - solar - wind) / 1000 AS gw
+  FROM demand JOIN supply USING (hour_start)
 )
 SELECT node, count(*) AS n_hours,
        CASE WHEN max(gw) - min(gw) > 1e-10 THEN regr_slope(price, gw) END AS slope,

@@ -26,7 +26,8 @@ earned AS (
   GROUP BY ALL
 ),
 moments AS (
-  SELECT resource_id, count(*) AS n_days, avg(y) AS mean_y, avg(spread) AS mean_s, avg(reg) AS mean_r,
+  SELECT resource_id, count(*) AS n_days, avg(y) AS mean_y, avg(spread) AS mean_s,
+         avg(reg) AS mean_r,
          var_pop(spread) AS ss, var_pop(reg) AS rr, covar_pop(spread, reg) AS sr,
          covar_pop(spread, y) AS sy, covar_pop(reg, y) AS ry
   FROM earned JOIN spreads USING (local_date) JOIN regulation USING (local_date)
@@ -35,7 +36,8 @@ moments AS (
 ),
 coefficients AS (
   SELECT *,
-         CASE WHEN n_days >= 5 AND ss * rr - sr * sr > 1e-12 * ss * rr THEN ss * rr - sr * sr END AS det,
+         CASE WHEN n_days >= 5 AND ss * rr - sr * sr > 1e-12 * ss * rr
+              THEN ss * rr - sr * sr END AS det,
          (sy * rr - ry * sr) / det AS b_s, (ry * ss - sy * sr) / det AS b_r
   FROM moments
 )

@@ -7,7 +7,8 @@ WITH plausible_prices AS (
   GROUP BY node, intervalstarttime
 ),
 hours AS (
-  SELECT node, hour(local_time) AS clock_hour, avg(price) AS price FROM plausible_prices GROUP BY ALL
+  SELECT node, hour(local_time) AS clock_hour, avg(price) AS price
+  FROM plausible_prices GROUP BY ALL
 ),
 pairs AS (
   SELECT a.node, b.node AS neighbour, sqrt(sum((a.price - b.price) ^ 2)) AS distance

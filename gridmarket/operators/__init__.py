@@ -1,5 +1,6 @@
 """DataFrame-to-DataFrame building blocks. They read no source and write no result.
 
 Time-series operators take ``keys``, the columns that tell series apart, so one plan serves a
-single hub or every node of the market.
+single hub or every node of the market. Name the most varied key first: Spark's sorts compare
+only that one cheaply.
 """

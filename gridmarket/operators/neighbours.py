@@ -69,13 +69,14 @@ def nearest_neighbours(
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for visitors, members in zip(batch["visitors"], batch["points"]):
+                visitors, members = visitors.values, members.values
                 # One more than needed, because a point finds itself in its own block.
-                nearest, distances = _closest(_matrix(visitors.values), _matrix(members.values), k + 1)
+                nearest, distances = _closest(_matrix(visitors), _matrix(members), k + 1)
                 seekers = np.repeat(np.arange(len(nearest)), nearest.shape[1])
                 yield pa.record_batch(
                     {
-                        key: visitors.values.field("id").take(seekers),
-                        "neighbour": members.values.field("id").take(nearest.ravel()),
+                        key: visitors.field("id").take(seekers),
+                        "neighbour": members.field("id").take(nearest.ravel()),
                         "distance": distances.ravel(),
                     }
                 )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.functions import clock
@@ -14,13 +14,31 @@ HOURS_PER_DAY = 24
 
 
 def interval_prices(prices: DataFrame, value: str = "lmp") -> DataFrame:
-    """One price per ``node`` and ``ts_utc``: the mean of all its deliveries that have a value.
+    """One hourly price per ``node`` and ``ts_utc``: the mean of its deliveries that have a value.
 
-    Repeats collapse before the shuffle, so a node's share of later steps depends on the
-    calendar and not on how often it was delivered.
+    Repeats collapse before the shuffle, so a node's share of later steps depends on the calendar
+    and not on how often it was delivered. A day's hours cross the shuffle as one wide row, which
+    is far cheaper than 24 rows and keeps them together for the daily steps that follow. Instants
+    that are not on the hour form rows of their own.
     """
-    priced = prices.where(F.col(value).isNotNull())
-    return priced.groupBy("node", "ts_utc").agg(F.avg(value).alias(value))
+    micros = F.unix_micros("ts_utc")
+    hour = F.floor(F.pmod(micros, HOURS_PER_DAY * clock.MICROS_PER_HOUR) / clock.MICROS_PER_HOUR)
+    since_midnight = F.col("_hour") * clock.MICROS_PER_HOUR
+    return (
+        prices.withColumn("_hour", hour)
+        .groupBy("node", (micros - since_midnight).alias("_origin"))
+        .agg(_means_by_hour(value).alias("_means"))
+        .select("node", "_origin", F.posexplode("_means").alias("_hour", value))
+        .where(F.col(value).isNotNull())
+        .withColumn("ts_utc", F.timestamp_micros(F.col("_origin") + since_midnight))
+        .select("node", "ts_utc", value)
+    )
+
+
+def _means_by_hour(value: str) -> Column:
+    """Aggregate: an array with the mean ``value`` of each ``_hour`` from 0 to 23."""
+    hours = range(HOURS_PER_DAY)
+    return F.array(*(F.expr(f"avg(IF(_hour = {hour}, {value}, NULL))") for hour in hours))
 
 
 def plausible_interval_prices(prices: DataFrame) -> DataFrame:
@@ -33,11 +51,9 @@ def hourly_profiles(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Groups that lack an hour are left out.
     """
-    hour = F.col("_hour")
-    means = (F.avg(F.when(hour == h, F.col("lmp"))) for h in range(HOURS_PER_DAY))
     return (
         prices.withColumn("_hour", clock.local_hour("ts_utc"))
         .groupBy(*keys)
-        .agg(F.array_compact(F.array(*means)).alias("profile"))
+        .agg(F.array_compact(_means_by_hour("lmp")).alias("profile"))
         .where(F.size("profile") == HOURS_PER_DAY)
     )

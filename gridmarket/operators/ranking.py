@@ -27,7 +27,9 @@ def number_rows(
     """Number all rows of each group from 1, however large the group. Keys must not be null.
 
     Rows are cut into sorted slices, numbered within their slice and shifted by the sizes of the
-    slices before. The slices are checkpointed because their bounds come from a sample.
+    slices before. The slices are checkpointed because their bounds come from a sample. If
+    ``order`` holds floating-point sums, checkpoint ``df`` too, so that a retried task cannot
+    round a row into another slice.
     """
     sliced = checkpoint(
         df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())

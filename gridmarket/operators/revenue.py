@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from gridmarket.functions.labels import (
     ANCILLARY,
     BY_MARKET,
     BY_SERVICE,
+    DISPLAY_NAMES,
     ServiceGrouping,
     display_label,
 )
@@ -19,6 +20,7 @@ from gridmarket.functions.numeric import total
 from gridmarket.operators.frames import stack
 from gridmarket.operators.ranking import number_rows
 from gridmarket.periods import Period
+from gridmarket.session import checkpoint
 
 # The most services that are fetched into a plan as constants.
 MAX_LISTED_SERVICES = 1_000
@@ -30,13 +32,11 @@ GRID_SIDE = 32
 STANDBY_SERVICE = "ruc_energy"
 
 
-def daily_capacity(capacity: DataFrame, norm: str = "mw") -> DataFrame:
-    """``local_date`` and ``capacity``, taken from the column ``<norm>_capacity``."""
-    column = f"{norm}_capacity"
-    if column not in capacity.columns:
-        known = [name.removesuffix("_capacity") for name in capacity.columns if "_capacity" in name]
+def check_norm(capacity: DataFrame, norm: str) -> None:
+    """A normalisation is valid if the capacity table has the column ``<norm>_capacity``."""
+    known = [name.removesuffix("_capacity") for name in capacity.columns if "_capacity" in name]
+    if norm not in known:
         raise ValueError(f"unknown normalisation {norm!r}: expected one of {known}")
-    return capacity.select("local_date", F.col(column).alias("capacity"))
 
 
 def per_capacity(
@@ -47,15 +47,16 @@ def per_capacity(
     They become null where that capacity is absent, null or zero. The capacity table has one row
     per day, so Spark's own size check broadcasts it.
     """
+    divisors = capacity.select("local_date", F.col(f"{norm}_capacity").alias("capacity"))
     return (
-        df.join(daily_capacity(capacity, norm), "local_date", "left")
+        df.join(divisors, "local_date", "left")
         .withColumns({name: F.try_divide(name, "capacity") for name in columns})
         .drop("capacity")
     )
 
 
 def service_revenue(revenue: DataFrame, grouping: ServiceGrouping = BY_MARKET) -> DataFrame:
-    """The fleet's ``revenue`` and ``n_rows`` per ``ts_utc`` and label, with the label's ``service``.
+    """The fleet's ``revenue`` and ``n_rows`` per ``ts_utc`` and label, with its ``service``.
 
     This is the only pass over the settlement rows. It groups on stored columns, so labels are
     parsed and times converted once per group, and its size is independent of the fleet's.
@@ -75,14 +76,9 @@ def service_worth(
     return per_capacity(dated, capacity, ["revenue"]).withColumnRenamed("revenue", "worth")
 
 
-def _services_in_use(revenue: DataFrame, grouping: ServiceGrouping) -> DataFrame:
-    labels = revenue.select("market").distinct()
-    return labels.select(grouping.classify("market").alias("service")).distinct()
-
-
-def _list_services(services: DataFrame, limit: int) -> list[str] | None:
-    """The services in code-point order, or ``None`` if there are more than ``limit``."""
-    rows = services.take(limit + 1)
+def _list_services(earned: DataFrame, limit: int) -> list[str] | None:
+    """The services in use, in code-point order, or ``None`` if there are more than ``limit``."""
+    rows = earned.select("service").distinct().take(limit + 1)
     return sorted(row.service for row in rows) if len(rows) <= limit else None
 
 
@@ -91,31 +87,34 @@ def wide_index(
     capacity: DataFrame,
     norm: str = "mw",
     grouping: ServiceGrouping = BY_MARKET,
+    on: str = "local_time",
 ) -> DataFrame:
-    """The index per ``local_time``, with one column per service group.
+    """The index per 'local_time' or 'ts_utc', with one column per service group.
 
     A group without revenue is 0, and a day without capacity is null throughout. The group ``as``
     is a SQL keyword and so gets the column ``ancillary``; labels without a service part get
-    ``unlabelled``. Finer groupings find their columns in the data, at the cost of one more job.
+    ``unlabelled``. Finer groupings have to run the query to find their columns.
     """
-    daily_capacity(capacity, norm)
-    services = grouping.services or _list_services(
-        _services_in_use(revenue, grouping), MAX_LISTED_SERVICES
-    )
+    check_norm(capacity, norm)
+    time = clock.time_key(on)
+    earned, services = service_revenue(revenue, grouping), grouping.services
+    if services is None:
+        earned = checkpoint(earned)
+        services = _list_services(earned, MAX_LISTED_SERVICES)
     if services is None:
         raise ValueError("too many services for one column each; use long_index instead")
-    names = [{ANCILLARY: "ancillary", "": "unlabelled"}.get(name, name) for name in services]
-    earned = service_revenue(revenue, grouping).withColumn("local_time", clock.local_time("ts_utc"))
+
     # Services may differ only in case, which Spark cannot tell apart, so they are named last.
     sums = {
         f"_{n}": total(F.when(F.col("service") == service, F.col("revenue")))
         for n, service in enumerate(services)
     }
-    wide = earned.groupBy("local_time").agg(
-        F.col("local_time").cast("date").alias("local_date"),
+    wide = earned.groupBy(time).agg(
+        clock.local_date(F.min("ts_utc")).alias("local_date"),
         *(value.alias(slot) for slot, value in sums.items()),
     )
-    return per_capacity(wide, capacity, list(sums), norm).drop("local_date").toDF("local_time", *names)
+    names = ({ANCILLARY: "ancillary", "": "unlabelled"}.get(name, name) for name in services)
+    return per_capacity(wide, capacity, list(sums), norm).drop("local_date").toDF(on, *names)
 
 
 def long_index(
@@ -129,14 +128,12 @@ def long_index(
 
     Every service in use has a row at every time in use, with 0 where it earned nothing.
     """
-    earned = service_revenue(revenue, grouping).select(
-        clock.local_time("ts_utc").alias("local_time"), "service", "revenue"
-    )
-    times = earned.select("local_time").distinct()
-    zeros = _for_each_service(times, _services_in_use(revenue, grouping), max_listed)
+    check_norm(capacity, norm)
+    earned = service_revenue(revenue, grouping)
+    earned = checkpoint(earned.select(clock.time_key("local_time"), "service", "revenue"))
     measure = f"revenue_per_{norm}"
     dense = (
-        stack([earned, zeros])
+        stack([earned, _every_cell(earned, max_listed)])
         .groupBy("local_time", "service")
         .agg(total("revenue").alias(measure))
         .withColumn("local_date", F.col("local_time").cast("date"))
@@ -144,9 +141,10 @@ def long_index(
     return per_capacity(dense, capacity, [measure], norm).drop("local_date")
 
 
-def _for_each_service(times: DataFrame, services: DataFrame, max_listed: int) -> DataFrame:
-    """Repeat each time once per service."""
-    listed = _list_services(services, max_listed)
+def _every_cell(earned: DataFrame, max_listed: int) -> DataFrame:
+    """Each ``local_time`` once for each ``service``: exactly the rows of the long index."""
+    times, services = (earned.select(name).distinct() for name in ("local_time", "service"))
+    listed = _list_services(earned, max_listed)
     if listed is not None:
         return times.withColumn("service", F.explode(F.lit(listed).cast("array<string>")))
     every_line = F.explode(F.sequence(F.lit(0), F.lit(GRID_SIDE - 1)))
@@ -160,9 +158,13 @@ def _for_each_service(times: DataFrame, services: DataFrame, max_listed: int) ->
 
 
 def waterfall(
-    revenue: DataFrame, capacity: DataFrame, earlier: Period, later: Period
+    revenue: DataFrame,
+    capacity: DataFrame,
+    earlier: Period,
+    later: Period,
+    names: Mapping[str, str] = DISPLAY_NAMES,
 ) -> DataFrame:
-    """Explain the change in the index between two periods as ``position``, ``label``, ``revenues``.
+    """Explain the index's change between two periods as ``position``, ``label``, ``revenues``.
 
     The first bar is the earlier period's total. One bar per service follows, in code order, with
     its change; a service seen only outside both periods shows 0. The closing bar has no value,
@@ -178,7 +180,7 @@ def waterfall(
     services = number_rows(services, [], ["service"], "place")
     changes = services.select(
         (F.col("place") + 1).alias("position"),
-        display_label("service").alias("label"),
+        display_label("service", names).alias("label"),
         (F.col("later") - F.col("earlier")).alias("revenues"),
     )
     opening = F.struct(F.lit(1), F.lit(earlier.label(" to ")), total("earlier"))

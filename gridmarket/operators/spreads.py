@@ -1,4 +1,4 @@
-"""Top-bottom spreads: what a battery gains by buying a day's cheapest hours and selling its dearest."""
+"""Top-bottom spreads: the gain from buying a day's cheapest hours and selling its dearest."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def intervals_in(hours: int, resolution: int) -> int:
     """How many prices of ``resolution`` minutes make up each end of a spread of ``hours``."""
     n = hours * (60 // resolution) if resolution > 0 else 0
     if n < 1:
-        raise ValueError(f"{hours} hour(s) at a resolution of {resolution} minutes hold no interval")
+        raise ValueError(f"{hours} hour(s) hold no interval at a {resolution}-minute resolution")
     return n
 
 
@@ -49,9 +49,8 @@ def daily_spreads(
     ordered = F.col("_ordered")
     both_ends = F.concat(_lowest(ordered, deepest), _highest(ordered, deepest))
     slices = (
-        prices.withColumns(
-            {"local_date": clock.local_date("ts_utc"), "_slice": F.spark_partition_id() % DAY_SLICES}
-        )
+        prices.withColumn("local_date", clock.local_date("ts_utc"))
+        .withColumn("_slice", F.spark_partition_id() % DAY_SLICES)
         .groupBy(*day, "_slice")
         .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_list(value)).alias("_ordered"))
         .select(
@@ -87,10 +86,17 @@ def _spread(ordered: Column, n: Column) -> Column:
 
 
 def full_day_spreads(hourly_prices: DataFrame, keys: Sequence[str], hours: int = 4) -> DataFrame:
-    """The ``spread`` of each day that has enough hourly prices to keep the two ends apart."""
-    n = intervals_in(hours, 60)
-    days = daily_spreads(hourly_prices, keys, {"spread": n})
-    return days.where(F.col("n_rows") >= 2 * n).drop("n_rows")
+    """The ``spread`` of each day that has enough prices to keep the two ends apart.
+
+    The input has one price per series and hour, so a day is a short array and needs no slicing.
+    """
+    n, ordered = intervals_in(hours, 60), F.col("_ordered")
+    return (
+        hourly_prices.groupBy(*keys, clock.local_date("ts_utc").alias("local_date"))
+        .agg(F.sort_array(F.collect_list("lmp")).alias("_ordered"))
+        .where(F.size(ordered) >= 2 * n)
+        .select(*keys, "local_date", _spread(ordered, F.lit(n)).alias("spread"))
+    )
 
 
 def top_and_bottom(prices: DataFrame, keys: Sequence[str], n: int) -> DataFrame:

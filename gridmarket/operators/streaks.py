@@ -33,7 +33,7 @@ def daily_negative_runs(prices: DataFrame, keys: Sequence[str], value: str = "lm
     )
     breaks_so_far = F.count_if(F.col("n_negative") < F.col("n_rows")).over(earlier)
     runs = (
-        instants.withColumn("_run", breaks_so_far)
+        instants.withColumn("_run", F.when(F.col("n_negative") > 0, breaks_so_far))
         .groupBy(*day, "_run")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_negative").alias("_length"))
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gridmarket.edition import FLEET_HISTORY, SNAPSHOT_DATE
 from gridmarket.operators import fleet
 from gridmarket.operators.components import connected_components
-from gridmarket.operators.frames import first_per_group
-from gridmarket.operators.joins import lookup_join
+from gridmarket.operators.frames import first_per_group, stack
+from gridmarket.operators.joins import dimension_join, lookup_join, measure
 from gridmarket.periods import DateLike, DateRange
 from gridmarket.session import checkpoint, output_folder
 from gridmarket.sources.cleaning import BATTERY_ATTRIBUTES
@@ -25,9 +25,13 @@ def asset_database(
 ) -> DataFrame:
     """Each stand-alone battery once per node mapping; one without a mapping has a null node."""
     data, that_day = open_source(spark, source), Selection.snapshot(snapshot)
-    batteries = data.cleaned("master_list", selection=that_day).select(*BATTERY_ATTRIBUTES)
+    batteries = measure(data.cleaned("master_list", selection=that_day).select(*BATTERY_ATTRIBUTES))
     links = data.cleaned("resource_nodes", selection=that_day).select("resource_id", "node_id")
-    return batteries.join(links, "resource_id", "left")
+    # A left join could not split up a battery with very many mappings, so it is done in halves.
+    unmapped = batteries.rows.join(links.select("resource_id").distinct(), "resource_id", "anti")
+    return stack([dimension_join(links, batteries, ["resource_id"], "inner"), unmapped]).select(
+        *BATTERY_ATTRIBUTES, "node_id"
+    )
 
 
 def battery_assets(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,7 +39,9 @@ def battery_assets(spark: SparkSession, source: Source) -> DataFrame:
     return fleet.battery_versions(open_source(spark, source).raw("unit_capabilities"))
 
 
-def master_list_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def master_list_history(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Write the versioned history of each resource's fuel, capacity and owner.
 
     In each snapshot a resource is represented by its first row.

@@ -30,7 +30,7 @@ def _export(
 ) -> DataFrame:
     """Compute ``chart`` once, write it in the order of its axis and return it."""
     chart = checkpoint(chart)
-    write_csv(chart_layout(chart.orderBy(*axis), axis, headings), path)
+    write_csv(chart, path, axis, chart_layout(chart, axis, headings))
     return chart
 
 
@@ -77,10 +77,10 @@ def revenue_waterfall(
     """How each service moved the index between two periods, exported as index/waterfall.csv."""
     data = open_source(spark, source)
     revenue, capacity = data.cleaned("index_revenue"), data.cleaned("index_capacity")
-    bars = checkpoint(waterfall(revenue, capacity, reference, current)).orderBy("position")
+    bars = checkpoint(waterfall(revenue, capacity, reference, current))
     path = f"{output_folder(spark, target, 'charts')}/index/waterfall.csv"
-    write_csv(chart_layout(bars.drop("position"), ["label"], {"revenues": "Revenues"}), path)
-    return bars
+    write_csv(bars, path, ["position"], ["label", F.col("revenues").alias("Revenues")])
+    return bars.orderBy("position")
 
 
 def buildout(
@@ -124,9 +124,9 @@ def fleet_buildout(
     chart = checkpoint(buildout(spark, source, CAPACITY, freqs, dates))
     folder = output_folder(spark, target, "charts")
     for freq in freqs:
-        rows = chart.where(F.col("freq") == freq).drop("freq").orderBy("period_end")
+        rows = chart.where(F.col("freq") == freq).drop("freq")
         path = f"{folder}/buildout/fleet_{_adjective(freq)}.csv"
-        write_csv(chart_layout(rows, ["period_end"], BUILDOUT_HEADINGS), path)
+        write_csv(rows, path, ["period_end"], chart_layout(rows, ["period_end"], BUILDOUT_HEADINGS))
     return chart
 
 

@@ -18,7 +18,7 @@ from gridmarket.operators.fleet import battery_nodes
 from gridmarket.operators.frames import stack
 from gridmarket.operators.joins import filter_by_keys
 from gridmarket.periods import DateLike, DateRange, as_date
-from gridmarket.session import checkpoint, output_folder, run_concurrently
+from gridmarket.session import output_folder, run_concurrently, stage
 from gridmarket.sources.cleaning import stand_alone_batteries
 from gridmarket.sources.datasets import DATASETS, EVERYTHING, STORED_TABLES, Selection
 from gridmarket.sources.files import decode_files, split_delivery
@@ -72,12 +72,19 @@ def warehouse_price_pull(
 
 
 def curate_energy_prices(
-    spark: SparkSession, source: Source, target: str | None = None, market: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    market: str | None = None,
+    refresh_month: DateLike | None = None,
 ) -> DataFrame:
     """All nodes' prices in local time, one table per market.
 
-    Use ``CuratedStore.refresh_month`` to restate a single month later on.
+    ``refresh_month`` names a day whose month is restated in the finished tables at ``target``.
     """
+    target = output_folder(spark, target, "energy_prices")
+    if refresh_month:
+        CuratedStore(spark, target, source).refresh_month("energy_prices", refresh_month, market)
     return curate(spark, source, target, "energy_prices", market=market)
 
 
@@ -185,7 +192,7 @@ def curate_renewables(
 
     def raw() -> DataFrame:
         landed = store.renewable_files().select("file_name", "content")
-        decoded = checkpoint(decode_files(landed, dataset.schema))
+        decoded = stage(decode_files(landed, dataset.schema))
         return store.accept(dataset.name, split_delivery(decoded, dataset.schema))
 
     return store.materialize(dataset.name, dataset, EVERYTHING, raw).drop("operating_date")

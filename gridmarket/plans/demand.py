@@ -60,7 +60,10 @@ def net_load_ramps(spark: SparkSession, source: Source, hours: int = 3) -> DataF
     ramps = (
         readings.select("*", F.posexplode(ramp_starts).alias("role", "start"))
         .groupBy("baa_id", "start")
-        .agg(F.max(F.when(opens, net)).alias("opening"), F.max(F.when(~opens, net)).alias("closing"))
+        .agg(
+            F.max(F.when(opens, net)).alias("opening"),
+            F.max(F.when(~opens, net)).alias("closing"),
+        )
         .where(F.col("opening").isNotNull())
     )
     return ramps.groupBy("baa_id", clock.local_date("start").alias("local_date")).agg(
@@ -70,6 +73,27 @@ def net_load_ramps(spark: SparkSession, source: Source, hours: int = 3) -> DataF
     )
 
 
+def net_load_shape(spark: SparkSession, source: Source) -> DataFrame:
+    """Each area's mean load and net load by quarter and clock hour.
+
+    The midday trough that solar digs into this curve is what opens the spreads batteries trade.
+    Every interval with both readings counts once, however often it was delivered.
+    """
+    data = open_source(spark, source)
+    readings = demand.mean_readings(
+        data.cleaned("area_load"), data.cleaned("fuel_mix"), ["baa_id", "ts_utc"]
+    )
+    return readings.groupBy(
+        "baa_id",
+        F.trunc(clock.local_date("ts_utc"), "quarter").alias("quarter_start"),
+        clock.local_hour("ts_utc").alias("clock_hour"),
+    ).agg(
+        F.count("*").alias("n_intervals"),
+        F.avg("load_mw").alias("mean_load"),
+        F.avg(F.col("load_mw") - demand.solar_and_wind()).alias("mean_net_load"),
+    )
+
+
 def solar_capture_price(spark: SparkSession, source: Source, area: str = MAIN_AREA) -> DataFrame:
     """The day-ahead price that a plant with ``area``'s solar profile would get at each node.
 

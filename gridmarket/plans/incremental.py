@@ -93,7 +93,9 @@ def add_to_index(table: Table, earned: DataFrame, capacity: DataFrame, batch: Ba
     table.merge(earned.withColumn("revenue_per_mw", F.lit(None).cast("double")), restate, batch)
 
 
-def add_settlements(table: Table, settlements: DataFrame, capacity: DataFrame, batch: Batch) -> None:
+def add_settlements(
+    table: Table, settlements: DataFrame, capacity: DataFrame, batch: Batch
+) -> None:
     """Add one batch of raw revenue rows to the daily index. A batch counts only once."""
     earned = service_revenue(clean_index_revenue(settlements))
     daily = earned.withColumn("local_date", clock.local_date("ts_utc")).drop("ts_utc")

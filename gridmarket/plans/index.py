@@ -30,15 +30,20 @@ AWARD_LABELS = (
 
 
 def revenue_index(
-    spark: SparkSession, source: Source, norm: str = "mw", grouping: ServiceGrouping = BY_MARKET
+    spark: SparkSession,
+    source: Source,
+    norm: str = "mw",
+    grouping: ServiceGrouping = BY_MARKET,
+    on: str = "local_time",
 ) -> DataFrame:
     """What the fleet earned per unit of capacity in each 5-minute interval, by service group.
 
     ``norm`` is 'mw' for power or 'mwh' for storage. The two passes of the repeated autumn hour
-    are added together.
+    are added together unless ``on`` is 'ts_utc'.
     """
     data = open_source(spark, source)
-    return wide_index(data.cleaned("index_revenue"), data.cleaned("index_capacity"), norm, grouping)
+    revenue, capacity = data.cleaned("index_revenue"), data.cleaned("index_capacity")
+    return wide_index(revenue, capacity, norm, grouping, on)
 
 
 def revenue_index_per_mwh(spark: SparkSession, source: Source, norm: str = "mwh") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridmarket.edition import HISTORY
 from gridmarket.operators.frames import first_per_group, stack
 from gridmarket.periods import DateRange
-from gridmarket.session import checkpoint, output_folder, run_concurrently
+from gridmarket.session import checkpoint, output_folder, run_concurrently, stage
 from gridmarket.sources import schemas
 from gridmarket.sources.archive import REPORTS, Fetch, fetch_responses, report_requests
 from gridmarket.sources.decoding import OK, read_report
@@ -79,9 +79,10 @@ def backfill_reports(
         if log.exists():
             pending = pending.join(log.read().where(F.col("status") == OK), REQUEST, "left_anti")
         if not pending.isEmpty():
+            responses = fetch_responses(pending, fetch, timeout, concurrency, parameters)
             # Checkpointed so that each request is sent once, however often its answer is read.
-            responses = checkpoint(fetch_responses(pending, fetch, timeout, concurrency, parameters))
-            log.merge(_land_responses(responses, reports, target), _latest_attempts, batch=None)
+            outcomes = _land_responses(checkpoint(responses), reports, target)
+            log.merge(outcomes, _latest_attempts, batch=None)
 
     outcomes = log.read().select(*REQUEST, "status", "n_rows", "n_resources")
     return requests.join(outcomes, REQUEST)
@@ -101,8 +102,7 @@ def _land_responses(responses: DataFrame, reports: Sequence[str], target: str) -
             *REQUEST, F.concat_ws(" of ", *REQUEST).alias("file_name"), "content"
         )
         schema = REPORTS[report].schema
-        decoded = decode_files(files, schema.without("row_no", "snapshot_date"), read_report)
-        decoded = checkpoint(decoded)
+        decoded = stage(decode_files(files, schema.without("row_no", "snapshot_date"), read_report))
         # Rows are numbered in delivery order, with the day in the upper half to keep them unique.
         row_no = F.shiftleft(F.unix_date("request_date").cast("long"), 32) + F.col("row_position")
         rows = (
@@ -112,17 +112,18 @@ def _land_responses(responses: DataFrame, reports: Sequence[str], target: str) -
         )
         table = landed_report(spark, target, report)
         table.replace_partitions(rows, table.partitions_of(rows))
-        return decoded.select(*REQUEST, "row_position", "resource_id", decoded.reason.alias("error"))
+        return decoded.selectExpr(*REQUEST, "row_position", "resource_id", "reason AS error")
 
     seen = run_concurrently(spark, land, dict.fromkeys(reports))
     is_row = F.col("row_position").isNotNull()
+    resource = F.when(is_row, F.coalesce("resource_id", F.lit("")))
     return (
         stack([responses.select(*REQUEST, "error"), *seen])
         .groupBy(*REQUEST)
         .agg(
             F.when(F.max("error").isNull(), OK).otherwise(FAILED).alias("status"),
             F.count_if(is_row).alias("n_rows"),
-            F.count_distinct(F.when(is_row, F.ifnull("resource_id", F.lit("")))).alias("n_resources"),
+            F.count_distinct(resource).alias("n_resources"),
             F.max("error").alias("error"),
             F.current_timestamp().alias("attempted_at"),
         )

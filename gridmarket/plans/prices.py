@@ -38,15 +38,21 @@ def _prices(spark: SparkSession, source: Source, market: str | None = None) -> D
 
 
 def daily_tb_spreads(
-    spark: SparkSession, source: Source, market: str | None = None, hours: Sequence[int] = (1, 2, 4)
+    spark: SparkSession,
+    source: Source,
+    market: str | None = None,
+    hours: Sequence[int] = (1, 2, 4),
+    in_hours: bool = False,
 ) -> DataFrame:
     """Each node's daily top-bottom spreads ``tb<hours>`` over all delivered prices.
 
-    Real-time spreads add up twelve prices per hour and are not scaled back. A day without rows
-    inside a node's history has spreads of 0.
+    Real-time spreads add up twelve prices per hour; ``in_hours`` scales them back so that they
+    compare with day-ahead ones. A day without rows inside a node's history has spreads of 0.
     """
     depths = {f"tb{n}": market_intervals_in(n) for n in hours}
-    days = daily_spreads(_prices(spark, source, market), SERIES, depths)
+    days = daily_spreads(_prices(spark, source, market), ["node", "market"], depths)
+    if in_hours:
+        days = days.withColumns({name: F.col(name) / market_intervals_in(1) for name in depths})
     return fill_gaps(days, SERIES, "local_date", empty=dict.fromkeys(["n_rows", *depths], 0))
 
 
@@ -54,7 +60,7 @@ def daily_negative_duration(
     spark: SparkSession, source: Source, market: str | None = None
 ) -> DataFrame:
     """Each node's longest daily run of negative prices, counted in rows rather than hours."""
-    days = daily_negative_runs(_prices(spark, source, market), SERIES)
+    days = daily_negative_runs(_prices(spark, source, market), ["node", "market"])
     counts = dict.fromkeys(["n_rows", "n_negative", "longest_run"], 0)
     return fill_gaps(days, SERIES, "local_date", empty=counts)
 
@@ -167,7 +173,7 @@ def hourly_price_shape(spark: SparkSession, source: Source, market: str | None =
         .agg(F.count("*").alias("copies"))
     )
     return (
-        flag_median(histogram, group, "lmp", "copies")
+        flag_median(histogram, ["node", "clock_hour", "quarter_start", "market"], "lmp", "copies")
         .groupBy(*group)
         .agg(
             F.sum(copies).alias("n_prices"),

@@ -58,8 +58,11 @@ def price_quality_quarantine(
     """
     folder = output_folder(spark, target, "price_quality")
     passed, quarantine = (Table(spark, f"{folder}/{n}", "month") for n in ("passed", "quarantine"))
-    prices = open_source(spark, source).raw("energy_prices")
-    judged = prices.withColumns({"reason": broken_price_rule(), "month": F.trunc("opr_dt", "month")})
+    judged = (
+        open_source(spark, source)
+        .raw("energy_prices")
+        .withColumns({"reason": broken_price_rule(), "month": F.trunc("opr_dt", "month")})
+    )
     is_good = F.col("reason").isNull()
     shares = {passed: judged.where(is_good).drop("reason"), quarantine: judged.where(~is_good)}
     run_concurrently(spark, lambda table: table.replace(shares[table]), shares)
@@ -82,7 +85,8 @@ def price_gap_report(spark: SparkSession, source: Source, market: str | None = N
     """The stretches inside each node's history that have no price and need to be pulled again."""
     prices = open_source(spark, source).cleaned("energy_prices", market)
     priced = prices.where(F.col("lmp").isNotNull())
-    return find_gaps(priced, ["market", "node"], interval_minutes(F.col("market")))
+    gaps = find_gaps(priced, ["node", "market"], interval_minutes(F.col("market")))
+    return gaps.select("market", "node", "gap_start", "gap_end", "missing_intervals")
 
 
 def approx_price_coverage(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A read keeps ``first <= day < final`` and every column. Without ``final`` it ends before today.
 Dates are the local operating days, or UTC days for the tables that are bounded by instant.
-Rows come in no particular order: sorting a large read costs a shuffle that few callers need.
+Sorting a large read costs a shuffle that few callers need, so only ``read_range`` offers it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.edition import SNAPSHOT_DATE, YEAR_TO_DATE
-from gridmarket.market import BATTERY, MAIN_AREA, SOLAR, SYSTEM_HUB
+from gridmarket.market import BATTERY, MAIN_AREA, SOLAR
 from gridmarket.operators.frames import stack
 from gridmarket.operators.joins import filter_by_keys, keys_intersection, keys_union
 from gridmarket.periods import DateLike, DateRange
@@ -22,6 +22,9 @@ from gridmarket.sources.warehouse import Source, open_source
 
 YEAR_START = YEAR_TO_DATE.first
 
+# What the raw tables call the time that a row is about, finest first.
+TIME_COLUMNS = ("intervalstarttime", "timestamp", "interval_start_utc", "date", "snapshot_date")
+
 
 def read_range(
     spark: SparkSession,
@@ -32,11 +35,16 @@ def read_range(
     market: str | None = None,
     nodes: str | Iterable[str] | None = None,
     keys: DataFrame | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
-    """A date range of any dataset, optionally only the rows that match a row of ``keys``."""
+    """A date range of any dataset: all rows or those matching ``keys``, in time order if asked."""
     selection = Selection.of(DateRange.of(first, final), nodes)
     rows = open_source(spark, source).raw(dataset, market, selection)
-    return rows if keys is None else filter_by_keys(rows, keys)
+    if keys is not None:
+        rows = filter_by_keys(rows, keys)
+    if ordered:
+        rows = rows.orderBy(next(name for name in TIME_COLUMNS if name in rows.columns))
+    return rows
 
 
 def read_energy_prices(

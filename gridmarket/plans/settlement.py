@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.edition import SNAPSHOT_DATE
+from gridmarket.functions import clock
 from gridmarket.functions.numeric import KW_PER_MW, total, weighted_mean
+from gridmarket.market import REAL_TIME
 from gridmarket.operators.fleet import CAPACITY, battery_versions, capacity_in_force, has_day
 from gridmarket.operators.frames import first_per_group, stack
 from gridmarket.operators.joins import as_of_join, filter_by_keys
 from gridmarket.operators.prices import interval_prices
 from gridmarket.operators.ranking import number_rows
+from gridmarket.operators.revenue import per_capacity
 from gridmarket.operators.spreads import full_day_spreads
 from gridmarket.periods import DateLike, DateRange
+from gridmarket.session import checkpoint
 from gridmarket.sources.cleaning import without_mislabelled_reserves
 from gridmarket.sources.datasets import Selection
 from gridmarket.sources.warehouse import Source, open_source
 
 AWARD = ["timestamp", "resource_id", "market"]
 
+# The awards under which energy flows. Residual unit commitment only reserves it.
+DELIVERED_ENERGY = ("ifm energy", "fmm energy", "rtd energy")
+
 
 def _award_prices(prices: DataFrame) -> DataFrame:
     """The mean price of each award, so that revised prices never multiply it."""
@@ -33,6 +40,12 @@ def _with_energy(volumes: DataFrame) -> DataFrame:
     return volumes.withColumn("mwh", F.col("volume_mw") * F.col("period_length") / 60)
 
 
+def _days_settled(revenue: DataFrame) -> DateRange:
+    """The operating days that ``revenue`` spans; any single day if it is empty."""
+    first, final = revenue.agg(F.min("date"), F.date_add(F.max("date"), 1)).first()
+    return DateRange(first, final) if first else DateRange.day(SNAPSHOT_DATE)
+
+
 def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Settled revenue beside awarded volume times price, per battery, label and operating day.
 
@@ -82,9 +95,8 @@ def battery_revenue_league(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all batteries each month by revenue per kW of the capacity registered on each day."""
     data = open_source(spark, source)
     revenue = data.raw("index_revenue")
-    first, last = (day or date(1970, 1, 1) for day in revenue.agg(F.min("date"), F.max("date")).first())
     versions = battery_versions(data.raw("unit_capabilities"))
-    capacities = capacity_in_force(versions, DateRange(first, last + timedelta(days=1)))
+    capacities = capacity_in_force(versions, _days_settled(revenue))
     months = (
         revenue.where(F.col("revenue").isNotNull())
         .groupBy("resource_id", "date")
@@ -100,7 +112,7 @@ def battery_revenue_league(spark: SparkSession, source: Source) -> DataFrame:
     )
     # Batteries with the same earnings must tie, whatever order their rows were added up in.
     best_first = [F.round("revenue_per_kw", 12).desc(), F.col("resource_id")]
-    return number_rows(months, ["month_start"], best_first, "league_rank")
+    return number_rows(checkpoint(months), ["month_start"], best_first, "league_rank")
 
 
 def battery_capture_rate(
@@ -168,3 +180,51 @@ def owner_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .fillna("ALL", subset=["zone", "owner_or_qf"])
         .select("revenue_year", "rollup_level", "zone", "owner_or_qf", "revenue", "n_resources")
     )
+
+
+def fleet_cycling(spark: SparkSession, source: Source) -> DataFrame:
+    """How hard the fleet worked each local day: MWh discharged and charged, and full ``cycles``.
+
+    Later market runs adjust earlier ones, so each battery's energy awards are netted per five
+    minutes first. Cycles are the discharged energy over the fleet's storage capacity.
+    """
+    data, step = open_source(spark, source), REAL_TIME.minutes
+    length, offset, mwh = F.col("period_length"), F.col("offset"), F.col("mwh")
+    days = (
+        data.raw("index_volume")
+        .where(F.col("market").isin(*DELIVERED_ENERGY) & (length > 0))
+        .groupBy("resource_id", "timestamp", length)
+        .agg(F.sum("volume_mw").alias("mw"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), length - 1, F.lit(step))))
+        .groupBy("resource_id", clock.plus_minutes("timestamp", offset).alias("ts_utc"))
+        .agg(F.sum(F.col("mw") * F.least(length - offset, F.lit(step)) / 60).alias("mwh"))
+        .groupBy(clock.local_date("ts_utc").alias("local_date"))
+        .agg(
+            total(F.when(mwh > 0, mwh)).alias("discharged_mwh"),
+            total(F.when(mwh < 0, -mwh)).alias("charged_mwh"),
+        )
+        .withColumn("cycles", F.col("discharged_mwh"))
+    )
+    return per_capacity(days, data.cleaned("index_capacity"), ["cycles"], "mwh")
+
+
+def settlement_completeness(
+    spark: SparkSession, source: Source, delays: Sequence[int] = (2, 7, 30, 90)
+) -> DataFrame:
+    """The share of each month's settled dollars that was known so many days after delivery.
+
+    It tells how provisional a recent index figure is. Payments and charges both count at their
+    absolute size, since either moves the index when it arrives.
+    """
+    dollars = F.abs("revenue")
+    days_taken = F.datediff(clock.local_date("ingested_at"), "date")
+    shares = (
+        F.try_divide(total(F.when(days_taken <= n, dollars)), F.sum(dollars)).alias(f"known_{n}d")
+        for n in delays
+    )
+    return (
+        open_source(spark, source)
+        .raw("index_revenue")
+        .groupBy(F.trunc("date", "month").alias("month_start"))
+        .agg(F.count("*").alias("n_rows"), *shares, F.max(days_taken).alias("max_delay_days"))
+    )

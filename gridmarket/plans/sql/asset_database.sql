@@ -1,7 +1,8 @@
 -- Each battery with each of its node mappings.
 WITH batteries AS (
   SELECT resource_id, gen_unit_name,
-         if(isnan(net_dependable_capacity), NULL, net_dependable_capacity) AS net_dependable_capacity,
+         if(isnan(net_dependable_capacity), NULL, net_dependable_capacity)
+             AS net_dependable_capacity,
          if(isnan(nameplate_capacity), NULL, nameplate_capacity) AS nameplate_capacity,
          owner_or_qf, energy_source, zone, pto_area, cod, baa_id, udc
   FROM master_list

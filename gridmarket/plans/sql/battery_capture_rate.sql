@@ -31,7 +31,8 @@ benchmarks AS (
   GROUP BY resource_id, local_date, capacity
 ),
 earned AS (
-  SELECT resource_id, date AS local_date, sum(coalesce(if(isnan(revenue), NULL, revenue), 0)) AS revenue
+  SELECT resource_id, date AS local_date,
+         sum(coalesce(if(isnan(revenue), NULL, revenue), 0)) AS revenue
   FROM index_revenue
   WHERE ends_with(market, ' energy')
   GROUP BY ALL

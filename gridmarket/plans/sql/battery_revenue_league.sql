@@ -1,6 +1,7 @@
 -- Batteries ranked each month by revenue per kW of registered capacity.
 WITH versions AS (
-  SELECT resource_id, baa_id, if(isnan(net_dependable_capacity), NULL, net_dependable_capacity) AS capacity,
+  SELECT resource_id, baa_id,
+         if(isnan(net_dependable_capacity), NULL, net_dependable_capacity) AS capacity,
          TRY_CAST(regexp_extract(cod, '^\d{4}-\d\d-\d\d') AS DATE) AS cod,
          TRY_CAST(regexp_extract(valid_from, '^\d{4}-\d\d-\d\d') AS DATE) AS valid_from,
          TRY_CAST(regexp_extract(valid_to, '^\d{4}-\d\d-\d\d') AS DATE) AS valid_to
@@ -14,7 +15,8 @@ in_force AS (
   SELECT day, resource_id, capacity
   FROM days JOIN versions
     ON cod <= day AND valid_from <= day AND coalesce(valid_to, DATE '9999-12-31') > day
-  QUALIFY row_number() OVER (PARTITION BY day, resource_id ORDER BY valid_from, capacity NULLS LAST) = 1
+  QUALIFY row_number()
+      OVER (PARTITION BY day, resource_id ORDER BY valid_from, capacity NULLS LAST) = 1
 ),
 months AS (
   SELECT date_trunc('month', day)::DATE AS month_start, in_force.resource_id,

@@ -14,7 +14,8 @@ battery_nodes AS (
 SELECT CASE market_run_id WHEN 'DAM' THEN 'da' ELSE 'rt' END AS market, node,
        timezone('America/Los_Angeles', intervalstarttime) AS local_time,
        timezone('UTC', intervalstarttime) AS ts_utc,
-       if(isnan(lmp), NULL, lmp) AS lmp, if(isnan(congestion_price), NULL, congestion_price) AS congestion_price
+       if(isnan(lmp), NULL, lmp) AS lmp,
+       if(isnan(congestion_price), NULL, congestion_price) AS congestion_price
 FROM energy_prices
 WHERE market_run_id IN ('DAM', 'RTM') AND node IN (SELECT node FROM battery_nodes)
   AND opr_dt >= DATE '2024-01-01' AND opr_dt < DATE '2025-07-01'

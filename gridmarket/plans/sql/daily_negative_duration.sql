@@ -27,7 +27,8 @@ days AS (
 ),
 calendar AS (
   SELECT market, node,
-         unnest(generate_series(min(local_date), max(local_date), INTERVAL 1 DAY))::DATE AS local_date
+         unnest(generate_series(min(local_date), max(local_date), INTERVAL 1 DAY))::DATE
+             AS local_date
   FROM days
   GROUP BY market, node
 )

@@ -1,8 +1,10 @@
 -- Monthly differences between hourly day-ahead and real-time prices.
 WITH hours AS (
   SELECT node, date_trunc('hour', timezone('UTC', intervalstarttime)) AS hour_start,
-         date_trunc('month', timezone('America/Los_Angeles', intervalstarttime))::DATE AS month_start,
-         avg(lmp) FILTER (market_run_id = 'DAM') AS da, avg(lmp) FILTER (market_run_id = 'RTM') AS rt
+         date_trunc('month', timezone('America/Los_Angeles', intervalstarttime))::DATE
+             AS month_start,
+         avg(lmp) FILTER (market_run_id = 'DAM') AS da,
+         avg(lmp) FILTER (market_run_id = 'RTM') AS rt
   FROM energy_prices
   WHERE NOT isnan(lmp)
   GROUP BY ALL

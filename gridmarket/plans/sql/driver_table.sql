@@ -98,7 +98,8 @@ demand AS (
 supply AS (
   SELECT baa_id, timezone('America/Los_Angeles', interval_start_utc) AS local_time,
          if(isnan(solar), NULL, solar) AS solar,
-         coalesce(if(isnan(solar), NULL, solar), 0) + coalesce(if(isnan(wind), NULL, wind), 0) AS solar_wind
+         coalesce(if(isnan(solar), NULL, solar), 0) + coalesce(if(isnan(wind), NULL, wind), 0)
+             AS solar_wind
   FROM fuel_mix
   WHERE baa_id = 'MAIN'
 ),
@@ -130,7 +131,8 @@ net AS (
 ),
 regulation_means AS (
   SELECT period, CASE market_run_id WHEN 'DAM' THEN 'da' ELSE 'rt' END AS market,
-         avg(if(isnan(reg_up), NULL, reg_up)) AS reg_up, avg(if(isnan(reg_down), NULL, reg_down)) AS reg_down
+         avg(if(isnan(reg_up), NULL, reg_up)) AS reg_up,
+         avg(if(isnan(reg_down), NULL, reg_down)) AS reg_down
   FROM as_prices JOIN periods
     ON timezone('America/Los_Angeles', intervalstarttime) BETWEEN opens AND closes
   WHERE market_run_id = 'RTM' OR (market_run_id = 'DAM' AND anc_region = 'AS_SYSTEM_EXP')
@@ -138,8 +140,10 @@ regulation_means AS (
 ),
 awards AS (
   SELECT period, unnest(['da', 'rt']) AS market,
-         coalesce(sum(if(isnan(volume_mw), NULL, volume_mw)) FILTER (v.market = 'ifm ru'), 0) AS up_volume,
-         coalesce(sum(if(isnan(volume_mw), NULL, volume_mw)) FILTER (v.market = 'ifm rd'), 0) AS down_volume
+         coalesce(sum(if(isnan(volume_mw), NULL, volume_mw)) FILTER (v.market = 'ifm ru'), 0)
+             AS up_volume,
+         coalesce(sum(if(isnan(volume_mw), NULL, volume_mw)) FILTER (v.market = 'ifm rd'), 0)
+             AS down_volume
   FROM periods LEFT JOIN index_volume AS v
     ON timezone('America/Los_Angeles', "timestamp") BETWEEN opens AND closes
   GROUP BY period

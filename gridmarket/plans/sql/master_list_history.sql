@@ -5,7 +5,8 @@ WITH snapshots AS (
 ),
 states AS (
   SELECT resource_id, snapshot_date, energy_source, owner_or_qf,
-         if(isnan(net_dependable_capacity), NULL, net_dependable_capacity) AS net_dependable_capacity
+         if(isnan(net_dependable_capacity), NULL, net_dependable_capacity)
+             AS net_dependable_capacity
   FROM master_list
   QUALIFY row_number() OVER (PARTITION BY resource_id, snapshot_date ORDER BY row_no) = 1
 ),

@@ -6,7 +6,8 @@ WITH ownership AS (
 ),
 owned AS (
   SELECT year(date)::INT AS revenue_year, r.resource_id, coalesce(zone, 'unknown') AS zone,
-         coalesce(owner_or_qf, 'unknown') AS owner_or_qf, coalesce(if(isnan(revenue), NULL, revenue), 0) AS revenue
+         coalesce(owner_or_qf, 'unknown') AS owner_or_qf,
+         coalesce(if(isnan(revenue), NULL, revenue), 0) AS revenue
   FROM index_revenue AS r ASOF LEFT JOIN ownership AS o
     ON r.resource_id = o.resource_id AND r.date >= o.snapshot_date
 )

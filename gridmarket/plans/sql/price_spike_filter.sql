@@ -12,6 +12,7 @@ WITH RECURSIVE passes(node, pass, kept, mean, deviation) AS (
   WHERE len(trimmed) < len(kept)
 )
 SELECT node, max(len(kept)) AS n_prices, max(len(kept)) - min(len(kept)) AS n_spikes,
-       max(pass) AS n_rounds, arg_max(mean, pass) AS base_mean, arg_max(deviation, pass) AS base_stddev
+       max(pass) AS n_rounds, arg_max(mean, pass) AS base_mean,
+       arg_max(deviation, pass) AS base_stddev
 FROM passes
 GROUP BY ALL

@@ -9,7 +9,8 @@ WITH settlements AS (
   FROM index_revenue
 ),
 storage AS (
-  SELECT date, nullif(if(isnan(mwh_capacity), NULL, mwh_capacity), 0) AS capacity FROM index_capacity
+  SELECT date, nullif(if(isnan(mwh_capacity), NULL, mwh_capacity), 0) AS capacity
+  FROM index_capacity
 )
 SELECT local_time,
        sum(CASE rest WHEN 'energy' THEN revenue ELSE 0 END) / capacity AS energy,

@@ -5,7 +5,8 @@ WITH award_prices AS (
   GROUP BY ALL
 ),
 valued AS (
-  SELECT resource_id, market, date, if(isnan(volume_mw), NULL, volume_mw) * price * period_length / 60 AS worth
+  SELECT resource_id, market, date,
+         if(isnan(volume_mw), NULL, volume_mw) * price * period_length / 60 AS worth
   FROM index_volume LEFT JOIN award_prices USING ("timestamp", resource_id, market)
 ),
 expected AS (

@@ -13,13 +13,15 @@ coded AS (
   FROM settlements
 ),
 worth AS (
-  SELECT service, local_time, revenue / nullif(if(isnan(mw_capacity), NULL, mw_capacity), 0) AS worth
+  SELECT service, local_time,
+         revenue / nullif(if(isnan(mw_capacity), NULL, mw_capacity), 0) AS worth
   FROM coded LEFT JOIN index_capacity ON local_time::DATE = index_capacity.date
   WHERE service <> 'ruc_energy'
 ),
 services AS (
   SELECT service,
-         coalesce(sum(worth) FILTER (local_time BETWEEN '2024-01-01' AND '2024-06-30'), 0) AS earlier,
+         coalesce(sum(worth) FILTER (local_time BETWEEN '2024-01-01' AND '2024-06-30'), 0)
+             AS earlier,
          coalesce(sum(worth) FILTER (local_time BETWEEN '2025-01-01' AND '2025-06-30'), 0) AS later
   FROM worth
   GROUP BY ALL

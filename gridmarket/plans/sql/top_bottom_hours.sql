@@ -6,7 +6,8 @@ WITH hours AS (
   WHERE market_run_id = 'DAM' AND NOT isnan(lmp)
 )
 SELECT node, local_date, 'top' AS side,
-       row_number() OVER (PARTITION BY node, local_date ORDER BY lmp DESC, ts_utc)::INT AS price_rank,
+       row_number() OVER (PARTITION BY node, local_date ORDER BY lmp DESC, ts_utc)::INT
+           AS price_rank,
        ts_utc, lmp
 FROM hours
 QUALIFY price_rank <= 4

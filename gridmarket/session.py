@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report or micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 Item = TypeVar("Item")
@@ -46,12 +49,13 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gridmarket-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if not urlparse(context.getCheckpointDir() or "").path.startswith(urlparse(folder).path or "/"):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def output_folder(spark: SparkSession, target: str | None, job: str) -> str:
@@ -67,6 +71,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint`` for large results: Parquet is smaller, and later reads prune it."""
+    spark = df.sparkSession
+    folder = output_folder(spark, None, "stage")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def checkpoint_with_totals(df: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and also return whole-table aggregates of it, such as its size."""
     saved = checkpoint(df)

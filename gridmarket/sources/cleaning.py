@@ -146,7 +146,8 @@ def stand_alone_batteries(master_list: DataFrame) -> DataFrame:
 
 def clean_master_list(raw: DataFrame) -> DataFrame:
     """One row per snapshot and stand-alone battery: the first of its rows that qualifies."""
-    first = first_per_group(stand_alone_batteries(raw), ["snapshot_date", "resource_id"], ["row_no"])
+    qualifying = stand_alone_batteries(raw)
+    first = first_per_group(qualifying, ["resource_id", "snapshot_date"], ["row_no"])
     return first.select(*BATTERY_ATTRIBUTES, "snapshot_date")
 
 

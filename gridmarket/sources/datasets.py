@@ -69,7 +69,7 @@ class Dataset:
     """A cleaned view of a raw table.
 
     Date ranges bound ``raw_time`` in the raw table, which cleaning keeps as ``time``. A stored
-    copy is sorted by ``order`` and, if ``monthly``, partitioned by local month.
+    copy is sorted by the expressions in ``order`` and, if ``monthly``, partitioned by local month.
     Datasets that are ``by_market`` are stored as one table per market.
     """
 
@@ -161,7 +161,7 @@ DATASETS = {
             cleaning.clean_master_list,
             raw_time="snapshot_date",
             time="snapshot_date",
-            order=("cod",),
+            order=("try_cast(cod AS DATE)",),
             descending=True,
         ),
         Dataset(

@@ -12,6 +12,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,7 @@ class FileDecoder:
     keep_extra: bool = False
     read: Reader = read_any
 
-    @property
+    @cached_property
     def record_type(self) -> pa.StructType:
         texts = [(name, pa.string()) for name in self.columns]
         extra = pa.map_(pa.string(), pa.string())
@@ -138,7 +139,8 @@ class FileDecoder:
 
 
 def _as_text(column: pa.ChunkedArray) -> pa.Array:
-    return column.cast(pa.string()).combine_chunks()
+    whole = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+    return whole if whole.type == pa.string() else whole.cast(pa.string())
 
 
 def _as_map(columns: dict[str, pa.ChunkedArray], n: int) -> pa.Array:

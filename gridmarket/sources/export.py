@@ -6,7 +6,7 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from gridmarket.session import output_folder
 from gridmarket.sources.filesystem import FileSystem
@@ -34,8 +34,8 @@ CSV_OPTIONS = {
 
 def chart_layout(
     df: DataFrame, axis: Sequence[str], headings: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Head and order the columns for a chart, with the ``axis`` columns first.
+) -> list[Column]:
+    """The columns of ``df``, headed and ordered for a chart, with the ``axis`` columns first.
 
     If there are service groups they come next, in stacking order, and the rest follow sorted by
     heading. Otherwise the columns keep their order.
@@ -45,23 +45,30 @@ def chart_layout(
     others = [name for name in df.columns if name not in (*axis, *services)]
     if services:
         others.sort(key=heading.get)
-    return df.select(*(quoted(name).alias(heading[name]) for name in (*axis, *services, *others)))
+    return [quoted(name).alias(heading[name]) for name in (*axis, *services, *others)]
 
 
-def write_csv(ordered: DataFrame, path: str, max_rows: int = MAX_SINGLE_FILE_ROWS) -> str:
-    """Write a sorted result as CSV, creating folders, and return where it went.
+def write_csv(
+    df: DataFrame,
+    path: str,
+    order: Sequence[Column | str],
+    columns: Sequence[Column | str] = ("*",),
+    max_rows: int = MAX_SINGLE_FILE_ROWS,
+) -> str:
+    """Write ``columns`` as CSV in the given ``order``, creating folders, and return the location.
 
     Up to ``max_rows`` rows become the single file ``path``. A larger result is written in
     parallel to a new folder beside it, as part files that continue each other in order.
-    ``ordered`` is read twice, so checkpoint it first if it is costly.
+    ``df`` is read more than once, so checkpoint it first if it is costly.
     """
-    spark = ordered.sparkSession
-    if ordered.count() > max_rows:
+    spark = df.sparkSession
+    if df.count() > max_rows:
         path = f"{path.removesuffix('.csv')}-{uuid.uuid4().hex[:8]}"
-        ordered.write.options(**CSV_OPTIONS).csv(path)
+        df.orderBy(*order).select(*columns).write.options(**CSV_OPTIONS).csv(path)
     else:
         draft = output_folder(spark, None, "csv")
-        ordered.coalesce(1).write.options(**CSV_OPTIONS).csv(draft)
+        in_one_task = df.coalesce(1).sortWithinPartitions(*order)
+        in_one_task.select(*columns).write.options(**CSV_OPTIONS).csv(draft)
         (part,) = (name for name in FileSystem(spark, draft).names(draft) if name.endswith(".csv"))
         FileSystem(spark, path).copy(f"{draft}/{part}", path)
     log.info("wrote %s", path)

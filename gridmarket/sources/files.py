@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gridmarket.functions import clock
 from gridmarket.operators.frames import literal_rows, stack
-from gridmarket.session import checkpoint
+from gridmarket.session import stage
 from gridmarket.sources.decoding import (
     OK,
     PARQUET_MAGIC,
@@ -87,6 +87,10 @@ def decode_files(
     columns of ``files`` are repeated on every row.
     """
     decoder = FileDecoder(list(schema.columns), schema.required, keep_extra, read)
+    # Files compress so well that a scan task of ordinary size can hold minutes of decoding.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_name")
     carried = files.drop("content")
     output = (
         StructType(list(carried.schema))
@@ -140,7 +144,7 @@ def read_files(
         and not file.name.endswith((".zip", ".xlsx"))
     ]
     small = _scan(spark, path, listing, leave_out=[file.name for file in large])
-    decoded = checkpoint(decode_files(small.drop("modified_at"), schema, keep_extra=True))
+    decoded = stage(decode_files(small.drop("modified_at"), schema, keep_extra=True))
     extra = _extra_columns(decoded)
     rows = decoded.where(F.col("status").isNull()).select(
         *schema.columns,
@@ -177,8 +181,8 @@ def _scan(
         files = spark.read.format("binaryFile").load(escape_glob(path)).where(wanted)
         frames.append(files.select("path", "modificationTime", "content"))
     if unseen := [file for file in listing if not _spark_sees(file)]:
-        listed = spark.createDataFrame(unseen, "path string, size bigint, millis bigint")
-        listed = listed.select("path", "size", F.timestamp_millis("millis").alias("modificationTime"))
+        listed = spark.createDataFrame(unseen, "path string, size bigint, modificationTime bigint")
+        listed = listed.withColumn("modificationTime", F.timestamp_millis("modificationTime"))
         with_content = StructType(list(listed.schema)).add("content", "binary")
         frames.append(listed.mapInArrow(_add_content, with_content).drop("size"))
     return stack(frames).select(
@@ -256,5 +260,5 @@ def _read_large_csv(
 
 
 def _parse_texts(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    texts = (name for name, stored in df.dtypes if stored == "string")
-    return df.withColumns({name: parse_text(quoted(name), kinds.get(name, "string")) for name in texts})
+    texts = {name: kinds.get(name, "string") for name, stored in df.dtypes if stored == "string"}
+    return df.withColumns({name: parse_text(quoted(name), kind) for name, kind in texts.items()})

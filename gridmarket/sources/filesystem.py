@@ -40,9 +40,8 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if the folder is absent."""
-        if not self.exists(folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The path of the entry that sorts last among those in ``folder`` matching a glob."""

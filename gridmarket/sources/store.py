@@ -101,7 +101,7 @@ class CuratedStore(MarketSource):
         raw: Callable[[], DataFrame],
         rebuild: bool = False,
     ) -> DataFrame:
-        """Read ``selection`` from a cleaned table, building it from ``raw()`` unless it is there."""
+        """Read ``selection`` from a cleaned table, built from ``raw()`` unless it is there."""
         table = self.table(table_name, dataset)
         if rebuild or not _holds(table, selection):
             rows = _with_month(dataset.clean(raw()), dataset)
@@ -155,7 +155,7 @@ class CuratedStore(MarketSource):
     def _raw(
         self, dataset: Dataset, market: Market | None, selection: Selection, fresh: bool = False
     ) -> DataFrame:
-        """Raw rows from landed files, an earlier pull or the warehouse. ``fresh`` bypasses pulls."""
+        """Raw rows from landed files, an earlier pull (unless ``fresh``) or the warehouse."""
         table_name, market_name = dataset.table_name(market), market and market.name
         folder = self._landing_folder(table_name)
         pulled = Table(self.spark, f"{self.root}/pulled/{table_name}")
@@ -191,4 +191,4 @@ def _with_month(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 def _sort_order(dataset: Dataset) -> list[Column]:
     direction = F.desc_nulls_last if dataset.descending else F.asc_nulls_last
-    return [direction(name) for name in dataset.order]
+    return [direction(F.expr(key)) for key in dataset.order]

@@ -39,6 +39,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.partition = partition
+        self._partitioning = [partition] if partition else []
         self._fs = FileSystem(spark, path)
 
     def exists(self) -> bool:
@@ -90,9 +91,9 @@ class Table:
         properties: Mapping[str, Any] | None = None,
         batch: Batch | None = None,
     ) -> None:
-        """Make ``df`` the table's whole content, in ``order`` across each partition's files."""
+        """Make ``df`` the table's whole content. Without ``order`` it is written unshuffled."""
         state = {**self._latest(), "folders": {}, "properties": properties or {}}
-        self._write(state, df, order, batch)
+        self._write(state, self._sorted(df, order) if order else df, batch)
 
     def replace_partitions(
         self,
@@ -105,12 +106,12 @@ class Table:
         state = self._latest()
         for partition in partitions:
             state["folders"].pop(self._subfolder(partition), None)
-        self._write(state, df, order, batch)
+        self._write(state, self._sorted(df, order) if order else self._clustered(df), batch)
 
     def append(self, df: DataFrame, batch: Batch) -> None:
         """Add the rows of ``df``, unless ``batch`` was added before."""
         if not self.has_applied(batch):
-            self._write(self._latest(), df, (), batch)
+            self._write(self._latest(), self._clustered(df), batch)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None
@@ -123,7 +124,7 @@ class Table:
         if batch and self.has_applied(batch):
             return
         if not self.exists():
-            self.replace(combine(changes), batch=batch)
+            self.replace(self._clustered(combine(changes)), batch=batch)
         elif self.partition:
             touched = self.partitions_of(changes)
             merged = combine(self.read(touched).unionByName(changes))
@@ -140,7 +141,9 @@ class Table:
     def _subfolder(self, partition: date | None) -> str:
         return f"{self.partition}={partition or _NULL_PARTITION}"
 
-    def _folders(self, state: dict[str, Any], partitions: Iterable[date | None] | None) -> list[str]:
+    def _folders(
+        self, state: dict[str, Any], partitions: Iterable[date | None] | None
+    ) -> list[str]:
         wanted = state["folders"] if partitions is None else map(self._subfolder, partitions)
         return [
             f"{self.path}/data/{write}/{subfolder}"
@@ -154,18 +157,20 @@ class Table:
             return {"version": 0, "folders": {}, "batches": {}, "properties": {}}
         return json.loads(self._fs.read(commit))
 
-    def _write(
-        self,
-        state: dict[str, Any],
-        df: DataFrame,
-        order: Sequence[Column | str],
-        batch: Batch | None,
-    ) -> None:
+    def _clustered(self, df: DataFrame) -> DataFrame:
+        """Bring each partition's rows together into few files. Spark splits the large ones."""
+        return df.hint("rebalance", self.partition) if self.partition else df
+
+    def _sorted(self, df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        # The input task breaks ties, so that a flood of equal rows spans several ranges.
+        tagged = df.withColumn("_origin", F.spark_partition_id())
+        return tagged.orderBy(*self._partitioning, *order, "_origin").drop("_origin")
+
+    def _write(self, state: dict[str, Any], df: DataFrame, batch: Batch | None) -> None:
         """Write ``df`` to a new folder and commit ``state`` with that folder added."""
         write = f"write={uuid.uuid4().hex}"
         folder = f"{self.path}/data/{write}"
-        partitioning = [self.partition] if self.partition else []
-        _arrange(df, partitioning, order).write.partitionBy(*partitioning).parquet(folder)
+        df.write.partitionBy(*self._partitioning).parquet(folder)
 
         subfolders = [n for n in self._fs.names(folder) if "=" in n] if self.partition else [""]
         for subfolder in subfolders:
@@ -175,12 +180,3 @@ class Table:
         state.update(version=state["version"] + 1, schema=df.schema.jsonValue())
         commit = f"{self.path}/commits/{state['version']:012d}.json"
         self._fs.create(commit, json.dumps(state).encode())
-
-
-def _arrange(df: DataFrame, partitioning: list[str], order: Sequence[Column | str]) -> DataFrame:
-    """Distribute rows so that each task writes few files and no partition overloads a task."""
-    if order:
-        # The input task breaks ties, so that a flood of equal rows spans several ranges.
-        tagged = df.withColumn("_origin", F.spark_partition_id())
-        return tagged.orderBy(*partitioning, *order, "_origin").drop("_origin")
-    return df.hint("rebalance", *partitioning) if partitioning else df

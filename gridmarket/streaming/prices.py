@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmarket.functions import clock
 from gridmarket.market import REAL_TIME
+from gridmarket.operators.frames import stack
 from gridmarket.operators.streaks import merge_spans
 from gridmarket.session import output_folder
 from gridmarket.sources import schemas
@@ -29,15 +30,20 @@ class DistinctPrices(LiveView):
         self.table = Table(spark, f"{target}/distinct_prices", "utc_date")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        return clean_energy_prices(raw).select("market", "node", "ts_utc", "lmp", "congestion_price")
+        prices = clean_energy_prices(raw)
+        return prices.select("market", "node", "ts_utc", "lmp", "congestion_price")
 
     def apply(self, prices: DataFrame, batch: Batch) -> None:
-        arrived = prices.distinct().withColumns(
-            {"local_time": clock.local_time("ts_utc"), "utc_date": clock.utc_date("ts_utc")}
+        arrived = prices.withColumn("utc_date", clock.utc_date("ts_utc"))
+        stored = self.table.read_alongside(arrived).withColumn("is_stored", F.lit(True))
+        unseen = (
+            stack([arrived, stored])
+            .groupBy(*arrived.columns)
+            .agg(F.count("is_stored").alias("n_stored"))
+            .where(F.col("n_stored") == 0)
+            .select(*arrived.columns, clock.local_time("ts_utc").alias("local_time"))
         )
-        stored = self.table.read_alongside(arrived).alias("stored")
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in prices.columns]
-        self.table.append(arrived.alias("new").join(stored, same, "left_anti"), batch)
+        self.table.append(unseen, batch)
 
     def read(self) -> DataFrame:
         columns = "market", "node", "ts_utc", "local_time", "lmp", "congestion_price"

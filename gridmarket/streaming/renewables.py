@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.functions import clock
-from gridmarket.session import checkpoint, output_folder, run_concurrently
+from gridmarket.session import output_folder, run_concurrently, stage
 from gridmarket.sources import schemas
 from gridmarket.sources.cleaning import clean_renewables
 from gridmarket.sources.files import decode_files, split_delivery
@@ -31,7 +31,7 @@ class DailyRenewables(LiveView):
         return files.select("file_name", "content")
 
     def apply(self, files: DataFrame, batch: Batch) -> None:
-        decoded = checkpoint(decode_files(files, schemas.RENEWABLES))
+        decoded = stage(decode_files(files, schemas.RENEWABLES))
         delivery = split_delivery(decoded, schemas.RENEWABLES)
         rows = clean_renewables(delivery.rows)
         readings = (

@@ -6,7 +6,8 @@ WITH instants AS (
   GROUP BY ALL
 ),
 compared AS (
-  SELECT *, ts_utc > lag(ts_utc) OVER (PARTITION BY node ORDER BY ts_utc) + INTERVAL 5 MINUTE AS opens
+  SELECT *,
+         ts_utc > lag(ts_utc) OVER (PARTITION BY node ORDER BY ts_utc) + INTERVAL 5 MINUTE AS opens
   FROM instants
 ),
 numbered AS (

@@ -31,7 +31,9 @@ def _canonical(rows: DataFrame | pa.Table) -> pa.Table:
     }
     exact = {n: c for n, c in columns.items() if not pa.types.is_floating(c.type)}
     # An odd unit keeps values that are equal up to noise away from the rounding boundaries.
-    rough = {n: pc.round(pc.multiply(c, 1_234_567.89)) for n, c in columns.items() if n not in exact}
+    rough = {
+        n: pc.round(pc.multiply(c, 1_234_567.89)) for n, c in columns.items() if n not in exact
+    }
     keys = pa.table(exact | rough)
     order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
     return pa.table(columns).take(order)

@@ -22,8 +22,8 @@ NODES = ("DGAP_CISO-APND", "TH_MIDVALE_GEN-APND", "N1", "n1", "N1 ", "Ñ2", "",
 RESOURCES = ("B1", "B2", "b2", "B3", "Ünit", "", "S1", "POOL")
 LABELS = (
     *("ifm energy", "fmm energy", "rtd energy", "ruc energy", "ifm ru", "ifm rd", "fmm ru"),
-    *("ifm nsr", "ifm nr", "fmm nr", "energy", " energy", "ifm  energy", "IFM Energy", "x y energy"),
-    *("ifm ru-mileage", "x ruc_energy", "rtd energy ", "", None),
+    *("ifm nsr", "ifm nr", "fmm nr", "energy", " energy", "ifm  energy", "IFM Energy"),
+    *("x y energy", "ifm ru-mileage", "x ruc_energy", "rtd energy ", "", None),
 )
 
 
@@ -129,7 +129,9 @@ class _Generator(random.Random):
         )
 
     def master_list(self) -> list[dict]:
-        listed = [(r, d) for r in RESOURCES for d in SNAPSHOTS for _ in range(self.choice([0, 1, 2, 3]))]
+        listed = [
+            (r, d) for r in RESOURCES for d in SNAPSHOTS for _ in range(self.choice([0, 1, 2, 3]))
+        ]
         self.shuffle(listed)
         return [
             rows.listing(
@@ -151,7 +153,9 @@ class _Generator(random.Random):
         return self.with_repeats(
             [
                 rows.mapping(resource, self.choice([*nodes, None]), day)
-                for resources, nodes in ((RESOURCES, NODES), ("VWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+                for resources, nodes in (
+                    (RESOURCES, NODES), ("VWXYZ", "abcdefghijklmnopqrstuvwxyz")
+                )
                 for resource in resources
                 for day in (SNAPSHOTS[0], SNAPSHOTS[-1], SNAPSHOTS[-1])
             ]

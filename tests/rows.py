@@ -1,4 +1,4 @@
-"""Builders for raw rows. Times are ISO text: on the market's wall clock unless they carry an offset."""
+"""Builders for raw rows. Times are ISO text, on the market's clock unless they carry an offset."""
 
 from __future__ import annotations
 
@@ -84,7 +84,9 @@ def hourly(day: str, values, **others) -> list[dict]:
 
 
 def ancillary(when, reg_up, reg_down, region="AS_SYSTEM_EXP", run="DAM") -> dict:
-    return {**price(when, None, run=run), "anc_region": region, "reg_up": reg_up, "reg_down": reg_down}
+    return {
+        **price(when, None, run=run), "anc_region": region, "reg_up": reg_up, "reg_down": reg_down
+    }
 
 
 def award(when, label, resource="B1", **measures) -> dict:

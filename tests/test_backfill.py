@@ -63,14 +63,18 @@ def test_failures_are_recorded_and_only_they_are_requested_again(spark, archive,
     def backfill(fetch):
         dates, extra = DateRange.of("2025-01-01", "2025-01-06"), {"resource_type": "GEN"}
         outcomes = backfill_reports(spark, fetch, target, dates, ["resource_node"], extra, 1, 2, 3)
-        return [row[1:] for row in records(outcomes, "request_date", "status", "n_rows", "n_resources")]
+        return [
+            row[1:] for row in records(outcomes, "request_date", "status", "n_rows", "n_resources")
+        ]
 
     landed, failed = ("ok", 3, 2), ("failed", 0, 0)
     fetch, calls = archive({1: NODES, 2: "hang", 3: NODES[:50], 4: zipped({"error.xml": "<no/>"})})
     assert backfill(fetch) == [landed, *[failed] * 4]
     assert [call["resource_type"] for call in calls()] == ["GEN"] * 5
     errors = column(request_log(spark, target).read(), "error", "request_date")[1:]
-    assert [e.split(":")[0] for e in errors] == ["TimeoutError", "BadZipFile", "ValueError", "KeyError"]
+    assert [e.split(":")[0] for e in errors] == [
+        "TimeoutError", "BadZipFile", "ValueError", "KeyError"
+    ]
 
     fetch, calls = archive(dict.fromkeys(range(1, 5), NODES))
     assert backfill(fetch) == [*[landed] * 4, failed]

@@ -20,9 +20,10 @@ def test_run_saves_a_result(spark, tiny, target):
 
 def test_refresh_can_restate_a_month(spark, market, target, capsys):
     rows = [reading("2024-01-15"), reading("2024-02-15")]
-    main(["refresh", market(area_load=rows), target, "--datasets", "area_load"])
+    options = [target, "--datasets", "area_load"]
+    main(["refresh", market(area_load=rows), *options])
     capsys.readouterr()
-    main(["refresh", market(area_load=rows * 3), target, "--datasets", "area_load", "--month", "2024-02"])
+    main(["refresh", market(area_load=rows * 3), *options, "--month", "2024-02"])
     manifest = capsys.readouterr().out.replace(" ", "")
     assert "|2024-01-01|1|" in manifest and "|2024-02-01|3|" in manifest
 

@@ -48,9 +48,8 @@ def test_a_table_whose_commit_was_interrupted_is_redone(spark, market, target, m
 
 def test_refreshing_a_month_leaves_the_files_of_the_others(spark, market, target):
     before = curation.curate_energy_prices(spark, market(energy_prices=quotes(1)), target)
-    store = CuratedStore(spark, target, market(energy_prices=quotes(2)))
-    store.refresh_month("energy_prices", "2025-02-20")
-    after = store.cleaned("energy_prices")
+    corrected = market(energy_prices=quotes(2))
+    after = curation.curate_energy_prices(spark, corrected, target, refresh_month="2025-02-20")
     assert column(after, "lmp", "ts_utc") == [1, 1, 2, 2, 1, 1]
     changed = set(before.inputFiles()) ^ set(after.inputFiles())
     assert len(changed) == 2 and all("=2025-02-01/" in file for file in changed)
@@ -109,7 +108,8 @@ def test_each_snapshot_date_gets_its_own_rows(spark, market, target):
         energy_prices=quotes(1),
     )
     for day, nodes in (("2025-06-30", ["A"]), ("2025-06-01", ["B"]), ("2025-06-02", [])):
-        assert column(curation.curate_resource_nodes(spark, source, target, day), "node_id") == nodes
+        mappings = curation.curate_resource_nodes(spark, source, target, day)
+        assert column(mappings, "node_id") == nodes
         prices = curation.curate_battery_node_prices(spark, source, target, "da", snapshot=day)
         assert column(prices, "node") == nodes * 3
 
@@ -131,7 +131,9 @@ def test_fuel_files_are_matched_by_column_name(spark, tmp_path, target):
         f"wind,coal,solar,interval_start_utc,interval_start_local,baa_id\n2,9,1,{local},{local},A\n"
     )
     columns = {"interval_start_local": [local], "interval_start_utc": [instant(local)]}
-    (files / "b.zip").write_bytes(zipped({"b": parquet(baa_id=["B"], solar=[3], wind=[4], **columns)}))
+    (files / "b.zip").write_bytes(
+        zipped({"b": parquet(baa_id=["B"], solar=[3], wind=[4], **columns)})
+    )
 
     cleaned = curation.curate_fuel_mix(spark, None, target, files=str(files))
     assert records(cleaned, "baa_id", "solar", "wind", "natural_gas", "coal") == [
@@ -158,7 +160,9 @@ def test_load_without_raw_files_fails_clearly(spark, tmp_path):
 
 def test_a_stopped_refresh_keeps_what_it_finished(spark, market, target):
     def refresh(**tables):
-        return curation.refresh_all_datasets(spark, market(**tables), target, ["area_load", "fuel_mix"])
+        return curation.refresh_all_datasets(
+            spark, market(**tables), target, ["area_load", "fuel_mix"]
+        )
 
     one, two = [reading("2024-01-31T23")], [reading("2024-01-31T23"), reading("2024-02-01")]
     with pytest.raises(MissingSourceError):

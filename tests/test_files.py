@@ -82,11 +82,15 @@ def test_audit(spark, source, files):
     expected = {}
     for file in files:
         name, rows = file["file_name"], file["rows"]
-        twins = [(f["modified_at"], f["file_name"]) for f in files if f["content"] == file["content"]]
+        twins = [
+            (f["modified_at"], f["file_name"]) for f in files if f["content"] == file["content"]
+        ]
         status = "skipped" if name == ".DS_Store" else "rejected" if rows is None else "ok"
         held = (len(rows), sum(row["mw"] or 0 for row in rows)) if status == "ok" else (None, None)
         original = min(twins)[1]
-        expected[name,] = (status, len(file["content"]), *held, None if original == name else original)
+        expected[name,] = (
+            status, len(file["content"]), *held, None if original == name else original
+        )
     assert_close(landed_file_audit(spark, source), 1, expected)
 
 
@@ -121,7 +125,8 @@ def test_a_folder_gives_what_the_table_of_its_files_gives(spark, messy, folder,
 
 @pytest.mark.parametrize("name", ["_hidden.txt", "reordered [a+b] 100%.csv"])
 def test_a_single_file_is_accepted(spark, folder, name):
-    assert column(curate_renewables(spark, None, files=str(folder / name)), "file_name") == [name] * 4
+    cleaned = curate_renewables(spark, None, files=str(folder / name))
+    assert column(cleaned, "file_name") == [name] * 4
 
 
 def test_large_files_are_read_natively_to_the_same_rows(spark, folder):

@@ -37,7 +37,9 @@ def test_an_older_version_takes_over_when_it_is_commissioned(spark, market):
         version("A", 7, "2020-01-01", "2020-06-01", "2021-02-03"),
     ]
     source = market(unit_capabilities=registry, index_capacity=[])
-    days = assets.fleet_capacity_reconciliation(spark, source, DateRange.of("2021-01-30", "2021-02-04"))
+    days = assets.fleet_capacity_reconciliation(
+        spark, source, DateRange.of("2021-01-30", "2021-02-04")
+    )
     assert [row[1:3] for row in records(days)] == [(1, 7), (1, 1), (1, 1), (1, 7), (1, 0)]
 
 
@@ -56,7 +58,9 @@ def test_spans_that_only_touch_neither_overlap_nor_leave_a_gap(spark, market):
     spans = [("01", "05"), ("05", "09"), ("05", "07"), ("05", "07"), ("12", None), ("20", "20")]
     registry = [version("A", 1, None, f"2024-01-{a}", b and f"2024-01-{b}") for a, b in spans]
     source = market(unit_capabilities=[*registry, version("B", 1, None, None)])
-    assert records(assets.registry_version_conflicts(spark, source)) == [("A", 4, 1, 3), ("B", 0, 0, 0)]
+    assert records(assets.registry_version_conflicts(spark, source)) == [
+        ("A", 4, 1, 3), ("B", 0, 0, 0)
+    ]
 
 
 def test_a_battery_is_described_by_its_first_row_with_a_commissioning_date(spark, market):
@@ -90,7 +94,9 @@ def test_absence_from_a_snapshot_ends_a_version(spark, market, target):
 
 def test_a_later_snapshot_without_an_owner_does_not_inherit_one(spark, market):
     source = market(
-        master_list=[listing(1, "B1", "2024-02-01", owner_or_qf="Ada"), listing(2, "B1", "2024-03-01")],
+        master_list=[
+            listing(1, "B1", "2024-02-01", owner_or_qf="Ada"), listing(2, "B1", "2024-03-01")
+        ],
         index_revenue=[award(f"2024-0{month}-01", "ifm ru", revenue=month) for month in (1, 2, 3)],
     )
     rollup = settlement.owner_revenue_rollup(spark, source).where("rollup_level = 'owner'")

@@ -34,7 +34,9 @@ def test_late_settlements_restate_only_their_days_and_count_once(spark, target):
 
     def settle(name, *settled_days):
         rows = [award(f"{day}T23", "ifm ru", revenue=10) for day in settled_days]
-        incremental.add_settlements(table, raw_frame(spark, "index_revenue", rows), fleet, Batch(name))
+        incremental.add_settlements(
+            table, raw_frame(spark, "index_revenue", rows), fleet, Batch(name)
+        )
 
     settle("first", *days)
     untouched = table.read([date(2024, 1, 2)]).inputFiles()

@@ -14,6 +14,10 @@ from gridmarket.sources.warehouse import FrameWarehouse, open_source
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import NAN, ancillary, award, hourly, instant, price, reading, records
 
+FORECAST_JOBS = {
+    forecast.PriceModel: forecast.day_ahead_price_forecast,
+    forecast.NegativePriceModel: forecast.negative_price_classifier,
+}
 PRICES = """
     SELECT node, intervalstarttime AS ts_utc, avg(lmp) AS lmp,
            timezone('America/Los_Angeles', intervalstarttime)::DATE AS local_date,
@@ -34,7 +38,9 @@ def test_neighbours_are_exact_even_when_a_third_of_the_points_coincide(spark, n,
 
     distances = np.linalg.norm(points[:, None] - points, axis=2)
     assert [row[3] for row in found] == pytest.approx(np.sort(distances)[:, 1:6].ravel())
-    assert [row[3] for row in found] == pytest.approx([distances[int(r[0]), int(r[2])] for r in found])
+    assert [row[3] for row in found] == pytest.approx(
+        [distances[int(r[0]), int(r[2])] for r in found]
+    )
     assert len({(r[0], r[2]) for r in found if r[0] != r[2]}) == len(found)
 
 
@@ -50,57 +56,62 @@ def test_days_lie_nearest_to_the_mean_of_their_own_cluster(spark, request, table
     centres = profiles.groupby(found.cluster_id).mean()
     assert list(centres.index) == list(range(6))
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
-    assert found.distance.to_numpy() == pytest.approx(distances[range(len(found)), found.cluster_id])
+    assert found.distance.to_numpy() == pytest.approx(
+        distances[range(len(found)), found.cluster_id]
+    )
     assert np.mean(distances.argmin(axis=1) == found.cluster_id) >= 0.98
     saved = [centre for _, centre in records(Table(spark, f"{target}/centres").read())]
     assert np.array(saved) == pytest.approx(centres.to_numpy())
 
 
 def test_clusters_do_not_depend_on_the_layout_of_the_input(spark, tiny):
-    scattered = FrameWarehouse(energy_prices=open_source(spark, tiny).raw("energy_prices").repartition(7))
+    scattered = FrameWarehouse(
+        energy_prices=open_source(spark, tiny).raw("energy_prices").repartition(7)
+    )
     assert_same_rows(*(shapes.price_shape_clusters(spark, source) for source in (tiny, scattered)))
 
 
 @pytest.mark.parametrize("n_different", [1, 3, 6])
 def test_rare_profiles_get_clusters_of_their_own(spark, n_different):
     levels = [0.1] * 200 + [0.1 + n * 1e-7 for n in range(1, n_different)]
-    days = spark.createDataFrame([(n, [level] * 24) for n, level in enumerate(levels)], ["n", "profile"])
+    days = spark.createDataFrame(
+        [(n, [level] * 24) for n, level in enumerate(levels)], ["n", "profile"]
+    )
     members, centres = shapes.cluster_profiles(days, 6)
     assert len(centres) == n_different
     assert {row.cluster_id for row in members.collect()} == set(range(n_different))
 
 
 @pytest.mark.parametrize("tables", ["tiny", "sample"])
-@pytest.mark.parametrize("output", ["predicted_lmp", "probability"])
-def test_models_beat_the_typical_hour_on_held_out_days(spark, request, tables, output, target):
-    folder, is_price = request.getfixturevalue(tables), output == "predicted_lmp"
-    job = forecast.day_ahead_price_forecast if is_price else forecast.negative_price_classifier
+@pytest.mark.parametrize("kind", FORECAST_JOBS)
+def test_models_beat_the_typical_hour_on_held_out_days(spark, request, tables, kind, target):
+    folder, is_price = request.getfixturevalue(tables), kind is forecast.PriceModel
     prices = run_sql(PRICES, folder).to_pandas().sort_values(["node", "ts_utc"])
     prices["truth"] = prices.lmp if is_price else (prices.lmp < 0).astype(float)
     is_test = prices.local_date >= date(2025, 1, 1)
     held_out = prices[is_test]
     baseline = held_out.clock_hour.map(prices[~is_test].groupby("clock_hour").truth.mean())
 
-    nodes, instants, actual, predicted = zip(*records(job(spark, folder, target)))
+    nodes, instants, actual, predicted = zip(*records(FORECAST_JOBS[kind](spark, folder, target)))
     assert (list(nodes), list(instants)) == (list(held_out.node), list(held_out.ts_utc))
     assert np.array(actual, float) == pytest.approx(held_out.truth.to_numpy())
-    errors = [np.mean(abs(held_out.truth - p) ** (1 if is_price else 2)) for p in (predicted, baseline)]
+    errors = [
+        np.mean(abs(held_out.truth - p) ** (1 if is_price else 2)) for p in (predicted, baseline)
+    ]
     assert errors[0] < errors[1]
-    scores = forecast.backtest_scores(spark, target, output).read().first()
+    scores = kind.backtest_scores(spark, target).read().first()
     assert [scores.model_error, scores.baseline_error] == pytest.approx(errors)
 
 
-@pytest.mark.parametrize("output", ["predicted_lmp", "probability"])
-def test_a_saved_model_repeats_the_backtest_from_earlier_days_alone(spark, messy, output, target):
-    is_price = output == "predicted_lmp"
-    job = forecast.day_ahead_price_forecast if is_price else forecast.negative_price_classifier
-    tested = job(spark, messy, target).select("node", "ts_utc", output)
-    path = forecast.backtest_scores(spark, target, output).read().first().model_path
+@pytest.mark.parametrize("kind", FORECAST_JOBS)
+def test_a_saved_model_repeats_the_backtest_from_earlier_days_alone(spark, messy, kind, target):
+    tested = FORECAST_JOBS[kind](spark, messy, target).select("node", "ts_utc", kind.output)
+    path = kind.backtest_scores(spark, target).read().first().model_path
 
     short_day = date(2025, 3, 9)
     prices = plausible_interval_prices(open_source(spark, messy).cleaned("energy_prices", "da"))
     history = prices.where(clock.local_date("ts_utc") < short_day)
-    predicted = forecast.HourlyModel.load(spark, path).predict_day(history, short_day)
+    predicted = kind.load(spark, path).predict_day(history, short_day)
     assert predicted.count() == 23 * history.select("node").distinct().count()
     common = tested.join(predicted, ["node", "ts_utc"], "left_semi")
     assert common.count() > 23
@@ -108,7 +119,9 @@ def test_a_saved_model_repeats_the_backtest_from_earlier_days_alone(spark, messy
 
 
 def test_a_new_node_and_an_unseen_hour_still_get_a_prediction(spark, market):
-    source = market(energy_prices=[*hourly("2024-05-01", [5, 7, NAN]), price("2025-02-01T18", -3, "NEW")])
+    source = market(
+        energy_prices=[*hourly("2024-05-01", [5, 7, NAN]), price("2025-02-01T18", -3, "NEW")]
+    )
     assert forecast.day_ahead_price_forecast(spark, source).first().predicted_lmp == 6
     assert forecast.negative_price_classifier(spark, source).first().probability == 0
 
@@ -138,7 +151,9 @@ def test_a_line_needs_varying_net_load_and_r_squared_a_varying_price(spark, mark
     hours = [f"2024-05-01T0{hour}" for hour in range(3)]
     series = {"flat": [0.1] * 3, "linear": [12, 14, 16], "once": [5]}
     source = market(
-        energy_prices=[r for node, lmp in series.items() for r in hourly("2024-05-01", lmp, node=node)]
+        energy_prices=[
+            r for node, lmp in series.items() for r in hourly("2024-05-01", lmp, node=node)
+        ]
         + [price(hours[0], 0.1, "flat")] * 2,
         area_load=[reading(when, load=1_000 * n + 1_300) for n, when in enumerate(hours)],
         fuel_mix=[reading(when, solar=100, wind=200) for when in hours],
@@ -154,7 +169,9 @@ def test_revenue_fit_is_exact_and_null_when_not_unique(spark, market):
     spans = {"all": slice(None), "collinear": slice(5), "short": slice(3, None)}
     source = market(
         energy_prices=[
-            row for d, (s, _) in days.items() for row in hourly(d, [0] * 7 + [s], node="DGAP_CISO-APND")
+            row for d, (s, _) in days.items() for row in hourly(
+                d, [0] * 7 + [s], node="DGAP_CISO-APND"
+            )
         ],
         as_prices=[ancillary(day, r - 1, 1) for day, (_, r) in days.items()],
         index_revenue=[

@@ -43,7 +43,9 @@ def test_two_hour_spreads(spark):
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(days=days_of_prices, n=st.integers(1, 5), partitions=st.integers(1, 4))
-def test_spreads_and_runs_match_their_definitions_under_any_partitioning(spark, days, n, partitions):
+def test_spreads_and_runs_match_their_definitions_under_any_partitioning(
+    spark, days, n, partitions
+):
     prices = cleaned(spark, days, partitions)
     assert column(daily_spreads(prices, ["node"], {"tb": n}), "tb", "node") == [
         None if None in day else sum(sorted(day)[-n:]) - sum(sorted(day)[:n]) for day in days
@@ -54,6 +56,12 @@ def test_spreads_and_runs_match_their_definitions_under_any_partitioning(spark,
     ]
 
 
+def test_real_time_spreads_can_be_scaled_to_hours(spark, market):
+    source = market(energy_prices=[price("2024-05-01", lmp, run="RTM") for lmp in (10, 30) * 12])
+    assert column(jobs.daily_tb_spreads(spark, source), "tb1") == [240]
+    assert column(jobs.daily_tb_spreads(spark, source, in_hours=True), "tb1") == [20]
+
+
 @pytest.mark.parametrize("hours, resolution", [(0, 60), (4, 120), (-1, 5), (4, 0)])
 def test_a_spread_needs_at_least_one_interval(hours, resolution):
     with pytest.raises(ValueError, match="no interval"):
@@ -61,7 +69,9 @@ def test_a_spread_needs_at_least_one_interval(hours, resolution):
 
 
 def test_midnight_and_nulls_break_a_run_but_absent_hours_do_not(spark, market):
-    quotes = {"01T22": -1, "01T23": -1, "02T00": -1, "02T01": None, "02T02": -1, "02T05": -1, "04T00": 0}
+    quotes = {
+        "01T22": -1, "01T23": -1, "02T00": -1, "02T01": None, "02T02": -1, "02T05": -1, "04T00": 0
+    }
     source = market(energy_prices=[price(f"2024-05-{when}", lmp) for when, lmp in quotes.items()])
     runs = jobs.daily_negative_duration(spark, source)
     assert column(runs, "longest_run", "local_date") == [2, 2, 0, 0]
@@ -180,5 +190,7 @@ def test_coverage_estimates_are_within_five_percent(spark, request, tables):
 def test_the_rolling_window_counts_calendar_days(spark, market):
     days = [str(date(2024, 1, 1) + timedelta(days=n)) for n in (0, 29, 30)]
     quotes = [row for n, day in enumerate(days) for row in hourly(day, [0] * 7 + [30 - n])]
-    rolling = jobs.rolling_tb4_spread(spark, market(energy_prices=quotes + hourly("2024-01-09", [9])))
+    rolling = jobs.rolling_tb4_spread(
+        spark, market(energy_prices=quotes + hourly("2024-01-09", [9]))
+    )
     assert records(rolling, "tb4", "n_days", "max_30d") == [(28, 2, 29), (29, 2, 30), (30, 1, 30)]

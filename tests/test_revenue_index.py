@@ -77,12 +77,15 @@ def test_both_passes_of_the_repeated_hour_are_added(spark, market):
         index_capacity=[capacity("2024-11-03", 5)],
     )
     assert records(revenue_index(spark, source)) == [(datetime(2024, 11, 3, 1, 30), 4, 0, 0)]
+    assert column(revenue_index(spark, source, on="ts_utc"), "da_energy") == [2, 2]
 
 
 def test_the_total_does_not_depend_on_the_grouping(spark, tiny):
     totals = [
         revenue_index(spark, tiny, grouping=grouping).drop("local_time").toPandas().sum().sum()
-        for grouping in (BY_MARKET, COARSE, BY_RUN, BY_SERVICE, ServiceGrouping("merged", "by_service"))
+        for grouping in (
+            BY_MARKET, COARSE, BY_RUN, BY_SERVICE, ServiceGrouping("merged", "by_service")
+        )
     ]
     assert totals == pytest.approx([totals[0]] * 5)
 
@@ -114,7 +117,9 @@ def test_unknown_arguments_are_rejected(spark, tiny):
 
 
 def test_lookback_averages_blocks_and_keeps_empty_months(spark, market, target):
-    earned = {"2023-12-31": 99, "2024-01-05": 10, "2024-02-05": 20, "2024-04-05": 40, "2024-05-05": 50}
+    earned = {
+        "2023-12-31": 99, "2024-01-05": 10, "2024-02-05": 20, "2024-04-05": 40, "2024-05-05": 50
+    }
     source = market(
         index_revenue=[award(day, "ifm ru", revenue=value) for day, value in earned.items()],
         index_capacity=[capacity(day, 1) for day in earned],

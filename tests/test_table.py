@@ -26,7 +26,9 @@ def add_up(df):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
-    doomed = rows((MONDAY, 2), (TUESDAY, 3)).withColumn("n", F.assert_true(F.col("n") < 3).cast("long"))
+    doomed = rows((MONDAY, 2), (TUESDAY, 3)).withColumn(
+        "n", F.assert_true(F.col("n") < 3).cast("long")
+    )
     with pytest.raises(Exception, match="is not true"):
         table.replace(doomed)
     assert not table.exists()
@@ -75,20 +77,23 @@ def test_a_path_may_hold_spaces_and_wildcards(spark, tmp_path, rows):
 
 
 def test_chart_columns_are_stacked_in_a_fixed_order(spark):
-    df = spark.range(1).select(*(F.lit(0).alias(c) for c in ("z", "ancillary", "t", "a", "da_energy")))
-    assert chart_layout(df, ["t"]).columns == ["t", "Day-Ahead Energy", "Ancillary Services", "a", "z"]
-    assert chart_layout(df.select("z", "t", "a"), ["t"]).columns == ["t", "z", "a"]
+    df = spark.range(1).select(
+        *(F.lit(0).alias(c) for c in ("z", "ancillary", "t", "a", "da_energy"))
+    )
+    stacked = df.select(chart_layout(df, ["t"]))
+    assert stacked.columns == ["t", "Day-Ahead Energy", "Ancillary Services", "a", "z"]
+    assert df.select(chart_layout(df.select("z", "t", "a"), ["t"])).columns == ["t", "z", "a"]
 
 
 def test_an_export_is_replaced_by_the_next_one(spark, tmp_path):
     path = tmp_path / "new" / "chart.csv"
     for n in (3, 2):
-        assert write_csv(spark.range(n).orderBy(F.desc("id")), str(path)) == str(path)
+        assert write_csv(spark.range(n), str(path), [F.desc("id")]) == str(path)
     assert path.read_text() == "id\n1\n0\n"
 
 
 def test_a_large_export_is_split_into_ordered_parts(spark, tmp_path):
-    folder = write_csv(spark.range(0, 100, 1, 4), str(tmp_path / "chart.csv"), max_rows=10)
+    folder = write_csv(spark.range(0, 100, 1, 4), str(tmp_path / "chart.csv"), ["id"], max_rows=10)
     parts = [part.read_text().split()[1:] for part in sorted(Path(folder).glob("*.csv"))]
     assert len(parts) == 4
     assert sum(parts, []) == [str(n) for n in range(100)]

@@ -28,16 +28,26 @@ def test_a_range_is_half_open_and_ends_before_today_by_default(spark, market):
     assert column(reads.read_index_capacity(spark, source, days[0], days[2]), "date") == days[:2]
 
 
+def test_a_range_can_be_read_in_time_order(spark, messy):
+    rows = reads.read_range(spark, messy, "index_revenue", ordered=True)
+    instants = rows.toArrow()["timestamp"].to_pylist()
+    assert instants and instants == sorted(instants)
+
+
 def test_volumes_are_bounded_by_operating_day_or_by_utc_instant(spark, market):
     source = market(index_volume=[award("2024-12-31T20:00", "ifm ru")])
     assert reads.read_contracted_volumes(spark, source, "2025-01-01").count() == 0
     assert reads.read_index_volume(spark, source, "2025-01-01").count() == 1
 
 
-@pytest.mark.parametrize("nodes, expected", [("A", "A"), (["A", "C"], "AC"), ([], ""), (None, "ABC")])
+@pytest.mark.parametrize(
+    "nodes, expected", [("A", "A"), (["A", "C"], "AC"), ([], ""), (None, "ABC")]
+)
 def test_prices_are_read_for_one_market_and_any_choice_of_nodes(spark, market, nodes, expected):
     source = market(
-        energy_prices=[price("2025-02-01", 1, node, run) for node in "ABC" for run in ("DAM", "RTM")]
+        energy_prices=[
+            price("2025-02-01", 1, node, run) for node in "ABC" for run in ("DAM", "RTM")
+        ]
     )
     found = reads.read_energy_prices(spark, source, market="rt", nodes=nodes)
     assert records(found, "node", "market_run_id") == [(node, "RTM") for node in expected]
@@ -82,7 +92,8 @@ def test_a_database_is_read_in_parallel_with_the_range_pushed_down(spark, tiny,
     assert rows.rdd.getNumPartitions() == 4
     assert "*GreaterThanOrEqual" in rows._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(rows, reads.read_range(spark, tiny, name, "2024-06-01", "2025-02-01"))
-    assert database.sql(f"SELECT count(*) AS n FROM {name}").first()[0] == database.raw(name).count()
+    counted = database.sql(f"SELECT count(*) AS n FROM {name}")
+    assert counted.first()[0] == database.raw(name).count()
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10**6])

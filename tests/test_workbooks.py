@@ -27,7 +27,8 @@ def workbook(header, *rows, shared="", properties=""):
             '<Relationship Id="a" Target="worksheets/sheet1.xml"/>'
             '<Relationship Id="b" Target="/xl/worksheets/sheet2.xml"/></Relationships>',
             "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><row>{text('notes')}</row></worksheet>",
-            "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}><sheetData>{lines}</sheetData></worksheet>",
+            "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}>"
+            f"<sheetData>{lines}</sheetData></worksheet>",
             "xl/sharedStrings.xml": f"<sst {MAIN}>{shared}</sst>",
             "xl/styles.xml": f"<styleSheet {MAIN}><numFmts>"
             '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
