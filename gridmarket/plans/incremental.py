@@ -15,11 +15,9 @@ from gridmarket.operators.revenue import per_capacity, service_revenue
 from gridmarket.periods import DateLike, as_date
 from gridmarket.session import output_folder
 from gridmarket.sources.cleaning import clean_index_revenue
-from gridmarket.sources.table import Batch, Table
+from gridmarket.sources.table import Batch, Table, partition_days_for
 from gridmarket.sources.warehouse import Source, open_source
 
-PRICE_KEY = ["market_run_id", "node", "ts_utc"]
-
 
 def arrival_batches(
     rows: DataFrame, cutoffs: Sequence[DateLike]
@@ -35,8 +33,13 @@ def arrival_batches(
         yield Batch(f"arrivals {first or ''}..{final or ''}"), part
 
 
-def current_prices_table(spark: SparkSession, target: str) -> Table:
-    return Table(spark, f"{target}/current_prices", "utc_date")
+def current_prices_table(spark: SparkSession, target: str, partition_days: int = 1) -> Table:
+    return Table(spark, f"{target}/current_prices", "stretch", partition_days)
+
+
+def _winning_deliveries(rows: DataFrame) -> DataFrame:
+    precedence = [F.desc_nulls_last(name) for name in ("ingested_at", "lmp", "congestion_price")]
+    return first_per_group(rows, ["ts_utc", "node", "market_run_id"], precedence)
 
 
 def upsert_prices(table: Table, deliveries: DataFrame) -> None:
@@ -52,10 +55,8 @@ def upsert_prices(table: Table, deliveries: DataFrame) -> None:
         "lmp",
         "congestion_price",
         "ingested_at",
-        clock.utc_date("intervalstarttime").alias("utc_date"),
     )
-    precedence = [F.desc_nulls_last(name) for name in ("ingested_at", "lmp", "congestion_price")]
-    table.merge(changes, lambda rows: first_per_group(rows, PRICE_KEY, precedence), batch=None)
+    table.merge(table.with_partition(changes), _winning_deliveries, batch=None)
 
 
 def price_corrections_upsert(
@@ -65,8 +66,10 @@ def price_corrections_upsert(
     cutoffs: Sequence[DateLike] = ("2024-07-01", "2025-01-01"),
 ) -> DataFrame:
     """Load the price history into the current-price table, in batches by arrival time."""
-    table = current_prices_table(spark, output_folder(spark, target, "current_prices"))
-    for _, deliveries in arrival_batches(open_source(spark, source).raw("energy_prices"), cutoffs):
+    history = open_source(spark, source).raw("energy_prices")
+    target = output_folder(spark, target, "current_prices")
+    table = current_prices_table(spark, target, partition_days_for(history))
+    for _, deliveries in arrival_batches(history, cutoffs):
         upsert_prices(table, deliveries)
     return table.read().drop(table.partition)
 
@@ -76,7 +79,7 @@ def daily_index_table(spark: SparkSession, target: str) -> Table:
 
 
 def add_to_index(table: Table, earned: DataFrame, capacity: DataFrame, batch: Batch) -> None:
-    """Add ``n_rows`` and ``revenue`` to a stored index and restate the days that they touch.
+    """Add ``n_rows`` and ``revenue`` to a stored index and restate the partitions they touch.
 
     The other columns of ``earned``, which include ``local_date``, are the index's key.
     """

@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridmarket.functions import clock
 from gridmarket.sources.filesystem import FileSystem, escape_glob
 from gridmarket.sources.schemas import quoted
 
+MAX_PARTITION_DAYS = 28
+
 # The folder name that Spark gives to rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -32,15 +35,36 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+def partition_days_for(history: DataFrame) -> int:
+    """How many days one partition should span in a table about as large as a plain scan's.
+
+    Single days keep merges narrow, but would scatter a small table over tiny files. This aims
+    at one scan task's worth of rows per partition, taking ``history`` to be about a year long.
+    """
+    return min(max(365 // max(history.rdd.getNumPartitions(), 1), 1), MAX_PARTITION_DAYS)
+
+
 class Table:
-    """A stored table at ``path``, optionally partitioned by one date column."""
+    """A stored table at ``path``, optionally partitioned by one date column.
 
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None) -> None:
+    ``partition_days`` is used by ``with_partition``. An existing table keeps its own.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition: str | None = None, partition_days: int = 1
+    ) -> None:
         self.spark = spark
         self.path = path
         self.partition = partition
         self._partitioning = [partition] if partition else []
         self._fs = FileSystem(spark, path)
+        self.partition_days = self._latest().get("partition_days", partition_days)
+
+    def with_partition(self, df: DataFrame, instant: str = "ts_utc") -> DataFrame:
+        """Add the partition column: the first day of the stretch of UTC days around ``instant``."""
+        day = clock.utc_date(instant)
+        days_in = F.pmod(F.unix_date(day), self.partition_days)
+        return df.withColumn(self.partition, F.date_sub(day, days_in))
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -177,6 +201,7 @@ class Table:
             state["folders"].setdefault(subfolder, []).append(write)
         if batch:
             state["batches"][batch.sender] = batch.number
-        state.update(version=state["version"] + 1, schema=df.schema.jsonValue())
+        state["version"] += 1
+        state.update(schema=df.schema.jsonValue(), partition_days=self.partition_days)
         commit = f"{self.path}/commits/{state['version']:012d}.json"
         self._fs.create(commit, json.dumps(state).encode())

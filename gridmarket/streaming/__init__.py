@@ -2,8 +2,8 @@
 
 Market data arrives up to months late and must still count, so no watermark can bound the state.
 Rather than keep all history in Spark's state store, each job treats its stored table as the
-state: a micro-batch reads and restates only the days that it touches. Every write is tagged with
-its batch number, so a batch that is replayed after a stop is applied once.
+state: a micro-batch reads and restates only the partitions that it touches. Every write is tagged
+with its batch number, so a batch that is replayed after a stop is applied once.
 
 A ``LiveView`` can be started on any stream with ``runner.start``. The ``stream_*`` jobs run one
 over everything that a source folder holds and return its content.

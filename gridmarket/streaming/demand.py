@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.functions import clock
 from gridmarket.operators.demand import net_load
 from gridmarket.operators.frames import stack
 from gridmarket.session import output_folder, run_concurrently
@@ -22,9 +21,9 @@ class LiveNetLoad(LiveView):
     batch that brings the later of its two readings, and so exactly once.
     """
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = Table(spark, f"{target}/net_load", "utc_date")
-        self._received = Table(spark, f"{target}/received_readings", "utc_date")
+    def __init__(self, spark: SparkSession, target: str, partition_days: int = 1) -> None:
+        self.table = Table(spark, f"{target}/net_load", "stretch", partition_days)
+        self._received = Table(spark, f"{target}/received_readings", "stretch", partition_days)
 
     def prepare(self, raw_load: DataFrame, raw_fuel_mix: DataFrame) -> DataFrame:
         load = clean_area_load(raw_load).select("baa_id", "ts_utc", "load_mw")
@@ -32,7 +31,7 @@ class LiveNetLoad(LiveView):
         readings = stack(
             [load.withColumn("is_load", F.lit(True)), fuel_mix.withColumn("is_load", F.lit(False))]
         )
-        return readings.withColumn("utc_date", clock.utc_date("ts_utc"))
+        return self._received.with_partition(readings)
 
     def apply(self, new: DataFrame, batch: Batch) -> None:
         old, is_load = self._received.read_alongside(new), F.col("is_load")
@@ -43,11 +42,11 @@ class LiveNetLoad(LiveView):
             ]
         )
         # Pairs go first: were the readings stored before a stop, they would pair up twice.
-        self.table.append(pairs.withColumn("utc_date", clock.utc_date("ts_utc")), batch)
+        self.table.append(self.table.with_partition(pairs), batch)
         self._received.append(new, batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("utc_date")
+        return self.table.read().drop("stretch")
 
 
 def stream_net_load(
@@ -55,9 +54,9 @@ def stream_net_load(
 ) -> DataFrame:
     """Stream the load and fuel-mix tables into ``LiveNetLoad`` and return the matched rows."""
     target = output_folder(spark, target, "net_load_stream")
-    feeds = run_concurrently(
+    load, fuel_mix = run_concurrently(
         spark,
         lambda schema: replay(spark, source, schema, "interval_start_utc", target, batches),
         (schemas.AREA_LOAD, schemas.FUEL_MIX),
     )
-    return drain(LiveNetLoad(spark, target), *feeds)
+    return drain(LiveNetLoad(spark, target, load.partition_days), load.feed, fuel_mix.feed)

@@ -11,11 +11,11 @@ from gridmarket.functions import clock
 from gridmarket.market import REAL_TIME
 from gridmarket.operators.frames import stack
 from gridmarket.operators.streaks import merge_spans
-from gridmarket.session import output_folder
+from gridmarket.session import checkpoint, output_folder
 from gridmarket.sources import schemas
 from gridmarket.sources.cleaning import clean_energy_prices
 from gridmarket.sources.table import Batch, Table
-from gridmarket.streaming.runner import DEFAULT_BATCHES, LiveView, drain, replay
+from gridmarket.streaming.runner import DEFAULT_BATCHES, LiveView, Replay, drain, replay
 
 
 def _real_time(raw: DataFrame) -> DataFrame:
@@ -26,15 +26,15 @@ def _real_time(raw: DataFrame) -> DataFrame:
 class DistinctPrices(LiveView):
     """Appends each distinct cleaned price once. A repeat adds nothing; a correction adds a row."""
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = Table(spark, f"{target}/distinct_prices", "utc_date")
+    def __init__(self, spark: SparkSession, target: str, partition_days: int = 1) -> None:
+        self.table = Table(spark, f"{target}/distinct_prices", "stretch", partition_days)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         prices = clean_energy_prices(raw)
         return prices.select("market", "node", "ts_utc", "lmp", "congestion_price")
 
     def apply(self, prices: DataFrame, batch: Batch) -> None:
-        arrived = prices.withColumn("utc_date", clock.utc_date("ts_utc"))
+        arrived = self.table.with_partition(prices)
         stored = self.table.read_alongside(arrived).withColumn("is_stored", F.lit(True))
         unseen = (
             stack([arrived, stored])
@@ -88,8 +88,8 @@ class HourlyBars(LiveView):
     can be placed before, between or after them.
     """
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = Table(spark, f"{target}/hourly_bars", "utc_date")
+    def __init__(self, spark: SparkSession, target: str, partition_days: int = 1) -> None:
+        self.table = Table(spark, f"{target}/hourly_bars", "stretch", partition_days)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return _real_time(raw)
@@ -99,16 +99,15 @@ class HourlyBars(LiveView):
         one_price_bars = prices.select(
             "node",
             clock.utc_hour("ts_utc").alias("hour_start"),
-            clock.utc_date("ts_utc").alias("utc_date"),
             F.lit(1).cast("long").alias("n_prices"),
             *(F.col("lmp").alias(name) for name in ("total", "high_lmp", "low_lmp")),
             *(tick.alias(name) for name in ("first", "last")),
         )
-        self.table.merge(one_price_bars, self._fuse, batch)
+        self.table.merge(self.table.with_partition(one_price_bars, "hour_start"), self._fuse, batch)
 
     @staticmethod
     def _fuse(bars: DataFrame) -> DataFrame:
-        return bars.groupBy("hour_start", "node", "utc_date").agg(
+        return bars.groupBy("hour_start", "node", "stretch").agg(
             F.sum("n_prices").alias("n_prices"),
             F.sum("total").alias("total"),
             F.max("high_lmp").alias("high_lmp"),
@@ -135,84 +134,89 @@ class NegativeEpisodes(LiveView):
 
     Each negative interval is a five-minute episode that is fused with the stored ones it
     touches, so a late row can join two episodes. A second table remembers the intervals already
-    counted. Episodes are stored by the day on which they end, and only those that end on or
-    after a batch's first day can be affected by it.
+    counted. Episodes are stored by when they end, because a batch cannot affect those that
+    ended before its first interval.
     """
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = Table(spark, f"{target}/negative_episodes", "end_date")
-        self._counted = Table(spark, f"{target}/negative_intervals", "utc_date")
+    def __init__(self, spark: SparkSession, target: str, partition_days: int = 1) -> None:
+        self.table = Table(spark, f"{target}/negative_episodes", "stretch", partition_days)
+        self._counted = Table(
+            spark, f"{target}/negative_intervals", "stretch", self.table.partition_days
+        )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return _real_time(raw).where(F.col("lmp") < 0).drop("ingested_at")
 
     def apply(self, prices: DataFrame, batch: Batch) -> None:
-        interval = ["node", "ts_utc", "utc_date"]
-        arrived = (
-            prices.withColumn("utc_date", clock.utc_date("ts_utc"))
+        interval = ["node", "ts_utc", "stretch"]
+        prices = self._counted.with_partition(prices)
+        touched = self._counted.partitions_of(prices)
+        counted = self._counted.read(touched) if self._counted.exists() else prices.limit(0)
+        arrived = checkpoint(
+            stack([prices, counted.withColumn("counted", F.lit(True))])
             .groupBy(*interval)
-            .agg(F.min("lmp").alias("min_lmp"))
+            .agg(F.min("lmp").alias("min_lmp"), (F.count("counted") == 0).alias("is_new"))
+            .where(F.col("min_lmp").isNotNull())
         )
-        days = self._counted.partitions_of(arrived)
-        counted = self._counted.read(days) if self._counted.exists() else arrived.limit(0)
-        counted = counted.select(*interval, F.lit(True).alias("counted"))
-        arrived = arrived.join(counted, interval, "left")
         # Episodes go first: after a stop between the two writes, the intervals still look new.
         if not self.table.has_applied(batch):
-            self._extend_episodes(arrived, days, batch)
-        self._counted.append(arrived.where(F.col("counted").isNull()).select(*interval), batch)
+            self._extend_episodes(arrived, touched, batch)
+        self._counted.append(arrived.where("is_new").select(*interval), batch)
 
-    def _extend_episodes(self, arrived: DataFrame, days: list[date], batch: Batch) -> None:
+    def _extend_episodes(self, arrived: DataFrame, touched: list[date], batch: Batch) -> None:
         pieces = arrived.select(
             "node",
             F.col("ts_utc").alias("episode_start"),
             clock.plus_minutes("ts_utc", REAL_TIME.minutes).alias("episode_end"),
-            F.col("counted").isNull().cast("long").alias("n_intervals"),
+            F.col("is_new").cast("long").alias("n_intervals"),
             "min_lmp",
         )
-        affected = [day for day in self.table.partitions() if days and day >= min(days)]
+        affected = [day for day in self.table.partitions() if touched and day >= min(touched)]
         if affected:
-            pieces = pieces.unionByName(self.table.read(affected).drop("end_date"))
+            pieces = pieces.unionByName(self.table.read(affected).drop("stretch"))
         totals = F.sum("n_intervals").alias("n_intervals"), F.min("min_lmp").alias("min_lmp")
         episodes = merge_spans(pieces, ["node"], "episode_start", "episode_end", *totals)
-        episodes = episodes.withColumn("end_date", clock.utc_date("episode_end"))
+        episodes = self.table.with_partition(episodes, "episode_end")
         self.table.replace_partitions(episodes, affected, batch=batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("end_date")
+        return self.table.read().drop("stretch")
 
 
-def _follow(
-    view: type[LiveView], spark: SparkSession, source: str, target: str | None, batches: int
-) -> DataFrame:
-    target = output_folder(spark, target, "price_stream")
-    feed = replay(spark, source, schemas.ENERGY_PRICES, "ingested_at", target, batches)
-    return drain(view(spark, target), feed)
+def _replay_prices(spark: SparkSession, source: str, target: str, batches: int) -> Replay:
+    return replay(spark, source, schemas.ENERGY_PRICES, "ingested_at", target, batches)
 
 
 def stream_price_ingest(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the price table into ``DistinctPrices`` and return the cleaned table."""
-    return _follow(DistinctPrices, spark, source, target, batches)
+    target = output_folder(spark, target, "price_stream")
+    feed, partition_days = _replay_prices(spark, source, target, batches)
+    return drain(DistinctPrices(spark, target, partition_days), feed)
 
 
 def stream_latest_prices(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the price table into ``LatestPrices`` and return the board."""
-    return _follow(LatestPrices, spark, source, target, batches)
+    target = output_folder(spark, target, "price_stream")
+    return drain(LatestPrices(spark, target), _replay_prices(spark, source, target, batches).feed)
 
 
 def stream_hourly_price_bars(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the price table into ``HourlyBars`` and return the bars."""
-    return _follow(HourlyBars, spark, source, target, batches)
+    target = output_folder(spark, target, "price_stream")
+    feed, partition_days = _replay_prices(spark, source, target, batches)
+    return drain(HourlyBars(spark, target, partition_days), feed)
 
 
 def stream_negative_episodes(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the price table into ``NegativeEpisodes`` and return the episodes."""
-    return _follow(NegativeEpisodes, spark, source, target, batches)
+    target = output_folder(spark, target, "price_stream")
+    feed, partition_days = _replay_prices(spark, source, target, batches)
+    return drain(NegativeEpisodes(spark, target, partition_days), feed)

@@ -23,7 +23,7 @@ class DailyRenewables(LiveView):
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
-        self.table = Table(spark, f"{target}/daily_renewables", "local_date")
+        self.table = Table(spark, f"{target}/daily_renewables", "month")
         self.cleaned = Table(spark, f"{target}/renewables")
         self.rejected = Table(spark, f"{target}/rejected_files")
 
@@ -39,6 +39,7 @@ class DailyRenewables(LiveView):
             .dropna(subset=[*DAY, "mw"])
             .select(
                 *DAY,
+                F.trunc("local_date", "month").alias("month"),
                 F.lit(1).cast("long").alias("n_rows"),
                 F.col("mw").alias("total_mw"),
                 F.col("mw").alias("peak_mw"),
@@ -53,7 +54,7 @@ class DailyRenewables(LiveView):
 
     @staticmethod
     def _add_up(readings: DataFrame) -> DataFrame:
-        return readings.groupBy(*DAY).agg(
+        return readings.groupBy(*DAY, "month").agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum("total_mw").alias("total_mw"),
             F.max("peak_mw").alias("peak_mw"),
@@ -69,5 +70,5 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Stream the landed wind and solar files into ``DailyRenewables`` and return its statistics."""
     target = output_folder(spark, target, "renewables_stream")
-    feed = replay(spark, source, schemas.RENEWABLE_FILES, "modified_at", target, batches)
+    feed = replay(spark, source, schemas.RENEWABLE_FILES, "modified_at", target, batches).feed
     return drain(DailyRenewables(spark, target), feed)

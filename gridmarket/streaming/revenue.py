@@ -19,7 +19,7 @@ class HourlyIndex(LiveView):
     """Keeps the revenue per MW of each service group and UTC hour, however late rows settle."""
 
     def __init__(self, spark: SparkSession, target: str, capacity: DataFrame) -> None:
-        self.table = Table(spark, f"{target}/hourly_index", "local_date")
+        self.table = Table(spark, f"{target}/hourly_index", "month")
         self.capacity = capacity
 
     def prepare(self, raw: DataFrame) -> DataFrame:
@@ -28,7 +28,9 @@ class HourlyIndex(LiveView):
 
     def apply(self, settlements: DataFrame, batch: Batch) -> None:
         earned = service_revenue(settlements).withColumnRenamed("ts_utc", "hour_start")
-        earned = earned.withColumn("local_date", clock.local_date("hour_start"))
+        earned = earned.withColumns(
+            {"local_date": clock.local_date("hour_start"), "month": clock.local_month("hour_start")}
+        )
         add_to_index(self.table, earned, self.capacity, batch)
 
     def read(self) -> DataFrame:
@@ -41,4 +43,5 @@ def stream_revenue_index(
     """Stream the settlement table into ``HourlyIndex`` and return the index."""
     target = output_folder(spark, target, "revenue_stream")
     view = HourlyIndex(spark, target, open_source(spark, source).cleaned("index_capacity"))
-    return drain(view, replay(spark, source, schemas.INDEX_REVENUE, "ingested_at", target, batches))
+    settlements = replay(spark, source, schemas.INDEX_REVENUE, "ingested_at", target, batches)
+    return drain(view, settlements.feed)

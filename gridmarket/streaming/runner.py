@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmarket.sources.filesystem import FileSystem
 from gridmarket.sources.schemas import TableSchema
-from gridmarket.sources.table import Batch, Table
+from gridmarket.sources.table import Batch, Table, partition_days_for
 from gridmarket.sources.warehouse import FolderWarehouse
 
 DEFAULT_BATCHES = 3
@@ -44,6 +45,13 @@ def read_stream(
     return schema.conform(reader.parquet(path))
 
 
+class Replay(NamedTuple):
+    """A stored table as a ``feed``, and the ``partition_days`` that suit tables of its size."""
+
+    feed: DataFrame
+    partition_days: int
+
+
 def replay(
     spark: SparkSession,
     source: str,
@@ -51,7 +59,7 @@ def replay(
     arrival: str,
     target: str,
     batches: int = DEFAULT_BATCHES,
-) -> DataFrame:
+) -> Replay:
     """Stream a table of the ``source`` folder in about ``batches`` micro-batches.
 
     A table that is a folder of enough files is streamed where it lies, and a later run picks up
@@ -60,14 +68,16 @@ def replay(
     """
     rows = FolderWarehouse(spark, str(source)).table(schema)
     location = f"{source}/{schema.name}.parquet"
+    n_files = len(rows.inputFiles()) if FileSystem(spark, location).is_folder(location) else 0
     copy = Table(spark, f"{target}/replay/{schema.name}")
-    n_files = len(rows.inputFiles())
-    if copy.exists() or n_files < batches or not FileSystem(spark, location).is_folder(location):
-        if not copy.exists():
-            n_slices = batches * max(rows.rdd.getNumPartitions(), 1)
-            copy.replace(rows.repartitionByRange(n_slices, arrival))
+    if n_files < batches and not copy.exists():
+        copy.replace(
+            rows.repartitionByRange(batches * max(rows.rdd.getNumPartitions(), 1), arrival)
+        )
+    if copy.exists():
         (location,), n_files = copy.folders(), len(copy.read().inputFiles())
-    return read_stream(spark, location, schema, math.ceil(n_files / batches))
+    feed = read_stream(spark, location, schema, math.ceil(n_files / batches))
+    return Replay(feed, partition_days_for(rows))
 
 
 def start(view: LiveView, *feeds: DataFrame, **trigger: object) -> StreamingQuery:

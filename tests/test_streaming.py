@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridmarket.equivalent_sql import equivalent_sql
+from gridmarket.sources import schemas
 from gridmarket.sources.filesystem import FileSystem
 from gridmarket.streaming import demand, prices, renewables, revenue
+from gridmarket.streaming.runner import drain, read_stream
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import instant, price, raw_table, records
 
@@ -76,8 +78,8 @@ def test_a_late_file_joins_two_episodes_across_midnight(spark, tmp_path, target)
     def deliver(name, quotes):
         rows = [price(f"2024-05-{when}Z", lmp, run="RTM") for when, lmp in quotes.items()]
         pq.write_table(raw_table("energy_prices", rows), feed / f"{name}.parquet")
-        episodes = prices.stream_negative_episodes(spark, str(tmp_path), target, batches=1)
-        return records(episodes.drop("node"))
+        stream = read_stream(spark, str(feed), schemas.ENERGY_PRICES)
+        return records(drain(prices.NegativeEpisodes(spark, target), stream).drop("node"))
 
     assert len(deliver("first", {"01T23:50": -1, "01T23:55": 4, "02T00:00": -2})) == 2
     assert deliver("late", {"01T23:55": -3, "02T00:00": -9}) == [
@@ -85,6 +87,15 @@ def test_a_late_file_joins_two_episodes_across_midnight(spark, tmp_path, target)
     ]
 
 
+def test_a_later_run_picks_up_only_the_files_added_since(spark, tmp_path, target):
+    (tmp_path / "energy_prices.parquet").mkdir()
+    for day in (2, 1):
+        delivery = raw_table("energy_prices", [price(f"2024-05-0{day}", day)])
+        pq.write_table(delivery, tmp_path / f"energy_prices.parquet/{day}.parquet")
+        board = prices.stream_latest_prices(spark, str(tmp_path), target, batches=1)
+    assert records(board, "lmp", "n_seen") == [(2, 2)]
+
+
 def test_a_single_file_is_replayed_in_several_batches(spark, tiny, target):
     first = records(prices.stream_latest_prices(spark, tiny, target, batches=4))
     assert len(list(Path(target, "latest_prices/commits").glob("*.json"))) == 4

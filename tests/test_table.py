@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmarket.sources.export import chart_layout, write_csv
-from gridmarket.sources.table import Batch, Table
+from gridmarket.sources.table import Batch, Table, partition_days_for
 from tests.rows import records
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -54,6 +54,19 @@ def test_a_batch_is_applied_once(table, rows):
     assert table.read().count() == 3
 
 
+def test_a_table_keeps_the_partition_width_it_was_created_with(spark, target):
+    days = spark.range(14).select(F.timestamp_seconds(F.col("id") * 86_400).alias("ts_utc"))
+    weekly = Table(spark, target, "stretch", partition_days=7)
+    weekly.replace(weekly.with_partition(days))
+    reopened = Table(spark, target, "stretch")
+    assert weekly.partitions() == [date(1970, 1, 1), date(1970, 1, 8)]
+    assert reopened.read_alongside(reopened.with_partition(days.offset(13))).count() == 7
+
+
+def test_large_tables_get_daily_partitions(spark):
+    assert [partition_days_for(spark.range(0, 1, 1, n)) for n in (1, 50, 5_000)] == [28, 7, 1]
+
+
 def test_an_emptied_table_keeps_its_columns(table, rows):
     table.replace(rows((MONDAY, 1)))
     table.replace_partitions(rows(), [MONDAY])
