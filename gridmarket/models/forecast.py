@@ -172,7 +172,7 @@ def _fit(estimator: Estimator, inputs: list[str], label: Column, rows: DataFrame
 
 
 class PriceModel(HourlyModel):
-    """Ridge regression of a price's distance from the typical one, judged by absolute error."""
+    """Ridge regression of a price's distance from the typical one, scored by absolute error."""
 
     output = "predicted_lmp"
     baseline = "typical_price"
@@ -192,7 +192,7 @@ class PriceModel(HourlyModel):
 
 
 class NegativePriceModel(HourlyModel):
-    """Logistic regression of whether a price is below zero, judged by squared error."""
+    """Logistic regression of whether a price is below zero, scored by squared error."""
 
     output = "probability"
     baseline = "typical_share"

@@ -58,13 +58,13 @@ def price_quality_quarantine(
     """
     folder = output_folder(spark, target, "price_quality")
     passed, quarantine = (Table(spark, f"{folder}/{n}", "month") for n in ("passed", "quarantine"))
-    judged = (
+    checked = (
         open_source(spark, source)
         .raw("energy_prices")
         .withColumns({"reason": broken_price_rule(), "month": F.trunc("opr_dt", "month")})
     )
     is_good = F.col("reason").isNull()
-    shares = {passed: judged.where(is_good).drop("reason"), quarantine: judged.where(~is_good)}
+    shares = {passed: checked.where(is_good).drop("reason"), quarantine: checked.where(~is_good)}
     run_concurrently(spark, lambda table: table.replace(shares[table]), shares)
 
     rejected, counts = quarantine.read(), Table(spark, f"{folder}/reason_counts")

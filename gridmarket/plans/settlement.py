@@ -29,6 +29,9 @@ AWARD = ["timestamp", "resource_id", "market"]
 # The awards under which energy flows. Residual unit commitment only reserves it.
 DELIVERED_ENERGY = ("ifm energy", "fmm energy", "rtd energy")
 
+# An award that claims to last longer than a day has a corrupt length.
+MAX_AWARD_MINUTES = 24 * 60
+
 
 def _award_prices(prices: DataFrame) -> DataFrame:
     """The mean price of each award, so that revised prices never multiply it."""
@@ -192,7 +195,7 @@ def fleet_cycling(spark: SparkSession, source: Source) -> DataFrame:
     length, offset, mwh = F.col("period_length"), F.col("offset"), F.col("mwh")
     days = (
         data.raw("index_volume")
-        .where(F.col("market").isin(*DELIVERED_ENERGY) & (length > 0))
+        .where(F.col("market").isin(*DELIVERED_ENERGY) & length.between(1, MAX_AWARD_MINUTES))
         .groupBy("resource_id", "timestamp", length)
         .agg(F.sum("volume_mw").alias("mw"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), length - 1, F.lit(step))))

@@ -3,7 +3,7 @@ WITH slices AS (
   SELECT resource_id, "timestamp", period_length, if(isnan(volume_mw), NULL, volume_mw) AS mw,
          unnest(range(0, period_length, 5)) AS minutes_in
   FROM index_volume
-  WHERE market IN ('ifm energy', 'fmm energy', 'rtd energy')
+  WHERE market IN ('ifm energy', 'fmm energy', 'rtd energy') AND period_length BETWEEN 1 AND 1440
 ),
 positions AS (
   SELECT resource_id, "timestamp" + to_minutes(minutes_in) AS instant,

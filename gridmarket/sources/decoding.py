@@ -98,7 +98,7 @@ class FileDecoder:
             files = batch.drop_columns(["content"])
             statuses, reasons, waiting, n_waiting = [], [], [], 0
             for at, (name, content) in enumerate(zip(batch["file_name"], batch["content"])):
-                status, reason, records = self._judge(name.as_py(), content.as_py())
+                status, reason, records = self._decode(name.as_py(), content.as_py())
                 statuses.append(status)
                 reasons.append(reason)
                 waiting += [(at, part) for part in records]
@@ -109,7 +109,7 @@ class FileDecoder:
             verdicts = pa.array(statuses, pa.string()), pa.array(reasons, pa.string())
             yield _extend(files, *verdicts, pa.nulls(len(files), self.record_type))
 
-    def _judge(self, name: str, content: bytes) -> tuple[str, str | None, list[pa.StructArray]]:
+    def _decode(self, name: str, content: bytes) -> tuple[str, str | None, list[pa.StructArray]]:
         if is_ignored(name):
             return SKIPPED, None, []
         records, position = [], 0

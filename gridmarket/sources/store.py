@@ -67,12 +67,16 @@ class CuratedStore(MarketSource):
         self, name: str, market: str | None = None, selection: Selection = EVERYTHING
     ) -> DataFrame:
         dataset = dataset_named(name)
-        return stack(self._raw(dataset, each, selection) for each in dataset.markets(market))
+        markets = dataset.markets(market)
+        is_landed = any(self._is_landed(dataset.table_name(each), selection) for each in markets)
+        if self.warehouse and not self.land_pulls and not is_landed:
+            # One scan serves both markets, and keeps the rows of unknown runs for quality checks.
+            return self.warehouse.raw(name, market, selection)
+        return stack(self._raw(dataset, each, selection) for each in markets)
 
     def renewable_files(self) -> DataFrame:
-        folder = self._landing_folder("renewables")
-        if self.warehouse is None or has_files(self.spark, folder):
-            return scan_folder(self.spark, folder)
+        if self.warehouse is None or self._expects_files("renewables"):
+            return scan_folder(self.spark, self._landing_folder("renewables"))
         return self.warehouse.renewable_files()
 
     def cleaned(
@@ -152,15 +156,23 @@ class CuratedStore(MarketSource):
     def _landing_folder(self, table_name: str) -> str:
         return str(self.landing.get(table_name) or f"{self.root}/landing/{table_name}")
 
+    def _pulled(self, table_name: str) -> Table:
+        return Table(self.spark, f"{self.root}/pulled/{table_name}")
+
+    def _expects_files(self, table_name: str) -> bool:
+        named = bool(self.landing.get(table_name))
+        return named or has_files(self.spark, self._landing_folder(table_name))
+
+    def _is_landed(self, table_name: str, selection: Selection) -> bool:
+        return self._expects_files(table_name) or _holds(self._pulled(table_name), selection)
+
     def _raw(
         self, dataset: Dataset, market: Market | None, selection: Selection, fresh: bool = False
     ) -> DataFrame:
         """Raw rows from landed files, an earlier pull (unless ``fresh``) or the warehouse."""
         table_name, market_name = dataset.table_name(market), market and market.name
-        folder = self._landing_folder(table_name)
-        pulled = Table(self.spark, f"{self.root}/pulled/{table_name}")
-
-        if self.landing.get(table_name) or has_files(self.spark, folder):
+        folder, pulled = self._landing_folder(table_name), self._pulled(table_name)
+        if self._expects_files(table_name):
             rows = self.accept(table_name, read_files(self.spark, folder, dataset.schema))
             rows = rows if dataset.keeps_file_name else rows.drop("file_name")
         elif not fresh and _holds(pulled, selection):

@@ -24,6 +24,9 @@ from gridmarket.sources.schemas import quoted
 
 MAX_PARTITION_DAYS = 28
 
+# The number of appends after which a partition is rewritten in one piece.
+MAX_FRAGMENTS = 64
+
 # The folder name that Spark gives to rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -82,18 +85,13 @@ class Table:
         state = self._latest()
         if not state["version"]:
             raise FileNotFoundError(f"there is no finished table at {self.path}")
-        schema = StructType.fromJson(state["schema"])
-        folders = self._folders(state, partitions)
-        if not folders:
-            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*blanks).limit(0)
-        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
-        stored = reader.option("basePath", f"{self.path}/data").parquet(*map(escape_glob, folders))
-        return stored.select(*map(quoted, schema.names))
+        wanted = state["folders"] if partitions is None else map(self._subfolder, partitions)
+        return self._scan(state, wanted)
 
     def folders(self) -> list[str]:
         """The folders that hold the table's Parquet files, for other tools to read."""
-        return self._folders(self._latest(), None)
+        state = self._latest()
+        return self._folders(state, state["folders"])
 
     def partitions(self) -> list[date | None]:
         """The partitions that hold rows."""
@@ -133,9 +131,18 @@ class Table:
         self._write(state, self._sorted(df, order) if order else self._clustered(df), batch)
 
     def append(self, df: DataFrame, batch: Batch) -> None:
-        """Add the rows of ``df``, unless ``batch`` was added before."""
-        if not self.has_applied(batch):
-            self._write(self._latest(), self._clustered(df), batch)
+        """Add the rows of ``df``, unless ``batch`` was added before.
+
+        Partitions that many appends have fragmented are rewritten along the way.
+        """
+        if self.has_applied(batch):
+            return
+        state = self._latest()
+        fragmented = [s for s, writes in state["folders"].items() if len(writes) >= MAX_FRAGMENTS]
+        if fragmented:
+            df = df.unionByName(self._scan(state, fragmented))
+        state["folders"] = {s: w for s, w in state["folders"].items() if s not in fragmented}
+        self._write(state, self._clustered(df), batch)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None
@@ -165,16 +172,22 @@ class Table:
     def _subfolder(self, partition: date | None) -> str:
         return f"{self.partition}={partition or _NULL_PARTITION}"
 
-    def _folders(
-        self, state: dict[str, Any], partitions: Iterable[date | None] | None
-    ) -> list[str]:
-        wanted = state["folders"] if partitions is None else map(self._subfolder, partitions)
+    def _folders(self, state: dict[str, Any], subfolders: Iterable[str]) -> list[str]:
         return [
             f"{self.path}/data/{write}/{subfolder}"
-            for subfolder in wanted
+            for subfolder in subfolders
             for write in state["folders"].get(subfolder, ())
         ]
 
+    def _scan(self, state: dict[str, Any], subfolders: Iterable[str]) -> DataFrame:
+        schema, folders = StructType.fromJson(state["schema"]), self._folders(state, subfolders)
+        if not folders:
+            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*blanks).limit(0)
+        reader = self.spark.read.schema(StructType(list(schema)).add("write", "string"))
+        stored = reader.option("basePath", f"{self.path}/data").parquet(*map(escape_glob, folders))
+        return stored.select(*map(quoted, schema.names))
+
     def _latest(self) -> dict[str, Any]:
         commit = self._fs.last_match(f"{self.path}/commits", "*.json")
         if commit is None:
@@ -183,7 +196,7 @@ class Table:
 
     def _clustered(self, df: DataFrame) -> DataFrame:
         """Bring each partition's rows together into few files. Spark splits the large ones."""
-        return df.hint("rebalance", self.partition) if self.partition else df
+        return df.hint("rebalance", self.partition or df.columns[0])
 
     def _sorted(self, df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         # The input task breaks ties, so that a flood of equal rows spans several ranges.

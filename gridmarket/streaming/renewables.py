@@ -22,9 +22,9 @@ class DailyRenewables(LiveView):
     Rows with an empty field stay in the cleaned table but are left out of the statistics.
     """
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
+    def __init__(self, spark: SparkSession, target: str, partition_days: int = 1) -> None:
         self.table = Table(spark, f"{target}/daily_renewables", "month")
-        self.cleaned = Table(spark, f"{target}/renewables")
+        self.cleaned = Table(spark, f"{target}/renewables", "stretch", partition_days)
         self.rejected = Table(spark, f"{target}/rejected_files")
 
     def prepare(self, files: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ class DailyRenewables(LiveView):
             )
         )
         writes = (
-            lambda: self.cleaned.append(rows, batch),
+            lambda: self.cleaned.append(self.cleaned.with_partition(rows), batch),
             lambda: self.rejected.append(delivery.rejected, batch),
             lambda: self.table.merge(readings, self._add_up, batch),
         )
@@ -70,5 +70,5 @@ def stream_file_ingest(
 ) -> DataFrame:
     """Stream the landed wind and solar files into ``DailyRenewables`` and return its statistics."""
     target = output_folder(spark, target, "renewables_stream")
-    feed = replay(spark, source, schemas.RENEWABLE_FILES, "modified_at", target, batches).feed
-    return drain(DailyRenewables(spark, target), feed)
+    files = replay(spark, source, schemas.RENEWABLE_FILES, "modified_at", target, batches)
+    return drain(DailyRenewables(spark, target, files.partition_days), files.feed)

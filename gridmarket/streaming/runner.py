@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmarket.sources.filesystem import FileSystem
@@ -45,6 +46,17 @@ def read_stream(
     return schema.conform(reader.parquet(path))
 
 
+def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The files that land in a folder, as a stream of ``file_name`` and ``content``.
+
+    Spark's file streams pass over names that start with '_' or '.'. If such files can arrive,
+    collect the folder into a table of files with ``scan_folder`` and stream that instead.
+    """
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(path, "binaryFile", layout, maxFilesPerTrigger=files_per_batch)
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+
+
 class Replay(NamedTuple):
     """A stored table as a ``feed``, and the ``partition_days`` that suit tables of its size."""
 

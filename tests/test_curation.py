@@ -93,6 +93,11 @@ def test_every_route_serves_the_same_bounded_rows(spark, market, tmp_path):
     assert_same_rows(pull(None, "pulled"), from_warehouse)
 
 
+def test_raw_reads_through_a_store_keep_unknown_runs(spark, market, target):
+    store = CuratedStore(spark, target, market(energy_prices=[price("2025-01-01", 1, run="HASP")]))
+    assert column(store.raw("energy_prices"), "market_run_id") == ["HASP"]
+
+
 def test_a_table_is_not_reused_for_a_wider_request(spark, market, target):
     source = market(energy_prices=quotes(1))
     curation.warehouse_price_pull(spark, source, target, "da", "A", FEBRUARY)

@@ -129,6 +129,15 @@ def test_a_single_file_is_accepted(spark, folder, name):
     assert column(cleaned, "file_name") == [name] * 4
 
 
+def test_a_large_file_is_never_loaded_into_a_task(spark, tmp_path):
+    (tmp_path / "big one+.csv").write_bytes(odd_files()["plain.csv"])
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 10)
+    try:
+        assert read_files(spark, str(tmp_path), schemas.RENEWABLES, 10).rows.count() == 4
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_large_files_are_read_natively_to_the_same_rows(spark, folder):
     natively, in_tasks = (read_files(spark, str(folder), schemas.RENEWABLES, n) for n in (0, 10**9))
     assert_same_rows(natively.rows, in_tasks.rows)

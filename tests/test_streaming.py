@@ -11,9 +11,10 @@ from gridmarket.equivalent_sql import equivalent_sql
 from gridmarket.sources import schemas
 from gridmarket.sources.filesystem import FileSystem
 from gridmarket.streaming import demand, prices, renewables, revenue
-from gridmarket.streaming.runner import drain, read_stream
+from gridmarket.streaming.runner import drain, read_stream, start, watch_folder
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import instant, price, raw_table, records
+from tests.landed_files import odd_files
+from tests.rows import column, instant, price, raw_table, records
 
 JOBS = (
     prices.stream_price_ingest,
@@ -71,6 +72,22 @@ def test_no_landed_file_is_processed_twice(spark, messy, shuffled, target, monke
     assert (view.cleaned.read().count(), view.rejected.read().count()) == (32, 7)
 
 
+def test_a_running_query_picks_up_files_as_they_land(spark, tmp_path, target):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    view = renewables.DailyRenewables(spark, target)
+    query = start(view, watch_folder(spark, str(landing)), processingTime="100 milliseconds")
+    try:
+        for name in ("cut_off.zip", "plain (1).csv"):
+            (tmp_path / name).write_bytes(odd_files()[name])
+            (landing / name).hardlink_to(tmp_path / name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert column(view.rejected.read(), "file_name") == ["cut_off.zip"]
+    assert records(view.read(), "market_run_id", "mean_mw") == [("ACTUAL", 7.5), ("DAM", 7)]
+
+
 def test_a_late_file_joins_two_episodes_across_midnight(spark, tmp_path, target):
     feed = tmp_path / "energy_prices.parquet"
     feed.mkdir()

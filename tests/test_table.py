@@ -54,6 +54,16 @@ def test_a_batch_is_applied_once(table, rows):
     assert table.read().count() == 3
 
 
+@pytest.mark.parametrize("partition", ["day", None])
+def test_appends_do_not_fragment_a_table_without_bound(spark, target, rows, monkeypatch, partition):
+    monkeypatch.setattr("gridmarket.sources.table.MAX_FRAGMENTS", 2)
+    table = Table(spark, target, partition)
+    for n in range(5):
+        table.append(rows((MONDAY, n)), Batch("feed", n))
+    assert records(table.read()) == [(MONDAY, n) for n in range(5)]
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_a_table_keeps_the_partition_width_it_was_created_with(spark, target):
     days = spark.range(14).select(F.timestamp_seconds(F.col("id") * 86_400).alias("ts_utc"))
     weekly = Table(spark, target, "stretch", partition_days=7)
