@@ -24,8 +24,8 @@ PREVIEW_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name:<35}{inspect.getdoc(job).splitlines()[0]}")
+        jobs = sorted(all_jobs().items())
+        print("\n".join(f"{name:<35}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridmarket").setLevel(logging.INFO)

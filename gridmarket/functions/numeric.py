@@ -13,11 +13,6 @@ MWH_PER_TWH = 1_000_000
 DAYS_PER_YEAR = 365
 
 
-def nan_to_null(value: Column) -> Column:
-    """Sources use NaN for a missing number. Spark skips only nulls, and ranks NaN highest."""
-    return F.nanvl(value, F.lit(None))
-
-
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0.0))
 

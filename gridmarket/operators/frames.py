@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -15,9 +16,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few constant rows, such as the lines of a report, built without Python workers."""
-    structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    typed = structs.cast(f"array<struct<{schema}>>")
+    """A few constant rows of text and numbers, built without starting Python workers."""
+    names = [field.split()[0] for field in schema.split(",")]
+    records = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    typed = F.from_json(F.lit(records), f"array<struct<{schema}>>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(typed))
 
 

@@ -113,7 +113,8 @@ def revenue_index_incremental(
 ) -> DataFrame:
     """Load the settlement history into the stored daily index, in batches by arrival time.
 
-    Rerun it on a ``target`` only with the same ``cutoffs``, which are the batches' names.
+    The ``cutoffs`` name the batches, so restart a stopped load with the same ones. Rows that
+    arrive after the load go through ``add_settlements`` as a new batch.
     """
     data = open_source(spark, source)
     table = daily_index_table(spark, output_folder(spark, target, "daily_index"))

@@ -159,7 +159,7 @@ def read_files(
 
 
 def _listing(spark: SparkSession, path: str) -> list[FileInfo]:
-    listing = FileSystem(spark, path).files(path)
+    listing = list(FileSystem(spark, path).files(path))
     if all(is_ignored(file.name) for file in listing):
         raise MissingSourceError(f"there are no raw files at {path}")
     return listing

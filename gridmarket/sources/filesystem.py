@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -48,15 +49,12 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
         return matches[-1].getPath().toString() if matches else None
 
-    def files(self, path: str) -> list[FileInfo]:
+    def files(self, path: str) -> Iterator[FileInfo]:
         """The files directly inside a folder, or the file at ``path``; none if it is absent."""
-        if not self.exists(path):
-            return []
-        return [
-            FileInfo(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
-            for entry in self._fs.listStatus(self._path(path))
-            if entry.isFile()
-        ]
+        for entry in self._fs.listStatus(self._path(path)) if self.exists(path) else []:
+            if entry.isFile():
+                location = entry.getPath().toString()
+                yield FileInfo(location, entry.getLen(), entry.getModificationTime())
 
     def read(self, path: str, n_bytes: int | None = None) -> bytes:
         """A small file's content, or the first ``n_bytes`` of any file."""

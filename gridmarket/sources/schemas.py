@@ -8,8 +8,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmarket.functions.numeric import nan_to_null
-
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 # The stored types that are converted to a declared type. Any other mismatch is an error.
@@ -20,9 +18,18 @@ class SchemaError(ValueError):
     """A table lacks a required column or holds it in the wrong type."""
 
 
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_identifier(name))
+
+
+def _without_nan(value: str, kind: str) -> str:
+    """Sources use NaN for a missing number. Spark skips only nulls, and ranks NaN highest."""
+    return f"nanvl({value}, NULL)" if kind in ("double", "float") else value
 
 
 @dataclass(frozen=True)
@@ -46,24 +53,19 @@ class TableSchema:
         Names match in any case, absent optional columns are null, and NaN becomes null.
         """
         found = {name.lower(): (name, kind.partition("(")[0]) for name, kind in df.dtypes}
-        selected, problems = [], []
+        selected, problems = {}, []
         for name, kind in self.columns.items():
             stored_name, stored_kind = found.pop(name, (None, kind))
             if stored_name is None and name not in self.optional:
                 problems.append(f"column {name} is missing")
             elif stored_kind != kind and stored_kind not in _CONVERTIBLE.get(kind, ()):
                 problems.append(f"column {name} is {stored_kind}, expected {kind}")
-            value = quoted(stored_name) if stored_name else F.lit(None)
-            selected.append((name, kind, value.cast(kind)))
+            value = f"CAST({_identifier(stored_name) if stored_name else 'NULL'} AS {kind})"
+            selected[name] = _without_nan(value, kind)
         if problems:
             raise SchemaError(f"table {self.name}: {'; '.join(problems)}")
-        selected += [(name, kind, quoted(name)) for name, kind in found.values()]
-        return df.select(
-            *(
-                (nan_to_null(value) if kind in ("double", "float") else value).alias(name)
-                for name, kind, value in selected
-            )
-        )
+        selected |= {name: _without_nan(_identifier(name), kind) for name, kind in found.values()}
+        return df.selectExpr(*(f"{sql} AS {_identifier(name)}" for name, sql in selected.items()))
 
 
 _PRICE_INTERVAL = {
