@@ -41,6 +41,22 @@ def varies(value: Column | str) -> Column:
     return F.max(value) - F.min(value) > 1e-12 * F.max(F.abs(value))
 
 
+def steady_sum(value: Column, decimals: int) -> Column:
+    """Aggregate: the sum of the values rounded to ``decimals``, the same in any order of rows.
+
+    Doubles add whole numbers exactly up to 2^53, which is far cheaper than decimal arithmetic.
+    """
+    return F.sum(F.rint(value * 10.0**decimals)) / 10.0**decimals
+
+
+def ranking_key(value: Column) -> Column:
+    """``value`` in steps of about 1e-10, so that figures equal up to rounding error tie.
+
+    The step is a power of two, because decimal figures often lie exactly between decimal steps.
+    """
+    return F.rint(value * 2.0**33)
+
+
 def pct_change(earlier: Column, later: Column) -> Column:
     """The change in percent of the signed base, so -10 to -20 is +100. Null for a base of 0."""
     return F.try_divide(100 * (later - earlier), earlier)

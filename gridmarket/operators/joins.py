@@ -61,7 +61,7 @@ def dimension_join(
         return df.join(F.broadcast(dimension.rows), list(on), how)
     dealt = df.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = dimension.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
+    return fact_join(dealt, copies, [*on, "_salt"], how).drop("_salt")
 
 
 def filter_by_keys(
@@ -75,6 +75,16 @@ def filter_by_keys(
     return dimension_join(df, key_set, keys.columns, "left_semi", broadcast_limit).select(df["*"])
 
 
+def fact_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the data, never broadcasting either.
+
+    Spark would decide by file size, and interval data can be a hundred times larger in memory.
+    """
+    return left.join(right.hint("merge"), list(on), how)
+
+
 def lookup_join(
     df: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
@@ -84,8 +94,8 @@ def lookup_join(
     slices that are in use. A hot key is spread out while rare keys are not replicated.
     """
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), LOOKUP_SLICES))
-    slices = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(slices, [*on, "_salt"], "left").drop("_salt")
+    slices = fact_join(salted.select(*on, "_salt").distinct(), lookup, on)
+    return fact_join(salted, slices, [*on, "_salt"], "left").drop("_salt")
 
 
 def as_of_join(df: DataFrame, history: DataFrame, keys: Sequence[str], on: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmarket.operators.joins import fact_join
 from gridmarket.operators.ranking import top_n
 from gridmarket.session import checkpoint, checkpoint_with_totals
 
@@ -83,7 +84,7 @@ def nearest_neighbours(
 
     visits = blocks.mapInArrow(plan_visits, blocks.schema).toDF("cell", "part", "visitors")
     candidates = (
-        visits.join(blocks, ["cell", "part"])
+        fact_join(visits, blocks, ["cell", "part"])
         .mapInArrow(search, f"{key} string, neighbour string, distance double")
         .where(F.col(key) != F.col("neighbour"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmarket.edition import SNAPSHOT_DATE
 from gridmarket.functions import clock
+from gridmarket.functions.numeric import ranking_key
 from gridmarket.market import TRADING_HUB
 from gridmarket.operators.arbitrage import daily_arbitrage
 from gridmarket.operators.fleet import battery_nodes
@@ -103,8 +104,7 @@ def battery_spread_ranking(
         .groupBy(F.trunc("local_date", "month").alias("month_start"), "node")
         .agg(F.avg("spread").alias("mean_tb4"), F.count("*").alias("n_days"))
     )
-    # Nodes with the same prices must tie, whatever order their days were added up in.
-    widest_first = [F.round("mean_tb4", 9).desc(), "node"]
+    widest_first = [ranking_key(F.col("mean_tb4")).desc(), "node"]
     best = top_n(months, ["month_start"], widest_first, top, "node_rank")
     return best.join(nodes.rows, "node").select(
         "month_start", "node_rank", "node", "mean_tb4", "n_days", "n_batteries"

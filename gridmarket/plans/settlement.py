@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from gridmarket.edition import SNAPSHOT_DATE
 from gridmarket.functions import clock
-from gridmarket.functions.numeric import KW_PER_MW, total, weighted_mean
+from gridmarket.functions.numeric import KW_PER_MW, ranking_key, steady_sum, total, weighted_mean
 from gridmarket.market import REAL_TIME
 from gridmarket.operators.fleet import CAPACITY, battery_versions, capacity_in_force, has_day
 from gridmarket.operators.frames import first_per_group, stack
-from gridmarket.operators.joins import as_of_join, filter_by_keys
+from gridmarket.operators.joins import as_of_join, fact_join, filter_by_keys
 from gridmarket.operators.prices import interval_prices
 from gridmarket.operators.ranking import number_rows
 from gridmarket.operators.revenue import per_capacity
@@ -60,7 +60,7 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         _with_energy(data.raw("index_volume").where(identified))
         .groupBy(*AWARD, "date")
         .agg(F.count("*").alias("n_awards"), F.count("mwh").alias("n"), F.sum("mwh").alias("mwh"))
-        .join(_award_prices(data.raw("index_price")), AWARD, "left")
+        .transform(fact_join, _award_prices(data.raw("index_price")), AWARD, "left")
     )
     n_valued = F.when(F.col("price").isNotNull(), F.col("n")).otherwise(0)
     return (
@@ -85,7 +85,7 @@ def volume_weighted_prices(spark: SparkSession, source: Source) -> DataFrame:
         _with_energy(traded)
         .groupBy(*AWARD, F.trunc("date", "month").alias("month_start"), side)
         .agg(F.sum(F.abs("mwh")).alias("mwh"))
-        .join(_award_prices(data.raw("index_price")), AWARD)
+        .transform(fact_join, _award_prices(data.raw("index_price")), AWARD)
         .groupBy("month_start", "market", "side")
         .agg(
             F.sum("mwh").alias("volume_mwh"),
@@ -95,27 +95,32 @@ def volume_weighted_prices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def battery_revenue_league(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all batteries each month by revenue per kW of the capacity registered on each day."""
+    """Rank all batteries each month by revenue per kW of the capacity registered on each day.
+
+    Ranks come from sums that do not depend on the order of rows, so batteries with the same
+    earnings always tie. Ties go to the lower resource id.
+    """
     data = open_source(spark, source)
     revenue = data.raw("index_revenue")
     versions = battery_versions(data.raw("unit_capabilities"))
     capacities = capacity_in_force(versions, _days_settled(revenue))
+    kw = F.col("capacity") * KW_PER_MW
     months = (
         revenue.where(F.col("revenue").isNotNull())
         .groupBy("resource_id", "date")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("revenue").alias("revenue"), steady_sum(F.col("revenue"), 8).alias("steady"))
         .withColumn("month_start", F.trunc("date", "month"))
-        .join(capacities.where(F.col("capacity") > 0), ["resource_id", "month_start"])
-        .where(has_day("days", F.dayofmonth("date")))
+        .transform(fact_join, capacities, ["resource_id", "month_start"])
+        .where(has_day("days", F.dayofmonth("date")) & (F.col("capacity") > 0))
         .groupBy("month_start", "resource_id")
         .agg(
             F.sum("revenue").alias("revenue"),
-            F.sum(F.col("revenue") / F.col("capacity") / KW_PER_MW).alias("revenue_per_kw"),
+            F.sum(F.col("revenue") / kw).alias("revenue_per_kw"),
+            ranking_key(steady_sum(F.col("steady") / kw, 13)).alias("score"),
         )
     )
-    # Batteries with the same earnings must tie, whatever order their rows were added up in.
-    best_first = [F.round("revenue_per_kw", 12).desc(), F.col("resource_id")]
-    return number_rows(checkpoint(months), ["month_start"], best_first, "league_rank")
+    best_first = [F.desc("score"), F.col("resource_id")]
+    return number_rows(checkpoint(months), ["month_start"], best_first, "league_rank").drop("score")
 
 
 def battery_capture_rate(
@@ -132,13 +137,14 @@ def battery_capture_rate(
     mappings = data.raw("resource_nodes", selection=that_day)
     links = mappings.select("resource_id", F.col("node_id").alias("node")).distinct()
     prices = filter_by_keys(data.cleaned("energy_prices", "da"), links.select("node"))
+    spreads = full_day_spreads(interval_prices(prices), ["node"])
     days = (
         data.raw("index_revenue")
         .where(F.col("market").endswith(" energy"))
         .groupBy("resource_id", F.col("date").alias("local_date"))
         .agg(total("revenue").alias("revenue"))
         .join(links, "resource_id")
-        .join(full_day_spreads(interval_prices(prices), ["node"]), ["node", "local_date"])
+        .transform(fact_join, spreads, ["node", "local_date"])
         .groupBy("resource_id", "local_date")
         .agg(F.max("revenue").alias("revenue"), F.avg("spread").alias("spread"))
     )

@@ -20,13 +20,14 @@ in_force AS (
 ),
 months AS (
   SELECT date_trunc('month', day)::DATE AS month_start, in_force.resource_id,
-         sum(revenue) AS revenue, sum(revenue / capacity / 1000) AS revenue_per_kw
+         sum(revenue) AS revenue,
+         sum((revenue / capacity / 1000)::DECIMAL(38, 20))::DOUBLE AS revenue_per_kw
   FROM index_revenue JOIN in_force
     ON index_revenue.resource_id = in_force.resource_id AND date = day
   WHERE NOT isnan(revenue) AND capacity > 0
   GROUP BY ALL
 )
 SELECT *, row_number() OVER (
-    PARTITION BY month_start ORDER BY round(revenue_per_kw, 12) DESC, resource_id
+    PARTITION BY month_start ORDER BY round(revenue_per_kw * 2 ^ 33) DESC, resource_id
 )::INT AS league_rank
 FROM months

@@ -32,8 +32,9 @@ months AS (
   GROUP BY ALL
 )
 SELECT month_start,
-       row_number() OVER (PARTITION BY month_start ORDER BY round(mean_tb4, 9) DESC, node)::INT
-           AS node_rank,
+       row_number() OVER (
+           PARTITION BY month_start ORDER BY round(mean_tb4 * 2 ^ 33) DESC, node
+       )::INT AS node_rank,
        node, mean_tb4, n_days, n_batteries
 FROM months JOIN battery_nodes USING (node)
 QUALIFY node_rank <= 10

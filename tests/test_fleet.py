@@ -1,3 +1,4 @@
+import itertools
 import random
 from datetime import date
 from pathlib import Path
@@ -103,6 +104,20 @@ def test_a_later_snapshot_without_an_owner_does_not_inherit_one(spark, market):
     assert records(rollup, "owner_or_qf", "revenue") == [("Ada", 2), ("unknown", 4)]
 
 
+def test_equal_earnings_tie_in_the_league_in_any_order_of_rows(spark, market):
+    amounts = dict(zip("ABCDEF", itertools.permutations([0.1, 1e7 + 0.2, -1e7])))
+    source = market(
+        unit_capabilities=[version(name, 0.001, "2020-01-01", "2020-01-01") for name in amounts],
+        index_revenue=[
+            award("2024-01-01", "ifm ru", name, revenue=amount)
+            for name in amounts
+            for amount in amounts[name]
+        ],
+    )
+    league = settlement.battery_revenue_league(spark, source)
+    assert records(league, "league_rank", "resource_id") == list(enumerate("ABCDEF", start=1))
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 10**9])
 def test_components_of_a_long_chain_and_a_large_star(spark, broadcast_limit):
     vertices = random.Random(0).sample(range(400), 400)

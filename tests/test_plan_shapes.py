@@ -93,6 +93,11 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny, name, pushed, co
     assert f"ReadSchema: struct<{columns}>" in plan
 
 
+@pytest.mark.parametrize("name", ["net_load", "revenue_reconciliation", "volume_weighted_prices"])
+def test_interval_tables_are_not_broadcast_however_small_their_files(spark, tiny, name):
+    assert "Broadcast" not in plan_of(JOBS[name](spark, tiny))
+
+
 def test_top_hours_are_limited_before_the_shuffle(spark, tiny):
     assert re.search(
         "WindowGroupLimit .* 4, Partial", plan_of(JOBS["top_bottom_hours"](spark, tiny))
