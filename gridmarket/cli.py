@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,7 +112,7 @@ def _review(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         lambda: charts.new_operational_assets(*where, since=current.start),
         lambda: charts.price_extremes(*where),
     )
-    return run_concurrently(spark, lambda export: export(), exports)[0]
+    return run_concurrently(spark, call, exports)[0]
 
 
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

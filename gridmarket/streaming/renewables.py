@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ class DailyRenewables(LiveView):
             lambda: self.rejected.append(delivery.rejected, batch),
             lambda: self.table.merge(readings, self._add_up, batch),
         )
-        run_concurrently(self.table.spark, lambda write: write(), writes)
+        run_concurrently(self.table.spark, call, writes)
 
     @staticmethod
     def _add_up(readings: DataFrame) -> DataFrame:
