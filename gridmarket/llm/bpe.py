@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmarket.llm.batches import map_slices, utf8
+from gridmarket.llm.batches import map_slices, per_worker, utf8
 from gridmarket.llm.transducer import Transducer, Utf8Stream, compile_merges
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
