@@ -14,7 +14,9 @@ _LARGEST_SHARE = 1 / 64
 _DRAWS = 2**53
 
 
-def balanced_sample(rows: DataFrame, max_rows: int, max_bytes: int = SAMPLE_BYTES) -> pa.Table:
+def balanced_sample(
+    rows: DataFrame, max_rows: int, max_bytes: int = SAMPLE_BYTES, seed: int = 0
+) -> pa.Table:
     """Collect at most ``max_rows`` distinct rows and ``max_bytes`` of their binary ``example``.
 
     Each non-null ``label`` may fill an equal share, so rare ones are taken whole, and ``weight``
@@ -34,8 +36,9 @@ def balanced_sample(rows: DataFrame, max_rows: int, max_bytes: int = SAMPLE_BYTE
     rates = [min(max_rows / s.n_rows, max_bytes / s.n_bytes) / len(strata) for s in strata]
     labels = F.lit([s.label for s in strata]).cast(f"array<{dict(rows.dtypes)['label']}>")
     rate = F.try_element_at(F.map_from_arrays(labels, F.lit(rates)), "label")
+    uniform = F.pmod(F.xxhash64("example", "label", F.lit(seed)), _DRAWS) / _DRAWS
     sample = (
-        usable.withColumn("draw", F.pmod(F.xxhash64("example", "label"), _DRAWS) / _DRAWS / rate)
+        usable.withColumn("draw", uniform / rate)
         .where(F.col("draw") < 1)
         .dropDuplicates(["draw"])
         .orderBy("draw")
@@ -104,7 +107,7 @@ def fit_calibration(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     The targets stop short of 0 and 1, so a few well-separated examples do not yield certainty.
     """
     n_ones, n_zeros = labels.sum(), (1 - labels).sum()
-    targets = np.where(labels == 1, (n_ones + 1) / (n_ones + 2), 1 / (n_zeros + 2))
+    targets = labels * (n_ones + 1) / (n_ones + 2) + (1 - labels) / (n_zeros + 2)
     return fit_logistic(scores, targets, weights, penalty=1e-3)
 
 

@@ -5,10 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.llm import bpe, language_id, line_dedup, pii
+from gridmarket.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    line_dedup,
+    lsh_forest,
+    near_dedup,
+    pii,
+    quality,
+    suffix_dedup,
+    toxicity,
+)
 from gridmarket.llm.corpus import in_fold, read_table
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 or more words that occur earlier in the corpus."""
+    return suffix_dedup.dedup_passages(read_table(spark, folder, "documents"))
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the three-line windows that occur earlier in the corpus."""
     return line_dedup.dedup_lines(read_table(spark, folder, "documents"))
@@ -24,6 +40,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings, among all, of each one whose id is a multiple of 50."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return lsh_forest.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of what they decode to."""
     coded = bpe.round_trip(read_table(spark, folder, "documents"), bpe.Tokenizer.load())
@@ -36,6 +58,37 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, linking those that share 80% of their four-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of being good, by a model co-trained on the whole corpus."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_quality_model(docs, read_table(spark, folder, "labels"))
+    return quality.score_quality(docs, model)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the ``held_out`` third's labels."""
+    docs = read_table(spark, folder, "documents")
+    held_out = in_fold(1, 3)
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the benchmark items of which it has 80% of the five-word shingles."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.contained_items(docs, benchmark)
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: counts and a digest of the base spans, all ``spans`` and the masked text."""
     found = pii.find_personal_data(read_table(spark, folder, "documents"))
