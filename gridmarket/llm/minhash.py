@@ -93,6 +93,29 @@ def estimated_similarity(one: Column, other: Column) -> Column:
     return (agreeing - _COLLISION) / (1 - _COLLISION)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Packed bits, a power of two and four or more a shingle, of which each shingle flips one."""
+    n_bits = max(64, 1 << (4 * len(shingles) - 1).bit_length())
+    flips = np.bincount((shingles % np.uint64(n_bits)).view(np.int64), minlength=n_bits)
+    return np.packbits(flips & 1).view(np.int64)
+
+
+def least_difference(one: Column, other: Column) -> Column:
+    """By their ``parities``, how many shingles at least are in just one of two sets.
+
+    Common shingles cancel out, and every bit that differs takes one that is not. An array of twice
+    the other's length is folded first; if they differ more, the answer is 0.
+    """
+    n_words = F.least(F.size(one), F.size(other))
+
+    def add_word(total: Column, at: Column) -> Column:
+        beyond = F.coalesce(F.get(one, at + n_words), F.get(other, at + n_words), F.lit(0))
+        return total + F.bit_count(one[at].bitwiseXOR(other[at]).bitwiseXOR(beyond))
+
+    differing = F.aggregate(F.sequence(F.lit(0), n_words - 1), F.lit(0), add_word)
+    return F.when(F.size(one) + F.size(other) <= 3 * n_words, differing).otherwise(0)
+
+
 def lowest_estimate(similarity: float) -> float:
     """What the estimate of a pair this similar exceeds, but for ``MISS_CHANCE``."""
     agree = similarity + (1 - similarity) * _COLLISION

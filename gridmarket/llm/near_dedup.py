@@ -4,21 +4,24 @@ Documents with the same shingle set become one vertex. Vertices that share a ban
 candidates. Bit counts on their packed sketches discard those that are clearly too different, and
 the rest are confirmed on their full sets. That happens in two passes:
 
-1. Each member of a bucket is held against one pivot. A crowd of near copies is thereby connected
-   with work linear in its size.
+1. Each member of a bucket is held against one pivot, the member with the least text of its own. A
+   crowd of near copies is thereby connected with work linear in its size.
 2. Only where a bucket then still spans several components, the members outside its largest one are
    held against all others, in tiles. No link that could join two components is left untried.
 
-A bucket can also be crowded because different documents share a passage. Before the second pass,
-members of crowded buckets are dropped if too many of their shingles occur in no other member.
+No estimate can tell pairs just below the threshold from those above, and a family of edited copies
+or a shared passage yields very many. Two exact bounds on the overlap rule them out before any text
+is fetched: the number of a candidate's shingles that another has at all, and its ``parities``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +30,14 @@ from gridmarket.llm.batches import map_values, utf8
 from gridmarket.llm.corpus import NO_ID, keyed_rows, keyed_texts
 from gridmarket.llm.skew import hot_keys, sized, split_join
 from gridmarket.operators.components import connected_components
-from gridmarket.session import checkpoint, stage
+from gridmarket.session import stage
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TILE_ROWS = 512
+LINKS_PER_TASK = 500_000
+
+_PROFILE = ("vertex", "n_shingles", "n_shared", "sketch", "parities")
 
 
 class _Rule(NamedTuple):
@@ -40,6 +46,11 @@ class _Rule(NamedTuple):
     width: int
     threshold: float
 
+    def allows(self, n_differing: Column | int, sizes: Column | int) -> Column | bool:
+        """Whether sets whose sizes add up to ``sizes`` may differ in so many shingles."""
+        share, whole = Fraction(str(self.threshold)).as_integer_ratio()
+        return n_differing * (whole + share) <= sizes * (whole - share)
+
 
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
@@ -109,148 +120,161 @@ def _with_first_of_component(docs: DataFrame, rule: _Rule) -> DataFrame:
 
 def _components(sets: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
     """The ``component`` of each ``vertex`` that is linked to a lower one."""
+
+    def parities(content: bytes) -> np.ndarray:
+        return minhash.parities(minhash.shingle_hashes(content, rule.width))
+
     banded = sets.select("vertex", F.explode("buckets").alias("bucket"))
-    shared = stage(
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("n_members"), F.min("vertex").alias("pivot"))
-        .where(F.col("n_members") > 1)
+    shared = stage(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    hot = hot_keys(shared)
+    candidates = stage(
+        split_join(banded, shared.hint("shuffle_hash"), "bucket", hot)
+        .groupBy("vertex")
+        .agg(F.collect_list("bucket").alias("buckets"))
+        .join(sets.select("vertex", "doc", "n_shingles", "sketch"), "vertex")
     )
-    hot_buckets = hot_keys(shared.select("bucket", "n_members"))
-    members = stage(split_join(banded, shared.hint("shuffle_hash"), "bucket", hot_buckets))
-    candidates = sets.join(members.select("vertex").distinct(), "vertex", "left_semi")
-    profiles = stage(
-        texts.join(sized(candidates.select("doc", "vertex", "n_shingles", "sketch")), "doc")
-        .select("vertex", "n_shingles", "sketch", utf8("text").alias("content"))
+    contents = stage(
+        texts.join(sized(candidates.select("doc", "vertex")), "doc")
+        .select("vertex", utf8("text").alias("content"))
         .dropDuplicates(["vertex"])
+        .withColumn("parities", map_values(parities, "array<long>", F.col("content")))
     )
+    profiles = stage(_with_shared_counts(candidates, contents, rule))
 
-    followers = members.where(F.col("vertex") != F.col("pivot"))
-    spokes = checkpoint(followers.select("pivot", "vertex").toDF("low", "high").distinct())
-    components = connected_components(_confirmed(spokes, profiles, rule))
-
-    labelled = (
-        followers.where(F.col("n_members") > 2)
-        .join(components, "vertex", "left")
-        .select("bucket", "vertex", F.coalesce("component", "vertex").alias("component"))
-    )
-    bridges = _bridges(checkpoint(labelled), profiles, hot_buckets, rule)
-    untried = checkpoint(bridges.join(spokes, ["low", "high"], "left_anti"))
+    spokes = stage(_spokes(profiles, hot, rule))
+    components = _connected(_confirmed(spokes, contents, rule))
+    labelled = profiles.join(components, "vertex", "left")
+    labelled = stage(labelled.withColumn("component", F.coalesce("component", "vertex")))
+    untried = stage(_bridges(labelled, hot, rule).join(spokes, ["low", "high"], "left_anti"))
     if untried.isEmpty():
         return components
-    links = _confirmed(untried, profiles, rule)
-    return connected_components(links.union(components))
+    return _connected(_confirmed(untried, contents, rule).union(components))
 
 
-def _confirmed(pairs: DataFrame, profiles: DataFrame, rule: _Rule) -> DataFrame:
-    """The pairs (low, high) that pass the estimate and then reach the threshold exactly."""
-    least = Fraction(str(rule.threshold))
-
-    def is_link(one: bytes, other: bytes) -> bool:
-        ours, theirs = minhash.shingle_set(one, rule.width), minhash.shingle_set(other, rule.width)
-        n_common = len(ours & theirs)
-        return n_common >= least * (len(ours) + len(theirs) - n_common)
-
-    hot = hot_keys(pairs.select(F.explode(F.array("low", "high"))).groupBy("col").count())
+def _with_shared_counts(candidates: DataFrame, contents: DataFrame, rule: _Rule) -> DataFrame:
+    """Add ``n_shared``, the shingles that another candidate has too, and drop those with too few."""
 
-    def with_both(rows: DataFrame, *columns: str) -> DataFrame:
-        for end in ("high", "low"):
-            own = profiles.select(F.col("vertex").alias(end), F.struct(*columns).alias(f"of_{end}"))
-            rows = split_join(rows, own, end, hot)
-        return rows
+    def shingles(content: bytes) -> np.ndarray:
+        return minhash.shingle_hashes(content, rule.width).view(np.int64)
 
-    likely = with_both(pairs, "n_shingles", "sketch").where(_may_link("of_low", "of_high", rule))
-    contents = (F.col("of_low.content"), F.col("of_high.content"))
+    own = (
+        contents.withColumn("shingles", map_values(shingles, "array<long>", F.col("content")))
+        .select("vertex", F.explode_outer("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_holders"), F.max("vertex").alias("vertex"))
+        .where(F.col("n_holders") == 1)
+        .groupBy("vertex")
+        .count()
+    )
+    n_shingles = F.col("n_shingles")
     return (
-        with_both(likely.select("low", "high"), "content")
-        .where(map_values(is_link, "boolean", *contents))
-        .select("low", "high")
+        candidates.join(own, "vertex", "left")
+        .withColumn("n_shared", n_shingles - F.coalesce("count", F.lit(0)))
+        .where(rule.allows(n_shingles - F.col("n_shared"), n_shingles + F.col("n_shared")))
+        .join(contents.select("vertex", "parities"), "vertex")
+        .select("buckets", *_PROFILE)
     )
 
 
-def _may_link(one: str, other: str, rule: _Rule) -> Column:
-    """Whether two profiles' sizes and sketches leave a link possible."""
-    sizes = (F.col(f"{one}.n_shingles"), F.col(f"{other}.n_shingles"))
-    estimate = minhash.estimated_similarity(F.col(f"{one}.sketch"), F.col(f"{other}.sketch"))
-    return (F.least(*sizes) + 0.5 > rule.threshold * F.greatest(*sizes)) & (
-        estimate > minhash.lowest_estimate(rule.threshold)
+def _spokes(profiles: DataFrame, hot: list, rule: _Rule) -> DataFrame:
+    """The likely pairs of each bucket's pivot and its other members."""
+    own_share = 1 - F.col("n_shared") / F.col("n_shingles")
+    members = profiles.select(
+        F.explode("buckets").alias("bucket"), F.struct(own_share, *_PROFILE).alias("other")
     )
+    pivots = members.groupBy("bucket").agg(F.min("other").alias("one"))
+    return _likely_pairs(split_join(members, pivots, "bucket", hot), "vertex", rule)
 
 
-def _bridges(labelled: DataFrame, profiles: DataFrame, hot_buckets: list, rule: _Rule) -> DataFrame:
-    """The pairs (low, high) that share a bucket but no component, and pass the estimate."""
-    mixed = _mixed_buckets(labelled)
-    crowded = mixed.where(F.col("n_outside") > TILE_ROWS)
-    if not crowded.isEmpty():
-        crowd = split_join(labelled, crowded, "bucket", hot_buckets)
-        loners = _loners(profiles.join(crowd, "vertex", "left_semi"), rule)
-        hopeless = crowd.join(loners, "vertex", "left_semi")
-        labelled = checkpoint(labelled.join(hopeless, ["bucket", "vertex"], "left_anti"))
-        mixed = _mixed_buckets(labelled)
-    sketches = profiles.select("vertex", "n_shingles", "sketch")
-    members = checkpoint(split_join(labelled, mixed, "bucket", hot_buckets).join(sketches, "vertex"))
-
-    n_across = F.ceil(F.col("n_outside") / TILE_ROWS)
-    n_down = F.ceil(F.col("n_all") / TILE_ROWS)
-    profile = F.struct("vertex", "component", "n_shingles", "sketch")
-    outsiders = members.where(F.col("component") != F.col("largest")).select(
-        "bucket",
-        F.pmod(F.xxhash64("vertex"), n_across).alias("across"),
-        F.explode(F.sequence(F.lit(0), n_down - 1)).alias("down"),
-        profile.alias("one"),
+def _bridges(labelled: DataFrame, hot: list, rule: _Rule) -> DataFrame:
+    """The likely pairs that share a bucket but no component."""
+    members = labelled.select(
+        F.explode("buckets").alias("bucket"), F.struct("component", *_PROFILE).alias("profile")
     )
-    everyone = members.select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), n_across - 1)).alias("across"),
-        F.pmod(F.xxhash64("vertex"), n_down).alias("down"),
-        profile.alias("other"),
-    )
-    ends = ("one.vertex", "other.vertex")
-    return (
-        everyone.join(outsiders.hint("shuffle_hash"), ["bucket", "across", "down"])
-        .where((F.col("one.component") != F.col("other.component")) & _may_link("one", "other", rule))
-        .select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-        .distinct()
-    )
-
-
-def _mixed_buckets(labelled: DataFrame) -> DataFrame:
-    """Buckets of several components: ``n_all`` members, ``n_outside`` the ``largest`` one."""
     largest = F.max(F.struct("count", "component"))
-    return checkpoint(
-        labelled.groupBy("bucket", "component")
+    mixed = (
+        members.groupBy("bucket", "profile.component")
         .count()
         .groupBy("bucket")
         .agg(
-            F.sum("count").alias("n_all"),
-            (F.sum("count") - largest["count"]).alias("n_outside"),
+            F.ceil(F.sum("count") / TILE_ROWS).alias("n_down"),
+            F.ceil((F.sum("count") - largest["count"]) / TILE_ROWS).alias("n_across"),
             largest["component"].alias("largest"),
         )
-        .where(F.col("n_outside") > 0)
+        .where(F.col("n_across") > 0)
     )
+    members = stage(split_join(members, mixed, "bucket", hot))
+
+    def tiles(rows: DataFrame, own: str, every: str, name: str) -> DataFrame:
+        return rows.select(
+            "bucket",
+            F.pmod(F.xxhash64("profile.vertex"), f"n_{own}").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{every}") - 1)).alias(every),
+            F.col("profile").alias(name),
+        )
 
+    outsiders = members.where(F.col("profile.component") != F.col("largest"))
+    meetings = tiles(members, "down", "across", "other").join(
+        tiles(outsiders, "across", "down", "one").hint("shuffle_hash"), ["bucket", "across", "down"]
+    )
+    return _likely_pairs(meetings, "component", rule)
 
-def _loners(crowd: DataFrame, rule: _Rule) -> DataFrame:
-    """The vertices with so many shingles of their own that no other in ``crowd`` can be linked."""
-
-    def shingles(content: bytes) -> np.ndarray:
-        return minhash.shingle_hashes(content, rule.width).view(np.int64)
 
-    own = map_values(shingles, "array<long>", F.col("content"))
+def _likely_pairs(meetings: DataFrame, differing: str, rule: _Rule) -> DataFrame:
+    """The pairs (low, high) whose profiles ``one`` and ``other`` leave a link possible."""
+    one, other = F.col("one"), F.col("other")
+    sizes = one.n_shingles + other.n_shingles
+    most_common = F.least(one.n_shared, other.n_shared)
+    estimate = minhash.estimated_similarity(one.sketch, other.sketch)
+    apart = minhash.least_difference(one.parities, other.parities)
     return (
-        crowd.select("vertex", "n_shingles", own.alias("shingles"))
-        .select("vertex", "n_shingles", F.explode_outer("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("n"), *(F.max(c).alias(c) for c in ("vertex", "n_shingles")))
-        .where(F.col("n") == 1)
-        .groupBy("vertex", "n_shingles")
-        .count()
-        .where(F.col("n_shingles") - F.col("count") + 0.5 < rule.threshold * F.col("n_shingles"))
+        meetings.where(one[differing] != other[differing])
+        .where(rule.allows(sizes - 2 * most_common, sizes))
+        .where(estimate > minhash.lowest_estimate(rule.threshold))
+        .where(rule.allows(apart, sizes))
+        .select(F.least(one.vertex, other.vertex), F.greatest(one.vertex, other.vertex))
+        .toDF("low", "high")
+        .distinct()
     )
 
 
+def _confirmed(pairs: DataFrame, contents: DataFrame, rule: _Rule) -> DataFrame:
+    """The pairs (low, high) whose full sets reach the threshold."""
+
+    def is_link(one: bytes, other: bytes) -> bool:
+        ours, theirs = minhash.shingle_set(one, rule.width), minhash.shingle_set(other, rule.width)
+        return rule.allows(len(ours ^ theirs), len(ours) + len(theirs))
+
+    hot = hot_keys(pairs.select(F.explode(F.array("low", "high"))).groupBy("col").count())
+    for end in ("low", "high"):
+        own = contents.select("vertex", "content").toDF(end, f"of_{end}")
+        pairs = split_join(pairs, own, end, hot)
+    linked = map_values(is_link, "boolean", F.col("of_low"), F.col("of_high"))
+    return pairs.where(linked).select("low", "high")
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """``connected_components``, given a head start by contracting each task's links to stars."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.hstack([np.empty((2, 0), int), *(np.array(batch.columns) for batch in batches)])
+        vertices, (one, other) = np.unique(ends, return_inverse=True)
+        root = np.arange(len(vertices))
+        while (root[one] != root[other]).any():
+            lower, higher = np.sort([root[one], root[other]], axis=0)
+            np.minimum.at(root, higher, lower)
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"low": vertices[root], "high": vertices})
+
+    links = stage(links)
+    in_tasks = links.repartition(1 + links.count() // LINKS_PER_TASK)
+    return stage(connected_components(in_tasks.mapInArrow(contract, "low long, high long")))
+
+
 def _first_documents(sets: DataFrame, components: DataFrame) -> DataFrame:
     """For each ``set_print``, the ``first`` document of its component."""
-    labelled = checkpoint(
+    labelled = stage(
         sets.join(components, "vertex", "left").select(
             "set_print", "doc", F.coalesce("component", "vertex").alias("component")
         )
