@@ -21,18 +21,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmarket.llm.batches import map_values, slices, utf8
-from gridmarket.llm.corpus import keyed_texts
+from gridmarket.llm.corpus import NO_ID, keyed_texts
 from gridmarket.llm.words import gram_hashes, scramble, word_hashes
 
 MIN_WORDS = 50
 
 _WORD = re.compile(r"[^ \t-\r]+")
-_ELECTION_BLOCK = 16_384
 _SUFFIXES = "array<struct<head:long,position:int,before:binary,after:binary>>"
 _MATCHES = (
     "doc struct<id:long,variant:long>, start int, end int, is_later boolean, head long, print long"
@@ -67,10 +65,10 @@ def dedup_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if min_words < 2:
         raise ValueError(f"a passage needs at least two words, not {min_words}")
     shape = _Shape(min_words, max(1, min_words // 3))
-    texts = keyed_texts(docs)
-    # Both joins below read this one shuffle of the texts.
-    by_document = texts.repartition("doc")
-    suffixes = _suffixes(by_document, _lone_minimisers(texts, shape), shape)
+    # Both joins below need exactly these columns, so Spark shuffles the texts once for the two.
+    texts = keyed_texts(docs).drop("doc_id")
+    doc_id = F.nullif("doc.id", F.lit(NO_ID)).cast(docs.schema["doc_id"].dataType)
+    suffixes = _suffixes(texts, _lone_minimisers(texts, shape), shape)
     ranges = (
         _settle(_compare_neighbours(suffixes, shape))
         .repartition("doc")
@@ -79,8 +77,8 @@ def dedup_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
     cut = map_values(_cut, _CUT, F.when(F.isnotnull("ranges"), utf8("text")), F.col("ranges"))
     return (
-        by_document.join(ranges.hint("shuffle_hash"), "doc", "left")
-        .select("doc_id", "text", cut.alias("cut"))
+        texts.join(ranges.hint("shuffle_hash"), "doc", "left")
+        .select(doc_id.alias("doc_id"), "text", cut.alias("cut"))
         .select(
             "doc_id",
             "cut.n_repeated_words",
@@ -99,11 +97,16 @@ def _minimisers(hashes: np.ndarray, shape: _Shape) -> tuple[np.ndarray, np.ndarr
     if len(hashes) < shape.window:
         return np.empty(0, int), np.empty(0, np.int64), np.zeros(1, int)
     heads = gram_hashes(hashes, shape.head).view(np.int64)
-    windows = sliding_window_view(heads, shape.reach + 1)
-    blocks = range(0, len(windows), _ELECTION_BLOCK)
-    offsets = np.concatenate([windows[at : at + _ELECTION_BLOCK].argmin(axis=1) for at in blocks])
-    positions, firsts = np.unique(offsets + np.arange(len(offsets)), return_index=True)
-    return positions, heads[positions], np.append(firsts, len(offsets))
+    # With the position in the low half, a running minimum by doubling also says where it lies.
+    lowest, covered = heads >> 32 << 32 | np.arange(len(heads)), 1
+    while covered <= shape.reach:
+        step = min(covered, shape.reach + 1 - covered)
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+    changes = np.ones(len(lowest) + 1, bool)
+    changes[1:-1] = lowest[1:] != lowest[:-1]
+    (bounds,) = changes.nonzero()
+    positions = lowest[bounds[:-1]] & 0xFFFFFFFF
+    return positions, heads[positions], bounds
 
 
 def _lone_minimisers(texts: DataFrame, shape: _Shape) -> DataFrame:
