@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,15 @@ from gridmarket.operators.frames import first_per_group, stack
 from gridmarket.operators.joins import dimension_join, lookup_join, measure
 from gridmarket.periods import DateLike, DateRange
 from gridmarket.session import checkpoint, output_folder
+from gridmarket.sources.archive import Fetch
 from gridmarket.sources.cleaning import BATTERY_ATTRIBUTES
-from gridmarket.sources.datasets import Selection
+from gridmarket.sources.coverage import Coverage
+from gridmarket.sources.datasets import DATASETS, Selection
+from gridmarket.sources.store import CuratedStore
 from gridmarket.sources.table import Table
 from gridmarket.sources.warehouse import Source, open_source
 
+SNAPSHOTS = ("master_list", "resource_nodes")
 TRACKED_ATTRIBUTES = ("energy_source", "net_dependable_capacity", "owner_or_qf")
 
 
@@ -25,12 +31,34 @@ def asset_database(
 ) -> DataFrame:
     """Each stand-alone battery once per node mapping; one without a mapping has a null node."""
     data, that_day = open_source(spark, source), Selection.snapshot(snapshot)
-    batteries = measure(data.cleaned("master_list", selection=that_day).select(*BATTERY_ATTRIBUTES))
-    links = data.cleaned("resource_nodes", selection=that_day).select("resource_id", "node_id")
+    snapshots = (data.cleaned(name, None, that_day) for name in SNAPSHOTS)
+    return _with_nodes(*snapshots).drop("snapshot_date")
+
+
+def pull_asset_databases(
+    spark: SparkSession, archive: Fetch | None, target: str | None, days: Iterable[DateLike]
+) -> DataFrame:
+    """The ``asset_database`` of each of ``days``, with its ``snapshot_date``, from a store.
+
+    The store at ``target`` serves a day from its cleaned snapshot, else from landed rows, such as
+    a backfill's, and asks ``archive`` only for the rest. A failed request raises.
+    """
+    store = CuratedStore(spark, output_folder(spark, target, "assets"), archive=archive)
+    wanted = Coverage(map(Selection.snapshot, days))
+    if not wanted:
+        blank = (spark.createDataFrame([], DATASETS[name].schema.ddl) for name in SNAPSHOTS)
+        return _with_nodes(*blank)
+    return _with_nodes(*(store.cleaned(name, None, wanted) for name in SNAPSHOTS))
+
+
+def _with_nodes(master_list: DataFrame, resource_nodes: DataFrame) -> DataFrame:
+    battery = ["resource_id", "snapshot_date"]
+    batteries = measure(master_list.select("snapshot_date", *BATTERY_ATTRIBUTES))
+    links = resource_nodes.select(*battery, "node_id")
     # A left join could not split up a battery with very many mappings, so it is done in halves.
-    unmapped = batteries.rows.join(links.select("resource_id").distinct(), "resource_id", "anti")
-    return stack([dimension_join(links, batteries, ["resource_id"], "inner"), unmapped]).select(
-        *BATTERY_ATTRIBUTES, "node_id"
+    unmapped = batteries.rows.join(links.select(*battery).distinct(), battery, "anti")
+    return stack([dimension_join(links, batteries, battery, "inner"), unmapped]).select(
+        "snapshot_date", *BATTERY_ATTRIBUTES, "node_id"
     )
 
 

@@ -1,7 +1,8 @@
 """Build the cleaned tables.
 
 Each job writes into the store at ``target`` and returns the rows as read back from it. A rerun
-with the same target reuses a finished table and redoes one that was interrupted.
+with the same target reuses what is finished, adds what is absent and redoes what was interrupted.
+An unreadable raw file stops a job before it stores anything, except among the wind and solar files.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from gridmarket.operators.joins import filter_by_keys
 from gridmarket.periods import DateLike, DateRange, as_date
 from gridmarket.session import output_folder, run_concurrently, stage
 from gridmarket.sources.cleaning import stand_alone_batteries
+from gridmarket.sources.coverage import Coverage
 from gridmarket.sources.datasets import DATASETS, EVERYTHING, STORED_TABLES, Selection
 from gridmarket.sources.files import decode_files, split_delivery
 from gridmarket.sources.store import CuratedStore
@@ -109,7 +111,7 @@ def curate_battery_node_prices(
 
     def build(market: Market) -> DataFrame:
         name = f"battery_node_prices_{market.name}/{as_date(snapshot)}"
-        return store.materialize(name, dataset, selection, lambda: raw(market))
+        return store.materialize(name, dataset, Coverage([selection]), lambda _: raw(market))
 
     return stack(run_concurrently(spark, build, markets)).drop("ingested_at", "operating_date")
 
@@ -190,12 +192,13 @@ def curate_renewables(
     dataset = DATASETS["renewables"]
     store = CuratedStore(spark, output_folder(spark, target, dataset.name), source)
 
-    def raw() -> DataFrame:
+    def raw(_: Coverage) -> DataFrame:
         landed = store.renewable_files().select("file_name", "content")
         decoded = stage(decode_files(landed, dataset.schema))
         return store.accept(dataset.name, split_delivery(decoded, dataset.schema))
 
-    return store.materialize(dataset.name, dataset, EVERYTHING, raw).drop("operating_date")
+    cleaned = store.materialize(dataset.name, dataset, Coverage([EVERYTHING]), raw)
+    return cleaned.drop("operating_date")
 
 
 def curate_unit_capabilities(

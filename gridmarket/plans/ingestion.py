@@ -10,19 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.edition import HISTORY
-from gridmarket.operators.frames import first_per_group, stack
 from gridmarket.periods import DateRange
-from gridmarket.session import checkpoint, output_folder, run_concurrently, stage
+from gridmarket.session import output_folder
 from gridmarket.sources import schemas
-from gridmarket.sources.archive import REPORTS, Fetch, fetch_responses, report_requests
-from gridmarket.sources.decoding import OK, read_report
-from gridmarket.sources.files import decode_files, read_files
+from gridmarket.sources.archive import CONCURRENCY, REPORTS, TIMEOUT, Fetch, report_requests
+from gridmarket.sources.files import read_files
+from gridmarket.sources.reports import REQUEST, LandedReports
 from gridmarket.sources.store import CuratedStore
 from gridmarket.sources.table import Table
 
-FAILED = "failed"
-REQUEST = ["report", "request_date"]
-
 WORKBOOK_COLUMNS = (
     "row_no",
     "snapshot_date",
@@ -39,16 +35,6 @@ WORKBOOK_SCHEMA = replace(
 )
 
 
-def landed_report(spark: SparkSession, target: str, report: str) -> Table:
-    """The table into which ``backfill_reports`` lands a report, one partition per snapshot."""
-    return Table(spark, f"{target}/reports/{report}", "snapshot_date")
-
-
-def request_log(spark: SparkSession, target: str) -> Table:
-    """The latest outcome of every request of ``backfill_reports``, with the ``error`` if any."""
-    return Table(spark, f"{target}/request_log")
-
-
 def backfill_reports(
     spark: SparkSession,
     fetch: Fetch,
@@ -56,80 +42,32 @@ def backfill_reports(
     dates: DateRange = HISTORY,
     reports: Sequence[str] = tuple(REPORTS),
     parameters: Mapping[str, str] | None = None,
-    timeout: float = 120.0,
-    concurrency: int = 8,
+    timeout: float = TIMEOUT,
+    concurrency: int = CONCURRENCY,
     days_per_commit: int = 366,
 ) -> DataFrame:
     """Request each report for each day, land what arrives and return every request's outcome.
 
     A request that fails, times out or returns no readable report is recorded and the job goes
     on. Progress is saved every ``days_per_commit`` days, and a later run on the same ``target``
-    asks only for what has not landed.
+    asks only for what has not landed. ``LandedReports`` and a ``CuratedStore`` at ``target`` read
+    what has.
     """
     if dates.final <= dates.first:
         raise ValueError("the range to backfill holds no day")
     requests = report_requests(spark, reports, dates)
-    target = output_folder(spark, target, "report_archive")
-    log = request_log(spark, target)
+    landed = LandedReports(spark, output_folder(spark, target, "report_archive"))
 
     for offset in range(0, (dates.final - dates.first).days, days_per_commit):
         first = dates.first + timedelta(offset)
         stretch = DateRange(first, first + timedelta(days_per_commit))
-        pending = requests.where(stretch.has_date(F.col("request_date")))
-        if log.exists():
-            pending = pending.join(log.read().where(F.col("status") == OK), REQUEST, "left_anti")
-        if not pending.isEmpty():
-            responses = fetch_responses(pending, fetch, timeout, concurrency, parameters)
-            # Checkpointed so that each request is sent once, however often its answer is read.
-            outcomes = _land_responses(checkpoint(responses), reports, target)
-            log.merge(outcomes, _latest_attempts, batch=None)
+        due = requests.where(stretch.has_date(F.col("request_date")))
+        landed.fetch(due, reports, fetch, timeout, concurrency, parameters)
 
-    outcomes = log.read().select(*REQUEST, "status", "n_rows", "n_resources")
+    outcomes = landed.log.read().select(*REQUEST, "status", "n_rows", "n_resources")
     return requests.join(outcomes, REQUEST)
 
 
-def _latest_attempts(outcomes: DataFrame) -> DataFrame:
-    return first_per_group(outcomes, REQUEST, [F.col("status") != OK, F.desc("attempted_at")])
-
-
-def _land_responses(responses: DataFrame, reports: Sequence[str], target: str) -> DataFrame:
-    """Store the rows of the readable responses and return one outcome per request."""
-    spark = responses.sparkSession
-    answered = responses.where(F.col("error").isNull())
-
-    def land(report: str) -> DataFrame:
-        files = answered.where(F.col("report") == report).select(
-            *REQUEST, F.concat_ws(" of ", *REQUEST).alias("file_name"), "content"
-        )
-        schema = REPORTS[report].schema
-        decoded = stage(decode_files(files, schema.without("row_no", "snapshot_date"), read_report))
-        # Rows are numbered in delivery order, with the day in the upper half to keep them unique.
-        row_no = F.shiftleft(F.unix_date("request_date").cast("long"), 32) + F.col("row_position")
-        rows = (
-            decoded.where(F.col("status").isNull())
-            .withColumns({"snapshot_date": F.col("request_date"), "row_no": row_no})
-            .select(*schema.columns)
-        )
-        table = landed_report(spark, target, report)
-        table.replace_partitions(rows, table.partitions_of(rows))
-        return decoded.selectExpr(*REQUEST, "row_position", "resource_id", "reason AS error")
-
-    seen = run_concurrently(spark, land, dict.fromkeys(reports))
-    is_row = F.col("row_position").isNotNull()
-    resource = F.when(is_row, F.coalesce("resource_id", F.lit("")))
-    return (
-        stack([responses.select(*REQUEST, "error"), *seen])
-        .groupBy(*REQUEST)
-        .agg(
-            F.when(F.max("error").isNull(), OK).otherwise(FAILED).alias("status"),
-            F.count_if(is_row).alias("n_rows"),
-            F.count_distinct(resource).alias("n_resources"),
-            F.max("error").alias("error"),
-            F.current_timestamp().alias("attempted_at"),
-        )
-    )
-
-
 def ingest_workbooks(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stack the first sheet of every master-list workbook in ``folder`` into one typed table.
 

@@ -17,7 +17,9 @@ from gridmarket.market import BATTERY, MAIN_AREA, SOLAR
 from gridmarket.operators.frames import stack
 from gridmarket.operators.joins import filter_by_keys, keys_intersection, keys_union
 from gridmarket.periods import DateLike, DateRange
+from gridmarket.session import output_folder
 from gridmarket.sources.datasets import Selection
+from gridmarket.sources.renewables import DecodedRenewables
 from gridmarket.sources.warehouse import Source, open_source
 
 YEAR_START = YEAR_TO_DATE.first
@@ -42,9 +44,13 @@ def read_range(
     rows = open_source(spark, source).raw(dataset, market, selection)
     if keys is not None:
         rows = filter_by_keys(rows, keys)
-    if ordered:
-        rows = rows.orderBy(next(name for name in TIME_COLUMNS if name in rows.columns))
-    return rows
+    return rows.orderBy(time_column(rows)) if ordered else rows
+
+
+def time_column(raw: DataFrame) -> str:
+    """The column by which a raw table is put in time order."""
+    present = {name.lower() for name in raw.columns}
+    return next(name for name in TIME_COLUMNS if name in present)
 
 
 def read_energy_prices(
@@ -59,6 +65,13 @@ def read_energy_prices(
     return read_range(spark, source, "energy_prices", first, final, market, nodes)
 
 
+def read_energy_prices_rt(
+    spark: SparkSession, source: Source, first: DateLike = YEAR_START, final: DateLike | None = None
+) -> DataFrame:
+    """The 5-minute real-time prices of all nodes, by operating day."""
+    return read_energy_prices(spark, source, first, final, "rt")
+
+
 def read_as_prices(
     spark: SparkSession,
     source: Source,
@@ -70,6 +83,13 @@ def read_as_prices(
     return read_range(spark, source, "as_prices", first, final, market)
 
 
+def read_as_prices_rt(
+    spark: SparkSession, source: Source, first: DateLike = YEAR_START, final: DateLike | None = None
+) -> DataFrame:
+    """The 15-minute market's ancillary-service prices, by operating day."""
+    return read_as_prices(spark, source, first, final, "rt")
+
+
 def read_contracted_volumes(
     spark: SparkSession, source: Source, first: DateLike = YEAR_START, final: DateLike | None = None
 ) -> DataFrame:
@@ -113,10 +133,21 @@ def read_fuel_mix(
 
 
 def read_renewables(
-    spark: SparkSession, source: Source, first: DateLike = YEAR_START, final: DateLike | None = None
+    spark: SparkSession,
+    source: Source,
+    first: DateLike = YEAR_START,
+    final: DateLike | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Wind and solar forecasts and outcomes, by operating day."""
-    return read_range(spark, source, "renewables", first, final)
+    """Wind and solar forecasts and outcomes from the landed files, by operating day.
+
+    A row without one goes by its interval's local date. Files are decoded into the
+    ``DecodedRenewables`` at ``target``, which lists the rejected ones; a later read with the same
+    target decodes only new files and scans only its own months.
+    """
+    decoded = DecodedRenewables(spark, output_folder(spark, target, "renewables"))
+    decoded.take_in(open_source(spark, source).renewable_files())
+    return decoded.rows(DateRange.of(first, final))
 
 
 def read_unit_capabilities(spark: SparkSession, source: Source) -> DataFrame:

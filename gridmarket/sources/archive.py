@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -47,10 +48,17 @@ DEFAULT_PARAMETERS = {
 # The time of day at which the archive's days start, in every season.
 DAY_START = "T07:00-0000"
 
+# The seconds that a request may take, and how many are under way at once.
+TIMEOUT = 120.0
+CONCURRENCY = 8
+
 
 @dataclass(frozen=True)
 class HttpArchive:
-    """A ``Fetch`` for an archive that answers GET requests at ``url``."""
+    """A ``Fetch`` for an archive that answers GET requests at ``url``.
+
+    The time limit holds for the whole answer, so one that trickles in is hung up on.
+    """
 
     url: str
 
@@ -58,8 +66,13 @@ class HttpArchive:
         return f"{self.url}{'&' if '?' in self.url else '?'}{urlencode(parameters, safe=':')}"
 
     def __call__(self, parameters: Mapping[str, str], timeout: float) -> bytes:
+        deadline, content = time.monotonic() + timeout, bytearray()
         with urlopen(self.address(parameters), timeout=timeout) as response:
-            return response.read()
+            while time.monotonic() < deadline:
+                if not (chunk := response.read1()):
+                    return bytes(content)
+                content += chunk
+        raise TimeoutError(f"no whole answer within {timeout} seconds")
 
 
 def _day_start(day: Column) -> Column:
@@ -119,7 +132,10 @@ def fetch_responses(
 def _attempt(
     fetch: Fetch, parameters: Mapping[str, str], timeout: float
 ) -> tuple[bytes | None, str | None]:
-    """Call ``fetch`` on a side thread, so that the limit holds even if it never returns."""
+    """Call ``fetch`` on a side thread, so that the limit holds even if it never returns.
+
+    A call that is late gets as long again to hang up, before the next request may be sent.
+    """
     outcome: Future[bytes] = Future()
 
     def call() -> None:
@@ -132,6 +148,7 @@ def _attempt(
     worker.start()
     worker.join(timeout)
     if not outcome.done():
+        worker.join(timeout)
         return None, f"TimeoutError: no answer within {timeout} seconds"
     if error := outcome.exception():
         return None, f"{type(error).__name__}: {error}"

@@ -115,6 +115,12 @@ def clean_fuel_mix(raw: DataFrame) -> DataFrame:
     return _project(raw, schemas.FUEL_MIX, "baa_id", *_area_times(), "solar", "wind", "natural_gas")
 
 
+def with_operating_day(renewables: DataFrame) -> DataFrame:
+    """Where a file gave no ``opr_dt``, take the local date of the interval."""
+    day = F.coalesce("opr_dt", clock.local_date("intervalstarttime"))
+    return renewables.withColumn("opr_dt", day)
+
+
 def clean_renewables(raw: DataFrame) -> DataFrame:
     """Wind and solar forecasts and outcomes, with the file that each came from, if any."""
     origin = F.col("file_name") if "file_name" in raw.columns else F.lit(None).cast("string")

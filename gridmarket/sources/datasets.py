@@ -6,9 +6,8 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from gridmarket.market import MARKETS, Market, select_markets
 from gridmarket.periods import DateLike, DateRange
@@ -41,14 +40,20 @@ class Selection:
 
     def apply(self, df: DataFrame, time: str | None) -> DataFrame:
         """Filter ``df``. Dates bound ``time``: a date column, or instants at UTC midnight."""
+        return df if self == EVERYTHING else df.where(self.selects(df, time))
+
+    def selects(self, df: DataFrame, time: str | None) -> Column:
+        """The test that ``apply`` filters by. It is never null, so it can be negated."""
+        test = F.lit(True)
         if self.dates is not None:
             if time is None:
                 raise ValueError("this dataset has no time column to bound")
-            is_date = isinstance(df.schema[time].dataType, DateType)
-            df = df.where((self.dates.has_date if is_date else self.dates.has_instant)(df[time]))
+            is_date = any(name.lower() == time and kind == "date" for name, kind in df.dtypes)
+            within = self.dates.has_date if is_date else self.dates.has_instant
+            test &= within(F.col(time)) & F.isnotnull(time)
         if self.nodes is not None:
-            df = df.where(F.col("node").isin(sorted(self.nodes)))
-        return df
+            test &= F.col("node").isin(sorted(self.nodes)) & F.isnotnull("node")
+        return test
 
     def to_json(self) -> dict[str, Any]:
         return {
@@ -82,7 +87,6 @@ class Dataset:
     descending: bool = False
     monthly: bool = True
     by_market: bool = False
-    keeps_file_name: bool = False
 
     def markets(self, market: str | None) -> tuple[Market | None, ...]:
         """The markets meant by an argument: one, both, or just ``None`` if there are none."""
@@ -138,7 +142,6 @@ DATASETS = {
             raw_time="opr_dt",
             time="operating_date",
             order=("local_time", "ts_utc"),
-            keeps_file_name=True,
         ),
         Dataset(
             "index_capacity",

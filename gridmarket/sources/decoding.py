@@ -2,7 +2,8 @@
 
 Spark's own readers match the columns of many CSV files by position, cannot look into archives
 and cannot refuse a single bad file. This module only splits files into named text columns and
-passes a verdict on each; typing and everything after it happens in Spark.
+passes a verdict on each; typing and everything after it happens in Spark. Files and their members
+are read as streams of batches, so the same rules hold at every size.
 """
 
 from __future__ import annotations
@@ -12,11 +13,13 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
+import pyarrow.fs as arrow_fs
 import pyarrow.parquet as arrow_parquet
 
 from gridmarket.sources.workbook import read_first_sheet
@@ -24,8 +27,76 @@ from gridmarket.sources.workbook import read_first_sheet
 OK, REJECTED, SKIPPED = "ok", "rejected", "skipped"
 PARQUET_MAGIC = b"PAR1"
 ROWS_PER_BATCH = 50_000
+CSV_BLOCK_BYTES = 8 * 1024 * 1024
 
-Reader = Callable[[str, bytes], list[pa.Table]]
+# Opens a file anew, at its start.
+Opener = Callable[[], BinaryIO]
+
+# Gives the rows of a named file in batches: at least one, perhaps empty, for each table in it.
+Reader = Callable[[str, Opener], Iterator[pa.RecordBatch]]
+
+
+class StorageError(RuntimeError):
+    """The store failed, not the file's content, so the task is retried and nothing is rejected."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file of a store, whose failures cannot be mistaken for a parser's."""
+
+    def __init__(self, path: str) -> None:
+        store, inside = locate(path)
+        self._file = self._guarded(store.open_input_file, inside)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        return self._guarded(self._file.readinto, buffer)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._file.tell(), self._file.size())[whence]
+        if not 0 <= position <= self._file.size():
+            raise OSError(f"offset {position} lies outside the file")
+        return self._guarded(self._file.seek, position)
+
+    @staticmethod
+    def _guarded(action: Callable, argument: object):
+        try:
+            return action(argument)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+
+class _EndedLine:
+    """A stream that ends in a line break, without which Arrow takes a lone header for no file."""
+
+    closed = False
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self._ending = stream, b"\n"
+
+    def read(self, size: int) -> bytes:
+        data = self._stream.read(size)
+        if len(data) < size:
+            data, self._ending = data + self._ending, b""
+        return data
+
+
+def locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """PyArrow's store for a qualified Hadoop path, and the path within it."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), rest
+    host, _, inside = rest.removeprefix("//").partition("/")
+    store, root = arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}")
+    return store, f"{root.rstrip('/')}/{inside}"
+
+
+def open_stored(path: str) -> BinaryIO:
+    return io.BufferedReader(_StoredFile(path))
 
 
 def is_ignored(name: str) -> bool:
@@ -33,50 +104,78 @@ def is_ignored(name: str) -> bool:
     return name.rpartition("/")[2] in ("", ".DS_Store")
 
 
-def csv_header(content: bytes) -> list[str]:
-    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", errors="replace", newline="")
-    return next(filter(None, csv.reader(text)), [])
-
-
-def read_csv(content: bytes) -> pa.Table:
+def read_csv(open_file: Opener) -> Iterator[pa.RecordBatch]:
     """Headed UTF-8 CSV as text columns. Quoted fields may hold commas and line breaks."""
-    header = csv_header(content)
+    with io.TextIOWrapper(open_file(), "utf-8-sig", errors="replace", newline="") as text:
+        header = next(filter(None, csv.reader(text)), None)
     if not header:
         raise ValueError("the file is empty")
-    return arrow_csv.read_csv(
-        pa.py_buffer(content + b"\n"),
-        read_options=arrow_csv.ReadOptions(use_threads=False, block_size=len(content) + 1),
-        parse_options=arrow_csv.ParseOptions(newlines_in_values=True),
-        convert_options=arrow_csv.ConvertOptions(column_types=dict.fromkeys(header, pa.string())),
-    )
-
-
-def read_any(name: str, content: bytes) -> list[pa.Table]:
-    """The tables in a zip archive, a workbook, a Parquet file or a CSV file."""
+    with open_file() as stream:
+        batches = arrow_csv.open_csv(
+            _EndedLine(stream),
+            arrow_csv.ReadOptions(use_threads=False, block_size=CSV_BLOCK_BYTES),
+            arrow_csv.ParseOptions(newlines_in_values=True),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(header, pa.string())),
+        )
+        yield next(batches, None) or pa.RecordBatch.from_pylist([], batches.schema)
+        yield from batches
+
+
+def read_by_content(name: str, open_file: Opener) -> Iterator[pa.RecordBatch]:
+    """A *.zip is an archive of files; any other file is Parquet or CSV, whatever its name."""
     if name.endswith(".zip"):
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = [member for member in archive.infolist() if not is_ignored(member.filename)]
-            return [table for m in members for table in read_any(m.filename, archive.read(m))]
-    if name.endswith(".xlsx"):
-        return [read_first_sheet(content)]
-    if content.startswith(PARQUET_MAGIC) and content.endswith(PARQUET_MAGIC):
-        return [arrow_parquet.ParquetFile(pa.py_buffer(content)).read(use_threads=False)]
-    return [read_csv(content)]
+        for member in _members(open_file):
+            yield from read_by_content(*member)
+    elif _is_parquet(open_file):
+        with open_file() as stream:
+            table = arrow_parquet.ParquetFile(stream, buffer_size=CSV_BLOCK_BYTES, pre_buffer=False)
+            batches = table.iter_batches(ROWS_PER_BATCH, use_threads=False)
+            yield next(batches, None) or pa.RecordBatch.from_pylist([], table.schema_arrow)
+            yield from batches
+    else:
+        yield from read_csv(open_file)
+
+
+def read_any(name: str, open_file: Opener) -> Iterator[pa.RecordBatch]:
+    """Like ``read_by_content``, but a *.xlsx, also inside an archive, is a workbook."""
+    if name.endswith(".zip"):
+        for member in _members(open_file):
+            yield from read_any(*member)
+    elif name.endswith(".xlsx"):
+        with open_file() as stream:
+            yield from read_first_sheet(stream)
+    else:
+        yield from read_by_content(name, open_file)
 
 
-def read_report(name: str, content: bytes) -> list[pa.Table]:
+def read_report(name: str, open_file: Opener) -> Iterator[pa.RecordBatch]:
     """The .csv members of a zipped report, with their column names in lower case."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        members = [member for member in archive.infolist() if member.filename.endswith(".csv")]
-        tables = [read_csv(archive.read(member)) for member in members]
-    if not tables:
+    batch = None
+    for member, open_member in _members(open_file):
+        for batch in read_csv(open_member) if member.endswith(".csv") else ():
+            yield batch.rename_columns([column.lower() for column in batch.column_names])
+    if batch is None:
         raise ValueError(f"{name} holds no .csv member")
-    return [table.rename_columns([c.lower() for c in table.column_names]) for table in tables]
+
+
+def _members(open_file: Opener) -> Iterator[tuple[str, Opener]]:
+    with open_file() as stream, zipfile.ZipFile(stream) as archive:
+        for member in archive.infolist():
+            if not is_ignored(member.filename):
+                yield member.filename, partial(archive.open, member)
+
+
+def _is_parquet(open_file: Opener) -> bool:
+    with open_file() as stream:
+        if stream.read(len(PARQUET_MAGIC)) != PARQUET_MAGIC:
+            return False
+        stream.seek(-len(PARQUET_MAGIC), io.SEEK_END)
+        return stream.read() == PARQUET_MAGIC
 
 
 @dataclass(frozen=True)
 class FileDecoder:
-    """A ``mapInArrow`` function over rows with a ``file_name`` and its ``content``.
+    """A ``mapInArrow`` function over rows with a ``file_name`` and its ``content`` or ``path``.
 
     For each file it emits a row with a ``status`` and a ``reason``, and for an accepted file one
     ``record`` per data row. The input's other columns are repeated on all of them.
@@ -84,8 +183,8 @@ class FileDecoder:
 
     columns: Sequence[str]
     required: Sequence[str]
-    keep_extra: bool = False
-    read: Reader = read_any
+    keep_extra: bool
+    read: Reader
 
     @cached_property
     def record_type(self) -> pa.StructType:
@@ -95,55 +194,66 @@ class FileDecoder:
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = batch.drop_columns(["content"])
+            is_inline = "content" in batch.column_names
+            origin, open_origin = ("content", io.BytesIO) if is_inline else ("path", open_stored)
+            files = batch.drop_columns([origin])
             statuses, reasons, waiting, n_waiting = [], [], [], 0
-            for at, (name, content) in enumerate(zip(batch["file_name"], batch["content"])):
-                status, reason, records = self._decode(name.as_py(), content.as_py())
+            for at, (name, source) in enumerate(zip(batch["file_name"], batch[origin])):
+                open_file = partial(open_origin, source.as_py())
+                status, reason, records = self._decode(name.as_py(), open_file)
                 statuses.append(status)
                 reasons.append(reason)
-                waiting += [(at, part) for part in records]
-                n_waiting += sum(map(len, records))
-                if n_waiting >= ROWS_PER_BATCH or (n_waiting and at == len(batch) - 1):
-                    yield _data_rows(files, waiting)
-                    waiting, n_waiting = [], 0
+                for part in records:
+                    waiting.append((at, part))
+                    n_waiting += len(part)
+                    if n_waiting >= ROWS_PER_BATCH:
+                        yield _data_rows(files, waiting)
+                        waiting, n_waiting = [], 0
+            if n_waiting:
+                yield _data_rows(files, waiting)
             verdicts = pa.array(statuses, pa.string()), pa.array(reasons, pa.string())
             yield _extend(files, *verdicts, pa.nulls(len(files), self.record_type))
 
-    def _decode(self, name: str, content: bytes) -> tuple[str, str | None, list[pa.StructArray]]:
+    def _decode(
+        self, name: str, open_file: Opener
+    ) -> tuple[str, str | None, Iterable[pa.StructArray]]:
+        """A file is read to its end before any row is used, and again if it is too long to hold."""
         if is_ignored(name):
             return SKIPPED, None, []
-        records, position = [], 0
+        held, n_rows = [], 0
         # Damaged input surfaces as many kinds of error in zlib, Arrow and the XML parser.
         try:
-            for table in self.read(name, content):
-                records.append(self._records(table, position))
-                position += len(table)
-        except MemoryError:
+            for part in self._records(name, open_file):
+                n_rows += len(part)
+                if n_rows <= ROWS_PER_BATCH:
+                    held.append(part)
+        except (MemoryError, StorageError):
             raise
         except Exception as error:
             return REJECTED, f"{type(error).__name__}: {error}", []
-        return OK, None, records
+        return OK, None, held if n_rows <= ROWS_PER_BATCH else self._records(name, open_file)
 
-    def _records(self, table: pa.Table, first_position: int) -> pa.StructArray:
-        found = dict(reversed(list(zip(table.column_names, table.columns))))
-        if missing := [name for name in self.required if name not in found]:
-            raise ValueError(f"missing column(s) {', '.join(missing)}")
-        n = len(table)
-        texts = [
-            _as_text(found.pop(name)) if name in found else pa.nulls(n, pa.string())
-            for name in self.columns
-        ]
-        positions = pa.array(np.arange(first_position, first_position + n))
-        extra = _as_map(found if self.keep_extra else {}, n)
-        return pa.StructArray.from_arrays([*texts, positions, extra], fields=list(self.record_type))
+    def _records(self, name: str, open_file: Opener) -> Iterator[pa.StructArray]:
+        position, fields = 0, list(self.record_type)
+        for batch in self.read(name, open_file):
+            found, n = dict(reversed(list(zip(batch.column_names, batch.columns)))), len(batch)
+            if missing := [column for column in self.required if column not in found]:
+                raise ValueError(f"missing column(s) {', '.join(missing)}")
+            texts = [
+                _as_text(found.pop(column)) if column in found else pa.nulls(n, pa.string())
+                for column in self.columns
+            ]
+            positions = pa.array(np.arange(position, position + n))
+            extra = _as_map(found if self.keep_extra else {}, n)
+            yield pa.StructArray.from_arrays([*texts, positions, extra], fields=fields)
+            position += n
 
 
-def _as_text(column: pa.ChunkedArray) -> pa.Array:
-    whole = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
-    return whole if whole.type == pa.string() else whole.cast(pa.string())
+def _as_text(column: pa.Array) -> pa.Array:
+    return column if column.type == pa.string() else column.cast(pa.string())
 
 
-def _as_map(columns: dict[str, pa.ChunkedArray], n: int) -> pa.Array:
+def _as_map(columns: dict[str, pa.Array], n: int) -> pa.Array:
     """One map per row from the names of ``columns`` to their values as text."""
     if not columns or not n:
         return pa.nulls(n, pa.map_(pa.string(), pa.string()))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 
@@ -14,8 +17,6 @@ from gridmarket.sources.schemas import quoted
 
 log = logging.getLogger(__name__)
 
-MAX_SINGLE_FILE_ROWS = 250_000
-
 # The chart headings of the index's service groups, in the order in which they are stacked.
 SERVICE_HEADINGS = {
     "da_energy": "Day-Ahead Energy",
@@ -53,23 +54,45 @@ def write_csv(
     path: str,
     order: Sequence[Column | str],
     columns: Sequence[Column | str] = ("*",),
-    max_rows: int = MAX_SINGLE_FILE_ROWS,
-) -> str:
-    """Write ``columns`` as CSV in the given ``order``, creating folders, and return the location.
+) -> None:
+    """Write ``columns`` in the given ``order`` as the single file ``path``, creating folders.
 
-    Up to ``max_rows`` rows become the single file ``path``. A larger result is written in
-    parallel to a new folder beside it, as part files that continue each other in order.
-    ``df`` is read more than once, so checkpoint it first if it is costly.
+    One task writes it, so this is for reports whose size follows the calendar. Checkpoint ``df``
+    first, or that task also takes over its last stage.
     """
     spark = df.sparkSession
-    if df.count() > max_rows:
-        path = f"{path.removesuffix('.csv')}-{uuid.uuid4().hex[:8]}"
-        df.orderBy(*order).select(*columns).write.options(**CSV_OPTIONS).csv(path)
-    else:
-        draft = output_folder(spark, None, "csv")
-        in_one_task = df.coalesce(1).sortWithinPartitions(*order)
-        in_one_task.select(*columns).write.options(**CSV_OPTIONS).csv(draft)
-        (part,) = (name for name in FileSystem(spark, draft).names(draft) if name.endswith(".csv"))
-        FileSystem(spark, path).copy(f"{draft}/{part}", path)
+    draft = output_folder(spark, None, "csv")
+    in_one_task = df.coalesce(1).sortWithinPartitions(*order)
+    in_one_task.select(*columns).write.options(**CSV_OPTIONS).csv(draft)
+    (part,) = _parts(FileSystem(spark, draft), draft)
+    FileSystem(spark, path).copy(f"{draft}/{part}", path)
+    log.info("wrote %s", path)
+
+
+def write_csv_parts(
+    df: DataFrame,
+    path: str,
+    order: Sequence[Column | str],
+    columns: Sequence[Column | str] = ("*",),
+) -> None:
+    """Write a result of any size to the folder ``path``, as parts that continue each other.
+
+    They are named part-000000.csv and so on. Parts that only an earlier, longer export had are left
+    with just the headings. ``df`` is read twice, so checkpoint it first if it is costly.
+    """
+    files, draft = FileSystem(df.sparkSession, path), f"{path}/_draft-{uuid.uuid4().hex}"
+    rows = df.orderBy(*order).select(*columns)
+    rows.write.options(**CSV_OPTIONS).csv(draft)
+    parts = {name: f"{path}/part-{n:06d}.csv" for n, name in enumerate(_parts(files, draft))}
+    files.publish(draft, parts)
+    csv.writer(headings := io.StringIO(), lineterminator="\n").writerow(rows.columns)
+    surplus = (f"{path}/part-{n:06d}.csv" for n in count(len(parts)))
+    for stale in takewhile(files.exists, surplus):
+        files.write(stale, headings.getvalue().encode())
     log.info("wrote %s", path)
-    return path
+
+
+def _parts(files: FileSystem, folder: str) -> list[str]:
+    """The CSV files that Spark wrote to a folder, in the order of its tasks."""
+    names = (name for name in files.names(folder) if name.endswith(".csv"))
+    return sorted(names, key=lambda name: int(name.split("-")[1]))

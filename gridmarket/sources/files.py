@@ -1,48 +1,40 @@
 """Ingest landed CSV, Parquet, zip and .xlsx files, matching their columns by name.
 
-A file that is unreadable or lacks a required column is rejected whole and reported; it never
-stops the job and never contributes some of its rows.
+A file that is unreadable or lacks a required column is rejected whole, with a reason; it never
+contributes some of its rows. Whether that stops a job is the job's choice.
+
+Folders are listed and read by tasks, through PyArrow, because Spark's file sources pass over empty
+files and names that start with '_' or '.', and load a binary file whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from gridmarket.functions import clock
-from gridmarket.operators.frames import literal_rows, stack
 from gridmarket.session import stage
 from gridmarket.sources.decoding import (
-    OK,
-    PARQUET_MAGIC,
     REJECTED,
+    ROWS_PER_BATCH,
     FileDecoder,
     Reader,
-    csv_header,
     is_ignored,
+    locate,
+    open_stored,
     read_any,
+    read_by_content,
 )
-from gridmarket.sources.filesystem import FileInfo, FileSystem, escape_glob
-from gridmarket.sources.schemas import SchemaError, TableSchema, quoted
-
-# Plain files above this size are streamed by Spark's own readers instead of held in a task.
-LARGE_FILE_BYTES = 128 * 1024 * 1024
-MAX_EXTRA_COLUMNS = 1_000
-
-# Enough of a file to tell its format and read a CSV header.
-_HEAD_BYTES = 100_000
-
-# Spark's error conditions that blame a file's content rather than the cluster.
-_DAMAGE_CONDITIONS = ("CANNOT_READ_FILE_FOOTER", "MALFORMED_RECORD_IN_PARSING")
+from gridmarket.sources.filesystem import FileSystem
+from gridmarket.sources.schemas import SchemaError, TableSchema
 
 _NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*\z"
 
@@ -62,6 +54,12 @@ class Delivery(NamedTuple):
         """The ``file_name`` and ``reason`` of each rejected file."""
         return self.verdicts.where(F.col("status") == REJECTED).select("file_name", "reason")
 
+    def whole(self, location: str) -> DataFrame:
+        """The rows, provided that no file was rejected."""
+        if bad := self.rejected.orderBy("file_name").first():
+            raise SchemaError(f"cannot read {bad.file_name} at {location}: {bad.reason}")
+        return self.rows.drop("file_name")
+
 
 def parse_text(text: Column, kind: str) -> Column:
     """Type a text field. Empty fields, unreadable values and NaN become null."""
@@ -77,21 +75,22 @@ def parse_text(text: Column, kind: str) -> Column:
 
 
 def decode_files(
-    files: DataFrame, schema: TableSchema, read: Reader = read_any, keep_extra: bool = False
+    files: DataFrame, schema: TableSchema, read: Reader | None = None, keep_extra: bool = False
 ) -> DataFrame:
-    """Decode a table of ``file_name`` and ``content``, in parallel across files.
+    """Decode a table of ``file_name`` and ``content`` or ``path``, in parallel across files.
 
     Each file gives one row with a ``status`` and a ``reason``. An accepted file also gives its
     data rows, which have no status: the typed columns of ``schema``, their ``row_position`` in
     the file and, if asked for, the undeclared columns as the text map ``extra``. The other
     columns of ``files`` are repeated on every row.
     """
+    read = read or (read_by_content if schema.is_feed else read_any)
     decoder = FileDecoder(list(schema.columns), schema.required, keep_extra, read)
     # Files compress so well that a scan task of ordinary size can hold minutes of decoding.
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
+    if "content" in files.columns and files.rdd.getNumPartitions() < cores:
         files = files.repartition(cores, "file_name")
-    carried = files.drop("content")
+    carried = files.drop("content", "path")
     output = (
         StructType(list(carried.schema))
         .add("status", "string")
@@ -119,91 +118,63 @@ def split_delivery(decoded: DataFrame, schema: TableSchema) -> Delivery:
 
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a data file or a folder that directly holds one."""
-    return any(not is_ignored(file.name) for file in FileSystem(spark, path).files(path))
+    return not all(map(is_ignored, FileSystem(spark, path).file_names(path)))
+
+
+def list_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``modified_at`` and ``path`` of a file, or of all files in a folder."""
+    if not has_files(spark, path):
+        raise MissingSourceError(f"there are no raw files at {path}")
+    location = FileSystem(spark, path).qualified(path)
+
+    def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, inside = locate(location)
+        if (single := store.get_file_info(inside)).is_file:
+            folder, entries = location.rpartition("/")[0], [single]
+        else:
+            folder, entries = location, store.get_file_info(arrow_fs.FileSelector(inside))
+        for files in batched((entry for entry in entries if entry.is_file), ROWS_PER_BATCH):
+            names = [file.base_name for file in files]
+            times = pa.array([file.mtime for file in files], pa.timestamp("us", "UTC"))
+            paths = [f"{folder}/{name}" for name in names]
+            yield pa.record_batch({"file_name": names, "modified_at": times, "path": paths})
+
+    one_task = spark.range(0, 1, numPartitions=1)
+    layout = "file_name string, modified_at timestamp, path string"
+    listing = one_task.mapInArrow(list_files, layout)
+    return listing.repartition(2 * spark.sparkContext.defaultParallelism, "file_name")
 
 
 def scan_folder(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``modified_at`` and ``content`` of a file, or of all files in a folder."""
-    return _scan(spark, path, _listing(spark, path))
+    layout = "file_name string, modified_at timestamp, content binary"
+    return list_folder(spark, path).mapInArrow(_add_content, layout)
 
 
-def read_files(
-    spark: SparkSession, path: str, schema: TableSchema, large_file_bytes: int = LARGE_FILE_BYTES
-) -> Delivery:
+def read_files(spark: SparkSession, path: str, schema: TableSchema) -> Delivery:
     """Read a file, or the files directly inside a folder, into one table.
 
-    The rows have the columns of ``schema``, then ``file_name``, then any undeclared columns,
-    which are numeric if all their values are. Files are decoded once, into the shared folder.
+    The rows have the columns of ``schema``, then ``file_name``. Unless the table is a feed, any
+    undeclared columns follow, numeric if all their values are. Files are decoded once, into the
+    shared folder.
     """
-    listing = _listing(spark, path)
-    large = [
-        file
-        for file in listing
-        if file.size > large_file_bytes
-        and _spark_sees(file)
-        and not file.name.endswith((".zip", ".xlsx"))
-    ]
-    small = _scan(spark, path, listing, leave_out=[file.name for file in large])
-    decoded = stage(decode_files(small.drop("modified_at"), schema, keep_extra=True))
-    extra = _extra_columns(decoded)
+    listing = list_folder(spark, path).drop("modified_at")
+    decoded = stage(decode_files(listing, schema, keep_extra=not schema.is_feed))
+    extra = {} if schema.is_feed else _extra_columns(decoded)
     rows = decoded.where(F.col("status").isNull()).select(
         *schema.columns,
         "file_name",
         *(parse_text(F.col("extra")[name], kind).alias(name) for name, kind in extra.items()),
     )
-    deliveries = [
-        Delivery(rows, split_delivery(decoded, schema).verdicts),
-        *(_read_large_file(spark, file, schema) for file in large),
-    ]
-    return Delivery(*(stack(frames) for frames in zip(*deliveries)))
-
-
-def _listing(spark: SparkSession, path: str) -> list[FileInfo]:
-    listing = list(FileSystem(spark, path).files(path))
-    if all(is_ignored(file.name) for file in listing):
-        raise MissingSourceError(f"there are no raw files at {path}")
-    return listing
-
-
-def _spark_sees(file: FileInfo) -> bool:
-    """Spark's file sources pass over empty files and names that start with '_' or '.'."""
-    return file.size > 0 and not file.name.startswith(("_", "."))
-
-
-def _scan(
-    spark: SparkSession, path: str, listing: list[FileInfo], leave_out: Iterable[str] = ()
-) -> DataFrame:
-    frames = []
-    if any(map(_spark_sees, listing)):
-        # A filter on file metadata is applied to the listing, before any content is read.
-        listed_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        wanted = ~listed_name.isin(*leave_out, "") & ~listed_name.startswith("_")
-        files = spark.read.format("binaryFile").load(escape_glob(path)).where(wanted)
-        frames.append(files.select("path", "modificationTime", "content"))
-    if unseen := [file for file in listing if not _spark_sees(file)]:
-        listed = spark.createDataFrame(unseen, "path string, size bigint, modificationTime bigint")
-        listed = listed.withColumn("modificationTime", F.timestamp_millis("modificationTime"))
-        with_content = StructType(list(listed.schema)).add("content", "binary")
-        frames.append(listed.mapInArrow(_add_content, with_content).drop("size"))
-    return stack(frames).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    return split_delivery(decoded, schema)._replace(rows=rows)
 
 
 def _add_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, file in enumerate(batch.select(["path", "size"]).to_pylist()):
-            content = _fetch(file["path"]) if file["size"] else b""
-            yield batch.slice(at, 1).append_column("content", pa.array([content], pa.binary()))
-
-
-def _fetch(path: str) -> bytes:
-    folder, _, name = path.replace("s3a://", "s3://", 1).rpartition("/")
-    filesystem, inside = arrow_fs.FileSystem.from_uri(folder.removeprefix("file:"))
-    with filesystem.open_input_file(f"{inside}/{name}") as file:
-        return file.read()
+        for at, path in enumerate(batch["path"].to_pylist()):
+            with open_stored(path) as file:
+                content = pa.array([file.read()], pa.binary())
+            yield batch.slice(at, 1).drop_columns(["path"]).append_column("content", content)
 
 
 def _extra_columns(rows: DataFrame) -> Mapping[str, str]:
@@ -215,50 +186,6 @@ def _extra_columns(rows: DataFrame) -> Mapping[str, str]:
         .where(F.col("key") != "file_name")
         .groupBy("key")
         .agg(F.bool_and(is_numeric))
-        .take(MAX_EXTRA_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise SchemaError(f"the files hold more than {MAX_EXTRA_COLUMNS} undeclared columns")
     return {name: "double" if numeric else "string" for name, numeric in sorted(found)}
-
-
-def _read_large_file(spark: SparkSession, file: FileInfo, schema: TableSchema) -> Delivery:
-    """Read one file with Spark's own readers, which split Parquet and stream CSV."""
-    path, head = escape_glob(file.path), FileSystem(spark, file.path).read(file.path, _HEAD_BYTES)
-    try:
-        if head.startswith(PARQUET_MAGIC):
-            rows = _parse_texts(spark.read.parquet(path), schema.columns)
-        else:
-            rows = _read_large_csv(spark, path, csv_header(head), schema)
-        rows, verdict = schema.conform(rows), (file.name, OK, None)
-    except (SchemaError, Py4JJavaError, PySparkException) as error:
-        damage = next((name for name in _DAMAGE_CONDITIONS if name in str(error)), None)
-        if not damage and not isinstance(error, SchemaError):
-            raise
-        rows, verdict = spark.range(0).select(), (file.name, REJECTED, damage or str(error))
-    verdicts = literal_rows(spark, [verdict], "file_name string, status string, reason string")
-    return Delivery(rows.withColumn("file_name", F.lit(file.name)), verdicts)
-
-
-def _read_large_csv(
-    spark: SparkSession, path: str, header: list[str], schema: TableSchema
-) -> DataFrame:
-    texts = StructType([StructField(name, StringType()) for name in header])
-    options = {"header": True, "multiLine": True, "escape": '"', "mode": "FAILFAST"}
-    # Left to detect CRLF, Spark would also rewrite the line breaks inside quoted fields.
-    text = spark.read.csv(path, texts, lineSep="\n", **options).withColumns(
-        {last: F.regexp_replace(quoted(last), r"\r\z", "") for last in header[-1:]}
-    )
-    # This pass parses every line, so damage shows before any row is used.
-    if not text.where(F.concat_ws("", "*").contains("\N{REPLACEMENT CHARACTER}")).isEmpty():
-        raise SchemaError("the file is not valid UTF-8")
-    kinds = dict(schema.columns)
-    if others := [name for name in header if name not in kinds]:
-        extra = F.map_from_arrays(F.lit(others), F.array(*map(quoted, others)))
-        kinds.update(_extra_columns(text.select(extra.alias("extra"))))
-    return _parse_texts(text, kinds)
-
-
-def _parse_texts(df: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    texts = {name: kinds.get(name, "string") for name, stored in df.dtypes if stored == "string"}
-    return df.withColumns({name: parse_text(quoted(name), kind) for name, kind in texts.items()})

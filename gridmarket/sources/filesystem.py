@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -14,20 +14,16 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in path)
 
 
-class FileInfo(NamedTuple):
-    path: str
+class FileStatus(NamedTuple):
     size: int
     modified_millis: int
 
-    @property
-    def name(self) -> str:
-        return self.path.rpartition("/")[2]
-
 
 class FileSystem:
     """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
@@ -44,36 +40,58 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """The path of the entry that sorts last among those in ``folder`` matching a glob."""
-        matches = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
-        return matches[-1].getPath().toString() if matches else None
+    def file_names(self, path: str) -> Iterator[str]:
+        """The files directly inside a folder, or the file at ``path``, fetched one by one."""
+        entries = self._fs.listStatusIterator(self._path(path)) if self.exists(path) else None
+        while entries is not None and entries.hasNext():
+            if (entry := entries.next()).isFile():
+                yield entry.getPath().getName()
+
+    def status(self, path: str) -> FileStatus:
+        entry = self._fs.getFileStatus(self._path(path))
+        return FileStatus(entry.getLen(), entry.getModificationTime())
 
-    def files(self, path: str) -> Iterator[FileInfo]:
-        """The files directly inside a folder, or the file at ``path``; none if it is absent."""
-        for entry in self._fs.listStatus(self._path(path)) if self.exists(path) else []:
-            if entry.isFile():
-                location = entry.getPath().toString()
-                yield FileInfo(location, entry.getLen(), entry.getModificationTime())
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
 
-    def read(self, path: str, n_bytes: int | None = None) -> bytes:
-        """A small file's content, or the first ``n_bytes`` of any file."""
+    def read(self, path: str) -> bytes:
+        """A small file's content."""
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes() if n_bytes is None else stream.readNBytes(n_bytes))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create(self, path: str, content: bytes) -> None:
-        """Make a new file appear with its whole content at once. Fails if the name is taken."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def write(self, path: str, content: bytes) -> None:
+        """Make ``content`` that of a small file."""
+        stream = self._fs.create(self._path(path), True)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+
+    def create(self, path: str, content: bytes) -> None:
+        """Make a new file appear with its whole content at once. Fails if the name is taken."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.write(draft, content)
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, creating the folders above ``target``, which must be new."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)
+
+    def publish(self, draft: str, files: Mapping[str, str]) -> None:
+        """Rename files of a ``draft`` folder to their paths, over older versions, and remove it."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        for name, path in files.items():
+            context.rename(self._path(f"{draft}/{name}"), self._path(path), options)
+        self._fs.delete(self._path(draft), True)
 
     def copy(self, source: str, target: str) -> None:
         """Write the content of one file to ``target``, creating folders as needed."""

@@ -34,16 +34,25 @@ def _without_nan(value: str, kind: str) -> str:
 
 @dataclass(frozen=True)
 class TableSchema:
-    """A raw table's name and its columns with their Spark types."""
+    """A raw table's name and its columns with their Spark types.
+
+    A table that ``is_feed`` arrives as a constant stream of CSV and Parquet files under any names.
+    Some are always damaged, so they are reported and passed over, and undeclared columns dropped.
+    """
 
     name: str
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
+    is_feed: bool = False
 
     @property
     def required(self) -> list[str]:
         return [name for name in self.columns if name not in self.optional]
 
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{_identifier(name)} {kind}" for name, kind in self.columns.items())
+
     def without(self, *names: str) -> TableSchema:
         return replace(self, columns={k: v for k, v in self.columns.items() if k not in names})
 
@@ -144,6 +153,7 @@ RENEWABLES = TableSchema(
         "note": "string",
     },
     optional=("opr_dt", "note"),
+    is_feed=True,
 )
 UNIT_CAPABILITIES = TableSchema(
     "unit_capabilities",

@@ -6,12 +6,13 @@ Layout under the store's root:
     landing/<table>    raw files that someone dropped in, in any supported format
     pulled/<table>     raw Parquet saved from the warehouse, if pulls are landed
     rejected/<table>   the landed files that could not be used, with the reason
+    reports/<report>   snapshots from the report archive, fetched on demand or by a backfill
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ from gridmarket.market import Market
 from gridmarket.operators.frames import stack
 from gridmarket.periods import DateLike, DateRange
 from gridmarket.session import run_concurrently
+from gridmarket.sources.archive import REPORTS, Fetch, report_requests
+from gridmarket.sources.coverage import Coverage
 from gridmarket.sources.datasets import EVERYTHING, Dataset, Selection, dataset_named
 from gridmarket.sources.files import (
     Delivery,
@@ -30,6 +33,7 @@ from gridmarket.sources.files import (
     read_files,
     scan_folder,
 )
+from gridmarket.sources.reports import REQUEST, LandedReports
 from gridmarket.sources.table import Table
 from gridmarket.sources.warehouse import MarketSource, Source, open_source, select_raw
 
@@ -37,16 +41,19 @@ log = logging.getLogger(__name__)
 
 MONTH = "stored_month"
 
+_REPORT_OF = {report.schema.name: name for name, report in REPORTS.items()}
+
 
 class CuratedStore(MarketSource):
     """Serves each dataset from its cleaned table, else from landed files, else from a warehouse.
 
-    A stored table remembers the selection that it was built for and is reused only for requests
-    inside it. The request's own bounds are applied on every route.
+    A stored table remembers which dates and nodes it holds. A request adds only what is absent and
+    never displaces anything, and its own bounds are applied on every route. Nothing is stored from
+    a delivery with an unreadable file, unless the table is a feed.
 
     ``landing`` maps a table name to a file or folder that replaces ``landing/<table>``. With
     ``land_pulls`` the warehouse's rows are saved before they are cleaned, so that a remote
-    system is asked only once.
+    system is asked only once. Snapshots that have not landed are fetched from ``archive``.
     """
 
     def __init__(
@@ -56,23 +63,24 @@ class CuratedStore(MarketSource):
         warehouse: Source | None = None,
         landing: Mapping[str, str] | None = None,
         land_pulls: bool = False,
+        archive: Fetch | None = None,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.warehouse = None if warehouse is None else open_source(spark, warehouse)
         self.landing = landing or {}
         self.land_pulls = land_pulls
+        self.archive = archive
 
     def raw(
         self, name: str, market: str | None = None, selection: Selection = EVERYTHING
     ) -> DataFrame:
         dataset = dataset_named(name)
-        markets = dataset.markets(market)
-        is_landed = any(self._is_landed(dataset.table_name(each), selection) for each in markets)
-        if self.warehouse and not self.land_pulls and not is_landed:
+        markets, wanted = dataset.markets(market), Coverage([selection])
+        if self._goes_to_warehouse(dataset, markets):
             # One scan serves both markets, and keeps the rows of unknown runs for quality checks.
             return self.warehouse.raw(name, market, selection)
-        return stack(self._raw(dataset, each, selection) for each in markets)
+        return stack(self._raw(dataset, each, wanted) for each in markets)
 
     def renewable_files(self) -> DataFrame:
         if self.warehouse is None or self._expects_files("renewables"):
@@ -83,39 +91,53 @@ class CuratedStore(MarketSource):
         self,
         name: str,
         market: str | None = None,
-        selection: Selection = EVERYTHING,
+        selection: Selection | Coverage = EVERYTHING,
         rebuild: bool = False,
     ) -> DataFrame:
-        """The selected rows of the cleaned table, which is built first if need be."""
+        """The selected rows of the cleaned table, which are added to it first if need be.
+
+        ``rebuild`` cleans them anew from fresh raw rows, and keeps the rest of the table.
+        """
         dataset = dataset_named(name)
+        markets = dataset.markets(market)
+        wanted = selection if isinstance(selection, Coverage) else Coverage([selection])
+        if len(markets) > 1 and not rebuild and self._goes_to_warehouse(dataset, markets):
+            self._build_side_by_side(dataset, markets, wanted)
 
         def serve(market: Market | None) -> DataFrame:
-            def raw() -> DataFrame:
-                return self._raw(dataset, market, selection, fresh=rebuild)
+            def raw(needed: Coverage) -> DataFrame:
+                return self._raw(dataset, market, needed, fresh=rebuild)
 
-            return self.materialize(dataset.table_name(market), dataset, selection, raw, rebuild)
+            return self.materialize(dataset.table_name(market), dataset, wanted, raw, rebuild)
 
-        return stack(run_concurrently(self.spark, serve, dataset.markets(market)))
+        return stack(run_concurrently(self.spark, serve, markets))
 
     def materialize(
         self,
         table_name: str,
         dataset: Dataset,
-        selection: Selection,
-        raw: Callable[[], DataFrame],
+        wanted: Coverage,
+        raw: Callable[[Coverage], DataFrame],
         rebuild: bool = False,
     ) -> DataFrame:
-        """Read ``selection`` from a cleaned table, built from ``raw()`` unless it is there."""
-        table = self.table(table_name, dataset)
-        if rebuild or not _holds(table, selection):
-            rows = _with_month(dataset.clean(raw()), dataset)
-            table.replace(rows, _sort_order(dataset), properties=selection.to_json())
-        rows = table.read()
+        """Read ``wanted`` from a cleaned table. ``raw`` supplies at least the rows it lacks."""
+        table, order = self.table(table_name, dataset), _sort_order(dataset)
+        held = _coverage(table)
+        if needed := wanted if rebuild else held.lacking(wanted):
+            rows = _with_month(dataset.clean(raw(needed)), dataset)
+            is_needed = needed.selects(rows, dataset.time)
+            rows, properties = rows.where(is_needed), (held | needed).to_json()
+            if rebuild:
+                others = [table.read().where(~is_needed)] if wanted.lacking(held) else []
+                table.replace(stack([rows, *others]), order, properties)
+            else:
+                table.extend(rows.where(~held.selects(rows, dataset.time)), order, properties)
+        rows, dates = table.read(), wanted.hull().dates
         # An operating day can be wrong by any amount, so it is left to Parquet's statistics.
-        if dataset.monthly and selection.dates and dataset.time != "operating_date":
-            first_month = (selection.dates.first - timedelta(days=1)).replace(day=1)
-            rows = rows.where(DateRange(first_month, selection.dates.final).has_date(F.col(MONTH)))
-        return selection.apply(rows, dataset.time).drop(MONTH)
+        if dataset.monthly and dates and dataset.time != "operating_date":
+            first_month = (dates.first - timedelta(days=1)).replace(day=1)
+            rows = rows.where(DateRange(first_month, dates.final).has_date(F.col(MONTH)))
+        return rows.where(wanted.selects(rows, dataset.time)).drop(MONTH)
 
     def refresh_month(self, name: str, month: DateLike, market: str | None = None) -> None:
         """Rebuild one local month of a cleaned table from fresh raw rows, leaving the others."""
@@ -126,8 +148,9 @@ class CuratedStore(MarketSource):
             table = self.table(dataset.table_name(each), dataset)
             if not table.exists():
                 raise MissingSourceError(f"there is no cleaned table to refresh at {table.path}")
-            held = Selection.from_json(table.properties())
+            held = _coverage(table)
             rows = dataset.clean(self._raw(dataset, each, held, fresh=True))
+            rows = rows.where(held.selects(rows, dataset.time))
             if "ts_utc" in rows.columns:
                 rows = rows.where(days.on_wall_clock().has_instant(F.col("ts_utc")))
             else:
@@ -163,35 +186,82 @@ class CuratedStore(MarketSource):
         named = bool(self.landing.get(table_name))
         return named or has_files(self.spark, self._landing_folder(table_name))
 
-    def _is_landed(self, table_name: str, selection: Selection) -> bool:
-        return self._expects_files(table_name) or _holds(self._pulled(table_name), selection)
+    def _goes_to_warehouse(self, dataset: Dataset, markets: Sequence[Market | None]) -> bool:
+        """Whether the warehouse is the only place where a dataset's raw rows can be."""
+        names = [dataset.table_name(market) for market in markets]
+        return (
+            self.warehouse is not None
+            and not self.land_pulls
+            and dataset.name not in _REPORT_OF
+            and not any(self._expects_files(n) or self._pulled(n).exists() for n in names)
+        )
+
+    def _build_side_by_side(
+        self, dataset: Dataset, markets: Sequence[Market], wanted: Coverage
+    ) -> None:
+        """If no market has its table yet, sort the warehouse's rows once for all of them."""
+        tables = {each.name: self.table(dataset.table_name(each), dataset) for each in markets}
+        if not any(table.exists() for table in tables.values()):
+            rows = self.warehouse.cleaned(dataset.name, None, wanted.hull())
+            rows = _with_month(rows.where(wanted.selects(rows, dataset.time)), dataset)
+            order = _sort_order(dataset)
+            Table.replace_each(tables, rows, F.col("market"), order, wanted.to_json())
 
     def _raw(
-        self, dataset: Dataset, market: Market | None, selection: Selection, fresh: bool = False
+        self, dataset: Dataset, market: Market | None, needed: Coverage, fresh: bool = False
     ) -> DataFrame:
-        """Raw rows from landed files, an earlier pull (unless ``fresh``) or the warehouse."""
-        table_name, market_name = dataset.table_name(market), market and market.name
-        folder, pulled = self._landing_folder(table_name), self._pulled(table_name)
+        """Raw rows from landed files or reports, else from a pull, which ``fresh`` repeats."""
+        table_name = dataset.table_name(market)
         if self._expects_files(table_name):
-            rows = self.accept(table_name, read_files(self.spark, folder, dataset.schema))
-            rows = rows if dataset.keeps_file_name else rows.drop("file_name")
-        elif not fresh and _holds(pulled, selection):
-            rows = pulled.read()
-        elif self.warehouse is None:
-            raise MissingSourceError(
-                f"no source for {table_name}: no stored table covers the request, there are no "
-                f"raw files in {folder}, and no warehouse was given"
-            )
-        else:
-            rows = self.warehouse.raw(dataset.name, market_name, selection)
-            if self.land_pulls and not fresh:
-                pulled.replace(rows, properties=selection.to_json())
-                rows = pulled.read()
-        return select_raw(rows, dataset, market_name, selection)
-
-
-def _holds(table: Table, selection: Selection) -> bool:
-    return table.exists() and Selection.from_json(table.properties()).covers(selection)
+            folder = self._landing_folder(table_name)
+            delivery = read_files(self.spark, folder, dataset.schema)
+            is_feed = dataset.schema.is_feed
+            rows = self.accept(table_name, delivery) if is_feed else delivery.whole(folder)
+        elif (rows := self._from_reports(dataset, needed)) is None:
+            rows = self._pull(dataset, market, needed, fresh)
+        return select_raw(rows, dataset, market and market.name, needed.hull())
+
+    def _pull(
+        self, dataset: Dataset, market: Market | None, needed: Coverage, fresh: bool
+    ) -> DataFrame:
+        table_name, market_name = dataset.table_name(market), market and market.name
+        pulled = self._pulled(table_name)
+        held = Coverage() if fresh else _coverage(pulled)
+        if absent := held.lacking(needed):
+            if self.warehouse is None:
+                raise MissingSourceError(
+                    f"no source for {table_name}: no stored table covers the request, there are no "
+                    f"raw files in {self._landing_folder(table_name)}, and no warehouse was given"
+                )
+            if fresh or not self.land_pulls:
+                return self.warehouse.raw(dataset.name, market_name, needed.hull())
+            rows = self.warehouse.raw(dataset.name, market_name, absent.hull())
+            is_new = absent.selects(rows, dataset.raw_time) & ~held.selects(rows, dataset.raw_time)
+            pulled.extend(rows.where(is_new), (), (held | absent).to_json())
+        return pulled.read()
+
+    def _from_reports(self, dataset: Dataset, needed: Coverage) -> DataFrame | None:
+        """A report's landed rows, once all needed days have landed; ``None`` if they cannot."""
+        report, dates = _REPORT_OF.get(dataset.name), needed.hull().dates
+        if report is None or dates is None:
+            return None
+        landed = LandedReports(self.spark, self.root)
+        if self.archive is None and not landed.table(report).exists():
+            return None
+        requests = report_requests(self.spark, [report], dates)
+        requests = requests.where(needed.selects(requests, "request_date"))
+        if self.archive is not None:
+            landed.fetch(requests, [report], self.archive)
+        if landed.pending(requests).isEmpty():
+            return landed.table(report).read()
+        if self.archive is None:
+            return None
+        failed = landed.pending(requests).join(landed.log.read(), REQUEST).orderBy(*REQUEST).first()
+        raise MissingSourceError(f"cannot fetch {report} of {failed.request_date}: {failed.error}")
+
+
+def _coverage(table: Table) -> Coverage:
+    return Coverage.from_json(table.properties())
 
 
 def _with_month(rows: DataFrame, dataset: Dataset) -> DataFrame:

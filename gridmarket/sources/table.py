@@ -61,6 +61,8 @@ class Table:
         self.partition = partition
         self._partitioning = [partition] if partition else []
         self._fs = FileSystem(spark, path)
+        self._version = 0
+        self._state = json.dumps({"version": 0, "folders": {}, "batches": {}, "properties": {}})
         self.partition_days = self._latest().get("partition_days", partition_days)
 
     def with_partition(self, df: DataFrame, instant: str = "ts_utc") -> DataFrame:
@@ -74,11 +76,16 @@ class Table:
         return self._latest()["version"] > 0
 
     def properties(self) -> Mapping[str, Any]:
-        """What the last ``replace`` recorded about the table's content."""
+        """What its writers have recorded about the table's content."""
         return self._latest()["properties"]
 
+    def last_applied(self, sender: str) -> int | None:
+        """The number of a sender's latest batch, if it has sent any."""
+        return self._latest()["batches"].get(sender)
+
     def has_applied(self, batch: Batch) -> bool:
-        return self._latest()["batches"].get(batch.sender, -1) >= batch.number
+        last = self.last_applied(batch.sender)
+        return last is not None and last >= batch.number
 
     def read(self, partitions: Iterable[date | None] | None = None) -> DataFrame:
         """The table as of its latest commit, or only the given partitions of it."""
@@ -113,9 +120,38 @@ class Table:
         properties: Mapping[str, Any] | None = None,
         batch: Batch | None = None,
     ) -> None:
-        """Make ``df`` the table's whole content. Without ``order`` it is written unshuffled."""
+        """Make ``df`` the table's whole content."""
         state = {**self._latest(), "folders": {}, "properties": properties or {}}
-        self._write(state, self._sorted(df, order) if order else df, batch)
+        self._write(state, _arranged(df, self._partitioning, order), batch)
+
+    def extend(
+        self, df: DataFrame, order: Sequence[Column | str], properties: Mapping[str, Any]
+    ) -> None:
+        """Add the rows of ``df`` and record new ``properties``, in one commit."""
+        state = {**self._latest(), "properties": properties}
+        if state["version"]:
+            df = self._scan(state, ()).unionByName(df, allowMissingColumns=True)
+        self._write(state, _arranged(df, self._partitioning, order), None)
+
+    @staticmethod
+    def replace_each(
+        tables: Mapping[str, Table],
+        df: DataFrame,
+        which: Column,
+        order: Sequence[Column | str] = (),
+        properties: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Replace tables that are partitioned alike in one pass. ``which`` gives a row's key."""
+        first = next(iter(tables.values()))
+        draft, partitioning = first._new_folder(), ["table_key", *first._partitioning]
+        rows = _arranged(df.withColumn("table_key", which), partitioning, order)
+        rows.write.partitionBy(*partitioning).parquet(draft)
+        for key, table in tables.items():
+            folder = table._new_folder()
+            if first._fs.exists(f"{draft}/table_key={key}"):
+                first._fs.move(f"{draft}/table_key={key}", folder)
+            state = {**table._latest(), "folders": {}, "properties": properties or {}}
+            table._commit(state, folder, df.schema, None)
 
     def replace_partitions(
         self,
@@ -128,7 +164,7 @@ class Table:
         state = self._latest()
         for partition in partitions:
             state["folders"].pop(self._subfolder(partition), None)
-        self._write(state, self._sorted(df, order) if order else self._clustered(df), batch)
+        self._write(state, _arranged(df, self._partitioning, order), batch)
 
     def append(self, df: DataFrame, batch: Batch) -> None:
         """Add the rows of ``df``, unless ``batch`` was added before.
@@ -142,7 +178,7 @@ class Table:
         if fragmented:
             df = df.unionByName(self._scan(state, fragmented))
         state["folders"] = {s: w for s, w in state["folders"].items() if s not in fragmented}
-        self._write(state, self._clustered(df), batch)
+        self._write(state, _arranged(df, self._partitioning or df.columns[:1], ()), batch)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None
@@ -155,7 +191,7 @@ class Table:
         if batch and self.has_applied(batch):
             return
         if not self.exists():
-            self.replace(self._clustered(combine(changes)), batch=batch)
+            self.replace(combine(changes), batch=batch)
         elif self.partition:
             touched = self.partitions_of(changes)
             merged = combine(self.read(touched).unionByName(changes))
@@ -189,32 +225,48 @@ class Table:
         return stored.select(*map(quoted, schema.names))
 
     def _latest(self) -> dict[str, Any]:
-        commit = self._fs.last_match(f"{self.path}/commits", "*.json")
-        if commit is None:
-            return {"version": 0, "folders": {}, "batches": {}, "properties": {}}
-        return json.loads(self._fs.read(commit))
-
-    def _clustered(self, df: DataFrame) -> DataFrame:
-        """Bring each partition's rows together into few files. Spark splits the large ones."""
-        return df.hint("rebalance", self.partition or df.columns[0])
-
-    def _sorted(self, df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-        # The input task breaks ties, so that a flood of equal rows spans several ranges.
-        tagged = df.withColumn("_origin", F.spark_partition_id())
-        return tagged.orderBy(*self._partitioning, *order, "_origin").drop("_origin")
+        """Commits are numbered without gaps, so a galloping search finds the last one."""
+        version, step = self._version, 1
+        while step:
+            if self._fs.exists(self._commit_file(version + step)):
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        if version > self._version:
+            self._state, self._version = self._fs.read(self._commit_file(version)), version
+        return json.loads(self._state)
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}.json"
+
+    def _new_folder(self) -> str:
+        return f"{self.path}/data/write={uuid.uuid4().hex}"
 
     def _write(self, state: dict[str, Any], df: DataFrame, batch: Batch | None) -> None:
-        """Write ``df`` to a new folder and commit ``state`` with that folder added."""
-        write = f"write={uuid.uuid4().hex}"
-        folder = f"{self.path}/data/{write}"
+        folder = self._new_folder()
         df.write.partitionBy(*self._partitioning).parquet(folder)
+        self._commit(state, folder, df.schema, batch)
 
+    def _commit(
+        self, state: dict[str, Any], folder: str, schema: StructType, batch: Batch | None
+    ) -> None:
+        """Commit ``state`` with a newly written folder added."""
         subfolders = [n for n in self._fs.names(folder) if "=" in n] if self.partition else [""]
         for subfolder in subfolders:
-            state["folders"].setdefault(subfolder, []).append(write)
+            state["folders"].setdefault(subfolder, []).append(folder.rpartition("/")[2])
         if batch:
             state["batches"][batch.sender] = batch.number
         state["version"] += 1
-        state.update(schema=df.schema.jsonValue(), partition_days=self.partition_days)
-        commit = f"{self.path}/commits/{state['version']:012d}.json"
-        self._fs.create(commit, json.dumps(state).encode())
+        state.update(schema=schema.jsonValue(), partition_days=self.partition_days)
+        self._fs.create(self._commit_file(state["version"]), json.dumps(state).encode())
+
+
+def _arranged(
+    df: DataFrame, partitioning: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Bring each partition's rows together into few files, sorted if asked. Large ones split."""
+    if not order:
+        return df.hint("rebalance", *partitioning) if partitioning else df
+    # The input task breaks ties, so that a flood of equal rows spans several ranges.
+    tagged = df.withColumn("_origin", F.spark_partition_id())
+    return tagged.orderBy(*partitioning, *order, "_origin").drop("_origin")

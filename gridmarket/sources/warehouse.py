@@ -6,17 +6,20 @@ date, market and node bounds reach the source. Locations and credentials come fr
 
 from __future__ import annotations
 
+import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.edition import FLEET_HISTORY
+from gridmarket.market import Market
 from gridmarket.operators.frames import stack
 from gridmarket.periods import DateRange
 from gridmarket.sources import schemas
+from gridmarket.sources.cleaning import with_operating_day
 from gridmarket.sources.datasets import DATASETS, EVERYTHING, Dataset, Selection, dataset_named
 from gridmarket.sources.files import (
     MissingSourceError,
@@ -27,7 +30,7 @@ from gridmarket.sources.files import (
     split_delivery,
 )
 from gridmarket.sources.filesystem import FileSystem, escape_glob
-from gridmarket.sources.schemas import SchemaError, TableSchema
+from gridmarket.sources.schemas import TableSchema
 
 TableNames = Mapping[str, str | Sequence[str]]
 
@@ -67,6 +70,8 @@ def select_raw(
     if market is not None:
         (chosen,) = dataset.markets(market)
         raw = raw.where(F.col("market_run_id") == chosen.run_id)
+    if dataset.schema is schemas.RENEWABLES:
+        raw = with_operating_day(raw)
     return selection.apply(raw, dataset.raw_time)
 
 
@@ -122,10 +127,7 @@ class FolderWarehouse(Warehouse):
             return None
         if schema is schemas.RENEWABLE_FILES:
             return scan_folder(self.spark, location)
-        delivery = read_files(self.spark, location, schema)
-        if bad := delivery.rejected.first():
-            raise SchemaError(f"cannot read {location}/{bad.file_name}: {bad.reason}")
-        return delivery.rows.drop("file_name")
+        return read_files(self.spark, location, schema).whole(location)
 
 
 class FrameWarehouse(Warehouse):
@@ -141,12 +143,28 @@ class FrameWarehouse(Warehouse):
         return self.tables.get(schema.name)
 
 
-def _names(tables: TableNames, schema: TableSchema) -> Sequence[str]:
-    names = tables.get(schema.name, ())
-    return [names] if isinstance(names, str) else names
+class SqlWarehouse(Warehouse):
+    """A warehouse that knows its ``tables`` by name and answers SQL."""
 
+    tables: TableNames
 
-class CatalogWarehouse(Warehouse):
+    def extract(self, dataset: Dataset, market: Market | None, dates: DateRange) -> DataFrame:
+        """A range of a dataset, selected by the warehouse and checked, but left as it is stored."""
+        if not self._names(dataset.schema):
+            raise MissingSourceError(f"{self} has no table for {dataset.schema.name}")
+        rows = self._select(dataset, market, dates)
+        dataset.schema.conform(rows)
+        return rows
+
+    @abstractmethod
+    def _select(self, dataset: Dataset, market: Market | None, dates: DateRange) -> DataFrame: ...
+
+    def _names(self, schema: TableSchema) -> Sequence[str]:
+        names = self.tables.get(schema.name, ())
+        return [names] if isinstance(names, str) else names
+
+
+class CatalogWarehouse(SqlWarehouse):
     """Tables or views of the Spark catalog.
 
     ``tables`` maps our table names to the catalog's. A list, such as one table per market, is
@@ -157,15 +175,34 @@ class CatalogWarehouse(Warehouse):
         self.spark = spark
         self.tables = tables
 
+    @classmethod
+    def over_folder(cls, spark: SparkSession, path: str, tables: Iterable[str]) -> CatalogWarehouse:
+        """Name the files ``<table>.parquet`` of a folder as temporary views."""
+        views = {table: f"{table}_{zlib.crc32(path.encode()):08x}" for table in tables}
+        for table, view in views.items():
+            spark.read.parquet(escape_glob(f"{path}/{table}.parquet")).createOrReplaceTempView(view)
+        return cls(spark, views)
+
     def __str__(self) -> str:
         return "the catalog mapping"
 
     def find(self, schema: TableSchema, dates: DateRange | None) -> DataFrame | None:
-        names = _names(self.tables, schema)
+        names = self._names(schema)
         return stack(map(self.spark.table, names)) if names else None
 
+    def _select(self, dataset: Dataset, market: Market | None, dates: DateRange) -> DataFrame:
+        time = dataset.raw_time
+        is_date = dataset.schema.columns[time] == "date"
+        literal = "DATE '{}'" if is_date else "TIMESTAMP '{} 00:00:00Z'"
+        first, final = map(literal.format, (dates.first, dates.final))
+        bounds = f"`{time}` >= {first} AND `{time}` < {final}"
+        statement = f"SELECT * FROM IDENTIFIER(:name) WHERE {bounds}"
+        if market:
+            statement += f" AND market_run_id = '{market.run_id}'"
+        return stack(self.spark.sql(statement, {"name": n}) for n in self._names(dataset.schema))
 
-class JdbcWarehouse(Warehouse):
+
+class JdbcWarehouse(SqlWarehouse):
     """Tables of a SQL database, named as for ``CatalogWarehouse``.
 
     A table with a time column is read over ``connections`` connections, each taking a stretch
@@ -193,10 +230,15 @@ class JdbcWarehouse(Warehouse):
         return self._reader().load(query=query)
 
     def find(self, schema: TableSchema, dates: DateRange | None) -> DataFrame | None:
-        names = _names(self.tables, schema)
+        names = self._names(schema)
         split = self._split(schema, dates or FLEET_HISTORY)
         return stack(self._reader().load(dbtable=n, **split) for n in names) if names else None
 
+    def _select(self, dataset: Dataset, market: Market | None, dates: DateRange) -> DataFrame:
+        """Spark writes the bounds into each connection's statement, in the database's dialect."""
+        table = self.find(dataset.schema, dates)
+        return select_raw(table, dataset, market and market.name, Selection(dates))
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options)
 

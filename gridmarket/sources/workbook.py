@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import io
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, time, timedelta
+from itertools import batched, chain
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
+_ROWS_PER_BATCH = 10_000
+
 # The number formats that ECMA-376 predefines for dates and times.
 _DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
 
@@ -20,15 +23,16 @@ _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
 
 
-def read_first_sheet(content: bytes) -> pa.Table:
+def read_first_sheet(stream: BinaryIO) -> Iterator[pa.RecordBatch]:
     """The rows under the sheet's header row. Dates come out in ISO form; blank cells are null."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        rows = [row for row in _Workbook(archive).rows() if row]
-    if not rows:
-        raise ValueError("the first sheet is empty")
-    header, *records = rows
-    columns = [pa.array([record.get(at) for record in records], pa.string()) for at in header]
-    return pa.table(columns, names=list(header.values()))
+    with zipfile.ZipFile(stream) as archive:
+        rows = filter(None, _Workbook(archive).rows())
+        header = next(rows, None)
+        if not header:
+            raise ValueError("the first sheet is empty")
+        for records in chain([()], batched(rows, _ROWS_PER_BATCH)):
+            columns = [pa.array([row.get(at) for row in records], pa.string()) for at in header]
+            yield pa.record_batch(columns, names=list(header.values()))
 
 
 class _Workbook:

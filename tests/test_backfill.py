@@ -1,3 +1,4 @@
+import io
 import json
 import time
 import uuid
@@ -6,11 +7,13 @@ from datetime import date
 import pytest
 
 from gridmarket.periods import DateRange
-from gridmarket.plans.assets import asset_database
-from gridmarket.plans.ingestion import backfill_reports, landed_report, request_log
+from gridmarket.plans.assets import asset_database, pull_asset_databases
+from gridmarket.plans.ingestion import backfill_reports
 from gridmarket.sources import schemas
 from gridmarket.sources.archive import HttpArchive, report_requests
-from gridmarket.sources.warehouse import FrameWarehouse
+from gridmarket.sources.files import MissingSourceError
+from gridmarket.sources.reports import LandedReports
+from gridmarket.sources.store import CuratedStore
 from tests.landed_files import zipped
 from tests.rows import column, records
 
@@ -71,7 +74,7 @@ def test_failures_are_recorded_and_only_they_are_requested_again(spark, archive,
     fetch, calls = archive({1: NODES, 2: "hang", 3: NODES[:50], 4: zipped({"error.xml": "<no/>"})})
     assert backfill(fetch) == [landed, *[failed] * 4]
     assert [call["resource_type"] for call in calls()] == ["GEN"] * 5
-    errors = column(request_log(spark, target).read(), "error", "request_date")[1:]
+    errors = column(LandedReports(spark, target).log.read(), "error", "request_date")[1:]
     assert [e.split(":")[0] for e in errors] == [
         "TimeoutError", "BadZipFile", "ValueError", "KeyError"
     ]
@@ -79,20 +82,50 @@ def test_failures_are_recorded_and_only_they_are_requested_again(spark, archive,
     fetch, calls = archive(dict.fromkeys(range(1, 5), NODES))
     assert backfill(fetch) == [*[landed] * 4, failed]
     assert sorted(call["startdatetime"][7] for call in calls()) == list("2345")
-    assert landed_report(spark, target, "resource_node").read().count() == 12
+    assert LandedReports(spark, target).table("resource_node").read().count() == 12
 
 
-def test_landed_reports_keep_their_row_order_and_feed_the_asset_database(spark, archive, target):
+def both_reports(*zones):
     def member(zone):
         row = dict.fromkeys(schemas.MASTER_LIST.without("row_no", "snapshot_date").columns, "")
         row.update(resource_id="a", resource_agg_type="N", energy_source="LESR", cod="x", zone=zone)
         return f"{','.join(row).upper()}\n{','.join(row.values())}\n"
 
-    listed = zipped({"z.csv": member("FIRST"), "a.csv": member("SECOND")})
-    fetch, _ = archive({30: {"ATL_GEN_CAP_LST": listed, "ATL_RESOURCE": NODES}})
+    listed = zipped({f"{9 - n}.csv": member(zone) for n, zone in enumerate(zones)})
+    return {"ATL_GEN_CAP_LST": listed, "ATL_RESOURCE": NODES}
+
+
+def test_landed_reports_keep_their_row_order_and_feed_the_asset_database(spark, archive, target):
+    fetch, _ = archive({30: both_reports("FIRST", "SECOND")})
     backfill_reports(spark, fetch, target, DateRange.day("2025-06-30"))
-    landed = FrameWarehouse(
-        master_list=landed_report(spark, target, "master_list").read(),
-        resource_nodes=landed_report(spark, target, "resource_node").read(),
-    )
-    assert records(asset_database(spark, landed), "zone", "node_id") == [("FIRST", "N3")]
+    assets = asset_database(spark, CuratedStore(spark, target))
+    assert records(assets, "zone", "node_id") == [("FIRST", "N3")]
+
+
+def test_only_absent_snapshots_are_fetched_and_a_failure_stores_nothing(spark, archive, target):
+    def pull(fetch, *days):
+        assets = pull_asset_databases(spark, fetch, target, [f"2025-01-0{day}" for day in days])
+        return column(assets, "zone", "snapshot_date")
+
+    fetch, calls = archive({1: both_reports("ONE"), 3: both_reports("THREE")})
+    assert pull(fetch, 1) == ["ONE"]
+    assert pull(fetch, 1, 3) == ["ONE", "THREE"]
+    assert sorted(call["startdatetime"][7] for call in calls()) == list("1133")
+    with pytest.raises(MissingSourceError, match="cannot fetch master_list of 2025-01-02"):
+        pull(fetch, 2)
+    with pytest.raises(MissingSourceError, match="no source"):
+        pull(None, 2)
+    assert pull(None, 1, 3) == ["ONE", "THREE"]
+
+
+def test_an_answer_that_trickles_in_is_hung_up_on(monkeypatch):
+    class Endless(io.BytesIO):
+        def read1(self):
+            time.sleep(0.01)
+            return b"."
+
+    response = Endless()
+    monkeypatch.setattr("gridmarket.sources.archive.urlopen", lambda *_, **__: response)
+    with pytest.raises(TimeoutError):
+        HttpArchive("https://archive.example")({}, 0.1)
+    assert response.closed

@@ -8,8 +8,10 @@ import pytest
 
 from gridmarket.periods import DateRange
 from gridmarket.plans import curation
+from gridmarket.sources.datasets import Selection
 from gridmarket.sources.files import MissingSourceError
 from gridmarket.sources.filesystem import FileSystem
+from gridmarket.sources.schemas import SchemaError
 from gridmarket.sources.store import CuratedStore
 from tests.compare import assert_same_rows
 from tests.landed_files import parquet, zipped
@@ -183,3 +185,41 @@ def test_an_unknown_dataset_is_rejected_before_anything_is_written(spark, tiny,
     with pytest.raises(ValueError, match="unknown dataset"):
         curation.refresh_all_datasets(spark, tiny, target, ["area_load", "weather"])
     assert not Path(target).exists()
+
+
+def test_a_store_keeps_every_snapshot_and_node_list(spark, market, target):
+    source = market(
+        resource_nodes=[mapping("R", "A"), mapping("R", "B", "2025-01-01")], energy_prices=quotes(1)
+    )
+    for warehouse in (source, None):
+        for day, node in (("2025-06-30", "A"), ("2025-01-01", "B")):
+            mapped = curation.curate_resource_nodes(spark, warehouse, target, day)
+            assert column(mapped, "node_id") == [node]
+            pulled = curation.warehouse_price_pull(spark, warehouse, target, "da", node)
+            assert column(pulled, "node") == [node] * 3
+    assert curation.warehouse_price_pull(spark, None, target, "da", ["A", "B"]).count() == 6
+
+
+def test_a_wider_request_writes_only_what_is_new(spark, market, target):
+    def cleaned(lmp, selection, rebuild=False):
+        store = CuratedStore(spark, target, market(energy_prices=quotes(lmp)))
+        return store.cleaned("energy_prices", "da", selection, rebuild)
+
+    narrow = cleaned(1, Selection.of(FEBRUARY, "A"))
+    wider = cleaned(2, Selection(DateRange.of("2025-02-01", "2025-04-01")))
+    assert column(wider, "lmp", "ts_utc", "node") == [1, 2, 2, 2]
+    assert set(narrow.inputFiles()) < set(wider.inputFiles())
+    cleaned(3, Selection.of(FEBRUARY, "B"), rebuild=True)
+    assert column(cleaned(4, Selection()), "lmp", "ts_utc", "node") == [4, 4, 1, 3, 2, 2]
+
+
+def test_an_unreadable_load_file_stores_nothing_until_it_is_repaired(spark, tmp_path, target):
+    files = tmp_path / "files"
+    files.mkdir()
+    day = raw_table("area_load", [reading("2024-01-01", load=5)])
+    pq.write_table(day, files / "good.parquet")
+    (files / "bad.csv").write_text("<html>503</html>")
+    with pytest.raises(SchemaError, match="bad.csv"):
+        curation.curate_load(spark, None, target, str(files))
+    pq.write_table(day, files / "bad.csv")
+    assert column(curation.curate_load(spark, None, target, str(files)), "load_mw") == [5, 5]

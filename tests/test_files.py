@@ -1,8 +1,10 @@
 """Jobs over landed files, checked against a plain row-by-row reading of the same files."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from statistics import fmean
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,12 +13,14 @@ from gridmarket.plans.demand import renewable_forecast_error
 from gridmarket.plans.quality import landed_file_audit
 from gridmarket.plans.reads import read_renewables
 from gridmarket.sources import schemas
+from gridmarket.sources.decoding import ROWS_PER_BATCH, FileDecoder, StorageError, read_by_content
 from gridmarket.sources.files import read_files
+from gridmarket.sources.renewables import DecodedRenewables
 from gridmarket.sources.store import CuratedStore
 from gridmarket.streaming.renewables import stream_file_ingest
 from tests.compare import assert_same_rows
-from tests.landed_files import odd_files, read_slowly
-from tests.rows import ZONE, column, local_day, records
+from tests.landed_files import HEADER, odd_files, parquet, read_slowly, zipped
+from tests.rows import ZONE, column, instant, local_day, records
 
 SERIES = ("trading_hub", "renewable_type", "market_run_id")
 
@@ -69,15 +73,29 @@ def test_cleaned_table_holds_every_row_of_the_accepted_files(spark, source, file
 
 
 def test_range_read_goes_by_operating_day(spark, source, files):
-    rows = (row for file in files for row in file["rows"] or [] if row["opr_dt"])
+    rows = (row for file in files for row in file["rows"] or [] if row["opr_dt"] or row["ts_utc"])
     found = read_renewables(spark, source, "2024-03-10", "2025-01-01")
     assert Counter(records(found, "intervalstarttime", *SERIES, "mw")) == Counter(
         tuple(row[name] for name in ("ts_utc", *SERIES, "mw"))
         for row in rows
-        if "2024-03-10" <= str(row["opr_dt"]) < "2025-01-01"
+        if "2024-03-10" <= str(row["opr_dt"] or local_day(row["ts_utc"])) < "2025-01-01"
     )
 
 
+def test_range_reads_decode_a_file_once_and_scan_only_their_months(spark, folder, target):
+    def read():
+        return read_renewables(spark, folder.parent, "2024-12-31", "2025-01-01", target)
+
+    first, decoded = read(), DecodedRenewables(spark, target)
+    assert first.count() == 12 and all("month=2024-12-01" in file for file in first.inputFiles())
+    assert "error_page.csv" in column(decoded.rejected(), "file_name")
+    assert read().inputFiles() == first.inputFiles()
+    for name in ("error_page.csv", "new.parquet"):
+        (folder / name).write_bytes(odd_files()["columnar.parquet"])
+    assert read().count() == 20
+    assert "error_page.csv" not in column(decoded.rejected(), "file_name")
+
+
 def test_audit(spark, source, files):
     expected = {}
     for file in files:
@@ -129,16 +147,44 @@ def test_a_single_file_is_accepted(spark, folder, name):
     assert column(cleaned, "file_name") == [name] * 4
 
 
-def test_a_large_file_is_never_loaded_into_a_task(spark, tmp_path):
-    (tmp_path / "big one+.csv").write_bytes(odd_files()["plain.csv"])
-    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 10)
-    try:
-        assert read_files(spark, str(tmp_path), schemas.RENEWABLES, 10).rows.count() == 4
-    finally:
-        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+def awkward_files(n):
+    """Valid files of ``n`` rows, each with a trait on which some CSV or Parquet reader trips."""
+    line = '2024-05-01T07:00:00Z,NORTH,Wind,DAM,1,"{}"\r\n'
+    fields = {"trading_hub": "NORTH", "renewable_type": "Wind", "market_run_id": "DAM", "mw": 1.0}
+
+    def columnar(kind):
+        times = pa.array([datetime(2024, 5, 1, 7)] * n, kind)
+        return parquet(intervalstarttime=times, **{k: [value] * n for k, value in fields.items()})
+
+    return {
+        "zoneless.parquet": columnar(pa.timestamp("us")),
+        "nanoseconds.parquet": columnar(pa.timestamp("ns", "UTC")),
+        "replacement.csv": (f"{HEADER},note\r\n" + line.format("\ufffd\n" * 40) * n).encode(),
+        "blank_line.xlsx": (f"{HEADER},note\r\n" + line.format("x") * n + "\r\n").encode(),
+    }
+
+
+@pytest.mark.parametrize("n", [1, ROWS_PER_BATCH + 1])
+def test_files_are_read_alike_at_any_size(spark, tmp_path, n):
+    good = awkward_files(n)
+    spoilt_at_the_end = good["replacement.csv"] + b"\xff,too few fields\r\n"
+    for name, content in {**good, "all.zip": zipped(good), "bad.csv": spoilt_at_the_end}.items():
+        (tmp_path / name).write_bytes(content)
+    delivery = read_files(spark, str(tmp_path), schemas.RENEWABLES)
+    assert records(delivery.rows.groupBy("file_name", "intervalstarttime").sum("mw")) == [
+        (name, instant("2024-05-01T07:00Z"), total)
+        for name, total in sorted({**dict.fromkeys(good, n), "all.zip": 4 * n}.items())
+    ]
+    assert column(delivery.rejected, "file_name") == ["bad.csv"]
+
+
+def test_a_very_wide_file_is_no_obstacle(spark, tmp_path):
+    extra = "".join(f",c{n}" for n in range(1_500))
+    (tmp_path / "wide.csv").write_text(f"{HEADER}{extra}\n2024-05-01,NORTH,Wind,DAM,7{extra}\n")
+    assert column(curate_renewables(spark, None, files=str(tmp_path)), "mw") == [7]
 
 
-def test_large_files_are_read_natively_to_the_same_rows(spark, folder):
-    natively, in_tasks = (read_files(spark, str(folder), schemas.RENEWABLES, n) for n in (0, 10**9))
-    assert_same_rows(natively.rows, in_tasks.rows)
-    assert_same_rows(natively.verdicts.drop("reason"), in_tasks.verdicts.drop("reason"))
+def test_a_failing_store_fails_the_task_rather_than_the_file(tmp_path):
+    gone = pa.record_batch({"file_name": ["a.csv"], "path": [f"file:{tmp_path}/a.csv"]})
+    with pytest.raises(StorageError):
+        list(FileDecoder(["mw"], ["mw"], False, read_by_content)([gone]))

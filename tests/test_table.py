@@ -1,10 +1,12 @@
+import json
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridmarket.sources.export import chart_layout, write_csv
+from gridmarket.sources.export import chart_layout, write_csv, write_csv_parts
+from gridmarket.sources.filesystem import FileSystem
 from gridmarket.sources.table import Batch, Table, partition_days_for
 from tests.rows import records
 
@@ -110,13 +112,32 @@ def test_chart_columns_are_stacked_in_a_fixed_order(spark):
 
 def test_an_export_is_replaced_by_the_next_one(spark, tmp_path):
     path = tmp_path / "new" / "chart.csv"
-    for n in (3, 2):
-        assert write_csv(spark.range(n), str(path), [F.desc("id")]) == str(path)
+    for n in (300_000, 2):
+        write_csv(spark.range(n), str(path), [F.desc("id")])
     assert path.read_text() == "id\n1\n0\n"
 
 
-def test_a_large_export_is_split_into_ordered_parts(spark, tmp_path):
-    folder = write_csv(spark.range(0, 100, 1, 4), str(tmp_path / "chart.csv"), ["id"], max_rows=10)
-    parts = [part.read_text().split()[1:] for part in sorted(Path(folder).glob("*.csv"))]
-    assert len(parts) == 4
-    assert sum(parts, []) == [str(n) for n in range(100)]
+def test_ordered_parts_replace_a_longer_export_at_the_same_path(spark, tmp_path):
+    for n in (300_000, 2, 0):
+        write_csv_parts(spark.range(0, n, 1, 4), str(tmp_path), ["id"])
+        parts = [part.read_text().split() for part in sorted(tmp_path.rglob("*.csv"))]
+        assert [part[0] for part in parts] == ["id"] * 4
+        assert [int(value) for part in parts for value in part[1:]] == list(range(n))
+
+
+def test_rows_from_many_tasks_make_one_file_a_partition(table, rows):
+    table.replace(rows(*((day, n) for n in range(64) for day in (MONDAY, TUESDAY))).repartition(16))
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_the_latest_of_many_commits_is_found_in_a_few_lookups(spark, table, rows, monkeypatch):
+    table.replace(rows((MONDAY, 1)))
+    commits = Path(table.path, "commits")
+    state = json.loads((commits / f"{1:012d}.json").read_text())
+    for version in range(2, 3_001):
+        state.update(version=version, properties={"n": version})
+        (commits / f"{version:012d}.json").write_text(json.dumps(state))
+    lookups, exists = [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "exists", lambda *at: lookups.append(at) or exists(*at))
+    assert Table(spark, table.path).properties() == {"n": 3_000}
+    assert len(lookups) < 50

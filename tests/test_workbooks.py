@@ -1,3 +1,4 @@
+import io
 from datetime import date
 
 import pytest
@@ -39,6 +40,10 @@ def workbook(header, *rows, shared="", properties=""):
     )
 
 
+def first_sheet(content):
+    return [row for batch in read_first_sheet(io.BytesIO(content)) for row in batch.to_pylist()]
+
+
 @pytest.mark.parametrize(
     "cell, expected",
     [
@@ -55,13 +60,13 @@ def workbook(header, *rows, shared="", properties=""):
 )
 def test_cells(cell, expected):
     shared = "<si><r><t>rich </t></r><r><t>text</t></r><rPh><t>hint</t></rPh></si>"
-    sheet = read_first_sheet(workbook(["a", "b"], text("x") + cell, shared=shared))
-    assert sheet.to_pylist() == [{"a": "x", "b": expected}]
+    sheet = first_sheet(workbook(["a", "b"], text("x") + cell, shared=shared))
+    assert sheet == [{"a": "x", "b": expected}]
 
 
 def test_dates_may_count_from_1904():
     content = workbook(["a"], '<c s="1"><v>1</v></c>', properties='<workbookPr date1904="1"/>')
-    assert read_first_sheet(content).to_pylist() == [{"a": "1904-01-02"}]
+    assert first_sheet(content) == [{"a": "1904-01-02"}]
 
 
 def test_workbooks_are_stacked_by_name_and_damaged_ones_reported(spark, tmp_path, target):
