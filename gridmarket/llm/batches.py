@@ -22,7 +22,9 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text.cast("string"), F.lit("")).cast("binary")
 
 
-def map_slices(compute: Callable[..., Sequence | pa.Array], returns: str, *inputs: Column) -> Column:
+def map_slices(
+    compute: Callable[..., Sequence | pa.Array], returns: str, *inputs: Column
+) -> Column:
     """A column of the DDL type ``returns``: ``compute`` of one Arrow array per input.
 
     It gets ``SLICE_BYTES`` at a time, or one larger row, so its working memory does not depend on

@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder, dealt over the cores if it is one small file."""
     path = f"{folder}/{name}.parquet"
     table, files = spark.read.parquet(path), FileSystem(spark, path)
-    n_bytes = 0 if files.is_folder(path) else sum(file.size for file in files.files(path))
+    n_bytes = 0 if files.is_folder(path) else files.status(path).size
     tasks = min(n_bytes // _LEAST_TASK_BYTES, spark.sparkContext.defaultParallelism)
     return table.repartition(tasks) if tasks > 1 and n_bytes <= _SMALL_TABLE_BYTES else table
 

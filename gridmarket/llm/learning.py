@@ -62,6 +62,11 @@ def binary_labels(labels: DataFrame, column: str, on_conflict: int) -> DataFrame
     return usable.dropna().groupBy("doc_id").agg(settle("label").alias("label"))
 
 
+def rank_in_class(labels: np.ndarray) -> np.ndarray:
+    """Number the examples of each of two labels from 1, so that folds get their share of both."""
+    return np.where(labels == 1, np.cumsum(labels), np.cumsum(1 - labels))
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 

@@ -71,7 +71,7 @@ class Forest:
     def _hashes(self, vectors: np.ndarray) -> np.ndarray:
         """One row of hash strings for each tree."""
         blocks = np.split(vectors, range(_HASHING_ROWS, len(vectors), _HASHING_ROWS))
-        sides = [np.packbits(block.astype(np.float32) @ self._planes > 0, axis=1) for block in blocks]
+        sides = [np.packbits(own.astype(np.float32) @ self._planes > 0, axis=1) for own in blocks]
         return np.ascontiguousarray(np.concatenate(sides).view(">u4").T, np.uint32)
 
     def _ranges(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +81,7 @@ class Forest:
         """
         firsts, lasts = hashes & _PREFIX_MASKS, hashes | ~_PREFIX_MASKS
         lows = np.array([tree.searchsorted(own) for tree, own in zip(self._sorted, firsts)]).T
-        highs = np.array([tree.searchsorted(own, "right") for tree, own in zip(self._sorted, lasts)]).T
+        highs = np.array([t.searchsorted(own, "right") for t, own in zip(self._sorted, lasts)]).T
         offsets = np.arange(len(self._sorted)) * len(self._vectors)
         return np.vstack([lows, lows[-1]]) + offsets, np.vstack([highs, lows[-1]]) + offsets
 
@@ -103,7 +103,7 @@ def nearest_neighbours(
     trees: int = TREES,
     cell_bytes: int = CELL_BYTES,
 ) -> DataFrame:
-    """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
+    """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and cosine ``score``.
 
     Both frames have a ``vec_id`` and an ``embedding``; other columns are ignored. Every row is
     indexed, and is a candidate for all queries of its length but the one with its own id. A query

@@ -152,7 +152,7 @@ def _components(sets: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
 
 
 def _with_shared_counts(candidates: DataFrame, contents: DataFrame, rule: _Rule) -> DataFrame:
-    """Add ``n_shared``, the shingles that another candidate has too, and drop those with too few."""
+    """Add ``n_shared``, the shingles that another candidate has too; drop those with too few."""
 
     def shingles(content: bytes) -> np.ndarray:
         return minhash.shingle_hashes(content, rule.width).view(np.int64)

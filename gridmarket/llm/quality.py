@@ -28,6 +28,7 @@ from gridmarket.llm.learning import (
     fit_calibration,
     fit_logistic,
     linear,
+    rank_in_class,
     sigmoid,
 )
 from gridmarket.llm.words import word_hashes
@@ -82,7 +83,8 @@ def page_features(content: bytes, tags: Sequence[str]) -> bytes | None:
     data = np.frombuffer(content, np.uint8)
     byte_counts = np.bincount(data, minlength=256)
     in_order = np.sort(words)
-    repeats = np.diff(np.flatnonzero(in_order[1:] != in_order[:-1]), prepend=-1, append=len(words) - 1)
+    last_of_each = np.flatnonzero(in_order[1:] != in_order[:-1])
+    repeats = np.diff(last_of_each, prepend=-1, append=len(words) - 1)
     buckets = np.bincount(words.astype(np.uint8) % _WORD_BUCKETS, minlength=_WORD_BUCKETS)
     repetition = [
         len(repeats) / len(words),
@@ -145,7 +147,8 @@ def fit_quality_model(
     offered, offers = truth.features[:0], truth.labels[:0]
     model = _fit(truth, offered, offers, metadata_columns)
     for round_number in range(rounds):
-        drawn = balanced_sample(_offers(unlabelled, model, confidence), per_round, seed=round_number)
+        on_offer = _offers(unlabelled, model, confidence)
+        drawn = balanced_sample(on_offer, per_round, seed=round_number)
         if not drawn.num_rows:
             break
         offered = np.vstack([offered, _unpacked(drawn["example"])])
@@ -162,7 +165,7 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     column that is null or absent is an unknown value. Null ids and repeated rows pass through,
     other columns are ignored, and no rows give none.
     """
-    scored = docs.select("doc_id", _scores(docs, model).alias("scores")).select("doc_id", "scores.*")
+    scored = docs.select("doc_id", _scores(docs, model).alias("all")).select("doc_id", "all.*")
     return scored.withColumn("kept", F.col("score") >= threshold)
 
 
@@ -201,7 +204,7 @@ def _scores(docs: DataFrame, model: QualityModel) -> Column:
 
 
 def _offers(unlabelled: DataFrame, model: QualityModel, confidence: float) -> DataFrame:
-    """Every pseudo-label on offer, as ``label``: twice the teaching view's number plus its class."""
+    """Every pseudo-label on offer, as ``label``: twice the teaching view plus the class."""
 
     def chances(packed: pa.BinaryArray) -> list[list[float]]:
         return sigmoid(model.view_logits(_unpacked(packed))).tolist()
@@ -214,7 +217,8 @@ def _offers(unlabelled: DataFrame, model: QualityModel, confidence: float) -> Da
         F.when(~verdict(1 - view).eqNullSafe(1 - verdict(view)), 2 * view + verdict(view))
         for view in (0, 1)
     )
-    scored = unlabelled.withColumn("chances", map_slices(chances, "array<double>", F.col("example")))
+    both = map_slices(chances, "array<double>", F.col("example"))
+    scored = unlabelled.withColumn("chances", both)
     return scored.select("example", F.explode(F.array(*offers)).alias("label"))
 
 
@@ -241,12 +245,11 @@ def _fit(
 def _fit_view(
     truth: _Examples, pseudo_features: np.ndarray, pseudo_labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A view's calibrated model of raw features, and its out-of-fold logits of the true examples."""
+    """A view's calibrated model of raw features, and its out-of-fold logits of ``truth``."""
     centre, spread = truth.features.mean(axis=0), truth.features.std(axis=0) + 0.02
     features = (np.vstack([truth.features, pseudo_features]) - centre) / spread
     labels = np.append(truth.labels, pseudo_labels)
-    rank_in_class = np.where(truth.labels == 1, np.cumsum(truth.labels), np.cumsum(1 - truth.labels))
-    folds = np.append(rank_in_class % _FOLDS, np.full(len(pseudo_labels), -1))
+    folds = np.append(rank_in_class(truth.labels) % _FOLDS, np.full(len(pseudo_labels), -1))
     weights = np.where(folds < 0, _PSEUDO_LABEL_WEIGHT, 1.0)
 
     whole = fit_logistic(features, labels, weights, _PENALTY)

@@ -35,7 +35,10 @@ _SUFFIXES = "array<struct<head:long,position:int,before:binary,after:binary>>"
 _MATCHES = (
     "doc struct<id:long,variant:long>, start int, end int, is_later boolean, head long, print long"
 )
-_CUT = "n_repeated_words long, n_removed_words long, removed array<struct<start:int,end:int>>, text string"
+_CUT = (
+    "n_repeated_words long, n_removed_words long, removed array<struct<start:int,end:int>>, "
+    "text string"
+)
 
 
 class _Shape(NamedTuple):
@@ -122,7 +125,9 @@ def _lone_minimisers(texts: DataFrame, shape: _Shape) -> DataFrame:
     fields = ("id", "variant", "n_heads", "ordinal")
     return (
         every.select(
-            "doc.*", F.size("heads").alias("n_heads"), F.posexplode_outer("heads").alias("ordinal", "head")
+            "doc.*",
+            F.size("heads").alias("n_heads"),
+            F.posexplode_outer("heads").alias("ordinal", "head"),
         )
         .groupBy("head")
         .agg(F.count("ordinal").alias("n_places"), *(F.max(name).alias(name) for name in fields))
@@ -138,7 +143,7 @@ def _lone_minimisers(texts: DataFrame, shape: _Shape) -> DataFrame:
 
 
 def _suffixes(texts: DataFrame, lone_minimisers: DataFrame, shape: _Shape) -> DataFrame:
-    """The suffixes with a shared head, and the words ``after`` and, nearest first, ``before`` it."""
+    """The suffixes with a shared head, and the words ``after`` and, nearest first, ``before``."""
 
     def shared_suffixes(content: bytes, lone: list[int] | None) -> list[tuple]:
         hashes = word_hashes(content)
@@ -183,7 +188,8 @@ def _block_matches(block: pa.RecordBatch, shape: _Shape) -> Iterator[pa.RecordBa
     )
     steps = np.arange(shape.reach + 1)
 
-    agree = (after[1:] == after[:-1]) & (steps[:-1] < np.minimum(n_after[1:], n_after[:-1])[:, None])
+    in_both = steps[:-1] < np.minimum(n_after[1:], n_after[:-1])[:, None]
+    agree = (after[1:] == after[:-1]) & in_both
     common = np.where(heads[1:] == heads[:-1], np.minimum.accumulate(agree, axis=1).sum(axis=1), -1)
     # Suffixes that match for so many words to the right are adjacent, and get the same number.
     intervals = np.cumsum(np.append(-1, common)[:, None] < steps, axis=0)

@@ -24,10 +24,11 @@ from gridmarket.llm.learning import (
     binary_labels,
     fit_calibration,
     linear,
+    rank_in_class,
     sigmoid,
 )
-from gridmarket.llm.skew import sized
 from gridmarket.llm.words import SPACE, letters, scramble
+from gridmarket.session import stage
 
 WINDOW_WORDS = 64
 STRIDE_WORDS = 48
@@ -82,7 +83,8 @@ class Windows:
             *(tail >> np.uint64(64 - 8 * n) for n in TRAILING),
         ]
         salts = scramble(np.arange(1, len(keys) + 1, dtype=np.uint64))
-        hashed = [scramble(key + salt) >> np.uint64(64 - BUCKET_BITS) for key, salt in zip(keys, salts)]
+        shift = np.uint64(64 - BUCKET_BITS)
+        hashed = [scramble(key + salt) >> shift for key, salt in zip(keys, salts)]
         return np.array(hashed).view(np.int64)
 
     def batch(self, chosen: slice) -> tuple[np.ndarray, np.ndarray]:
@@ -153,12 +155,14 @@ def fit_toxicity_model(
     Labels other than 0 and 1 teach nothing, and a document with both counts as toxic. Unless both
     kinds occur, nothing is learned and every text gets the smoothed share of toxic labels.
     """
-    known = sized(binary_labels(labels, "toxic", on_conflict=1))
-    labelled = docs.select("doc_id", utf8("text").alias("example")).join(known, "doc_id")
-    sample = balanced_sample(labelled.drop("doc_id"), max_rows, max_bytes)
-    return train(
-        sample["example"].to_pylist(), sample["label"].to_numpy(), sample["weight"].to_numpy(), steps
-    )
+    known = binary_labels(labels, "toxic", on_conflict=1).join(docs, "doc_id", "left_semi")
+    # Ids are drawn first, so that a bounded broadcast fetches the texts and none is shuffled.
+    ids = balanced_sample(stage(known.withColumn("example", utf8("doc_id"))), max_rows)
+    drawn = docs.sparkSession.createDataFrame(ids).selectExpr("doc_id", "label", "weight AS n_ids")
+    texts = docs.select("doc_id", utf8("text").alias("example")).join(F.broadcast(drawn), "doc_id")
+    sample = balanced_sample(stage(texts.drop("doc_id")), max_rows, max_bytes)
+    marks, weights = sample["label"].to_numpy(), np.multiply(sample["weight"], sample["n_ids"])
+    return train(sample["example"].to_pylist(), marks, weights, steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -185,8 +189,7 @@ def train(
     )
     if len(set(labels)) < 2:
         return model
-    rank_in_class = np.where(labels == 1, np.cumsum(labels), np.cumsum(1 - labels))
-    unseen = rank_in_class % _HELD_BACK == 0
+    unseen = rank_in_class(labels) % _HELD_BACK == 0
     _seed_embeddings(model, texts[~unseen], labels[~unseen])
     _descend(model, texts[~unseen], labels[~unseen], steps, random)
     if len(set(labels[unseen])) < 2:
