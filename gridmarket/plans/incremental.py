@@ -18,19 +18,19 @@ from gridmarket.sources.cleaning import clean_index_revenue
 from gridmarket.sources.table import Batch, Table, partition_days_for
 from gridmarket.sources.warehouse import Source, open_source
 
+# Batches taken from the settlement table are numbered by their last arrival, in microseconds.
+_SETTLEMENT_TABLE = "settlement table"
 
-def arrival_batches(
-    rows: DataFrame, cutoffs: Sequence[DateLike]
-) -> Iterator[tuple[Batch, DataFrame]]:
-    """Split rows by ``ingested_at`` at the UTC midnights of ``cutoffs``, naming each part."""
+
+def arrival_batches(rows: DataFrame, cutoffs: Sequence[DateLike]) -> Iterator[DataFrame]:
+    """Split rows by ``ingested_at`` at the UTC midnights of ``cutoffs``."""
     days = sorted(set(map(as_date, cutoffs)))
     midnight = {
         day: clock.instant_literal(datetime.combine(day, time.min, timezone.utc)) for day in days
     }
     for first, final in pairwise([None, *days, None]):
         part = rows.where(F.col("ingested_at") >= midnight[first]) if first else rows
-        part = part.where(F.col("ingested_at") < midnight[final]) if final else part
-        yield Batch(f"arrivals {first or ''}..{final or ''}"), part
+        yield part.where(F.col("ingested_at") < midnight[final]) if final else part
 
 
 def current_prices_table(spark: SparkSession, target: str, partition_days: int = 1) -> Table:
@@ -69,7 +69,7 @@ def price_corrections_upsert(
     history = open_source(spark, source).raw("energy_prices")
     target = output_folder(spark, target, "current_prices")
     table = current_prices_table(spark, target, partition_days_for(history))
-    for _, deliveries in arrival_batches(history, cutoffs):
+    for deliveries in arrival_batches(history, cutoffs):
         upsert_prices(table, deliveries)
     return table.read().drop(table.partition)
 
@@ -83,26 +83,30 @@ def add_to_index(table: Table, earned: DataFrame, capacity: DataFrame, batch: Ba
 
     The other columns of ``earned``, which include ``local_date``, are the index's key.
     """
-    key = earned.drop("n_rows", "revenue").columns
+    changes = earned.withColumn("revenue_per_mw", F.lit(None).cast("double"))
+    table.merge(changes, lambda rows: _summed(rows, capacity), batch)
+
 
-    def restate(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*key).agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("revenue").alias("revenue_per_mw"),
-        )
-        return per_capacity(sums, capacity, ["revenue_per_mw"])
+def _summed(earned: DataFrame, capacity: DataFrame) -> DataFrame:
+    key = earned.drop("n_rows", "revenue", "revenue_per_mw").columns
+    sums = earned.groupBy(*key).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("revenue").alias("revenue_per_mw"),
+    )
+    return per_capacity(sums, capacity, ["revenue_per_mw"])
 
-    table.merge(earned.withColumn("revenue_per_mw", F.lit(None).cast("double")), restate, batch)
+
+def _earned(settlements: DataFrame) -> DataFrame:
+    earned = service_revenue(clean_index_revenue(settlements))
+    return earned.withColumn("local_date", clock.local_date("ts_utc")).drop("ts_utc")
 
 
 def add_settlements(
     table: Table, settlements: DataFrame, capacity: DataFrame, batch: Batch
 ) -> None:
     """Add one batch of raw revenue rows to the daily index. A batch counts only once."""
-    earned = service_revenue(clean_index_revenue(settlements))
-    daily = earned.withColumn("local_date", clock.local_date("ts_utc")).drop("ts_utc")
-    add_to_index(table, daily, capacity, batch)
+    add_to_index(table, _earned(settlements), capacity, batch)
 
 
 def revenue_index_incremental(
@@ -111,14 +115,37 @@ def revenue_index_incremental(
     target: str | None = None,
     cutoffs: Sequence[DateLike] = ("2024-04-01", "2025-05-01"),
 ) -> DataFrame:
-    """Load the settlement history into the stored daily index, in batches by arrival time.
+    """Bring the stored daily index up to date with the settlement table, in batches by arrival.
 
-    The ``cutoffs`` name the batches, so restart a stopped load with the same ones. Rows that
-    arrive after the load go through ``add_settlements`` as a new batch.
+    Each commit records the last ``ingested_at`` that it took in, and only later rows are added, so
+    the job can be run again at any time and with any ``cutoffs``. Should rows turn up with an
+    earlier arrival time, their days are computed anew.
     """
     data = open_source(spark, source)
     table = daily_index_table(spark, output_folder(spark, target, "daily_index"))
-    capacity = data.cleaned("index_capacity")
-    for batch, settlements in arrival_batches(data.raw("index_revenue"), cutoffs):
-        add_settlements(table, settlements, capacity, batch)
+    settlements, capacity = data.raw("index_revenue"), data.cleaned("index_capacity")
+    if (taken_in := table.last_applied(_SETTLEMENT_TABLE)) is not None:
+        is_new = F.col("ingested_at") > F.timestamp_micros(F.lit(taken_in))
+        _restate_miscounted_days(table, settlements.where(~is_new), capacity)
+        settlements = settlements.where(is_new)
+    for arrivals in arrival_batches(settlements, cutoffs):
+        (last,) = arrivals.agg(F.unix_micros(F.max("ingested_at"))).first()
+        if last is not None:
+            arrivals = arrivals.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(last)))
+            add_settlements(table, arrivals, capacity, Batch(_SETTLEMENT_TABLE, last))
+    if not table.exists():
+        add_settlements(table, settlements.limit(0), capacity, Batch("empty table"))
     return table.read().select("local_date", "service", "n_rows", "revenue", "revenue_per_mw")
+
+
+def _restate_miscounted_days(table: Table, taken_in: DataFrame, capacity: DataFrame) -> None:
+    """Recompute the days on which the index counts other than the rows of ``taken_in``."""
+    day = clock.local_date("timestamp")
+    owed = taken_in.select(day.alias("local_date"), F.lit(-1).alias("n_rows"))
+    balances = (
+        owed.unionByName(table.read().select("local_date", "n_rows"))
+        .groupBy("local_date")
+        .agg(F.sum("n_rows").alias("balance"))
+    )
+    if days := table.partitions_of(balances.where(F.col("balance") != 0)):
+        table.replace_partitions(_summed(_earned(taken_in.where(day.isin(days))), capacity), days)

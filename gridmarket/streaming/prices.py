@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,8 +134,8 @@ class NegativeEpisodes(LiveView):
 
     Each negative interval is a five-minute episode that is fused with the stored ones it
     touches, so a late row can join two episodes. A second table remembers the intervals already
-    counted. Episodes are stored by when they end, because a batch cannot affect those that
-    ended before its first interval.
+    counted. Episodes are stored by when they end, and a batch rewrites only the partitions that
+    hold, or come to hold, an episode that one of its intervals could touch.
     """
 
     def __init__(self, spark: SparkSession, target: str, partition_days: int = 1) -> None:
@@ -150,8 +150,7 @@ class NegativeEpisodes(LiveView):
     def apply(self, prices: DataFrame, batch: Batch) -> None:
         interval = ["node", "ts_utc", "stretch"]
         prices = self._counted.with_partition(prices)
-        touched = self._counted.partitions_of(prices)
-        counted = self._counted.read(touched) if self._counted.exists() else prices.limit(0)
+        counted = self._counted.read_alongside(prices)
         arrived = checkpoint(
             stack([prices, counted.withColumn("counted", F.lit(True))])
             .groupBy(*interval)
@@ -160,25 +159,53 @@ class NegativeEpisodes(LiveView):
         )
         # Episodes go first: after a stop between the two writes, the intervals still look new.
         if not self.table.has_applied(batch):
-            self._extend_episodes(arrived, touched, batch)
+            self._extend_episodes(arrived, batch)
         self._counted.append(arrived.where("is_new").select(*interval), batch)
 
-    def _extend_episodes(self, arrived: DataFrame, touched: list[date], batch: Batch) -> None:
-        pieces = arrived.select(
+    def _extend_episodes(self, arrived: DataFrame, batch: Batch) -> None:
+        intervals = arrived.select(
             "node",
+            "stretch",
             F.col("ts_utc").alias("episode_start"),
             clock.plus_minutes("ts_utc", REAL_TIME.minutes).alias("episode_end"),
             F.col("is_new").cast("long").alias("n_intervals"),
             "min_lmp",
         )
-        affected = [day for day in self.table.partitions() if touched and day >= min(touched)]
+        # Fusing each stretch first leaves the pass along a whole node a few rows per stretch.
+        pieces = self._fuse(intervals, ["node", "stretch"])
+        affected = self._partitions_touched_by(intervals) if self.table.exists() else []
         if affected:
-            pieces = pieces.unionByName(self.table.read(affected).drop("stretch"))
-        totals = F.sum("n_intervals").alias("n_intervals"), F.min("min_lmp").alias("min_lmp")
-        episodes = merge_spans(pieces, ["node"], "episode_start", "episode_end", *totals)
-        episodes = self.table.with_partition(episodes, "episode_end")
+            pieces = pieces.unionByName(self.table.read(affected))
+        episodes = self.table.with_partition(self._fuse(pieces, ["node"]), "episode_end")
         self.table.replace_partitions(episodes, affected, batch=batch)
 
+    @staticmethod
+    def _fuse(pieces: DataFrame, keys: list[str]) -> DataFrame:
+        totals = F.sum("n_intervals").alias("n_intervals"), F.min("min_lmp").alias("min_lmp")
+        return merge_spans(pieces, keys, "episode_start", "episode_end", *totals)
+
+    def _partitions_touched_by(self, intervals: DataFrame) -> list[date]:
+        """The intervals' own partitions, and those of longer episodes that reach back into them.
+
+        Such episodes start before their partition does, which Parquet's statistics reveal.
+        """
+        ends = self.table.with_partition(intervals, "episode_end")
+        reached = checkpoint(intervals.unionByName(ends).select("node", "stretch").distinct())
+        own = self.table.partitions_of(reached)
+        later = [day for day in set(self.table.partitions()) - set(own) if own and day > min(own)]
+        if not later:
+            return own
+        until = max(day for day in own if day < max(later)) + timedelta(self.table.partition_days)
+        midnight = clock.instant_literal(datetime.combine(until, time.min, timezone.utc))
+        long = self.table.read(later).where(F.col("episode_start") < midnight)
+        touched = (
+            self.table.with_partition(long.withColumnRenamed("stretch", "home"), "episode_start")
+            .where(F.col("stretch") < F.col("home"))
+            .select("node", "home", F.explode(F.sequence("stretch", "home")).alias("stretch"))
+            .join(reached, ["node", "stretch"], "left_semi")
+        )
+        return own + self.table.partitions_of(touched.select(F.col("home").alias("stretch")))
+
     def read(self) -> DataFrame:
         return self.table.read().drop("stretch")
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmarket.operators.frames import stack
 from gridmarket.sources.filesystem import FileSystem
 from gridmarket.sources.schemas import TableSchema
 from gridmarket.sources.table import Batch, Table, partition_days_for
@@ -37,24 +40,23 @@ class LiveView(ABC):
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: TableSchema, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: TableSchema,
+    files_per_batch: int | None = None,
+    leave_out: Collection[str] = (),
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream with the declared schema."""
-    reader = spark.readStream.schema(", ".join(f"`{n}` {k}" for n, k in schema.columns.items()))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return schema.conform(reader.parquet(path))
+    """The Parquet files that appear in a folder, as a stream with the declared schema.
 
-
-def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that land in a folder, as a stream of ``file_name`` and ``content``.
-
-    Spark's file streams pass over names that start with '_' or '.'. If such files can arrive,
-    collect the folder into a table of files with ``scan_folder`` and stream that instead.
+    ``leave_out`` names files, as ``DataFrame.inputFiles`` does, that are not to be read.
     """
-    layout = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.load(path, "binaryFile", layout, maxFilesPerTrigger=files_per_batch)
-    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
+    reader = spark.readStream.schema(schema.ddl)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    rows = reader.parquet(path)
+    for file in leave_out:
+        rows = rows.where(~F.col("_metadata.file_path").endswith(urlparse(file).path))
+    return schema.conform(rows)
 
 
 class Replay(NamedTuple):
@@ -74,22 +76,31 @@ def replay(
 ) -> Replay:
     """Stream a table of the ``source`` folder in about ``batches`` micro-batches.
 
-    A table that is a folder of enough files is streamed where it lies, and a later run picks up
-    files added since. Spark cannot stream part of a file, so any other table is first cut into
-    stretches of the ``arrival`` column under ``target``, once.
+    A folder is streamed where it lies, so every run picks up the files added since the last. Spark
+    cannot stream part of a file, so if the first run finds fewer files than ``batches``, it cuts
+    just these into stretches of the ``arrival`` column under ``target`` and records their names.
     """
     rows = FolderWarehouse(spark, str(source)).table(schema)
     location = f"{source}/{schema.name}.parquet"
-    n_files = len(rows.inputFiles()) if FileSystem(spark, location).is_folder(location) else 0
-    copy = Table(spark, f"{target}/replay/{schema.name}")
-    if n_files < batches and not copy.exists():
-        copy.replace(
-            rows.repartitionByRange(batches * max(rows.rdd.getNumPartitions(), 1), arrival)
-        )
-    if copy.exists():
-        (location,), n_files = copy.folders(), len(copy.read().inputFiles())
-    feed = read_stream(spark, location, schema, math.ceil(n_files / batches))
-    return Replay(feed, partition_days_for(rows))
+    store, files = FileSystem(spark, location), rows.inputFiles()
+    is_folder = store.is_folder(location)
+    cut = Table(spark, f"{target}/replay/{schema.name}")
+    if not cut.exists() and is_folder and len(files) >= batches:
+        cut.replace(rows.limit(0))
+    elif not cut.exists():
+        stretches = rows.repartitionByRange(batches * max(rows.rdd.getNumPartitions(), 1), arrival)
+        cut.replace(stretches, properties={file: store.status(unquote(file)) for file in files})
+
+    feeds, taken = [], cut.properties()
+    for file, status in taken.items():
+        if store.exists(unquote(file)) and list(store.status(unquote(file))) != status:
+            raise ValueError(f"{file} changed after it was streamed; deliver new rows as new files")
+    if taken:
+        n_files = math.ceil(len(cut.read().inputFiles()) / batches)
+        feeds.append(read_stream(spark, cut.folders()[0], schema, n_files))
+    if is_folder:
+        feeds.append(read_stream(spark, location, schema, math.ceil(len(files) / batches), taken))
+    return Replay(stack(feeds), partition_days_for(rows))
 
 
 def start(view: LiveView, *feeds: DataFrame, **trigger: object) -> StreamingQuery:

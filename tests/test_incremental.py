@@ -1,5 +1,7 @@
 from datetime import date
 
+import pytest
+
 from gridmarket.plans import incremental
 from gridmarket.plans.quality import price_quality_quarantine
 from gridmarket.sources.cleaning import clean_index_capacity
@@ -11,7 +13,7 @@ from tests.rows import award, capacity, column, instant, price, raw_frame, recor
 
 def test_price_batches_may_come_twice_and_in_any_order(spark, messy, target):
     raw = open_source(spark, messy).raw("energy_prices")
-    parts = [part for _, part in incremental.arrival_batches(raw, ["2024-05-01", "2025-03-01"])]
+    parts = list(incremental.arrival_batches(raw, ["2024-05-01", "2025-03-01"]))
     table = incremental.current_prices_table(spark, target)
     for n in (2, 0, 1, 0):
         incremental.upsert_prices(table, parts[n])
@@ -49,6 +51,20 @@ def test_late_settlements_restate_only_their_days_and_count_once(spark, target):
     assert table.read([date(2024, 1, 2)]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("arrival", ["2025-06-20", "2025-06-02", "2024-01-01"])
+def test_reruns_take_in_late_rows_once_whatever_the_cutoffs(spark, market, target, arrival):
+    def load(rows, *cutoffs):
+        source = market(index_revenue=rows, index_capacity=[capacity("2025-06-02", 5)])
+        index = incremental.revenue_index_incremental(spark, source, target, cutoffs)
+        return records(index, "n_rows", "revenue", "revenue_per_mw")
+
+    first = award("2025-06-02", "ifm ru", revenue=10)
+    late = award("2025-06-02", "ifm ru", revenue=5, ingested_at=instant(arrival))
+    assert load([first], "2025-05-01") == [(1, 10, 2)]
+    assert load([first, late], "2025-05-01") == [(2, 15, 3)]
+    assert load([first, late], "2025-05-01", "2025-06-10") == [(2, 15, 3)]
+
+
 def test_every_price_row_is_either_passed_or_quarantined_whole(spark, messy, target):
     returned = price_quality_quarantine(spark, messy, target)
     raw = open_source(spark, messy).raw("energy_prices")

@@ -1,6 +1,7 @@
 """Live views give the batch result whatever the arrival order, and across stops."""
 
 import itertools
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from gridmarket.equivalent_sql import equivalent_sql
 from gridmarket.sources import schemas
 from gridmarket.sources.filesystem import FileSystem
+from gridmarket.sources.table import Batch
 from gridmarket.streaming import demand, prices, renewables, revenue
-from gridmarket.streaming.runner import drain, read_stream, start, watch_folder
+from gridmarket.streaming.runner import drain, read_stream, replay, start
 from tests.compare import assert_same_rows, run_sql
 from tests.landed_files import odd_files
-from tests.rows import column, instant, price, raw_table, records
+from tests.rows import column, instant, price, raw_frame, raw_table, records, write_tables
 
 JOBS = (
     prices.stream_price_ingest,
@@ -50,7 +52,7 @@ def run_with_a_stop_after_every_commit(monkeypatch, job):
         for n_stops in itertools.count():
             try:
                 return job(), n_stops
-            except StreamingQueryException as error:
+            except (InterruptedError, StreamingQueryException) as error:
                 assert "stopped by the test" in str(error) and n_stops < 10
 
 
@@ -76,11 +78,14 @@ def test_a_running_query_picks_up_files_as_they_land(spark, tmp_path, target):
     landing = tmp_path / "landing"
     landing.mkdir()
     view = renewables.DailyRenewables(spark, target)
-    query = start(view, watch_folder(spark, str(landing)), processingTime="100 milliseconds")
+    feed = read_stream(spark, str(landing), schemas.RENEWABLE_FILES)
+    query = start(view, feed, processingTime="100 milliseconds")
     try:
-        for name in ("cut_off.zip", "plain (1).csv"):
-            (tmp_path / name).write_bytes(odd_files()[name])
-            (landing / name).hardlink_to(tmp_path / name)
+        for n, name in enumerate(("cut_off.zip", "_hidden.txt")):
+            file = {"file_name": name, "content": odd_files()[name]}
+            files = raw_table("renewable_files", [file])
+            pq.write_table(files, tmp_path / f"{n}.parquet")
+            (landing / f"{n}.parquet").hardlink_to(tmp_path / f"{n}.parquet")
             query.processAllAvailable()
     finally:
         query.stop()
@@ -104,13 +109,38 @@ def test_a_late_file_joins_two_episodes_across_midnight(spark, tmp_path, target)
     ]
 
 
-def test_a_later_run_picks_up_only_the_files_added_since(spark, tmp_path, target):
+def test_a_late_price_rewrites_only_the_episodes_that_it_touches(spark, target):
+    view = prices.NegativeEpisodes(spark, target)
+
+    def deliver(number, *rows):
+        view.apply(view.prepare(raw_frame(spark, "energy_prices", rows)), Batch("test", number))
+
+    start = instant("2024-05-01T12:00Z")
+    two_days = (price(start + timedelta(minutes=5 * n), -1, run="RTM") for n in range(576))
+    deliver(0, *two_days, price("2024-06-01T12:00Z", -1, run="RTM"))
+    unrelated = view.table.read([date(2024, 6, 1)]).inputFiles()
+    deliver(1, price("2024-05-01T11:55Z", -7, run="RTM"), price("2024-07-01", -1, run="RTM"))
+    assert records(view.read(), "n_intervals", "min_lmp") == [(1, -1), (1, -1), (577, -7)]
+    assert view.table.read([date(2024, 6, 1)]).inputFiles() == unrelated
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_a_later_run_picks_up_only_the_files_added_since(spark, tmp_path, target, batches):
     (tmp_path / "energy_prices.parquet").mkdir()
-    for day in (2, 1):
-        delivery = raw_table("energy_prices", [price(f"2024-05-0{day}", day)])
-        pq.write_table(delivery, tmp_path / f"energy_prices.parquet/{day}.parquet")
-        board = prices.stream_latest_prices(spark, str(tmp_path), target, batches=1)
-    assert records(board, "lmp", "n_seen") == [(2, 2)]
+    for days in ([5], [1, 2, 3, 4], []):
+        for day in days:
+            delivery = raw_table("energy_prices", [price(f"2024-05-0{day}", day)])
+            pq.write_table(delivery, tmp_path / f"energy_prices.parquet/day {day}+é.parquet")
+        board = prices.stream_latest_prices(spark, str(tmp_path), target, batches)
+    assert records(board, "lmp", "n_seen") == [(5, 5)]
+
+
+def test_a_file_that_changed_after_it_was_streamed_is_refused(spark, tmp_path, target):
+    write_tables(tmp_path, energy_prices=[price("2024-05-01", 1)])
+    replay(spark, str(tmp_path), schemas.ENERGY_PRICES, "ingested_at", target)
+    write_tables(tmp_path, energy_prices=[price("2024-05-01", 1), price("2024-05-02", 2)])
+    with pytest.raises(ValueError, match="changed after it was streamed"):
+        replay(spark, str(tmp_path), schemas.ENERGY_PRICES, "ingested_at", target)
 
 
 def test_a_single_file_is_replayed_in_several_batches(spark, tiny, target):
