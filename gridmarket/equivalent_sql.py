@@ -14,5 +14,7 @@ from importlib import resources
 def equivalent_sql(job: Callable) -> str | None:
     """The statement for ``job``, or ``None`` if SQL cannot state its result."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

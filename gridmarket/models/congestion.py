@@ -15,11 +15,12 @@ from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.functions import clock
+from gridmarket.operators.frames import literal_rows
 from gridmarket.operators.joins import dimension_join, measure
 from gridmarket.operators.prices import interval_prices
 from gridmarket.operators.ranking import number_rows
@@ -28,8 +29,10 @@ from gridmarket.sources.table import Table
 from gridmarket.sources.warehouse import Source, open_source
 
 CELLS_PER_BLOCK = 2_000_000
+FIRST_ITERATIONS = 6
 EXPOSURES = "node string, pattern int, exposure double, pattern_share double, n_hours bigint"
 INTENSITIES = "ts_utc timestamp, pattern int, intensity double"
+FIT = "iterations int, rmse double, explained_share double"
 
 
 class CongestionPatterns(NamedTuple):
@@ -37,19 +40,25 @@ class CongestionPatterns(NamedTuple):
 
     exposures: DataFrame
     intensities: DataFrame
+    fit: DataFrame
 
 
 def congestion_patterns(
-    spark: SparkSession, source: Source, target: str | None = None, n_patterns: int = 5
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    n_patterns: int = 5,
+    market: str | None = "da",
 ) -> DataFrame:
-    """Each node's ``exposure`` to the main patterns in day-ahead congestion prices.
+    """Each node's ``exposure`` to the main patterns in one market's hourly congestion prices.
 
     Patterns are numbered from the strongest, and ``pattern_share`` is their part of the
     explained congestion. Exposure is in $/MWh when the pattern is at its root-mean-square
-    intensity; ``n_hours`` says how much evidence a node has. The tables ``exposures`` and
-    ``intensities``, which tells when each pattern binds, are saved under ``target``.
+    intensity; ``n_hours`` says how much evidence a node has. ``market=None`` averages both markets.
+    Saved under ``target`` are ``exposures``, ``intensities``, which tells when each pattern binds,
+    and ``fit``: the iterations run, the error left and the share of congestion explained.
     """
-    prices = open_source(spark, source).cleaned("energy_prices", "da")
+    prices = open_source(spark, source).cleaned("energy_prices", market)
     hourly = prices.withColumn("ts_utc", clock.utc_hour("ts_utc"))
     patterns = factorise(interval_prices(hourly, "congestion_price"), n_patterns)
     folder = output_folder(spark, target, "congestion")
@@ -58,14 +67,18 @@ def congestion_patterns(
     return Table(spark, f"{folder}/exposures").read()
 
 
-def factorise(cells: DataFrame, n_patterns: int, iterations: int = 12) -> CongestionPatterns:
-    """Factor a table with one ``congestion_price`` per ``node`` and hourly ``ts_utc``."""
+def factorise(cells: DataFrame, n_patterns: int, tolerance: float = 1e-3) -> CongestionPatterns:
+    """Factor a table with one ``congestion_price`` per ``node`` and hourly ``ts_utc``.
+
+    The iterations are doubled until that explains less than ``tolerance`` more of the mean square.
+    """
     spark, price = cells.sparkSession, F.col("congestion_price")
     cells, size = checkpoint_with_totals(
         cells.where(F.abs(price) < math.inf), n=F.count("*"), scale=F.sqrt(F.avg(price * price))
     )
     if not size["scale"]:
-        return CongestionPatterns(*(spark.createDataFrame([], s) for s in (EXPOSURES, INTENSITIES)))
+        layouts = EXPOSURES, INTENSITIES, FIT
+        return CongestionPatterns(*(spark.createDataFrame([], layout) for layout in layouts))
 
     counted = cells.groupBy("node").agg(F.count("*").alias("n_hours"))
     nodes = measure(number_rows(counted, [], ["node"], "id"))
@@ -74,8 +87,10 @@ def factorise(cells: DataFrame, n_patterns: int, iterations: int = 12) -> Conges
         (F.unix_seconds("ts_utc") / clock.SECONDS_PER_HOUR).cast("int").alias("item"),
         (price / size["scale"]).alias("rating"),
     )
-    estimator = ALS(rank=n_patterns, maxIter=iterations, regParam=0.005, seed=0)
-    model = estimator.setNumBlocks(max(4, math.ceil(size["n"] / CELLS_PER_BLOCK))).fit(ratings)
+    estimator = ALS(rank=n_patterns, regParam=0.005, seed=0)
+    estimator.setNumBlocks(max(4, math.ceil(size["n"] / CELLS_PER_BLOCK)))
+    model, iterations, unexplained = _fit_until_settled(estimator, ratings, tolerance)
+    fit = (iterations, size["scale"] * math.sqrt(unexplained), 1 - unexplained)
 
     to_intensity = _sparsest_basis(model.itemFactors, n_patterns)
     to_exposure = np.linalg.pinv(to_intensity).T * size["scale"]
@@ -97,9 +112,24 @@ def factorise(cells: DataFrame, n_patterns: int, iterations: int = 12) -> Conges
         patterns(model.itemFactors, to_intensity, "intensity").select(
             hour_start.alias("ts_utc"), "pattern", "intensity"
         ),
+        literal_rows(spark, [fit], FIT),
     )
 
 
+def _fit_until_settled(
+    estimator: ALS, ratings: DataFrame, tolerance: float
+) -> tuple[ALSModel, int, float]:
+    """The model, its iterations and its mean square error. MLlib cannot resume, hence doubling."""
+    iterations, before = FIRST_ITERATIONS, math.inf
+    while True:
+        model = estimator.setMaxIter(iterations).fit(ratings)
+        error = F.col("prediction") - F.col("rating")
+        (unexplained,) = model.transform(ratings).agg(F.avg(error * error)).first()
+        if not before - unexplained >= tolerance:
+            return model, iterations, unexplained
+        iterations, before = 2 * iterations, unexplained
+
+
 def _factor(position: int) -> Column:
     return F.col("features")[position].cast("double")
 

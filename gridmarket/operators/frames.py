@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+CROWDED_ROWS = 1_000_000
+_MAX_LISTED_KEYS = 1_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name. Repeats stay, and a column that a frame lacks is null there."""
@@ -33,6 +36,24 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return df.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
 
 
+def split_off_crowded(
+    df: DataFrame, key: str, max_rows: int = CROWDED_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose ``key`` has at most ``max_rows`` of them, and the others, if there are any.
+
+    This costs a scan of that one column, and spares ordinary keys the extra shuffles with which a
+    crowded one is spread out. With too many crowded keys to list, all rows count as crowded.
+    """
+    sizes = df.groupBy(key).count().where(F.col("count") > max_rows)
+    crowded = [row[0] for row in sizes.take(_MAX_LISTED_KEYS + 1)]
+    if not crowded:
+        return df, None
+    if len(crowded) > _MAX_LISTED_KEYS or None in crowded:
+        return df.limit(0), df
+    is_crowded = F.col(key).isin(crowded)
+    return df.where(~is_crowded | F.isnull(key)), df.where(is_crowded)
+
+
 def count_copies(df: DataFrame, arrival: str) -> DataFrame:
     """Collapse rows that differ only in ``arrival`` into ``copies`` and ``first_<arrival>``."""
     content = [name for name in df.columns if name != arrival]

@@ -1,122 +1,142 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Nearest neighbours from a forest of random-projection trees, without comparing all pairs.
 
-Points are assigned to the nearest of a few pivots and packed into blocks of bounded size. Its
-own block gives a point an upper bound on the distance to its k-th neighbour, and the point then
-visits only the blocks that could hold something closer. See Lu et al., "Efficient Processing of
-k Nearest Neighbor Joins using MapReduce" (2012).
+Each tree halves the points again and again, at the median along the line between two of them, and
+only the points of one leaf are compared (Dasgupta and Freund, 2008). Work per tree is linear, and
+the number of trees grows with less than the square root of the number of points. The upper levels
+are fitted to a sample and deal the points over tasks; the tasks grow the rest.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmarket.operators.joins import fact_join
 from gridmarket.operators.ranking import top_n
-from gridmarket.session import checkpoint, checkpoint_with_totals
+from gridmarket.session import checkpoint_with_totals
 
-MAX_PIVOTS = 4_096
-BLOCK_SIZE = 1_024
+LEAF_SIZE = 1_024
+LEAVES_PER_TASK = 32
+MAX_SAMPLE = 65_536
+
+# Trees for two leaves, and their growth with the leaves. On 24 dimensions of pure noise, the
+# hardest case, that leaves under 5 percent of the neighbours more than a tenth too far away.
+_TREES, _TREE_GROWTH = 3, 0.3
+_SAMPLE_PER_BRANCH = 64
+
+
+class _Split(NamedTuple):
+    """A plane, and the further splits on its two sides."""
+
+    direction: np.ndarray
+    level: float
+    sides: tuple[_Split | None, _Split | None]
+
+
+def n_trees(n_points: int, leaf_size: int = LEAF_SIZE) -> int:
+    """A point is compared with at most ``leaf_size`` others in each of so many trees."""
+    return math.ceil(_TREES * (n_points / leaf_size) ** _TREE_GROWTH) if n_points > leaf_size else 1
 
 
 def nearest_neighbours(
-    points: DataFrame, key: str, vector: str, k: int, block_size: int = BLOCK_SIZE
+    points: DataFrame, key: str, vector: str, k: int, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
-    """For each point, its ``k`` closest others as ``neighbour_rank``, ``neighbour``, ``distance``.
+    """For each point, ``k`` close others as ``neighbour_rank``, ``neighbour`` and ``distance``.
 
-    ``key`` is a unique string and ``vector`` an array of doubles. Distance is Euclidean.
+    ``key`` is a unique string and ``vector`` an array of doubles. Distances are Euclidean and
+    true. The neighbours are exactly the closest for up to ``leaf_size`` points.
     """
-    named = points.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
+    leaf_size = max(leaf_size, 2 * k + 2)
+    # A last, tiny coordinate lets the trees split even a crowd of identical points.
+    jitter = F.xxhash64(key) / 2.0**83
+    named = points.select(F.col(key).alias("id"), F.array_append(vector, jitter).alias("vector"))
     named, size = checkpoint_with_totals(named, n=F.count("*"))
-    n_pivots = min(MAX_PIVOTS, max(math.ceil(size["n"] ** (1 / 3)), 2 * size["n"] // block_size))
-    sample = named.select("vector").distinct().orderBy(F.xxhash64("vector")).take(n_pivots)
-    pivots = np.array([row.vector for row in sample])
-
-    @F.pandas_udf("cell int, reach double")
-    def nearest_pivot(vectors: pd.Series) -> pd.DataFrame:
-        distances = _distances(np.stack(vectors), pivots)
-        return pd.DataFrame({"cell": distances.argmin(axis=1), "reach": distances.min(axis=1)})
-
-    placed = checkpoint(named.withColumn("at", nearest_pivot("vector")).select("*", "at.*"))
-    radii, n_parts = np.zeros(len(pivots)), np.zeros(len(pivots), dtype=int)
-    for cell, radius, n in placed.groupBy("cell").agg(F.max("reach"), F.count("*")).collect():
-        radii[cell], n_parts[cell] = radius, math.ceil(n / block_size)
-
-    parts_of_cell = F.get(F.lit(n_parts.tolist()).cast("array<int>"), "cell")
-    blocks = placed.groupBy("cell", F.pmod(F.hash("id"), parts_of_cell).alias("part")).agg(
-        F.collect_list(F.struct("id", "vector")).alias("points")
-    )
+    depth = math.ceil(math.log2(max(1, size["n"] / (leaf_size * LEAVES_PER_TASK))))
+    n_drawn = min(MAX_SAMPLE, _SAMPLE_PER_BRANCH << depth) if depth else 0
+    sample = np.array([row.vector for row in named.orderBy(F.hash("id"), "id").take(n_drawn)])
+    trees = range(n_trees(size["n"], leaf_size))
+    crowns = [_fit(sample, depth, np.random.default_rng(tree)) for tree in trees]
 
-    def plan_visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for cell, part, members in zip(*batch.columns):
-                home, members = (cell.as_py(), part.as_py()), members.values
-                worthwhile = _worthwhile_cells(_matrix(members), home[0], pivots, radii, k)
-                visits = {
-                    (int(target), piece): members.filter(worthwhile[:, target])
-                    for target in np.flatnonzero(worthwhile.any(axis=0))
-                    for piece in range(n_parts[target])
-                }
-                for (target, piece), visitors in {**visits, home: members}.items():
-                    packed = pa.ListArray.from_arrays([0, len(visitors)], visitors)
-                    yield pa.record_batch([[target], [piece], packed], schema=batch.schema)
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for visitors, members in zip(batch["visitors"], batch["points"]):
-                visitors, members = visitors.values, members.values
-                # One more than needed, because a point finds itself in its own block.
-                nearest, distances = _closest(_matrix(visitors), _matrix(members), k + 1)
-                seekers = np.repeat(np.arange(len(nearest)), nearest.shape[1])
-                yield pa.record_batch(
-                    {
-                        key: visitors.field("id").take(seekers),
-                        "neighbour": members.field("id").take(nearest.ravel()),
-                        "distance": distances.ravel(),
-                    }
-                )
-
-    visits = blocks.mapInArrow(plan_visits, blocks.schema).toDF("cell", "part", "visitors")
+            for tree, crown in enumerate(crowns):
+                branches = tree << depth | _branches(_matrix(batch["vector"]), crown)
+                yield batch.append_column("branch", pa.array(branches))
+
+    def search(branch: pa.Table) -> pa.Table:
+        branch = branch.sort_by("id")
+        ids, vectors = branch["id"], _matrix(branch["vector"].combine_chunks())
+        random = np.random.default_rng(branch["branch"][0].as_py())
+        found = []
+        for leaf in _leaves(vectors, np.arange(len(ids)), leaf_size, random):
+            # One more than needed, because a point finds itself.
+            nearest, distances = _closest(vectors[leaf, :-1], k + 1)
+            found.append((leaf.repeat(nearest.shape[1]), leaf[nearest].ravel(), distances.ravel()))
+        seekers, others, distances = map(np.concatenate, zip(*found))
+        columns = [ids.take(seekers), ids.take(others), distances]
+        return pa.table(columns, [key, "neighbour", "distance"])
+
     candidates = (
-        fact_join(visits, blocks, ["cell", "part"])
-        .mapInArrow(search, f"{key} string, neighbour string, distance double")
+        named.mapInArrow(deal, "id string, vector array<double>, branch long")
+        .groupBy("branch")
+        .applyInArrow(search, f"{key} string, neighbour string, distance double")
         .where(F.col(key) != F.col("neighbour"))
+        .repartition(key)
+        .dropDuplicates([key, "neighbour"])
     )
     ranked = top_n(candidates, [key], ["distance", "neighbour"], k, "neighbour_rank")
     return ranked.select(key, "neighbour_rank", "neighbour", "distance")
 
 
-def _matrix(points: pa.StructArray) -> np.ndarray:
-    return points.field("vector").flatten().to_numpy().reshape(len(points), -1)
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _direction(vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """From one random point towards another, and always along the jitter."""
+    one, other = vectors[random.choice(len(vectors), 2, replace=False), :-1]
+    line = one - other if (one != other).any() else random.normal(size=len(one))
+    return np.append(line / np.linalg.norm(line), 1)
+
+
+def _fit(sample: np.ndarray, depth: int, random: np.random.Generator) -> _Split | None:
+    if not depth or len(sample) < 2:
+        return None
+    direction = _direction(sample, random)
+    heights = sample @ direction
+    level = np.median(heights)
+    sides = (sample[heights <= level], sample[heights > level])
+    return _Split(direction, level, tuple(_fit(side, depth - 1, random) for side in sides))
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    left, right = left - right[0], right - right[0]
-    squares = (left**2).sum(axis=1)[:, None] + (right**2).sum(axis=1) - 2 * left @ right.T
-    return np.sqrt(np.maximum(squares, 0))
+def _branches(vectors: np.ndarray, split: _Split | None) -> np.ndarray:
+    """The sides that each vector takes, as the bits of a number."""
+    branches = np.zeros(len(vectors), np.int64)
+    if split and len(vectors):
+        is_above = vectors @ split.direction > split.level
+        for side, further in enumerate(split.sides):
+            branches[is_above == side] = side + 2 * _branches(vectors[is_above == side], further)
+    return branches
 
 
-def _closest(seekers: np.ndarray, members: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each seeker's ``n`` closest members, with distances recomputed free of cancellation."""
-    n = min(n, len(members))
-    nearest = np.argpartition(_distances(seekers, members), n - 1, axis=1)[:, :n]
-    return nearest, np.linalg.norm(members[nearest] - seekers[:, None], axis=2)
+def _leaves(
+    vectors: np.ndarray, rows: np.ndarray, leaf_size: int, random: np.random.Generator
+) -> Iterator[np.ndarray]:
+    if len(rows) <= leaf_size:
+        yield rows
+    else:
+        heights = vectors[rows] @ _direction(vectors[rows], random)
+        for half in np.array_split(rows[np.argsort(heights)], 2):
+            yield from _leaves(vectors, half, leaf_size, random)
 
 
-def _worthwhile_cells(
-    block: np.ndarray, home: int, pivots: np.ndarray, radii: np.ndarray, k: int
-) -> np.ndarray:
-    """For each point of a block and each cell, whether the cell could improve on the block."""
-    enough = len(block) > k
-    bound = _closest(block, block, k + 1)[1].max(axis=1, keepdims=True) if enough else np.inf
-    to_pivots = _distances(block, pivots)
-    between = np.linalg.norm(pivots - pivots[home], axis=1)
-    # A cell lies inside a ball around its pivot, and beyond the plane half-way to this pivot.
-    to_plane = (to_pivots**2 - to_pivots[:, [home]] ** 2) / (2 * np.where(between, between, np.inf))
-    return np.maximum(np.maximum(to_pivots - radii, to_plane), 0) < bound
+def _closest(leaf: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's ``n`` closest in the leaf, with distances recomputed free of cancellation."""
+    n, centred = min(n, len(leaf)), leaf - leaf[0]
+    nearest = np.argpartition((centred**2).sum(axis=1) - 2 * centred @ centred.T, n - 1)[:, :n]
+    return nearest, np.linalg.norm(leaf[nearest] - leaf[:, None], axis=2)

@@ -52,12 +52,24 @@ def flag_median(histogram: DataFrame, keys: Sequence[str], value: str, count: st
     """Add ``is_median`` to a table of distinct values and their counts.
 
     It marks the one or two values at the middle of each group, so the mean of the marked values
-    is the exact median. Unlike ``F.median`` this holds no group in memory.
+    is the exact median. The groups are cut into sorted slices as in ``number_rows``, so unlike
+    ``F.median`` this never gathers one in a single task. Keys must not be null.
     """
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    through = F.sum(count).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    size = F.sum(count).over(
-        ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sliced = checkpoint(
+        histogram.repartitionByRange(*keys, value).withColumn("_slice", F.spark_partition_id())
+    )
+    group = Window.partitionBy(*keys)
+    offsets = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.sum(count).alias("_size"))
+        .withColumn("_offset", F.sum("_size").over(group.orderBy("_slice")) - F.col("_size"))
+        .withColumn("_total", F.sum("_size").over(group))
+    )
+    within_slice = F.sum(count).over(Window.partitionBy(*keys, "_slice").orderBy(value))
+    through, total = F.col("_through") + F.col("_offset"), F.col("_total")
+    is_median = (2 * (through - F.col(count)) <= total) & (2 * through >= total)
+    return (
+        sliced.withColumn("_through", within_slice)
+        .join(offsets, [*keys, "_slice"])
+        .select(*histogram.columns, is_median.alias("is_median"))
     )
-    before = through - F.col(count)
-    return histogram.withColumn("is_median", (2 * before <= size) & (2 * through >= size))

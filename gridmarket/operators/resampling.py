@@ -11,10 +11,16 @@ from gridmarket.functions import clock
 from gridmarket.functions.numeric import or_zero
 from gridmarket.periods import DateRange
 
-# From finest to coarsest; each bin lies inside one bin of the next.
-FREQUENCIES = ("hour", "day", "month", "quarter", "year")
+# From finest to coarsest. A week runs from Monday to Sunday and may straddle coarser bins.
+FREQUENCIES = ("hour", "day", "week", "month", "quarter", "year")
 _MONTHS_PER_BIN = {"month": 1, "quarter": 3, "year": 12}
 
+# Day 0 of the epoch is a Thursday: three days after a Monday and three before a Sunday.
+_EPOCH_WEEKDAY = 3
+
+# The length of a stretch in ``interpolate_holes``, in multiples of the longest hole.
+_STRETCH_REACHES = 128
+
 
 def check_frequencies(freqs: Sequence[str]) -> None:
     if not freqs or any(freq not in FREQUENCIES for freq in freqs):
@@ -28,6 +34,8 @@ def bin_number(time: Column, freq: str) -> Column:
         return F.unix_date(day) * 24 + F.hour(time.cast("timestamp_ntz"))
     if freq == "day":
         return F.unix_date(day)
+    if freq == "week":
+        return F.floor((F.unix_date(day) + _EPOCH_WEEKDAY) / 7).cast("int")
     months = F.year(day) * 12 + F.month(day) - 1
     return F.floor(months / _MONTHS_PER_BIN[freq]).cast("int")
 
@@ -38,6 +46,8 @@ def bin_label(number: Column, freq: str) -> Column:
         return clock.reading_from_micros(number.cast("long") * clock.MICROS_PER_HOUR)
     if freq == "day":
         return F.date_from_unix_date(number).cast("timestamp_ntz")
+    if freq == "week":
+        return bin_label(number * 7 + 6 - _EPOCH_WEEKDAY, "day")
     last_month = (number + 1) * _MONTHS_PER_BIN[freq] - 1
     first_day = F.make_date(F.floor(last_month / 12), last_month % 12 + 1, F.lit(1))
     return F.last_day(first_day).cast("timestamp_ntz")
@@ -78,6 +88,38 @@ def fill_gaps(
     )
 
 
+def interpolate_holes(
+    series: DataFrame, keys: Sequence[str], value: str, step_minutes: Column, max_steps: int
+) -> DataFrame:
+    """Add a row, marked ``is_filled``, at every whole step inside the short holes of each series.
+
+    ``series`` has one row per ``keys`` and ``ts_utc``. A hole is short if the rows around it are at
+    most ``max_steps`` apart, and the new values lie on the line between them. A series is handled
+    in stretches, each of which also sees the first rows of the next.
+    """
+    step = step_minutes.cast("long") * clock.MICROS_PER_MINUTE
+    at, reach = F.unix_micros("ts_utc"), max_steps * step
+    home, before = (F.floor(micros / (reach * _STRETCH_REACHES)) for micros in (at, at - reach))
+    following = F.lead(F.struct(at.alias("at"), value)).over(
+        Window.partitionBy(*keys, "_stretch").orderBy("ts_utc")
+    )
+    gap, elapsed = F.col("_next.at") - at, F.col("_elapsed")
+    last_offset = F.when(gap <= reach, gap - 1).otherwise(0)
+    rise = (F.col(f"_next.{value}") - F.col(value)) * elapsed / gap
+    return (
+        series.withColumn("_stretch", F.explode(F.sequence(before, home)))
+        .withColumn("_next", following)
+        .where(F.col("_stretch") == home)
+        .withColumn("_elapsed", F.explode(F.sequence(F.lit(0), last_offset, step)))
+        .select(
+            *keys,
+            F.timestamp_micros(at + elapsed).alias("ts_utc"),
+            F.when(elapsed > 0, F.col(value) + rise).otherwise(F.col(value)).alias(value),
+            (elapsed > 0).alias("is_filled"),
+        )
+    )
+
+
 def resample(
     df: DataFrame,
     values: Sequence[str],
@@ -93,7 +135,8 @@ def resample(
     that the caller does not select are pruned from the plan.
     """
     check_frequencies(freqs)
-    finest, *coarser = sorted(set(freqs), key=FREQUENCIES.index)
+    freqs = sorted(set(freqs), key=FREQUENCIES.index)
+    finest = "day" if freqs[0] == "week" and len(freqs) > 1 else freqs[0]
     bins = (
         df.where(F.col(time).isNotNull())
         .groupBy(*keys, bin_number(F.col(time), finest).alias("bin_number"))
@@ -102,16 +145,16 @@ def resample(
     label = bin_label(F.col("bin_number"), finest)
     memberships = [
         F.struct(F.lit(freq).alias("freq"), bin_number(label, freq).alias("bin_number"))
-        for freq in (finest, *coarser)
+        for freq in freqs
     ]
     bins = bins.select(*bins.drop("bin_number").columns, F.inline(F.array(*memberships)))
-    if coarser:
+    if len(freqs) > 1:
         bins = bins.groupBy(*keys, "freq", "bin_number").agg(
             *(statistic for value in values for statistic in _combine(value))
         )
     labels = (
         F.when(F.col("freq") == freq, bin_label(F.col("bin_number"), freq))
-        for freq in (finest, *coarser)
+        for freq in freqs
     )
     return fill_gaps(bins, [*keys, "freq"], "bin_number").select(
         *keys,

@@ -22,7 +22,7 @@ from gridmarket.operators.ranking import number_rows
 from gridmarket.periods import Period
 from gridmarket.session import checkpoint
 
-# The most services that are fetched into a plan as constants.
+# The most services that the long index fetches into its plan as constants.
 MAX_LISTED_SERVICES = 1_000
 
 # Beyond that, times and services meet in a grid of join partitions with this many per side.
@@ -76,33 +76,27 @@ def service_worth(
     return per_capacity(dated, capacity, ["revenue"]).withColumnRenamed("revenue", "worth")
 
 
-def _list_services(earned: DataFrame, limit: int) -> list[str] | None:
-    """The services in use, in code-point order, or ``None`` if there are more than ``limit``."""
-    rows = earned.select("service").distinct().take(limit + 1)
-    return sorted(row.service for row in rows) if len(rows) <= limit else None
-
-
 def wide_index(
     revenue: DataFrame,
     capacity: DataFrame,
     norm: str = "mw",
     grouping: ServiceGrouping = BY_MARKET,
     on: str = "local_time",
+    services: Sequence[str] | None = None,
 ) -> DataFrame:
     """The index per 'local_time' or 'ts_utc', with one column per service group.
 
     A group without revenue is 0, and a day without capacity is null throughout. The group ``as``
     is a SQL keyword and so gets the column ``ancillary``; labels without a service part get
-    ``unlabelled``. Finer groupings have to run the query to find their columns.
+    ``unlabelled``. Unless ``services`` names the columns, finer groupings have to run the query to
+    find them.
     """
     check_norm(capacity, norm)
     time = clock.time_key(on)
-    earned, services = service_revenue(revenue, grouping), grouping.services
+    earned, services = service_revenue(revenue, grouping), services or grouping.services
     if services is None:
         earned = checkpoint(earned)
-        services = _list_services(earned, MAX_LISTED_SERVICES)
-    if services is None:
-        raise ValueError("too many services for one column each; use long_index instead")
+        services = sorted(row.service for row in earned.select("service").distinct().collect())
 
     # Services may differ only in case, which Spark cannot tell apart, so they are named last.
     sums = {
@@ -144,8 +138,8 @@ def long_index(
 def _every_cell(earned: DataFrame, max_listed: int) -> DataFrame:
     """Each ``local_time`` once for each ``service``: exactly the rows of the long index."""
     times, services = (earned.select(name).distinct() for name in ("local_time", "service"))
-    listed = _list_services(earned, max_listed)
-    if listed is not None:
+    listed = [row.service for row in services.take(max_listed + 1)]
+    if len(listed) <= max_listed:
         return times.withColumn("service", F.explode(F.lit(listed).cast("array<string>")))
     every_line = F.explode(F.sequence(F.lit(0), F.lit(GRID_SIDE - 1)))
     rows = times.withColumn("_row", F.pmod(F.hash("local_time"), GRID_SIDE))

@@ -8,6 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmarket.functions import clock
+from gridmarket.market import MARKET_ZONE, REAL_TIME
+
+# A day's 288 five-minute slots, as the bits of a few integers.
+_WORDS, _SLOTS_PER_WORD = 5, 60
+
+# A run goes on for as long as the number of set bits before an instant stays the same.
+_LONGEST_RUN = """
+aggregate(
+  transform(_instants, i -> struct({breaks} AS breaks, i.n_negative AS n, i.n_rows AS n_rows)),
+  struct(0 AS breaks, 0L AS run, 0L AS longest),
+  (s, i) -> struct(
+    i.breaks AS breaks,
+    IF(i.n = i.n_rows, IF(i.breaks = s.breaks, s.run, 0) + i.n, 0) AS run,
+    greatest(s.longest, IF(i.breaks = s.breaks, s.run, 0) + i.n) AS longest
+  )
+).longest
+"""
 
 
 def daily_negative_runs(prices: DataFrame, keys: Sequence[str], value: str = "lmp") -> DataFrame:
@@ -16,31 +33,63 @@ def daily_negative_runs(prices: DataFrame, keys: Sequence[str], value: str = "lm
     A run counts consecutive rows in order of wall-clock time, instant and price. Zero, a missing
     price and midnight break it; an interval without any row does not.
 
-    Deliveries of one instant are counted up first, which leaves the window one row per interval
-    of the day. Within an instant the negative prices sort first, so they extend the run that
-    is under way and any other price ends it after them.
+    Most rows only break runs. Those on the 5-minute grid become bits in a mask of their day before
+    the shuffle; just the other instants cross it, each counted up, and one fold over them finds the
+    runs. Within an instant the negative prices sort first, so they extend the run that is under
+    way and any other price ends it after them.
     """
-    day = [*keys, "local_date"]
-    instants = (
-        prices.groupBy(*keys, "ts_utc")
-        .agg(F.count("*").alias("n_rows"), F.count_if(F.col(value) < 0).alias("n_negative"))
-        .withColumn("local_date", clock.local_date("ts_utc"))
+    day, slot = [*keys, "local_date"], F.col("_slot")
+    is_negative = F.coalesce(F.col(value) < 0, F.lit(False))
+    is_bit = F.col("_on_grid") & ~is_negative
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot % _SLOTS_PER_WORD)
+    words = [f"_word{n}" for n in range(_WORDS)]
+    counted = (
+        _on_the_clock(prices)
+        .withColumn("local_date", clock.utc_date(F.timestamp_micros("_reading")))
+        .withColumn("_word", F.when(is_bit, F.floor(slot / _SLOTS_PER_WORD)))
+        .withColumn("ts_utc", F.when(~is_bit, F.col("ts_utc")))
+        .groupBy(*day, "ts_utc")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_negative).alias("n_negative"),
+            *(F.bit_or(F.when(F.col("_word") == n, bit)).alias(w) for n, w in enumerate(words)),
+        )
     )
-    earlier = (
-        Window.partitionBy(*day)
-        .orderBy(clock.local_time("ts_utc"), "ts_utc")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # An instant off the grid comes after the bit of its own slot, and one on it before.
+    slots_before = (slot + (~F.col("_on_grid")).cast("int")).alias("slots")
+    instant = F.struct("_reading", "ts_utc", slots_before, "n_rows", "n_negative")
+    placed = _on_the_clock(counted)
+    days = placed.groupBy(*day).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_negative").alias("n_negative"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("ts_utc"), instant))).alias("_instants"),
+        *(F.coalesce(F.bit_or(word), F.lit(0)).alias(word) for word in words),
     )
-    breaks_so_far = F.count_if(F.col("n_negative") < F.col("n_rows")).over(earlier)
-    runs = (
-        instants.withColumn("_run", F.when(F.col("n_negative") > 0, breaks_so_far))
-        .groupBy(*day, "_run")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_negative").alias("_length"))
+    bits_before = " + ".join(
+        f"bit_count({word} & (shiftleft(1L, "
+        f"least(greatest(i.slots - {n * _SLOTS_PER_WORD}, 0), {_SLOTS_PER_WORD})) - 1))"
+        for n, word in enumerate(words)
     )
-    return runs.groupBy(*day).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.sum("_length").alias("n_negative"),
-        F.max("_length").alias("longest_run"),
+    longest = F.expr(_LONGEST_RUN.format(breaks=bits_before))
+    return days.select(*day, "n_rows", "n_negative", longest.alias("longest_run"))
+
+
+def _on_the_clock(df: DataFrame) -> DataFrame:
+    """Add the wall-clock ``_reading`` in microseconds, its ``_slot`` and if it is ``_on_grid``.
+
+    The second pass of the repeated autumn hour finds its slots taken, and so is off the grid.
+    """
+
+    def reading(instant: Column | str) -> Column:
+        return F.unix_micros(F.from_utc_timestamp(instant, MARKET_ZONE))
+
+    own, step = F.col("_reading"), REAL_TIME.minutes * clock.MICROS_PER_MINUTE
+    is_second_pass = own == reading(clock.plus_minutes("ts_utc", -60))
+    return df.withColumn("_reading", reading("ts_utc")).withColumns(
+        {
+            "_slot": (F.pmod(own, 24 * clock.MICROS_PER_HOUR) / step).cast("int"),
+            "_on_grid": (own % step == 0) & ~is_second_pass,
+        }
     )
 
 

@@ -29,7 +29,8 @@ def trim_spikes(
     """Remove values over ``sigmas`` population deviations from the mean until none is left.
 
     Returns per ``key`` the counts ``n_prices``, ``n_spikes`` and ``n_rounds`` (the passes that
-    removed something), and the ``base_mean`` and ``base_stddev`` of what remains.
+    removed something), and the ``base_mean`` and ``base_stddev`` of what remains. An infinite
+    value leaves its series without a deviation: nothing is removed, and both figures are null.
 
     A series is reduced to its distinct values with their counts. One that then fits a task runs
     all its passes there. A larger one stays distributed and costs an aggregation per pass.
@@ -52,13 +53,17 @@ def trim_spikes(
     trimmed = histogram("left_anti").groupBy(key).applyInPandas(trim_one, schema)
     if large.n_bytes:
         trimmed = trimmed.unionByName(_trim_across_tasks(histogram("left_semi"), key, sigmas))
-    return trimmed
+    is_finite = F.abs("base_mean") + F.col("base_stddev") < np.inf
+    base = {name: F.when(is_finite, F.col(name)) for name in ("base_mean", "base_stddev")}
+    return trimmed.withColumns(base)
 
 
 def _trim(values: np.ndarray, copies: np.ndarray, sigmas: float) -> tuple:
     order = np.argsort(values)
     values, copies = values[order], copies[order]
     n_prices, n_passes = copies.sum(), 0
+    if not np.isfinite(values).all():
+        return n_prices, 0, 0, np.nan, np.nan
     while True:
         origin = values[len(values) // 2]
         mean = origin + np.average(values - origin, weights=copies)

@@ -2,35 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmarket.edition import CURRENT_PERIOD, FLEET_HISTORY, REFERENCE_PERIOD, YEAR_TO_DATE
 from gridmarket.functions import clock
-from gridmarket.functions.numeric import row_sum
+from gridmarket.functions.numeric import MW_PER_GW, row_sum, total
+from gridmarket.market import MAIN_AREA, SYSTEM_HUB
 from gridmarket.operators.fleet import CAPACITY, battery_versions, capacity_changes, fleet_capacity
 from gridmarket.operators.frames import stack
-from gridmarket.operators.resampling import block_average, date_spine, fill_gaps, resample
-from gridmarket.operators.revenue import waterfall, wide_index
+from gridmarket.operators.resampling import (
+    bin_label,
+    bin_number,
+    block_average,
+    check_frequencies,
+    date_spine,
+    fill_gaps,
+    resample,
+)
+from gridmarket.operators.revenue import service_worth, waterfall, wide_index
 from gridmarket.periods import DateLike, DateRange, Period, TimeLike, as_date, as_wall_clock
 from gridmarket.session import checkpoint, output_folder
-from gridmarket.sources.export import chart_layout, write_csv
+from gridmarket.sources.datasets import Selection
+from gridmarket.sources.export import chart_layout, write_csv, write_csv_parts
 from gridmarket.sources.warehouse import Source, open_source
 
 REVIEW_SPAN = Period("review", REFERENCE_PERIOD.start, CURRENT_PERIOD.end)
 
 BUILDOUT_HEADINGS = {"existing_capacity": "Existing Capacity", "new_capacity": "New Capacity"}
 EXTREMES_HEADINGS = {"daily_minimum": "Daily Minimum", "daily_maximum": "Daily Maximum"}
+MARKET_REPORT_COLUMNS = (
+    "revenue_per_mw",
+    "fleet_mw",
+    "new_mw",
+    "mean_lmp",
+    "min_lmp",
+    "max_lmp",
+    "negative_hours",
+    "load_gw",
+)
 
 
 def _export(
-    chart: DataFrame, path: str, axis: Sequence[str], headings: Mapping[str, str] | None = None
+    chart: DataFrame,
+    path: str,
+    axis: Sequence[str],
+    headings: Mapping[str, str] | None = None,
+    write: Callable[..., None] = write_csv,
 ) -> DataFrame:
     """Compute ``chart`` once, write it in the order of its axis and return it."""
     chart = checkpoint(chart)
-    write_csv(chart, path, axis, chart_layout(chart, axis, headings))
+    write(chart, path, axis, chart_layout(chart, axis, headings))
     return chart
 
 
@@ -38,6 +62,68 @@ def _adjective(freq: str) -> str:
     return "daily" if freq == "day" else f"{freq}ly"
 
 
+def _axis(freq: str) -> tuple[str, Column]:
+    """The name of the column that labels resampled rows in a chart, and that column."""
+    name = {"hour": "hour_start", "day": "local_date"}.get(freq, f"{freq}_end")
+    label = F.col("bin_label") if freq == "hour" else F.col("bin_label").cast("date")
+    return name, label.alias(name)
+
+
+def weekly_market_report(
+    spark: SparkSession,
+    source: Source,
+    path: str | None = None,
+    start: TimeLike = REFERENCE_PERIOD.start,
+    freq: str = "week",
+    node: str = SYSTEM_HUB,
+    area: str = MAIN_AREA,
+) -> DataFrame:
+    """Bin by bin, the revenue index beside fleet growth, day-ahead hub prices and load.
+
+    The bins run from the first to the last that has settlements from ``start`` on, empty ones
+    included. The report is written as the CSV file ``path``.
+    """
+    check_frequencies([freq])
+    data, lmp = open_source(spark, source), F.col("lmp")
+    capacity = data.cleaned("index_capacity")
+    intervals = (
+        service_worth(data.cleaned("index_revenue"), capacity).select("ts_utc", "worth", "n_rows"),
+        data.cleaned("energy_prices", "da", Selection.of(None, node)).select("ts_utc", "lmp"),
+        data.cleaned("area_load").where(F.col("baa_id") == area).select("ts_utc", "load_mw"),
+    )
+    since = clock.reads_from(F.col("ts_utc"), as_wall_clock(start))
+    timed = stack(intervals).where(since).withColumn("time", clock.local_time("ts_utc"))
+    fleet = capacity.where(F.isnotnull("mw_capacity") & (F.col("local_date") >= as_date(start)))
+    bins = (
+        stack([timed, fleet.withColumn("time", F.col("local_date").cast("timestamp_ntz"))])
+        .groupBy(F.lit(freq).alias("freq"), bin_number(F.col("time"), freq).alias("bin_number"))
+        .agg(
+            F.count("n_rows").alias("n_settled"),
+            total("worth").alias("revenue_per_mw"),
+            F.max_by("mw_capacity", "local_date").alias("fleet_mw"),
+            F.avg(lmp).alias("mean_lmp"),
+            F.min(lmp).alias("min_lmp"),
+            F.max(lmp).alias("max_lmp"),
+            F.count_if(lmp < 0).alias("negative_hours"),
+            (F.avg("load_mw") / MW_PER_GW).alias("load_gw"),
+        )
+    )
+    number, calendar = F.col("bin_number"), Window.partitionBy("freq")
+    settled = F.when(F.col("n_settled") > 0, number)
+    first, last = F.min(settled).over(calendar), F.max(settled).over(calendar)
+    axis, label = _axis(freq)
+    report = (
+        fill_gaps(bins, ["freq"], "bin_number", {"revenue_per_mw": 0.0, "negative_hours": 0})
+        .withColumn("shown", number.between(first, last))
+        .where("shown")
+        .withColumn("bin_label", bin_label(number, freq))
+        .withColumn("new_mw", F.col("fleet_mw") - F.lag("fleet_mw").over(calendar.orderBy(number)))
+        .select(label, *MARKET_REPORT_COLUMNS)
+    )
+    path = path or f"{output_folder(spark, None, 'charts')}/report/{_adjective(freq)}_market.csv"
+    return _export(report, str(path), [axis]).orderBy(axis)
+
+
 def index_lookback(
     spark: SparkSession,
     source: Source,
@@ -60,9 +146,8 @@ def index_lookback(
     if block_size:
         bins = block_average(bins, row_sum(groups), block_size)
 
-    axis = {"hour": "hour_start", "day": "local_date"}.get(freq, f"{freq}_end")
-    label = F.col("bin_label") if freq == "hour" else F.col("bin_label").cast("date")
-    chart = bins.select(label.alias(axis), *groups, *(["average"] if block_size else []))
+    axis, label = _axis(freq)
+    chart = bins.select(label, *groups, *(["average"] if block_size else []))
     path = f"{output_folder(spark, target, 'charts')}/index/{_adjective(freq)}_lookback.csv"
     return _export(chart, path, [axis], {"average": "Average"}).orderBy(axis)
 
@@ -148,22 +233,24 @@ def new_operational_assets(
 ) -> DataFrame:
     """Every registry version of the batteries commissioned on or after a date.
 
-    Exported under buildout/ in order of commissioning. Planned dates in the future count too.
+    Planned dates in the future count too. The list grows with the fleet, so it is exported as CSV
+    parts, in order of commissioning, to the folder buildout/new_since_<date>.
     """
     versions = battery_versions(open_source(spark, source).raw("unit_capabilities"))
     chart = versions.where(F.col("cod") >= as_date(since)).select(
         "resource_id", CAPACITY, "cod", "valid_from", "valid_to", "baa_id"
     )
-    path = f"{output_folder(spark, target, 'charts')}/buildout/new_since_{as_date(since)}.csv"
-    return _export(chart, path, ["cod", "resource_id"])
+    path = f"{output_folder(spark, target, 'charts')}/buildout/new_since_{as_date(since)}"
+    return _export(chart, path, ["cod", "resource_id"], write=write_csv_parts)
 
 
 def price_extremes(
     spark: SparkSession, source: Source, target: str | None = None, period: Period | None = None
 ) -> DataFrame:
-    """Each node's lowest and highest day-ahead price per local day, exported under markets/.
+    """Each node's lowest and highest day-ahead price per local day.
 
-    Days without prices inside a node's history are kept, so a chart shows them as breaks.
+    Days without prices inside a node's history are kept, so a chart shows them as breaks. The table
+    grows with the nodes, so it is exported as CSV parts to the folder markets/price_extremes.
     """
     prices = open_source(spark, source).cleaned("energy_prices", "da")
     if period:
@@ -171,9 +258,9 @@ def price_extremes(
     days = prices.groupBy("node", clock.local_date("ts_utc").alias("local_date")).agg(
         F.min("lmp").alias("daily_minimum"), F.max("lmp").alias("daily_maximum")
     )
-    path = f"{output_folder(spark, target, 'charts')}/markets/price_extremes.csv"
+    path = f"{output_folder(spark, target, 'charts')}/markets/price_extremes"
     chart = fill_gaps(days, ["node"], "local_date")
-    return _export(chart, path, ["node", "local_date"], EXTREMES_HEADINGS)
+    return _export(chart, path, ["node", "local_date"], EXTREMES_HEADINGS, write_csv_parts)
 
 
 def congestion_prices(

@@ -35,15 +35,16 @@ def revenue_index(
     norm: str = "mw",
     grouping: ServiceGrouping = BY_MARKET,
     on: str = "local_time",
+    services: Sequence[str] | None = None,
 ) -> DataFrame:
     """What the fleet earned per unit of capacity in each 5-minute interval, by service group.
 
     ``norm`` is 'mw' for power or 'mwh' for storage. The two passes of the repeated autumn hour
-    are added together unless ``on`` is 'ts_utc'.
+    are added together unless ``on`` is 'ts_utc'. ``services`` fixes the columns in advance.
     """
     data = open_source(spark, source)
     revenue, capacity = data.cleaned("index_revenue"), data.cleaned("index_capacity")
-    return wide_index(revenue, capacity, norm, grouping, on)
+    return wide_index(revenue, capacity, norm, grouping, on, services)
 
 
 def revenue_index_per_mwh(spark: SparkSession, source: Source, norm: str = "mwh") -> DataFrame:

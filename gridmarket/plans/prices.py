@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridmarket.edition import SNAPSHOT_DATE
@@ -13,12 +13,19 @@ from gridmarket.functions.numeric import ranking_key
 from gridmarket.market import TRADING_HUB
 from gridmarket.operators.arbitrage import daily_arbitrage
 from gridmarket.operators.fleet import battery_nodes
+from gridmarket.operators.frames import CROWDED_ROWS, split_off_crowded
 from gridmarket.operators.joins import dimension_join, measure
-from gridmarket.operators.prices import interval_prices
+from gridmarket.operators.prices import (
+    HOURS_PER_DAY,
+    hourly_profiles,
+    interval_prices,
+    plausible_interval_prices,
+)
 from gridmarket.operators.ranking import flag_median, top_n
 from gridmarket.operators.resampling import fill_gaps
 from gridmarket.operators.spreads import (
     daily_spreads,
+    end_spread,
     full_day_spreads,
     market_intervals_in,
     top_and_bottom,
@@ -123,6 +130,43 @@ def perfect_foresight_arbitrage(
     return daily_arbitrage(prices, ["node"], storage_hours, efficiency)
 
 
+def dispatch_backtest(
+    spark: SparkSession, source: Source, hours: int = 4, history_days: int = 7
+) -> DataFrame:
+    """How much of each day's spread a battery captures if it picks its hours from past prices.
+
+    At every node it buys in the ``hours`` that were cheapest on average over the latest
+    ``history_days`` complete days, and sells in the dearest. ``best_spread`` is what hindsight
+    would have earned, and ``capture_to_date`` the ratio of the two sums so far.
+    """
+    prices = plausible_interval_prices(_prices(spark, source, "da"))
+    days = prices.withColumn("local_date", clock.local_date("ts_utc"))
+    in_order = Window.partitionBy("node").orderBy("local_date")
+    past, profile = in_order.rowsBetween(-history_days, -1), F.col("profile")
+    expected = F.array(*(F.avg(profile[hour]).over(past) for hour in range(HOURS_PER_DAY)))
+
+    def cheaper_first(one: Column, other: Column) -> Column:
+        """The sort is stable, so hours that tie up to rounding stay in clock order."""
+        gap = one.expected - other.expected
+        return F.when(F.abs(gap) > 1e-9, F.signum(gap)).otherwise(0).cast("int")
+
+    as_planned = F.array_sort(F.arrays_zip("expected", "profile"), cheaper_first)["profile"]
+    so_far = (F.sum(name).over(in_order) for name in ("achieved_spread", "best_spread"))
+    return (
+        hourly_profiles(days, ["node", "local_date"])
+        .withColumns({"n_history": F.count("*").over(past).cast("int"), "expected": expected})
+        .where(F.col("n_history") > 0)
+        .select(
+            "node",
+            "local_date",
+            "n_history",
+            end_spread(as_planned, F.lit(hours)).alias("achieved_spread"),
+            end_spread(F.sort_array(profile), F.lit(hours)).alias("best_spread"),
+        )
+        .withColumn("capture_to_date", F.try_divide(*so_far))
+    )
+
+
 def day_ahead_real_time_spread(spark: SparkSession, source: Source) -> DataFrame:
     """How far each node's hourly day-ahead and real-time prices lay apart, per local month."""
     da, rt = F.col("da"), F.col("rt")
@@ -160,28 +204,36 @@ def hub_basis(spark: SparkSession, source: Source, hub: str = TRADING_HUB) -> Da
     )
 
 
-def hourly_price_shape(spark: SparkSession, source: Source, market: str | None = None) -> DataFrame:
-    """Each node's typical day per quarter: mean, exact median and negative share by clock hour."""
+def hourly_price_shape(
+    spark: SparkSession, source: Source, market: str | None = None, crowded_rows: int = CROWDED_ROWS
+) -> DataFrame:
+    """Each node's typical day per quarter: mean, exact median and negative share by clock hour.
+
+    The medians of a node with over ``crowded_rows`` prices are found across tasks.
+    """
     group = [*SERIES, "quarter_start", "clock_hour"]
     lmp, copies = F.col("lmp"), F.col("copies")
-    histogram = (
+    prices = (
         _prices(spark, source, market)
-        .where(lmp.isNotNull())
         .withColumn("quarter_start", F.trunc(clock.local_date("ts_utc"), "quarter"))
         .withColumn("clock_hour", clock.local_hour("ts_utc"))
-        .groupBy(*group, "lmp")
-        .agg(F.count("*").alias("copies"))
     )
-    return (
-        flag_median(histogram, ["node", "clock_hour", "quarter_start", "market"], "lmp", "copies")
-        .groupBy(*group)
-        .agg(
+
+    def summary(counted: DataFrame, median: Column) -> DataFrame:
+        return counted.groupBy(*group).agg(
             F.sum(copies).alias("n_prices"),
             (F.sum(lmp * copies) / F.sum(copies)).alias("mean_lmp"),
-            F.avg(F.when(F.col("is_median"), lmp)).alias("median_lmp"),
+            median.alias("median_lmp"),
             (F.sum(F.when(lmp < 0, copies).otherwise(0)) / F.sum(copies)).alias("negative_share"),
         )
-    )
+
+    ordinary, crowded = split_off_crowded(prices.where(lmp.isNotNull()), "node", crowded_rows)
+    shapes = summary(ordinary.withColumn("copies", F.lit(1)), F.median(lmp))
+    if crowded is None:
+        return shapes
+    histogram = crowded.groupBy(*group, "lmp").agg(F.count("*").alias("copies"))
+    flagged = flag_median(histogram, group, "lmp", "copies")
+    return shapes.unionByName(summary(flagged, F.avg(F.when(F.col("is_median"), lmp))))
 
 
 def approx_price_percentiles(

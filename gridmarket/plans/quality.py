@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from gridmarket.functions import clock
 from gridmarket.functions.numeric import total
 from gridmarket.market import PRICE_CAP, PRICE_FLOOR, interval_minutes, market_name
-from gridmarket.operators.frames import count_copies
+from gridmarket.operators.frames import count_copies, first_per_group
 from gridmarket.operators.joins import lookup_join
+from gridmarket.operators.resampling import interpolate_holes
 from gridmarket.operators.streaks import find_gaps
-from gridmarket.session import checkpoint, output_folder, run_concurrently
+from gridmarket.session import checkpoint, output_folder
 from gridmarket.sources import schemas
 from gridmarket.sources.decoding import OK
 from gridmarket.sources.files import decode_files
@@ -57,17 +58,16 @@ def price_quality_quarantine(
     kept in the table ``reason_counts``.
     """
     folder = output_folder(spark, target, "price_quality")
-    passed, quarantine = (Table(spark, f"{folder}/{n}", "month") for n in ("passed", "quarantine"))
+    tables = {name: Table(spark, f"{folder}/{name}", "month") for name in ("passed", "quarantine")}
     checked = (
         open_source(spark, source)
         .raw("energy_prices")
         .withColumns({"reason": broken_price_rule(), "month": F.trunc("opr_dt", "month")})
     )
-    is_good = F.col("reason").isNull()
-    shares = {passed: checked.where(is_good).drop("reason"), quarantine: checked.where(~is_good)}
-    run_concurrently(spark, lambda table: table.replace(shares[table]), shares)
+    verdict = F.when(F.col("reason").isNull(), "passed").otherwise("quarantine")
+    Table.replace_each(tables, checked, verdict)
 
-    rejected, counts = quarantine.read(), Table(spark, f"{folder}/reason_counts")
+    rejected, counts = tables["quarantine"].read(), Table(spark, f"{folder}/reason_counts")
     counts.replace(rejected.groupBy("reason").agg(F.count("*").alias("n_rows")))
     log.info("quarantined rows by reason: %s", dict(counts.read().collect()))
     return rejected.select(
@@ -89,6 +89,26 @@ def price_gap_report(spark: SparkSession, source: Source, market: str | None = N
     return gaps.select("market", "node", "gap_start", "gap_end", "missing_intervals")
 
 
+def price_series_repair(
+    spark: SparkSession, source: Source, target: str | None = None, max_steps: int = 12
+) -> DataFrame:
+    """Publish the table ``repaired_prices``: one valid price per market, node and interval.
+
+    Of the deliveries between the bid floor and cap the latest wins, and then the highest. Holes
+    between prices at most ``max_steps`` intervals apart are interpolated and marked ``is_filled``;
+    longer ones stay empty, and no series is extended.
+    """
+    prices = open_source(spark, source).cleaned("energy_prices")
+    valid = prices.where(F.col("lmp").between(PRICE_FLOOR, PRICE_CAP))
+    precedence = [F.desc("ingested_at"), F.desc("lmp")]
+    winners = first_per_group(valid, ["ts_utc", "node", "market"], precedence)
+    step = interval_minutes(F.col("market"))
+    repaired = interpolate_holes(winners, ["market", "node"], "lmp", step, max_steps)
+    table = Table(spark, f"{output_folder(spark, target, 'price_repair')}/repaired_prices")
+    table.replace(repaired)
+    return table.read()
+
+
 def approx_price_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's row count beside estimates of its distinct nodes and node intervals.
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from gridmarket.edition import SNAPSHOT_DATE
 from gridmarket.functions import clock
 from gridmarket.functions.numeric import KW_PER_MW, ranking_key, steady_sum, total, weighted_mean
-from gridmarket.market import REAL_TIME
+from gridmarket.market import DAY_AHEAD, REAL_TIME
 from gridmarket.operators.fleet import CAPACITY, battery_versions, capacity_in_force, has_day
 from gridmarket.operators.frames import first_per_group, stack
-from gridmarket.operators.joins import as_of_join, fact_join, filter_by_keys
+from gridmarket.operators.joins import as_of_join, fact_join, filter_by_keys, lookup_join
 from gridmarket.operators.prices import interval_prices
 from gridmarket.operators.ranking import number_rows
 from gridmarket.operators.revenue import per_capacity
@@ -29,8 +29,10 @@ AWARD = ["timestamp", "resource_id", "market"]
 # The awards under which energy flows. Residual unit commitment only reserves it.
 DELIVERED_ENERGY = ("ifm energy", "fmm energy", "rtd energy")
 
-# An award that claims to last longer than a day has a corrupt length.
-MAX_AWARD_MINUTES = 24 * 60
+# The energy awards that a published nodal price values, with the market of that price.
+PRICED_BY = {"ifm energy": DAY_AHEAD.name, "rtd energy": REAL_TIME.name}
+
+MINUTES_PER_DAY = 24 * 60
 
 
 def _award_prices(prices: DataFrame) -> DataFrame:
@@ -138,12 +140,18 @@ def battery_capture_rate(
     links = mappings.select("resource_id", F.col("node_id").alias("node")).distinct()
     prices = filter_by_keys(data.cleaned("energy_prices", "da"), links.select("node"))
     spreads = full_day_spreads(interval_prices(prices), ["node"])
-    days = (
+    calendars = (
         data.raw("index_revenue")
         .where(F.col("market").endswith(" energy"))
         .groupBy("resource_id", F.col("date").alias("local_date"))
         .agg(total("revenue").alias("revenue"))
-        .join(links, "resource_id")
+        .groupBy("resource_id")
+        .agg(F.collect_list(F.struct("local_date", "revenue")).alias("days"))
+    )
+    # A resource's days go to its nodes as one row, so a pool's many nodes fan out in many tasks.
+    days = (
+        lookup_join(links, calendars, ["resource_id"], spread_by=["node"])
+        .select("resource_id", "node", F.inline("days"))
         .transform(fact_join, spreads, ["node", "local_date"])
         .groupBy("resource_id", "local_date")
         .agg(F.max("revenue").alias("revenue"), F.avg("spread").alias("spread"))
@@ -160,6 +168,52 @@ def battery_capture_rate(
     )
 
 
+def battery_congestion_value(spark: SparkSession, source: Source) -> DataFrame:
+    """Each battery's monthly energy awards at its own nodes' prices, and congestion's part in that.
+
+    An award is priced by the mean over the nodes that the battery had on its day, as far as they
+    have a price and a congestion component then. ``n_unpriced`` counts the awards without any.
+    """
+    data, day = open_source(spark, source), ["resource_id", "date"]
+    award = [*day, "market", "ts_utc"]
+    awards = (
+        _with_energy(data.raw("index_volume").withColumnRenamed("timestamp", "ts_utc"))
+        .where(F.col("market").isin(*PRICED_BY) & (F.col("period_length") > 0))
+        .dropna(subset=["resource_id", "volume_mw"])
+        .groupBy(*award)
+        .agg(F.count("*").alias("n"), F.sum("mwh").alias("mwh"))
+    )
+    links = data.raw("resource_nodes").select("resource_id", "snapshot_date", "node_id").distinct()
+    snapshots = links.select("resource_id", F.col("snapshot_date").alias("date"), "snapshot_date")
+    nodes = (
+        as_of_join(awards.select(*day).distinct(), snapshots.distinct(), ["resource_id"], "date")
+        .transform(fact_join, links.dropna(), ["resource_id", "snapshot_date"])
+        .select(*day, F.col("node_id").alias("node"))
+    )
+    parts = ["lmp", "congestion_price"]
+    prices = (
+        data.cleaned("energy_prices")
+        .dropna(subset=parts)
+        .transform(filter_by_keys, links.select(F.col("node_id").alias("node")))
+        .groupBy("node", "market", "ts_utc")
+        .agg(*(F.avg(part).alias(part) for part in parts))
+        .replace({market: label for label, market in PRICED_BY.items()}, subset=["market"])
+    )
+    return (
+        awards.transform(fact_join, nodes, day, "left")
+        .transform(fact_join, prices, ["node", "market", "ts_utc"], "left")
+        .groupBy(*award)
+        .agg(F.max("n").alias("n"), F.max("mwh").alias("mwh"), *(F.avg(p).alias(p) for p in parts))
+        .groupBy("resource_id", "market", F.trunc("date", "month").alias("month_start"))
+        .agg(
+            F.sum("n").alias("n_awards"),
+            F.sum(F.when(F.isnull("lmp"), F.col("n")).otherwise(0)).alias("n_unpriced"),
+            F.sum(F.col("mwh") * F.col("lmp")).alias("energy_value"),
+            F.sum(F.col("mwh") * F.col("congestion_price")).alias("congestion_value"),
+        )
+    )
+
+
 def owner_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly revenue by owner, by zone and in total, under the ownership known on each day.
 
@@ -195,22 +249,47 @@ def fleet_cycling(spark: SparkSession, source: Source) -> DataFrame:
     """How hard the fleet worked each local day: MWh discharged and charged, and full ``cycles``.
 
     Later market runs adjust earlier ones, so each battery's energy awards are netted per five
-    minutes first. Cycles are the discharged energy over the fleet's storage capacity.
+    minutes first, however long they last. Cycles are the discharged energy over the fleet's storage
+    capacity. ``n_unusable`` counts the awards starting that day that have no volume or no positive
+    length, and so no energy.
     """
     data, step = open_source(spark, source), REAL_TIME.minutes
     length, offset, mwh = F.col("period_length"), F.col("offset"), F.col("mwh")
+    is_usable = F.isnotnull("volume_mw") & (length > 0)
+    unusable = F.sum("n_unusable").alias("n_unusable")
+
+    def cut(awards: DataFrame, minutes: int) -> DataFrame:
+        """Each award as pieces of at most that length. Going by days first bounds the arrays."""
+        offsets = F.sequence(F.lit(0), length - 1, F.lit(minutes))
+        pieces = awards.withColumn("offset", F.explode(offsets))
+        return pieces.withColumns(
+            {
+                "timestamp": clock.plus_minutes("timestamp", offset),
+                "period_length": F.least(length - offset, F.lit(minutes)),
+            }
+        )
+
     days = (
         data.raw("index_volume")
-        .where(F.col("market").isin(*DELIVERED_ENERGY) & length.between(1, MAX_AWARD_MINUTES))
+        .where(F.col("market").isin(*DELIVERED_ENERGY))
+        .select(
+            "resource_id",
+            "timestamp",
+            F.when(is_usable, length).otherwise(1).alias("period_length"),
+            F.when(is_usable, F.col("volume_mw")).alias("mw"),
+            F.when(is_usable, 0).otherwise(1).alias("n_unusable"),
+        )
+        .transform(cut, MINUTES_PER_DAY)
         .groupBy("resource_id", "timestamp", length)
-        .agg(F.sum("volume_mw").alias("mw"))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), length - 1, F.lit(step))))
-        .groupBy("resource_id", clock.plus_minutes("timestamp", offset).alias("ts_utc"))
-        .agg(F.sum(F.col("mw") * F.least(length - offset, F.lit(step)) / 60).alias("mwh"))
-        .groupBy(clock.local_date("ts_utc").alias("local_date"))
+        .agg(F.sum("mw").alias("mw"), unusable)
+        .transform(cut, step)
+        .groupBy("resource_id", "timestamp")
+        .agg(F.sum(F.col("mw") * length / 60).alias("mwh"), unusable)
+        .groupBy(clock.local_date("timestamp").alias("local_date"))
         .agg(
             total(F.when(mwh > 0, mwh)).alias("discharged_mwh"),
             total(F.when(mwh < 0, -mwh)).alias("charged_mwh"),
+            unusable,
         )
         .withColumn("cycles", F.col("discharged_mwh"))
     )

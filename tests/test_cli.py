@@ -30,13 +30,14 @@ def test_refresh_can_restate_a_month(spark, market, target, capsys):
 
 def test_review_exports_every_chart(spark, tiny, target):
     main(["review", tiny, target, "--current", "2025-01-01", "2025-03-31"])
-    assert sorted(str(file.relative_to(target)) for file in Path(target).rglob("*.csv")) == [
+    exports = (str(file.relative_to(target)) for file in Path(target).rglob("*.csv"))
+    assert sorted({export.partition("/part-")[0] for export in exports}) == [
         "buildout/fleet_monthly.csv",
         "buildout/fleet_quarterly.csv",
-        "buildout/new_since_2025-01-01.csv",
+        "buildout/new_since_2025-01-01",
         "index/monthly_lookback.csv",
         "index/waterfall.csv",
-        "markets/price_extremes.csv",
+        "markets/price_extremes",
         "report/key_drivers.csv",
     ]
     assert "Jan 01, 2025 to Mar 31, 2025" in Path(target, "index/waterfall.csv").read_text()

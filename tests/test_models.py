@@ -2,12 +2,13 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gridmarket.functions import clock
 from gridmarket.models import congestion, forecast, regressions, shapes
-from gridmarket.operators.neighbours import nearest_neighbours
+from gridmarket.operators.neighbours import LEAF_SIZE, n_trees, nearest_neighbours
 from gridmarket.operators.prices import plausible_interval_prices
 from gridmarket.sources.table import Table
 from gridmarket.sources.warehouse import FrameWarehouse, open_source
@@ -28,20 +29,36 @@ PRICES = """
 """
 
 
-@pytest.mark.parametrize("n, block_size", [(1, 8), (4, 8), (400, 16), (400, 1_024)])
-def test_neighbours_are_exact_even_when_a_third_of_the_points_coincide(spark, n, block_size):
+def neighbour_distances(spark, points, leaf_size):
+    """For up to 500 points, the distances found and the true ones. Checks all rows' structure."""
+    ids = [f"{n:05}" for n in range(len(points))]
+    df = spark.createDataFrame(pa.table({"id": ids, "v": list(points)}))
+    found = nearest_neighbours(df, "id", "v", 5, leaf_size).toArrow().to_pandas()
+    found = found.sort_values(["id", "neighbour_rank"]).astype({"id": int, "neighbour": int})
+    assert len(found) == len(points) * min(5, len(points) - 1)
+    assert (found.id != found.neighbour).all() and not found.duplicated(["id", "neighbour"]).any()
+    apart = np.linalg.norm(points[found.id] - points[found.neighbour], axis=1)
+    assert np.allclose(found.distance, apart)
+    checked = slice(None, None, -(-len(points) // 500))
+    true = [np.sort(np.linalg.norm(points - point, axis=1))[1:6] for point in points[checked]]
+    return apart.reshape(len(points), -1)[checked], np.array(true)
+
+
+@pytest.mark.parametrize("n, leaf_size", [(1, 8), (4, 8), (400, 1_024)])
+def test_neighbours_within_one_leaf_are_exact(spark, n, leaf_size):
     draw = np.random.default_rng(0)
     points = draw.normal(size=(n, 6)) + 8 * draw.integers(3, size=(n, 1))
     points[: n // 3] = points[0]
-    df = spark.createDataFrame([(f"{i:03}", p.tolist()) for i, p in enumerate(points)], ["id", "v"])
-    found = records(nearest_neighbours(df, "id", "v", 5, block_size))
+    assert np.allclose(*neighbour_distances(spark, points, leaf_size))
 
-    distances = np.linalg.norm(points[:, None] - points, axis=2)
-    assert [row[3] for row in found] == pytest.approx(np.sort(distances)[:, 1:6].ravel())
-    assert [row[3] for row in found] == pytest.approx(
-        [distances[int(r[0]), int(r[2])] for r in found]
-    )
-    assert len({(r[0], r[2]) for r in found if r[0] != r[2]}) == len(found)
+
+@pytest.mark.parametrize("n_equal", [0, 17_000])
+def test_neighbours_in_pure_noise_are_close_at_a_fraction_of_all_pairs(spark, n_equal):
+    points = np.random.default_rng(0).normal(size=(50_000, 24))
+    points[:n_equal] = points[0]
+    found, true = neighbour_distances(spark, points, LEAF_SIZE)
+    assert np.mean(found <= 1.1 * true) >= 0.95
+    assert n_trees(50_000) * LEAF_SIZE < 50_000 / 4 and n_trees(5_000_000) < 5 * n_trees(50_000)
 
 
 @pytest.mark.parametrize("tables", ["messy", "sample"])
@@ -145,6 +162,8 @@ def test_planted_constraints_are_recovered_and_fill_held_out_cells(spark, market
     rebuilt = learnt @ hours.pivot(index="pattern", columns="ts_utc", values="intensity")
     assert (rebuilt.to_numpy() - truth)[~delivered].std() < 0.1 * truth.std()
     assert found.where("node = '00'").agg(F.sum("pattern_share")).first()[0] == pytest.approx(1)
+    fit = Table(spark, f"{target}/fit").read().first()
+    assert fit.explained_share > 0.99 and fit.rmse < 0.1 * truth.std()
 
 
 def test_a_line_needs_varying_net_load_and_r_squared_a_varying_price(spark, market):

@@ -1,4 +1,5 @@
 import itertools
+import math
 import random
 import statistics
 from collections import defaultdict
@@ -16,8 +17,9 @@ from gridmarket.plans import prices as jobs
 from gridmarket.plans.charts import price_extremes
 from gridmarket.plans.quality import approx_price_coverage, price_gap_report
 from gridmarket.sources.cleaning import clean_energy_prices
-from tests.compare import run_sql
-from tests.rows import NAN, column, hourly, instant, price, raw_frame, records
+from gridmarket.sources.warehouse import open_source
+from tests.compare import assert_same_rows, run_sql
+from tests.rows import NAN, ZONE, column, hourly, instant, price, raw_frame, records
 
 days_of_prices = st.lists(
     st.lists(st.integers(-5, 5) | st.integers(-5, 5) | st.none(), min_size=1, max_size=24),
@@ -96,7 +98,7 @@ def test_extremes_honour_a_period(spark, market, target):
     source = market(energy_prices=hourly("2024-05-01", range(72)))
     extremes = price_extremes(spark, source, target, Period.of("p", "2024-05-02", "2024-05-03"))
     assert records(extremes) == [("N1", date(2024, 5, 2), 24, 47), ("N1", date(2024, 5, 3), 48, 48)]
-    with open(f"{target}/markets/price_extremes.csv") as exported:
+    with open(f"{target}/markets/price_extremes/part-000000.csv") as exported:
         assert next(exported) == "node,local_date,Daily Minimum,Daily Maximum\n"
 
 
@@ -194,3 +196,41 @@ def test_the_rolling_window_counts_calendar_days(spark, market):
         spark, market(energy_prices=quotes + hourly("2024-01-09", [9]))
     )
     assert records(rolling, "tb4", "n_days", "max_30d") == [(28, 2, 29), (29, 2, 30), (30, 1, 30)]
+
+
+@pytest.mark.parametrize("max_values_per_task", [0, 100])
+def test_an_infinite_price_leaves_no_base_level(spark, max_values_per_task):
+    series = {"high": [1.0, 2.0, math.inf], "only": [-math.inf], "both": [math.inf, -math.inf]}
+    rows = [(node, value) for node, values in series.items() for value in values]
+    df = spark.createDataFrame(rows, "node string, lmp double")
+    assert records(trim_spikes(df, "node", "lmp", 3, max_values_per_task)) == [
+        (node, len(series[node]), 0, 0, None, None) for node in sorted(series)
+    ]
+
+
+def test_crowded_nodes_get_the_same_spreads_and_medians(spark, messy):
+    prices = open_source(spark, messy).cleaned("energy_prices")
+    sizes = column(prices.where("lmp IS NOT NULL").groupBy("node").count(), "count")
+    limits = (0, sizes[-1] - 1, 10**9)
+    depths = {"shallow": 1, "deep": 5}
+    spreads = [daily_spreads(prices, ["node", "market"], depths, "lmp", n) for n in limits]
+    shapes = [jobs.hourly_price_shape(spark, messy, crowded_rows=n) for n in limits]
+    for *split, plain in (spreads, shapes):
+        for result in split:
+            assert_same_rows(result, plain)
+
+
+@pytest.mark.parametrize("day", ["2024-05-01", "2024-11-03", "2024-03-10"])
+def test_runs_on_and_off_the_grid_match_a_plain_count(spark, day):
+    draw, rows, expected = random.Random(0), [], []
+    for node in range(40):
+        span = draw.choice([40, 275])
+        minutes = [5 * draw.randrange(span) + draw.choice([0, 0, 0, 1, 4]) for _ in range(60)]
+        values = draw.choices([-1, 0, None], [node, 2, 1], k=60)
+        own = [(instant(day) + timedelta(minutes=m), lmp) for m, lmp in zip(minutes, values)]
+        own.sort(key=lambda row: (row[0].astimezone(ZONE).time(), row[0], row[1] != -1))
+        runs = itertools.groupby(lmp for _, lmp in own)
+        expected.append(max((len(list(run)) for lmp, run in runs if lmp == -1), default=0))
+        rows += [price(when, lmp, f"{node:02}") for when, lmp in own]
+    prices = clean_energy_prices(raw_frame(spark, "energy_prices", rows))
+    assert column(daily_negative_runs(prices, ["node"]), "longest_run", "node") == expected

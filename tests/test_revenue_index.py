@@ -154,3 +154,13 @@ def test_waterfall_opens_with_the_total_and_leaves_out_standby_energy(spark, mar
     assert revenue_waterfall(spark, source, target).collect() == bars
     exported = read_csv(f"{target}/index/waterfall.csv")
     assert [label for label, _ in exported[1:]] == [label for _, label, _ in bars]
+
+
+def test_any_number_of_services_get_columns_or_the_caller_names_them(spark, market):
+    source = market(
+        index_revenue=[award("2024-05-01", f"ifm s{n}", revenue=n) for n in range(1_001)],
+        index_capacity=[capacity("2024-05-01", 2)],
+    )
+    assert len(revenue_index(spark, source, grouping=BY_SERVICE).columns) == 1_002
+    named = revenue_index(spark, source, grouping=BY_SERVICE, services=["s8", "absent"])
+    assert records(named.drop("local_time")) == [(4, 0)]

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from gridmarket.operators.joins import filter_by_keys, keys_intersection, keys_union
 from gridmarket.periods import market_now
 from gridmarket.plans import reads
+from gridmarket.plans.extract import warehouse_sql_extract
 from gridmarket.plans.index import revenue_index
 from gridmarket.sources.files import MissingSourceError
 from gridmarket.sources.schemas import SchemaError
+from gridmarket.sources.table import Table
 from gridmarket.sources.warehouse import (
     CatalogWarehouse,
     FrameWarehouse,
@@ -107,3 +109,18 @@ def test_key_filters_neither_multiply_rows_nor_match_null(spark, broadcast_limit
     assert records(either) == [(1, node) for node in "AABC"]
     both = filter_by_keys(rows, keys_intersection(one, other), broadcast_limit)
     assert records(both) == [(1, "A"), (1, "A")]
+
+
+def test_an_extract_lands_rows_unchanged_in_order_and_once(spark, target):
+    rows = [price("2025-01-02", float("nan")), price("2025-01-01", 3), price("2024-12-31", 9)]
+    spark.createDataFrame(raw_table("energy_prices", rows)).createOrReplaceTempView("lmp_history")
+    warehouse = CatalogWarehouse(spark, {"energy_prices": "lmp_history"})
+    for _ in range(2):
+        totals = warehouse_sql_extract(spark, warehouse, target, ["energy_prices_da"])
+    assert records(totals, "n_rows", "n_missing", "measure_sum") == [(1, 0, 3), (1, 1, None)]
+    landed = Table(spark, f"{target}/extract/energy_prices_da").read()
+    assert [str(row.lmp) for row in landed.collect()] == ["3.0", "nan"]
+    with pytest.raises(ValueError, match="unknown dataset"):
+        warehouse_sql_extract(spark, warehouse, target, ["weather"])
+    with pytest.raises(MissingSourceError, match="no table for index_price"):
+        warehouse_sql_extract(spark, warehouse, target, ["index_price"])
