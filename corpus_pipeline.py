@@ -41,7 +41,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``token_ids``, ``n_tokens`` and whether decoding them ``is_lossless``."""
+    """Per row: ``doc_id``, ``token_ids``, ``n_tokens`` and whether decoding ``is_lossless``."""
     return bpe.round_trip(docs, bpe.Tokenizer.load()).select(
         "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "is_lossless"
     )
