@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from gridmarket.functions import clock
 from gridmarket.functions.numeric import array_sum
 from gridmarket.market import MARKETS
-from gridmarket.operators.frames import CROWDED_ROWS, split_off_crowded
 from gridmarket.operators.ranking import top_n
 
-# The number of slices into which a crowded series' day is cut before its extremes are merged.
-DAY_SLICES = 1_024
+# The number of slices into which one series' day is cut before its extremes are merged.
+DAY_SLICES = 4_096
 
 
 def intervals_in(hours: int, resolution: int) -> int:
@@ -33,11 +32,7 @@ def market_intervals_in(hours: int) -> Column:
 
 
 def daily_spreads(
-    prices: DataFrame,
-    keys: Sequence[str],
-    depths: Mapping[str, Column | int],
-    value: str = "lmp",
-    crowded_rows: int = CROWDED_ROWS,
+    prices: DataFrame, keys: Sequence[str], depths: Mapping[str, Column | int], value: str = "lmp"
 ) -> DataFrame:
     """Each local day's sum of its ``n`` highest prices minus the sum of its ``n`` lowest.
 
@@ -46,49 +41,37 @@ def daily_spreads(
     separately and the two ends may overlap, so a day of at most ``n`` prices has a spread of 0.
     A day with a missing price has no spread.
 
-    An ordinary day crosses one shuffle as one array. Where the first key has over ``crowded_rows``
-    rows, repeats are counted up before the shuffle and the day is trimmed in slices.
+    Only the extremes matter, so a day is first cut by input task and every slice is trimmed to
+    its two ends. A node delivered millions of times over therefore never meets in one task.
     """
-    day, ordered = [*keys, "local_date"], F.col("_ordered")
-    dated = prices.withColumn("local_date", clock.local_date("ts_utc"))
-    ordinary, crowded = split_off_crowded(dated, keys[0], crowded_rows)
-    days = ordinary.groupBy(*day).agg(
-        F.count("*").alias("n_rows"),
-        F.count(value).alias("_n_prices"),
-        F.sort_array(F.collect_list(value)).alias("_ordered"),
+    day = [*keys, "local_date"]
+    deepest = F.array_max(F.array(*(F.lit(depth) for depth in depths.values())))
+    ordered = F.col("_ordered")
+    both_ends = F.concat(_lowest(ordered, deepest), _highest(ordered, deepest))
+    slices = (
+        prices.withColumn("local_date", clock.local_date("ts_utc"))
+        .withColumn("_slice", F.spark_partition_id() % DAY_SLICES)
+        .groupBy(*day, "_slice")
+        .agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_list(value)).alias("_ordered"))
+        .select(
+            *day,
+            "n_rows",
+            (F.size(ordered) == F.col("n_rows")).alias("_complete"),
+            F.when(F.size(ordered) > 2 * deepest, both_ends).otherwise(ordered).alias("_ends"),
+        )
+    )
+    days = slices.groupBy(*day).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.bool_and("_complete").alias("_complete"),
+        F.sort_array(F.flatten(F.collect_list("_ends"))).alias("_ordered"),
     )
-    if crowded is not None:
-        deepest = F.array_max(F.array(*(F.lit(depth) for depth in depths.values())))
-        days = days.unionByName(_daily_ends(crowded, day, value, deepest))
     spreads = (
-        F.when(F.col("_n_prices") == F.col("n_rows"), end_spread(ordered, F.lit(depth))).alias(name)
+        F.when(F.col("_complete"), end_spread(ordered, F.lit(depth))).alias(name)
         for name, depth in depths.items()
     )
     return days.select(*day, "n_rows", *spreads)
 
 
-def _daily_ends(prices: DataFrame, day: Sequence[str], value: str, n: Column) -> DataFrame:
-    """Each day's counts and its ``n`` lowest and highest prices, never a whole day in one task."""
-    ordered = F.col("_ordered")
-    both_ends = F.concat(_lowest(ordered, n), _highest(ordered, n))
-
-    def merge(parts: DataFrame, *finer: Column) -> DataFrame:
-        merged = parts.groupBy(*day, *finer).agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("_n_prices").alias("_n_prices"),
-            F.sort_array(F.flatten(F.collect_list(ordered))).alias("_ordered"),
-        )
-        trimmed = F.when(F.size(ordered) > 2 * n, both_ends).otherwise(ordered)
-        return merged.withColumn("_ordered", trimmed)
-
-    histogram = (
-        prices.groupBy(*day, value)
-        .agg(F.count("*").alias("n_rows"), F.count(value).alias("_n_prices"))
-        .withColumn("_ordered", F.array_repeat(value, F.least("_n_prices", n).cast("int")))
-    )
-    return merge(merge(histogram, F.pmod(F.hash(value), DAY_SLICES)))
-
-
 def _lowest(ordered: Column, n: Column) -> Column:
     return F.slice(ordered, 1, n)
 

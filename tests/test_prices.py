@@ -208,16 +208,12 @@ def test_an_infinite_price_leaves_no_base_level(spark, max_values_per_task):
     ]
 
 
-def test_crowded_nodes_get_the_same_spreads_and_medians(spark, messy):
-    prices = open_source(spark, messy).cleaned("energy_prices")
-    sizes = column(prices.where("lmp IS NOT NULL").groupBy("node").count(), "count")
-    limits = (0, sizes[-1] - 1, 10**9)
-    depths = {"shallow": 1, "deep": 5}
-    spreads = [daily_spreads(prices, ["node", "market"], depths, "lmp", n) for n in limits]
-    shapes = [jobs.hourly_price_shape(spark, messy, crowded_rows=n) for n in limits]
-    for *split, plain in (spreads, shapes):
-        for result in split:
-            assert_same_rows(result, plain)
+def test_crowded_nodes_get_the_same_medians(spark, messy):
+    prices = open_source(spark, messy).cleaned("energy_prices").where("lmp IS NOT NULL")
+    largest = max(column(prices.groupBy("node").count(), "count"))
+    for limit in (0, largest - 1):
+        sliced = jobs.hourly_price_shape(spark, messy, crowded_rows=limit)
+        assert_same_rows(sliced, jobs.hourly_price_shape(spark, messy))
 
 
 @pytest.mark.parametrize("day", ["2024-05-01", "2024-11-03", "2024-03-10"])
