@@ -56,7 +56,7 @@ def balanced_sample(
 
 def binary_labels(labels: DataFrame, column: str, on_conflict: int) -> DataFrame:
     """One ``label`` of 0 or 1 for each ``doc_id``. Null ids and any other values are left out."""
-    label = F.col(column).cast("int")
+    label = F.col(column).try_cast("int")
     usable = labels.select("doc_id", label.alias("label")).where(F.col("label").isin(0, 1))
     settle = F.max if on_conflict else F.min
     return usable.dropna().groupBy("doc_id").agg(settle("label").alias("label"))

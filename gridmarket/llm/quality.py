@@ -53,7 +53,7 @@ _PSEUDO_LABEL_WEIGHT = 0.25
 class QualityModel(NamedTuple):
     """Linear models of the calibrated logit of each view, and one that combines the two.
 
-    Features are held within the ``bounds`` of the labelled examples, so that a page is not judged
+    Features are held within the ``bounds`` of the training examples, so that a page is not judged
     by extrapolation just because it is far longer than any of them.
     """
 
@@ -238,7 +238,8 @@ def _fit(
         unseen_logits.append(logits)
         n_taught.append(int(taught.sum()))
     combination = fit_calibration(np.column_stack(unseen_logits), truth.labels, truth.weights)
-    bounds = (truth.features.min(axis=0), truth.features.max(axis=0))
+    examples = np.vstack([truth.features, offered])
+    bounds = (examples.min(axis=0), examples.max(axis=0))
     return QualityModel(views, combination, bounds, metadata_columns, tuple(n_taught))
 
 
