@@ -7,7 +7,9 @@ stops when a vector as near as its current last neighbour would have been met wi
 ``recall`` (Aumüller et al., "PUFFINN", 2019), so easy queries stop early and hard ones go on.
 
 Rows are dealt into shards of bounded size by their id, not their hash, so that no crowd of equal
-vectors can overfill a task. Each shard's forest answers the queries in blocks of bounded size.
+vectors can overfill a task. Each shard's forest answers the queries in blocks of bounded size. A
+shallow first pass tells a query how near its neighbours are at least, so that it does not climb
+high in the many shards that hold none of them.
 """
 
 from __future__ import annotations
@@ -41,18 +43,18 @@ class Forest:
         self._sorted = np.take_along_axis(hashes, self._rows, axis=1)
 
     def search(
-        self, query: np.ndarray, k: int, recall: float, skip: int | None = None
+        self, query: np.ndarray, k: int, recall: float, skip: int | None = None, floor: float = -1
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ``k`` nearest rows found other than ``skip``, their cosines and the rows scored.
 
-        Ties go to the lower row.
+        Ties go to the lower row. Rows below the cosine ``floor`` are not worth searching for.
         """
         query = _rescaled(query[None])
         lows, highs = self._ranges(self._hashes(query))
         seen = np.zeros(len(self._vectors), bool)
         if skip is not None:
             seen[skip] = True
-        best, cosines = np.empty(0, np.int32), np.empty(0)
+        best, cosines, n_scored = np.empty(0, np.int32), np.empty(0), 0
         longest_match = np.flatnonzero((highs > lows).any(axis=1)).max()
         for depth in range(longest_match, -1, -1):
             starts = np.append(lows[depth], highs[depth + 1])
@@ -64,9 +66,11 @@ class Forest:
             seen[new] = True
             best, cosines = np.append(best, new), np.append(cosines, self._cosines(new, query[0]))
             best, cosines = _highest(best, cosines, k)
-            if len(best) == k and self._chance_to_meet(cosines[-1], depth) >= recall:
+            n_scored += len(new)
+            has_probed = n_scored >= max(k, len(self._sorted))
+            if has_probed and self._chance_to_meet(max(cosines[-1], floor), depth) >= recall:
                 break
-        return best, cosines, int(seen.sum())
+        return best, cosines, n_scored
 
     def _hashes(self, vectors: np.ndarray) -> np.ndarray:
         """One row of hash strings for each tree."""
@@ -125,28 +129,41 @@ def nearest_neighbours(
         1, math.ceil(n_queries / cell_rows), min(idle_cores, n_queries // _LEAST_BLOCK_QUERIES)
     )
 
-    def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if shard.num_rows and block.num_rows:
-            ids, matrix = _by_id(shard)
-            forest, row_of = Forest(matrix, trees), dict(zip(ids.tolist(), range(len(ids))))
-            for query_id, query in zip(*_by_id(block)):
-                rows, cosines, _ = forest.search(query, k, recall, row_of.get(query_id))
-                found.append((np.full(len(rows), query_id), ids[rows], cosines))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-    cell = ("length", "shard", "block")
-    indexed = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    asked = queries.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        indexed.repartition(2 * shards * blocks, *cell)
-        .groupBy(*cell)
-        .cogroup(asked.repartition(2 * shards * blocks, *cell).groupBy(*cell))
-        .applyInArrow(search_cell, "query_id long, vec_id long, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    def search(asking: DataFrame, wanted_recall: float) -> DataFrame:
+        indexed = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
+        asked = asking.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
+        cell, n_tasks = ("length", "shard", "block"), 2 * shards * blocks
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (
+            indexed.repartition(n_tasks, *cell)
+            .groupBy(*cell)
+            .cogroup(asked.repartition(n_tasks, *cell).groupBy(*cell))
+            .applyInArrow(
+                lambda shard, block: _search_cell(shard, block, k, wanted_recall, trees),
+                "query_id long, vec_id long, score double",
+            )
+            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= k)
+        )
+
+    uninformed = queries.withColumn("floor", F.lit(-1.0))
+    if shards == 1:
+        return search(uninformed, recall)
+    last_found = search(uninformed, 0.0).where(F.col("rank") == k)
+    floors = last_found.selectExpr("query_id AS vec_id", "score AS floor")
+    return search(queries.join(floors, "vec_id", "left").fillna(-1.0, ["floor"]), recall)
+
+
+def _search_cell(shard: pa.Table, block: pa.Table, k: int, recall: float, trees: int) -> pa.Table:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if shard.num_rows and block.num_rows:
+        ids, matrix = _by_id(shard)
+        forest, row_of = Forest(matrix, trees), dict(zip(ids.tolist(), range(len(ids))))
+        floor_of = dict(zip(block["vec_id"].to_pylist(), block["floor"].to_pylist()))
+        for own, query in zip(*_by_id(block)):
+            rows, cosines, _ = forest.search(query, k, recall, row_of.get(own), floor_of[own])
+            found.append((np.full(len(rows), own), ids[rows], cosines))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -52,6 +52,13 @@ def test_clustered_vectors_need_few_candidates():
         assert set(rows // 20) == {query // 20} and n_scored < len(vectors) / 100
 
 
+def test_a_floor_cuts_the_search_short_in_a_shard_without_neighbours():
+    vectors = np.random.default_rng(0).standard_normal((10_000, 48))
+    forest = Forest(vectors[1:])
+    informed, blind = (forest.search(vectors[0], 5, 0.95, floor=floor)[2] for floor in (0.9, -1))
+    assert 20 * informed < blind
+
+
 def test_equal_vectors_tie_to_the_lower_id(spark):
     table = embeddings(spark, ((n, [0.1, 0.7, -0.3, 0.9, 0.2]) for n in range(300, 0, -1)))
     found = nearest_neighbours(table, table.where("vec_id = 3"), cell_bytes=50_000)
