@@ -144,9 +144,11 @@ class Table:
         """Replace tables that are partitioned alike in one pass. ``which`` gives a row's key."""
         first = next(iter(tables.values()))
         draft, partitioning = first._new_folder(), ["table_key", *first._partitioning]
-        rows = _arranged(df.withColumn("table_key", which), partitioning, order)
+        # A number, since Spark sorts rows anew before it writes them by a text column.
+        number = F.coalesce(*(F.when(which == key, n) for n, key in enumerate(tables)))
+        rows = _arranged(df.withColumn("table_key", number), partitioning, order)
         rows.write.partitionBy(*partitioning).parquet(draft)
-        for key, table in tables.items():
+        for key, table in enumerate(tables.values()):
             folder = table._new_folder()
             if first._fs.exists(f"{draft}/table_key={key}"):
                 first._fs.move(f"{draft}/table_key={key}", folder)

@@ -66,6 +66,8 @@ def test_unknown_columns_pass_through(spark, market):
 def test_tables_are_stored_in_order(spark, tiny):
     prices = in_file_order(curation.curate_energy_prices(spark, tiny, market="rt"), "local_time")
     assert prices == sorted(prices)
+    both = in_file_order(curation.curate_energy_prices(spark, tiny), "market", "local_time")
+    assert both == sorted(both)
     volumes = in_file_order(curation.curate_index_volume(spark, tiny), "local_time", "market")
     assert volumes == sorted(volumes, key=lambda row: (row[0], row[1] is None, row[1]))
     batteries = in_file_order(curation.curate_master_list(spark, tiny), "cod")
