@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,21 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that were assigned after Unicode 16, as ranges of code points. tiktoken
+# splits by Unicode 16, so to it they are neither.
+LATER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+
+_LATER_CHARACTER = "[{}]".format(
+    "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in LATER_CHARACTERS)
+)
+_NEVER_ASSIGNED = "\uffff"
 _CHUNK_IDS = 16_384
 
 
@@ -47,8 +63,8 @@ class Tokenizer:
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
         """The token ids of each text. A piece that recurs goes through the transducer once."""
         pieces, bounds = [], [0]
-        for text in texts:
-            pieces += self._pattern.findall(text, concurrent=False)
+        for own in self._split(list(texts)):
+            pieces += own
             bounds.append(len(pieces))
         coded = pa.array(pieces, pa.binary()).dictionary_encode()
         tokens = self._transducer.run_all(coded.dictionary).take(coded.indices)
@@ -72,6 +88,16 @@ class Tokenizer:
             yield characters.feed(b"".join(self._spellings[known].tolist()))
         yield characters.close()
 
+    def _split(self, texts: list[str]) -> Iterator[list[str]]:
+        """The pieces of each text. The pattern takes ``LATER_CHARACTERS`` for unassigned ones."""
+        affected = pc.match_substring_regex(pa.array(texts, pa.string()), _LATER_CHARACTER)
+        for text, is_affected in zip(texts, affected.to_pylist()):
+            if is_affected:
+                masked = regex.sub(_LATER_CHARACTER, _NEVER_ASSIGNED, text)
+                yield [text[slice(*piece.span())] for piece in self._pattern.finditer(masked)]
+            else:
+                yield self._pattern.findall(text, concurrent=False)
+
     def __getstate__(self) -> dict:
         """What was built lazily stays behind."""
         return {name: vars(self)[name] for name in ("_ranks", "_merges", "_pattern")}

@@ -3,10 +3,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import sys
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,6 +60,15 @@ def test_any_text_is_encoded_as_by_tiktoken_and_decoded_again(name):
     check()
 
 
+def test_every_character_is_split_as_by_tiktoken(tokenizer, ranks):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode))))
+    # A contraction is one token after a letter or number, and loses its apostrophe to a sign.
+    texts = ["'s".join(characters) + "'s" for characters in batched(assigned, 100)]
+    expected = library_encoder(ranks)
+    for text, ids in zip(texts, tokenizer.encode(texts).to_pylist()):
+        assert ids == expected(text), f"from U+{ord(text[0]):04X}"
+
+
 @pytest.mark.parametrize("max_arcs", [50, 100_000])
 def test_lookahead_is_bounded_and_forgetting_changes_nothing(ranks, max_arcs):
     transducer = Transducer(ranks, compile_merges(ranks), max_arcs)
