@@ -15,6 +15,13 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 64
 LOOKUP_SLICES = 4_096
 
+# From about this many rows on, a key's pairs are cut into a square of so many tiles a side.
+CROWD_ROWS = 1_000
+CROWD_TILES = 32
+
+_CROWD_SAMPLE = 0.01
+_CROWDED_KEYS = 1_000
+
 # What a broadcast hash table spends on an entry beyond its own bytes.
 _ENTRY_OVERHEAD_BYTES = 64
 
@@ -85,6 +92,39 @@ def fact_join(
     return left.join(right.hint("merge"), list(on), how)
 
 
+def pair_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner ``fact_join`` of tables that may both repeat a key, so that their rows multiply.
+
+    Adaptive skew handling goes by a partition's input, which can be tiny beside its pairs. So a
+    sample finds the most crowded keys, and theirs are formed in tiles, spread over all tasks.
+    The sample only chooses the plan: every pair comes out once, whatever it finds. The key columns
+    must have the same types on both sides.
+    """
+    key = F.xxhash64(*on)
+    keys = left.select(key.alias("key")).union(right.select(key))
+    seen = keys.sample(_CROWD_SAMPLE, seed=0).groupBy("key").count()
+    crowds = seen.where(F.col("count") >= CROWD_ROWS * _CROWD_SAMPLE).orderBy(F.desc("count"))
+    crowded = [row.key for row in crowds.take(_CROWDED_KEYS)]
+    if not crowded:
+        return fact_join(left, right, on)
+
+    side = F.when(key.isin(crowded), CROWD_TILES).otherwise(1).cast("long")
+    tile = [*on, "_down", "_across"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(df: DataFrame, own: str, every: str) -> DataFrame:
+        # Sorting first makes a task that is run again deal its rows as it did before.
+        return (
+            df.sortWithinPartitions(*df.columns)
+            .withColumn(own, F.pmod(F.xxhash64(F.monotonically_increasing_id()), side))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), side - 1)))
+            .repartition(tasks, *tile)
+        )
+
+    pairs = fact_join(tiled(left, "_down", "_across"), tiled(right, "_across", "_down"), tile)
+    return pairs.drop("_down", "_across")
+
+
 def lookup_join(
     df: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:

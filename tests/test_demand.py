@@ -1,6 +1,8 @@
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridmarket.operators.resampling import date_spine, resample
 from gridmarket.periods import DateRange
@@ -19,6 +21,20 @@ def test_the_repeated_hour_pairs_crosswise_on_the_wall_clock_only(spark, market)
     assert column(demand.net_load(spark, source, on="ts_utc"), "net_load") == [99, 198]
 
 
+def test_the_pairs_of_a_much_repeated_reading_are_spread_over_the_tasks(spark, market):
+    crowded, plain = "2024-05-01T12:00", "2024-05-01T12:05"
+    source = market(
+        area_load=[reading(crowded, load=100), reading(crowded, load=NAN)] * 750
+        + [reading(plain, load=50)],
+        fuel_mix=[reading(crowded, wind=1), reading(crowded, wind=2)] * 500
+        + [reading(plain, solar=5)] * 2,
+    )
+    pairs = demand.net_load(spark, source).select("net_load", F.spark_partition_id().alias("task"))
+    pairs = pairs.toArrow().to_pydict()
+    assert Counter(pairs["net_load"]) == {99: 375_000, 98: 375_000, None: 750_000, 45: 2}
+    assert max(Counter(pairs["task"]).values()) < len(pairs["task"]) / 4
+
+
 def test_the_skipped_spring_hour_is_an_empty_bin(spark, market):
     source = market(area_load=[reading(f"2024-03-10T0{hour}:30", load=hour) for hour in (1, 3)])
     assert [row[2:] for row in records(demand.resample_load(spark, source, ["hour"]))] == [
