@@ -7,7 +7,8 @@ the rest are confirmed on their full sets. That happens in two passes:
 1. Each member of a bucket is held against one pivot, the member with the least text of its own. A
    crowd of near copies is thereby connected with work linear in its size.
 2. Only where a bucket then still spans several components, the members outside its largest one are
-   held against all others, in tiles. No link that could join two components is left untried.
+   held against the others, in tiles. They skip each size class that they share too little text to
+   be linked with. No link that could join two components is left untried.
 
 No estimate can tell pairs just below the threshold from those above, and a family of edited copies
 or a shared passage yields very many. Two exact bounds on the overlap rule them out before any text
@@ -35,6 +36,8 @@ from gridmarket.session import stage
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TILE_ROWS = 512
+UNCUT_ROWS = 32
+SIZE_STEP = 1.02
 LINKS_PER_TASK = 500_000
 
 _PROFILE = ("vertex", "n_shingles", "n_shared", "sketch", "parities")
@@ -188,50 +191,82 @@ def _spokes(profiles: DataFrame, hot: list, rule: _Rule) -> DataFrame:
 
 def _bridges(labelled: DataFrame, hot: list, rule: _Rule) -> DataFrame:
     """The likely pairs that share a bucket but no component."""
+    members = stage(_mixed_cells(labelled, hot))
+    best_case = F.struct(
+        F.min("profile.n_shingles").alias("n_shingles"), F.max("profile.n_shared").alias("n_shared")
+    )
+    cells = members.groupBy("bucket", "cell").agg(
+        F.count("*").alias("n_members"), best_case.alias("best_case")
+    )
+    visitors = stage(
+        split_join(members.where("is_outsider").select("bucket", "profile"), cells, "bucket", hot)
+        .where(_share_enough(F.col("profile"), F.col("best_case"), rule))
+        .select("cell", "n_members", "profile")
+    )
+    visited = visitors.groupBy("cell", "n_members").agg(F.count("*").alias("n_visitors"))
+    crowded = hot_keys(visited.selectExpr("cell", "n_members + n_visitors AS n_rows"))
+
+    def tiles(rows: DataFrame, own: str, every: str, name: str) -> DataFrame:
+        n_own, n_every = (F.ceil(F.col(f"n_{side}") / TILE_ROWS) for side in (own, every))
+        return split_join(rows.select("cell", "profile"), visited, "cell", crowded).select(
+            "cell",
+            F.pmod(F.xxhash64("profile.vertex"), n_own).alias(own),
+            F.explode(F.sequence(F.lit(0), n_every - 1)).alias(every),
+            F.col("profile").alias(name),
+        )
+
+    meetings = tiles(members, "members", "visitors", "other").join(
+        tiles(visitors, "visitors", "members", "one").hint("shuffle_hash"),
+        ["cell", "members", "visitors"],
+    )
+    return _likely_pairs(meetings, "component", rule)
+
+
+def _mixed_cells(labelled: DataFrame, hot: list) -> DataFrame:
+    """The ``profile`` and ``cell`` of each member of a ``bucket`` that spans several components.
+
+    A bucket of more than ``UNCUT_ROWS`` has a cell for each class of sizes, ``SIZE_STEP`` apart. A
+    member ``is_outsider`` unless its component is the bucket's largest.
+    """
     members = labelled.select(
         F.explode("buckets").alias("bucket"), F.struct("component", *_PROFILE).alias("profile")
     )
-    largest = F.max(F.struct("count", "component"))
     mixed = (
         members.groupBy("bucket", "profile.component")
         .count()
         .groupBy("bucket")
         .agg(
-            F.ceil(F.sum("count") / TILE_ROWS).alias("n_down"),
-            F.ceil((F.sum("count") - largest["count"]) / TILE_ROWS).alias("n_across"),
-            largest["component"].alias("largest"),
+            F.count("*").alias("n_components"),
+            F.sum("count").alias("n_members"),
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
         )
-        .where(F.col("n_across") > 0)
+        .where(F.col("n_components") > 1)
+    )
+    size_class = F.floor(F.log(SIZE_STEP, "profile.n_shingles"))
+    return split_join(members, mixed, "bucket", hot).select(
+        "bucket",
+        F.xxhash64("bucket", F.when(F.col("n_members") > UNCUT_ROWS, size_class)).alias("cell"),
+        (F.col("profile.component") != F.col("largest")).alias("is_outsider"),
+        "profile",
     )
-    members = stage(split_join(members, mixed, "bucket", hot))
 
-    def tiles(rows: DataFrame, own: str, every: str, name: str) -> DataFrame:
-        return rows.select(
-            "bucket",
-            F.pmod(F.xxhash64("profile.vertex"), f"n_{own}").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{every}") - 1)).alias(every),
-            F.col("profile").alias(name),
-        )
 
-    outsiders = members.where(F.col("profile.component") != F.col("largest"))
-    meetings = tiles(members, "down", "across", "other").join(
-        tiles(outsiders, "across", "down", "one").hint("shuffle_hash"), ["bucket", "across", "down"]
-    )
-    return _likely_pairs(meetings, "component", rule)
+def _share_enough(one: Column, other: Column, rule: _Rule) -> Column:
+    """Whether two profiles would be linked if they had as much in common as ``n_shared`` allows."""
+    sizes = one.n_shingles + other.n_shingles
+    return rule.allows(sizes - 2 * F.least(one.n_shared, other.n_shared), sizes)
 
 
 def _likely_pairs(meetings: DataFrame, differing: str, rule: _Rule) -> DataFrame:
     """The pairs (low, high) whose profiles ``one`` and ``other`` leave a link possible."""
     one, other = F.col("one"), F.col("other")
-    sizes = one.n_shingles + other.n_shingles
-    most_common = F.least(one.n_shared, other.n_shared)
     estimate = minhash.estimated_similarity(one.sketch, other.sketch)
     apart = minhash.least_difference(one.parities, other.parities)
     return (
         meetings.where(one[differing] != other[differing])
-        .where(rule.allows(sizes - 2 * most_common, sizes))
+        .where(_share_enough(one, other, rule))
         .where(estimate > minhash.lowest_estimate(rule.threshold))
-        .where(rule.allows(apart, sizes))
+        .where(rule.allows(apart, one.n_shingles + other.n_shingles))
         .select(F.least(one.vertex, other.vertex), F.greatest(one.vertex, other.vertex))
         .toDF("low", "high")
         .distinct()

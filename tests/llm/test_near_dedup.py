@@ -49,17 +49,27 @@ def small_groups_are_hot(monkeypatch):
     monkeypatch.setattr(near_dedup, "LINKS_PER_TASK", 50)
 
 
+def rows_given_to(step: str, monkeypatch) -> list[int]:
+    counts, original = [], getattr(near_dedup, step)
+
+    def counting(rows, *rest):
+        counts.append(rows.count())
+        return original(rows, *rest)
+
+    monkeypatch.setattr(near_dedup, step, counting)
+    return counts
+
+
 @pytest.fixture
 def tried_pairs(monkeypatch) -> list[int]:
     """How many pairs each pass sends to be confirmed."""
-    counts, confirm = [], near_dedup._confirmed
+    return rows_given_to("_confirmed", monkeypatch)
 
-    def counting(pairs, *rest):
-        counts.append(pairs.count())
-        return confirm(pairs, *rest)
 
-    monkeypatch.setattr(near_dedup, "_confirmed", counting)
-    return counts
+@pytest.fixture
+def compared_sketches(monkeypatch) -> list[int]:
+    """How many pairs of sketches meet in each pass, once for every bucket that they share."""
+    return rows_given_to("_likely_pairs", monkeypatch)
 
 
 def test_the_threshold_is_inclusive_and_links_are_transitive(spark):
@@ -88,6 +98,17 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, tried_pairs):
     assert sum(tried_pairs) < 5 * 2_000
 
 
+def test_copies_edited_beyond_the_threshold_take_linear_work(spark, compared_sketches):
+    draw, base = random.Random(0), words(1, 150)
+    texts = {0: " ".join(base[:130])}
+    for n in range(1, 1_500):
+        places = draw.sample(range(len(base)), draw.randint(1, 6))
+        texts[n] = " ".join(f"{n}.{at}" if at in places else word for at, word in enumerate(base))
+    texts[1_500] = " ".join(base)
+    assert outcome(near_duplicates(documents(spark, texts.items()))) == brute_force(texts, 5)
+    assert sum(compared_sketches) < 2 * len(texts) * minhash.Banding.catching(0.8).bands
+
+
 def test_the_sample_matches_brute_force(spark, sample, sample_texts):
     assert outcome(queries.near_duplicate_groups(spark, sample)) == brute_force(sample_texts, 4)
 
