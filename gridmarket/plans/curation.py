@@ -19,11 +19,11 @@ from gridmarket.operators.fleet import battery_nodes
 from gridmarket.operators.frames import stack
 from gridmarket.operators.joins import filter_by_keys
 from gridmarket.periods import DateLike, DateRange, as_date
-from gridmarket.session import output_folder, run_concurrently, stage
+from gridmarket.session import output_folder, run_concurrently
 from gridmarket.sources.cleaning import stand_alone_batteries
 from gridmarket.sources.coverage import Coverage
 from gridmarket.sources.datasets import DATASETS, EVERYTHING, STORED_TABLES, Selection
-from gridmarket.sources.files import decode_files, split_delivery
+from gridmarket.sources.files import deliver
 from gridmarket.sources.store import CuratedStore
 from gridmarket.sources.warehouse import Source
 
@@ -193,9 +193,7 @@ def curate_renewables(
     store = CuratedStore(spark, output_folder(spark, target, dataset.name), source)
 
     def raw(_: Coverage) -> DataFrame:
-        landed = store.renewable_files().select("file_name", "content")
-        decoded = stage(decode_files(landed, dataset.schema))
-        return store.accept(dataset.name, split_delivery(decoded, dataset.schema))
+        return store.accept(dataset.name, deliver(store.renewable_files(), dataset.schema))
 
     cleaned = store.materialize(dataset.name, dataset, Coverage([EVERYTHING]), raw)
     return cleaned.drop("operating_date")

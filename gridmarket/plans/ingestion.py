@@ -1,4 +1,4 @@
-"""Bring in the operator's daily reports and the master lists that arrive as workbooks."""
+"""Bring in the operator's daily reports, dumps of history and master lists sent as workbooks."""
 
 from __future__ import annotations
 
@@ -14,7 +14,9 @@ from gridmarket.periods import DateRange
 from gridmarket.session import output_folder
 from gridmarket.sources import schemas
 from gridmarket.sources.archive import CONCURRENCY, REPORTS, TIMEOUT, Fetch, report_requests
+from gridmarket.sources.datasets import Selection, dataset_named
 from gridmarket.sources.files import read_files
+from gridmarket.sources.formats import SPLIT_BYTES
 from gridmarket.sources.reports import REQUEST, LandedReports
 from gridmarket.sources.store import CuratedStore
 from gridmarket.sources.table import Table
@@ -68,6 +70,28 @@ def backfill_reports(
     return requests.join(outcomes, REQUEST)
 
 
+def load_history(
+    spark: SparkSession,
+    folder: str,
+    dataset: str,
+    target: str | None = None,
+    dates: DateRange | None = None,
+    market: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """Load a dump of a dataset's history, however few and large its files, into a cleaned table.
+
+    CSV files are decoded by ranges of records, Parquet files by row groups and archives by members.
+    A file that is damaged anywhere is left out whole and listed in ``CuratedStore.rejected``. A
+    later call with other ``dates`` decodes only the splits that can hold the days not yet loaded.
+    """
+    described = dataset_named(dataset)
+    landing = {described.table_name(each): folder for each in described.markets(market)}
+    root = output_folder(spark, target, dataset)
+    store = CuratedStore(spark, root, None, landing, skip_unreadable=True, split_bytes=split_bytes)
+    return store.cleaned(dataset, market, Selection(dates)).drop("operating_date")
+
+
 def ingest_workbooks(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stack the first sheet of every master-list workbook in ``folder`` into one typed table.
 

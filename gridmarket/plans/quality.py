@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from gridmarket.functions import clock
 from gridmarket.functions.numeric import total
 from gridmarket.market import PRICE_CAP, PRICE_FLOOR, interval_minutes, market_name
-from gridmarket.operators.frames import count_copies, first_per_group
+from gridmarket.operators.frames import count_copies, first_per_group, stack
 from gridmarket.operators.joins import lookup_join
 from gridmarket.operators.resampling import interpolate_holes
 from gridmarket.operators.streaks import find_gaps
 from gridmarket.session import checkpoint, output_folder
 from gridmarket.sources import schemas
 from gridmarket.sources.decoding import OK
-from gridmarket.sources.files import decode_files
+from gridmarket.sources.files import fingerprints
+from gridmarket.sources.ledger import FileLedger
+from gridmarket.sources.splits import decode_files
 from gridmarket.sources.table import Table
 from gridmarket.sources.warehouse import Source, open_source
 
@@ -137,16 +139,16 @@ def landed_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     ``copy_of`` names the file that first arrived with the same bytes, recognised by SHA-256.
     """
     files = open_source(spark, source).renewable_files()
-    files = files.withColumns(
-        {"n_bytes": F.octet_length("content").cast("long"), "digest": F.sha2("content", 256)}
-    )
+    required = schemas.RENEWABLES.without(*schemas.RENEWABLES.optional)
+    rows, splits = decode_files(files.drop("n_bytes"), required)
+    held = rows.groupBy("file_name").agg(F.sum("mw").alias("mw"))
     is_ok = F.max("status") == OK
     audited = checkpoint(
-        decode_files(files, schemas.RENEWABLES.without(*schemas.RENEWABLES.optional))
-        .groupBy("file_name", "modified_at", "n_bytes", "digest")
+        stack([held, splits, fingerprints(files)])
+        .groupBy("file_name")
         .agg(
-            F.max("status").alias("status"),
-            F.when(is_ok, F.count("row_position")).alias("n_rows"),
+            *(F.max(name).alias(name) for name in ("modified_at", "n_bytes", "digest", "status")),
+            F.when(is_ok, F.sum("n_rows")).alias("n_rows"),
             F.when(is_ok, total("mw")).alias("total_mw"),
         )
     )
@@ -160,3 +162,16 @@ def landed_file_audit(spark: SparkSession, source: Source) -> DataFrame:
         "total_mw",
         F.nullif("original", "file_name").alias("copy_of"),
     )
+
+
+def landed_file_calendar(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Which operating days each landed wind and solar file holds, whatever its name says.
+
+    Per file: its ``status`` and, if it is readable, ``n_rows``, ``first_day`` and ``last_day``. The
+    ledger is kept at ``target``, so a later run decodes only the files that are new or modified.
+    """
+    path = f"{output_folder(spark, target, 'file_calendar')}/ledgers/source/renewables"
+    files = open_source(spark, source).renewable_files()
+    return FileLedger(spark, path, schemas.RENEWABLES).calendar(files)

@@ -52,6 +52,14 @@ class Coverage:
         """Whether any part selects a row; see ``Selection.selects``."""
         return _any([part.selects(df, time) for part in self.parts] or [F.lit(False)])
 
+    def overlaps(self, first_day: Column, last_day: Column) -> Column:
+        """Whether any part can select a row from a closed range of days."""
+        ranges = dict.fromkeys(part.dates for part in self.parts)
+        if None in ranges:
+            return F.lit(True)
+        tests = [(first_day < dates.final) & (last_day >= dates.first) for dates in ranges]
+        return _any(tests or [F.lit(False)])
+
     def to_json(self) -> dict[str, Any]:
         return {"coverage": [part.to_json() for part in self.parts]}
 

@@ -1,252 +1,164 @@
 """The part of file ingestion that runs inside Spark tasks: bytes in, text columns out.
 
 Spark's own readers match the columns of many CSV files by position, cannot look into archives
-and cannot refuse a single bad file. This module only splits files into named text columns and
-passes a verdict on each; typing and everything after it happens in Spark. Files and their members
-are read as streams of batches, so the same rules hold at every size.
+and cannot refuse a single bad file. This module only turns one split of a file into named text
+columns and says how that went. Typing, the verdict on the file and all else happen in Spark.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from typing import BinaryIO
+from functools import cached_property
+from typing import Any, BinaryIO
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.csv as arrow_csv
-import pyarrow.fs as arrow_fs
-import pyarrow.parquet as arrow_parquet
 
-from gridmarket.sources.workbook import read_first_sheet
+from gridmarket.sources.formats import (
+    ROWS_PER_BATCH,
+    SPLIT_BYTES,
+    SPLIT_TYPE,
+    WHOLE,
+    Formats,
+    Split,
+    is_ignored,
+)
+from gridmarket.sources.storage import StorageError, open_stored
 
-OK, REJECTED, SKIPPED = "ok", "rejected", "skipped"
-PARQUET_MAGIC = b"PAR1"
-ROWS_PER_BATCH = 50_000
-CSV_BLOCK_BYTES = 8 * 1024 * 1024
+OK, REJECTED, SKIPPED, DEFERRED = "ok", "rejected", "skipped", "deferred"
 
-# Opens a file anew, at its start.
-Opener = Callable[[], BinaryIO]
+# The columns that say where a file is and which splits of it to read.
+INPUTS = ("content", "path", "splits")
 
-# Gives the rows of a named file in batches: at least one, perhaps empty, for each table in it.
-Reader = Callable[[str, Opener], Iterator[pa.RecordBatch]]
-
-
-class StorageError(RuntimeError):
-    """The store failed, not the file's content, so the task is retried and nothing is rejected."""
-
-
-class _StoredFile(io.RawIOBase):
-    """A file of a store, whose failures cannot be mistaken for a parser's."""
-
-    def __init__(self, path: str) -> None:
-        store, inside = locate(path)
-        self._file = self._guarded(store.open_input_file, inside)
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def readinto(self, buffer: memoryview) -> int:
-        return self._guarded(self._file.readinto, buffer)
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        position = offset + (0, self._file.tell(), self._file.size())[whence]
-        if not 0 <= position <= self._file.size():
-            raise OSError(f"offset {position} lies outside the file")
-        return self._guarded(self._file.seek, position)
-
-    @staticmethod
-    def _guarded(action: Callable, argument: object):
-        try:
-            return action(argument)
-        except OSError as error:
-            raise StorageError(str(error)) from error
-
-
-class _EndedLine:
-    """A stream that ends in a line break, without which Arrow takes a lone header for no file."""
-
-    closed = False
-
-    def __init__(self, stream: BinaryIO) -> None:
-        self._stream, self._ending = stream, b"\n"
-
-    def read(self, size: int) -> bytes:
-        data = self._stream.read(size)
-        if len(data) < size:
-            data, self._ending = data + self._ending, b""
-        return data
-
-
-def locate(path: str) -> tuple[arrow_fs.FileSystem, str]:
-    """PyArrow's store for a qualified Hadoop path, and the path within it."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), rest
-    host, _, inside = rest.removeprefix("//").partition("/")
-    store, root = arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}")
-    return store, f"{root.rstrip('/')}/{inside}"
-
-
-def open_stored(path: str) -> BinaryIO:
-    return io.BufferedReader(_StoredFile(path))
-
-
-def is_ignored(name: str) -> bool:
-    """Whether a name is a folder entry or the clutter that macOS leaves in folders."""
-    return name.rpartition("/")[2] in ("", ".DS_Store")
-
-
-def read_csv(open_file: Opener) -> Iterator[pa.RecordBatch]:
-    """Headed UTF-8 CSV as text columns. Quoted fields may hold commas and line breaks."""
-    with io.TextIOWrapper(open_file(), "utf-8-sig", errors="replace", newline="") as text:
-        header = next(filter(None, csv.reader(text)), None)
-    if not header:
-        raise ValueError("the file is empty")
-    with open_file() as stream:
-        batches = arrow_csv.open_csv(
-            _EndedLine(stream),
-            arrow_csv.ReadOptions(use_threads=False, block_size=CSV_BLOCK_BYTES),
-            arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(column_types=dict.fromkeys(header, pa.string())),
-        )
-        yield next(batches, None) or pa.RecordBatch.from_pylist([], batches.schema)
-        yield from batches
-
-
-def read_by_content(name: str, open_file: Opener) -> Iterator[pa.RecordBatch]:
-    """A *.zip is an archive of files; any other file is Parquet or CSV, whatever its name."""
-    if name.endswith(".zip"):
-        for member in _members(open_file):
-            yield from read_by_content(*member)
-    elif _is_parquet(open_file):
-        with open_file() as stream:
-            table = arrow_parquet.ParquetFile(stream, buffer_size=CSV_BLOCK_BYTES, pre_buffer=False)
-            batches = table.iter_batches(ROWS_PER_BATCH, use_threads=False)
-            yield next(batches, None) or pa.RecordBatch.from_pylist([], table.schema_arrow)
-            yield from batches
-    else:
-        yield from read_csv(open_file)
-
-
-def read_any(name: str, open_file: Opener) -> Iterator[pa.RecordBatch]:
-    """Like ``read_by_content``, but a *.xlsx, also inside an archive, is a workbook."""
-    if name.endswith(".zip"):
-        for member in _members(open_file):
-            yield from read_any(*member)
-    elif name.endswith(".xlsx"):
-        with open_file() as stream:
-            yield from read_first_sheet(stream)
-    else:
-        yield from read_by_content(name, open_file)
-
-
-def read_report(name: str, open_file: Opener) -> Iterator[pa.RecordBatch]:
-    """The .csv members of a zipped report, with their column names in lower case."""
-    batch = None
-    for member, open_member in _members(open_file):
-        for batch in read_csv(open_member) if member.endswith(".csv") else ():
-            yield batch.rename_columns([column.lower() for column in batch.column_names])
-    if batch is None:
-        raise ValueError(f"{name} holds no .csv member")
-
-
-def _members(open_file: Opener) -> Iterator[tuple[str, Opener]]:
-    with open_file() as stream, zipfile.ZipFile(stream) as archive:
-        for member in archive.infolist():
-            if not is_ignored(member.filename):
-                yield member.filename, partial(archive.open, member)
-
-
-def _is_parquet(open_file: Opener) -> bool:
-    with open_file() as stream:
-        if stream.read(len(PARQUET_MAGIC)) != PARQUET_MAGIC:
-            return False
-        stream.seek(-len(PARQUET_MAGIC), io.SEEK_END)
-        return stream.read() == PARQUET_MAGIC
+_BATCH_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
-class FileDecoder:
+class SplitDecoder:
     """A ``mapInArrow`` function over rows with a ``file_name`` and its ``content`` or ``path``.
 
-    For each file it emits a row with a ``status`` and a ``reason``, and for an accepted file one
-    ``record`` per data row. The input's other columns are repeated on all of them.
+    A row stands for its ``splits``, or without any for all that its file is cut into. A single
+    split is read on the spot: it gives one ``record`` per data row, as far as it gets, and then an
+    ``outcome``. Several are deferred instead, each with its path or its own bytes, to be dealt out
+    to other tasks. The input's other columns are repeated on every row.
     """
 
     columns: Sequence[str]
     required: Sequence[str]
-    keep_extra: bool
-    read: Reader
+    formats: Formats = Formats()
+    keep_extra: bool = False
+    split_bytes: int = SPLIT_BYTES
 
     @cached_property
-    def record_type(self) -> pa.StructType:
-        texts = [(name, pa.string()) for name in self.columns]
-        extra = pa.map_(pa.string(), pa.string())
-        return pa.struct([*texts, ("_position", pa.int64()), ("_extra", extra)])
+    def added(self) -> pa.Schema:
+        """The two columns that take the place of ``INPUTS``. A row has one of them."""
+        outcome = {"status": pa.string(), "reason": pa.string(), "n_rows": pa.int64()}
+        origin = {"split": SPLIT_TYPE, "path": pa.string(), "content": pa.binary()}
+        texts = dict.fromkeys(self.columns, pa.string())
+        place = {"_split": pa.int64(), "_position": pa.int64()}
+        extra = {"_extra": pa.map_(pa.string(), pa.string())}
+        return pa.schema(
+            {"outcome": pa.struct(outcome | origin), "record": pa.struct(texts | place | extra)}
+        )
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            is_inline = "content" in batch.column_names
-            origin, open_origin = ("content", io.BytesIO) if is_inline else ("path", open_stored)
-            files = batch.drop_columns([origin])
-            statuses, reasons, waiting, n_waiting = [], [], [], 0
-            for at, (name, source) in enumerate(zip(batch["file_name"], batch[origin])):
-                open_file = partial(open_origin, source.as_py())
-                status, reason, records = self._decode(name.as_py(), open_file)
-                statuses.append(status)
-                reasons.append(reason)
-                for part in records:
-                    waiting.append((at, part))
-                    n_waiting += len(part)
-                    if n_waiting >= ROWS_PER_BATCH:
-                        yield _data_rows(files, waiting)
-                        waiting, n_waiting = [], 0
-            if n_waiting:
-                yield _data_rows(files, waiting)
-            verdicts = pa.array(statuses, pa.string()), pa.array(reasons, pa.string())
-            yield _extend(files, *verdicts, pa.nulls(len(files), self.record_type))
-
-    def _decode(
-        self, name: str, open_file: Opener
-    ) -> tuple[str, str | None, Iterable[pa.StructArray]]:
-        """A file is read to its end before any row is used, and again if it is too long to hold."""
+            given = [name for name in INPUTS if name in batch.column_names]
+            inputs = batch.select(["file_name", *given])
+            output = _Output(batch.drop_columns(given), self.added)
+            for at in range(len(batch)):
+                for result in self._work_on(inputs.slice(at, 1).to_pylist()[0]):
+                    if output.add(at, result):
+                        yield from output.flush()
+            yield from output.flush()
+
+    def _work_on(self, file: dict[str, Any]) -> Iterator[pa.StructArray | dict[str, Any]]:
+        """The records and outcomes of one input row."""
+        name, split, n_rows = file["file_name"], WHOLE, 0
         if is_ignored(name):
-            return SKIPPED, None, []
-        held, n_rows = [], 0
+            yield {"status": SKIPPED, "split": split, "n_rows": 0}
+            return
         # Damaged input surfaces as many kinds of error in zlib, Arrow and the XML parser.
         try:
-            for part in self._records(name, open_file):
-                n_rows += len(part)
-                if n_rows <= ROWS_PER_BATCH:
-                    held.append(part)
+            splits = [Split(**known) for known in file.get("splits") or ()] or self._cut(file)
+            if len(splits) > 1:
+                yield from (_deferred(file, each) for each in splits)
+                return
+            (split,) = splits
+            with _open(file, split) as stream:
+                for batch in self.formats.read(name, stream, split):
+                    yield self._records(batch, split.number, n_rows)
+                    n_rows += len(batch)
         except (MemoryError, StorageError):
             raise
         except Exception as error:
-            return REJECTED, f"{type(error).__name__}: {error}", []
-        return OK, None, held if n_rows <= ROWS_PER_BATCH else self._records(name, open_file)
-
-    def _records(self, name: str, open_file: Opener) -> Iterator[pa.StructArray]:
-        position, fields = 0, list(self.record_type)
-        for batch in self.read(name, open_file):
-            found, n = dict(reversed(list(zip(batch.column_names, batch.columns)))), len(batch)
-            if missing := [column for column in self.required if column not in found]:
-                raise ValueError(f"missing column(s) {', '.join(missing)}")
-            texts = [
-                _as_text(found.pop(column)) if column in found else pa.nulls(n, pa.string())
-                for column in self.columns
-            ]
-            positions = pa.array(np.arange(position, position + n))
-            extra = _as_map(found if self.keep_extra else {}, n)
-            yield pa.StructArray.from_arrays([*texts, positions, extra], fields=fields)
-            position += n
+            reason = f"{type(error).__name__}: {error}"
+            yield {"status": REJECTED, "reason": reason, "split": split, "n_rows": n_rows}
+        else:
+            yield {"status": OK, "split": split, "n_rows": n_rows}
+
+    def _cut(self, file: dict[str, Any]) -> list[Split]:
+        with _open(file, WHOLE) as stream:
+            return self.formats.cut(file["file_name"], stream, self.split_bytes)
+
+    def _records(self, batch: pa.RecordBatch, split: int, position: int) -> pa.StructArray:
+        found, n = dict(reversed(list(zip(batch.column_names, batch.columns)))), len(batch)
+        if missing := [column for column in self.required if column not in found]:
+            raise ValueError(f"missing column(s) {', '.join(missing)}")
+        texts = [
+            _as_text(found.pop(column)) if column in found else pa.nulls(n, pa.string())
+            for column in self.columns
+        ]
+        place = pa.array(np.full(n, split)), pa.array(np.arange(position, position + n))
+        extra = _as_map(found if self.keep_extra else {}, n)
+        fields = list(self.added.field("record").type)
+        return pa.StructArray.from_arrays([*texts, *place, extra], fields=fields)
+
+
+class _Output:
+    """Gathers the results of many small files into batches of a bounded size."""
+
+    def __init__(self, files: pa.RecordBatch, added: pa.Schema) -> None:
+        self._files, self._added = files, added
+        self._clear()
+
+    def add(self, file: int, result: pa.StructArray | dict[str, Any]) -> bool:
+        """Take records or an outcome, and say whether it is time to flush."""
+        if isinstance(result, dict):
+            self._outcomes.append((file, result))
+            self._n_bytes += len(result.get("content") or b"")
+        else:
+            self._records.append((file, result))
+            self._n_rows += len(result)
+            self._n_bytes += result.get_total_buffer_size()
+        return self._n_rows >= ROWS_PER_BATCH or self._n_bytes >= _BATCH_BYTES
+
+    def flush(self) -> Iterator[pa.RecordBatch]:
+        if self._n_rows:
+            files, parts = zip(*self._records)
+            yield self._batch(np.repeat(files, list(map(len, parts))), pa.concat_arrays(parts))
+        if self._outcomes:
+            files, outcomes = zip(*self._outcomes)
+            yield self._batch(np.array(files), pa.array(outcomes, self._added.types[0]))
+        self._clear()
+
+    def _clear(self) -> None:
+        self._records, self._outcomes, self._n_rows, self._n_bytes = [], [], 0, 0
+
+    def _batch(self, files: np.ndarray, values: pa.StructArray) -> pa.RecordBatch:
+        added = (values if t == values.type else pa.nulls(len(files), t) for t in self._added.types)
+        names = [*self._files.schema.names, *self._added.names]
+        return pa.record_batch([*self._files.take(files).columns, *added], names=names)
+
+
+def _open(file: dict[str, Any], split: Split) -> BinaryIO:
+    return split.open(file["content"] or b"") if "content" in file else open_stored(file["path"])
+
+
+def _deferred(file: dict[str, Any], split: Split) -> dict[str, Any]:
+    content = split.excerpt(file["content"]) if "content" in file else None
+    return {"status": DEFERRED, "split": split, "path": file.get("path"), "content": content}
 
 
 def _as_text(column: pa.Array) -> pa.Array:
@@ -262,16 +174,3 @@ def _as_map(columns: dict[str, pa.Array], n: int) -> pa.Array:
     values = by_column.take(np.arange(k * n).reshape(k, n).T.ravel())
     names = pa.array(list(columns)).take(np.tile(np.arange(k), n))
     return pa.MapArray.from_arrays(pa.array(np.arange(n + 1) * k, pa.int32()), names, values)
-
-
-def _data_rows(files: pa.RecordBatch, parts: list[tuple[int, pa.StructArray]]) -> pa.RecordBatch:
-    owners = np.repeat([at for at, _ in parts], [len(part) for _, part in parts])
-    blank = pa.nulls(len(owners), pa.string())
-    return _extend(files.take(owners), blank, blank, pa.concat_arrays([part for _, part in parts]))
-
-
-def _extend(
-    files: pa.RecordBatch, status: pa.Array, reason: pa.Array, record: pa.Array
-) -> pa.RecordBatch:
-    names = [*files.schema.names, "status", "reason", "record"]
-    return pa.record_batch([*files.columns, status, reason, record], names=names)

@@ -9,34 +9,24 @@ files and names that start with '_' or '.', and load a binary file whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+import hashlib
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
-
-from gridmarket.functions import clock
-from gridmarket.session import stage
-from gridmarket.sources.decoding import (
-    REJECTED,
-    ROWS_PER_BATCH,
-    FileDecoder,
-    Reader,
-    is_ignored,
-    locate,
-    open_stored,
-    read_any,
-    read_by_content,
-)
+
+from gridmarket.sources.decoding import REJECTED
 from gridmarket.sources.filesystem import FileSystem
-from gridmarket.sources.schemas import SchemaError, TableSchema
+from gridmarket.sources.formats import ROWS_PER_BATCH, SPLIT_BYTES, is_ignored
+from gridmarket.sources.schemas import SchemaError, TableSchema, parse_text
+from gridmarket.sources.splits import decode_files
+from gridmarket.sources.storage import file_info, folder_entries, open_stored
 
-_NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*\z"
+_LISTING = "file_name string, modified_at timestamp, n_bytes long, path string"
 
 
 class MissingSourceError(FileNotFoundError):
@@ -49,6 +39,23 @@ class Delivery(NamedTuple):
     rows: DataFrame
     verdicts: DataFrame
 
+    @classmethod
+    def of(
+        cls, schema: TableSchema, rows: DataFrame, verdicts: DataFrame, extra: DataFrame
+    ) -> Delivery:
+        """From the rows of ``decode_files`` and their ``extra_columns``.
+
+        The rows have the columns of ``schema``, then ``file_name``. Unless the table is a feed, any
+        undeclared columns follow, numeric if all their values are.
+        """
+        kinds = extra.groupBy("name").agg(F.bool_and("is_numeric"))
+        undeclared = (
+            parse_text(F.col("extra")[name], "double" if is_numeric else "string").alias(name)
+            for name, is_numeric in ([] if schema.is_feed else sorted(kinds.collect()))
+        )
+        rows = rows.select(*schema.columns, "file_name", *undeclared)
+        return cls(rows, verdicts.select("file_name", "status", "reason"))
+
     @property
     def rejected(self) -> DataFrame:
         """The ``file_name`` and ``reason`` of each rejected file."""
@@ -61,58 +68,28 @@ class Delivery(NamedTuple):
         return self.rows.drop("file_name")
 
 
-def parse_text(text: Column, kind: str) -> Column:
-    """Type a text field. Empty fields, unreadable values and NaN become null."""
-    if kind == "string":
-        return F.when(text != "", text)
-    if kind == "timestamp":
-        return clock.parse_instant(text)
-    if kind == "date":
-        return clock.parse_leading_date(F.trim(text))
-    if kind == "double":
-        return F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.regexp_replace(text, r"\.0*\z", "").try_cast(kind)
-
-
-def decode_files(
-    files: DataFrame, schema: TableSchema, read: Reader | None = None, keep_extra: bool = False
-) -> DataFrame:
-    """Decode a table of ``file_name`` and ``content`` or ``path``, in parallel across files.
-
-    Each file gives one row with a ``status`` and a ``reason``. An accepted file also gives its
-    data rows, which have no status: the typed columns of ``schema``, their ``row_position`` in
-    the file and, if asked for, the undeclared columns as the text map ``extra``. The other
-    columns of ``files`` are repeated on every row.
-    """
-    read = read or (read_by_content if schema.is_feed else read_any)
-    decoder = FileDecoder(list(schema.columns), schema.required, keep_extra, read)
-    # Files compress so well that a scan task of ordinary size can hold minutes of decoding.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if "content" in files.columns and files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_name")
-    carried = files.drop("content", "path")
-    output = (
-        StructType(list(carried.schema))
-        .add("status", "string")
-        .add("reason", "string")
-        .add("record", from_arrow_type(decoder.record_type))
-    )
-    record = F.col("record")
-    return files.mapInArrow(decoder, output).select(
-        *carried.columns,
-        "status",
-        "reason",
-        *(parse_text(record[name], kind).alias(name) for name, kind in schema.columns.items()),
-        record["_position"].alias("row_position"),
-        record["_extra"].alias("extra"),
-    )
+def deliver(files: DataFrame, schema: TableSchema, split_bytes: int = SPLIT_BYTES) -> Delivery:
+    """Read a table of ``file_name`` and ``content`` or ``path`` into one table of rows."""
+    rows, splits = decode_files(files.drop("modified_at", "n_bytes"), schema, None, split_bytes)
+    return Delivery.of(schema, rows, splits.where("split_number = 0"), extra_columns(rows))
+
 
+def read_files(
+    spark: SparkSession, path: str, schema: TableSchema, split_bytes: int = SPLIT_BYTES
+) -> Delivery:
+    """Read a file, or the files directly inside a folder, into one table."""
+    return deliver(list_folder(spark, path), schema, split_bytes)
 
-def split_delivery(decoded: DataFrame, schema: TableSchema) -> Delivery:
-    """Separate the result of ``decode_files`` into data rows and verdicts."""
-    return Delivery(
-        rows=decoded.where(F.col("status").isNull()).select(*schema.columns, "file_name"),
-        verdicts=decoded.where(F.col("status").isNotNull()).select("file_name", "status", "reason"),
+
+def extra_columns(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``keys``: the ``name`` of each undeclared column, and whether it ``is_numeric``."""
+    text = F.col("text")
+    is_missing = text.isNull() | F.lower(text).isin("", "nan")
+    return (
+        rows.select(*keys, F.explode("extra").alias("name", "text"))
+        .where(F.col("name") != "file_name")
+        .groupBy(*keys, "name")
+        .agg(F.bool_and(is_missing | parse_text(text, "double").isNotNull()).alias("is_numeric"))
     )
 
 
@@ -122,70 +99,59 @@ def has_files(spark: SparkSession, path: str) -> bool:
 
 
 def list_folder(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``modified_at`` and ``path`` of a file, or of all files in a folder."""
+    """``file_name``, ``modified_at``, ``n_bytes`` and ``path`` of a file or a folder's files."""
     if not has_files(spark, path):
         raise MissingSourceError(f"there are no raw files at {path}")
-    location = FileSystem(spark, path).qualified(path)
-
-    def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, inside = locate(location)
-        if (single := store.get_file_info(inside)).is_file:
-            folder, entries = location.rpartition("/")[0], [single]
-        else:
-            folder, entries = location, store.get_file_info(arrow_fs.FileSelector(inside))
-        for files in batched((entry for entry in entries if entry.is_file), ROWS_PER_BATCH):
-            names = [file.base_name for file in files]
-            times = pa.array([file.mtime for file in files], pa.timestamp("us", "UTC"))
-            paths = [f"{folder}/{name}" for name in names]
-            yield pa.record_batch({"file_name": names, "modified_at": times, "path": paths})
-
-    one_task = spark.range(0, 1, numPartitions=1)
-    layout = "file_name string, modified_at timestamp, path string"
-    listing = one_task.mapInArrow(list_files, layout)
-    return listing.repartition(2 * spark.sparkContext.defaultParallelism, "file_name")
-
-
-def scan_folder(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``modified_at`` and ``content`` of a file, or of all files in a folder."""
-    layout = "file_name string, modified_at timestamp, content binary"
-    return list_folder(spark, path).mapInArrow(_add_content, layout)
-
-
-def read_files(spark: SparkSession, path: str, schema: TableSchema) -> Delivery:
-    """Read a file, or the files directly inside a folder, into one table.
-
-    The rows have the columns of ``schema``, then ``file_name``. Unless the table is a feed, any
-    undeclared columns follow, numeric if all their values are. Files are decoded once, into the
-    shared folder.
+    files = FileSystem(spark, path)
+    location, is_folder = files.qualified(path), files.is_folder(path)
+    folder = location if is_folder else location.rpartition("/")[0]
+
+    def described(entries: Sequence[arrow_fs.FileInfo]) -> pa.RecordBatch:
+        names = [entry.base_name for entry in entries]
+        times = pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC"))
+        sizes = pa.array([entry.size for entry in entries], pa.int64())
+        columns = [names, times, sizes, [f"{folder}/{name}" for name in names]]
+        return pa.record_batch(columns, ["file_name", "modified_at", "n_bytes", "path"])
+
+    def name_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = folder_entries(folder) if is_folder else [file_info(location)]
+        return map(described, batched(entries, ROWS_PER_BATCH))
+
+    def complete(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            paths = batch["path"].to_pylist()
+            yield described(list(map(file_info, paths))) if batch["n_bytes"].null_count else batch
+
+    named = spark.range(0, 1, numPartitions=1).mapInArrow(name_files, _LISTING)
+    dealt = named.repartition(2 * spark.sparkContext.defaultParallelism, "file_name")
+    return dealt.mapInArrow(complete, _LISTING)
+
+
+def fingerprints(files: DataFrame) -> DataFrame:
+    """Each file's ``file_name``, ``n_bytes`` and a ``digest`` that equal bytes share.
+
+    Stored files are hashed in blocks by many tasks, and then by the list of their blocks' digests.
     """
-    listing = list_folder(spark, path).drop("modified_at")
-    decoded = stage(decode_files(listing, schema, keep_extra=not schema.is_feed))
-    extra = {} if schema.is_feed else _extra_columns(decoded)
-    rows = decoded.where(F.col("status").isNull()).select(
-        *schema.columns,
-        "file_name",
-        *(parse_text(F.col("extra")[name], kind).alias(name) for name, kind in extra.items()),
+    if "content" in files.columns:
+        n_bytes = F.octet_length("content").cast("long").alias("n_bytes")
+        return files.select("file_name", n_bytes, F.sha2("content", 256).alias("digest"))
+    starts = F.explode(F.sequence(F.lit(0), "n_bytes", F.lit(SPLIT_BYTES))).alias("start")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "digest")))["digest"]
+    return (
+        files.select("file_name", "n_bytes", starts, "path")
+        .repartition(2 * files.sparkSession.sparkContext.defaultParallelism, "path", "start")
+        .mapInArrow(_hash_blocks, "file_name string, n_bytes long, start long, digest string")
+        .groupBy("file_name", "n_bytes")
+        .agg(F.sha2(F.array_join(in_order, ""), 256).alias("digest"))
     )
-    return split_delivery(decoded, schema)._replace(rows=rows)
 
 
-def _add_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hash_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest(path: str, start: int) -> str:
+        with open_stored(path) as file:
+            file.seek(start)
+            return hashlib.sha256(file.read(SPLIT_BYTES)).hexdigest()
+
     for batch in batches:
-        for at, path in enumerate(batch["path"].to_pylist()):
-            with open_stored(path) as file:
-                content = pa.array([file.read()], pa.binary())
-            yield batch.slice(at, 1).drop_columns(["path"]).append_column("content", content)
-
-
-def _extra_columns(rows: DataFrame) -> Mapping[str, str]:
-    """The names and types of the undeclared columns held in the text map ``extra``."""
-    text = F.col("value")
-    is_numeric = text.isNull() | F.lower(text).isin("", "nan") | text.rlike(_NUMBER)
-    found = (
-        rows.select(F.explode("extra"))
-        .where(F.col("key") != "file_name")
-        .groupBy("key")
-        .agg(F.bool_and(is_numeric))
-        .collect()
-    )
-    return {name: "double" if numeric else "string" for name, numeric in sorted(found)}
+        digests = map(digest, batch["path"].to_pylist(), batch["start"].to_pylist())
+        yield batch.drop_columns(["path"]).append_column("digest", pa.array(digests, pa.string()))

@@ -7,18 +7,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.operators.frames import first_per_group
+from gridmarket.operators.frames import first_per_group, stack
 from gridmarket.operators.joins import dimension_join, measure
 from gridmarket.periods import DateRange
 from gridmarket.sources.cleaning import with_operating_day
 from gridmarket.sources.decoding import REJECTED
-from gridmarket.sources.files import decode_files, split_delivery
 from gridmarket.sources.schemas import RENEWABLES
+from gridmarket.sources.splits import decode_files
 from gridmarket.sources.table import Batch, Table
 
 log = logging.getLogger(__name__)
 
 _SENDER = "landing folder"
+_FILE = ("file_name", "modified_at")
 
 
 class DecodedRenewables:
@@ -42,7 +43,9 @@ class DecodedRenewables:
             if not names.n_bytes:
                 return
             files = dimension_join(files, names, ["file_name"], "left_semi")
-        decoded = with_operating_day(decode_files(files, RENEWABLES)).drop("row_position", "extra")
+        rows, splits = decode_files(files.drop("n_bytes"), RENEWABLES)
+        verdicts = splits.where("split_number = 0").select(*_FILE, "status", "reason")
+        decoded = stack([verdicts, with_operating_day(rows).select(*_FILE, *RENEWABLES.columns)])
         batch = Batch(_SENDER, (self.table.last_applied(_SENDER) or 0) + 1)
         self.table.append(decoded.withColumn("month", F.trunc("opr_dt", "month")), batch)
         if n_rejected := self.rejected().count():
@@ -53,7 +56,7 @@ class DecodedRenewables:
         months = DateRange(dates.first.replace(day=1), dates.final)
         wanted = [m for m in self.table.partitions() if m and months.covers(DateRange.day(m))]
         stored = self.table.read(wanted).where(dates.has_date(F.col("opr_dt")))
-        return split_delivery(stored, RENEWABLES).rows
+        return stored.select(*RENEWABLES.columns, "file_name")
 
     def rejected(self) -> DataFrame:
         """The ``file_name`` and ``reason`` of the files that have not been readable so far."""
@@ -62,4 +65,4 @@ class DecodedRenewables:
     def _verdicts(self) -> DataFrame:
         every = self.table.read([None]).where(F.isnotnull("status"))
         latest = first_per_group(every, ["file_name"], [F.desc("modified_at")])
-        return latest.select("file_name", "modified_at", "status", "reason")
+        return latest.select(*_FILE, "status", "reason")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.operators.frames import first_per_group, stack
-from gridmarket.session import checkpoint, run_concurrently, stage
+from gridmarket.session import checkpoint, run_concurrently
 from gridmarket.sources.archive import CONCURRENCY, REPORTS, TIMEOUT, Fetch, fetch_responses
-from gridmarket.sources.decoding import OK, read_report
-from gridmarket.sources.files import decode_files
+from gridmarket.sources.decoding import OK
+from gridmarket.sources.formats import Formats
+from gridmarket.sources.splits import decode_files
 from gridmarket.sources.table import Table
 
 FAILED = "failed"
@@ -57,23 +58,22 @@ class LandedReports:
         answered = responses.where(F.col("error").isNull())
 
         def land(report: str) -> DataFrame:
-            files = answered.where(F.col("report") == report).select(
-                *REQUEST, F.concat_ws(" of ", *REQUEST).alias("file_name"), "content"
-            )
+            name = F.concat(F.concat_ws("_", *REQUEST), F.lit(".zip")).alias("file_name")
+            files = answered.where(F.col("report") == report).select(*REQUEST, name, "content")
             schema = REPORTS[report].schema
             delivered = schema.without("row_no", "snapshot_date")
-            decoded = stage(decode_files(files, delivered, read_report))
+            decoded = decode_files(files, delivered, Formats(reports=True))
             # Rows are numbered in delivery order, and the day in the upper half keeps them unique.
             day = F.shiftleft(F.unix_date("request_date").cast("long"), 32)
             rows = (
-                decoded.where(F.col("status").isNull())
-                .withColumn("snapshot_date", F.col("request_date"))
+                decoded.rows.withColumn("snapshot_date", F.col("request_date"))
                 .withColumn("row_no", day + F.col("row_position"))
                 .select(*schema.columns)
             )
             table = self.table(report)
             table.replace_partitions(rows, table.partitions_of(rows))
-            return decoded.selectExpr(*REQUEST, "row_position", "resource_id", "reason AS error")
+            errors = decoded.splits.selectExpr(*REQUEST, "reason AS error")
+            return stack([decoded.rows.select(*REQUEST, "row_position", "resource_id"), errors])
 
         seen = run_concurrently(self.spark, land, dict.fromkeys(reports))
         is_row = F.col("row_position").isNotNull()

@@ -8,6 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmarket.functions import clock
+
+_NUMBER = r"(?i)^\s*+[+-]?((\d++\.?+\d*+|\.\d++)(e[+-]?\d++)?|inf|infinity)\s*+\z"
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
 
 # The stored types that are converted to a declared type. Any other mismatch is an error.
@@ -27,6 +30,19 @@ def quoted(name: str) -> Column:
     return F.col(_identifier(name))
 
 
+def parse_text(text: Column, kind: str) -> Column:
+    """Type a text field. Empty fields, unreadable values and NaN become null."""
+    if kind == "string":
+        return F.when(text != "", text)
+    if kind == "timestamp":
+        return clock.parse_instant(text)
+    if kind == "date":
+        return clock.parse_leading_date(F.trim(text))
+    if kind == "double":
+        return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    return F.regexp_replace(text, r"\.0*\z", "").try_cast(kind)
+
+
 def _without_nan(value: str, kind: str) -> str:
     """Sources use NaN for a missing number. Spark skips only nulls, and ranks NaN highest."""
     return f"nanvl({value}, NULL)" if kind in ("double", "float") else value

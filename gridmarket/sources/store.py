@@ -4,6 +4,7 @@ Layout under the store's root:
 
     cleaned/<table>    the cleaned table, partitioned by local month
     landing/<table>    raw files that someone dropped in, in any supported format
+    ledgers/...        which days each raw file holds, whether it landed here or at the source
     pulled/<table>     raw Parquet saved from the warehouse, if pulls are landed
     rejected/<table>   the landed files that could not be used, with the reason
     reports/<report>   snapshots from the report archive, fetched on demand or by a backfill
@@ -26,16 +27,12 @@ from gridmarket.session import run_concurrently
 from gridmarket.sources.archive import REPORTS, Fetch, report_requests
 from gridmarket.sources.coverage import Coverage
 from gridmarket.sources.datasets import EVERYTHING, Dataset, Selection, dataset_named
-from gridmarket.sources.files import (
-    Delivery,
-    MissingSourceError,
-    has_files,
-    read_files,
-    scan_folder,
-)
+from gridmarket.sources.files import Delivery, MissingSourceError, has_files, list_folder
+from gridmarket.sources.formats import SPLIT_BYTES
+from gridmarket.sources.ledger import FileLedger
 from gridmarket.sources.reports import REQUEST, LandedReports
 from gridmarket.sources.table import Table
-from gridmarket.sources.warehouse import MarketSource, Source, open_source, select_raw
+from gridmarket.sources.warehouse import FolderWarehouse, MarketSource, Source, select_raw
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +45,10 @@ class CuratedStore(MarketSource):
     """Serves each dataset from its cleaned table, else from landed files, else from a warehouse.
 
     A stored table remembers which dates and nodes it holds. A request adds only what is absent and
-    never displaces anything, and its own bounds are applied on every route. Nothing is stored from
-    a delivery with an unreadable file, unless the table is a feed.
+    never displaces anything, and its own bounds are applied on every route. Of the raw files it
+    decodes only those that are new or can hold an absent day, in tasks of ``split_bytes``. Nothing
+    is stored from a delivery with an unreadable file, unless the table is a feed or
+    ``skip_unreadable`` is set; such landed files are then listed in ``rejected``.
 
     ``landing`` maps a table name to a file or folder that replaces ``landing/<table>``. With
     ``land_pulls`` the warehouse's rows are saved before they are cleaned, so that a remote
@@ -64,13 +63,21 @@ class CuratedStore(MarketSource):
         landing: Mapping[str, str] | None = None,
         land_pulls: bool = False,
         archive: Fetch | None = None,
+        skip_unreadable: bool = False,
+        split_bytes: int = SPLIT_BYTES,
     ) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.warehouse = None if warehouse is None else open_source(spark, warehouse)
+        if not isinstance(warehouse, MarketSource | None):
+            ledgers = f"{self.root}/ledgers/source"
+            warehouse = FolderWarehouse(spark, str(warehouse), ledgers, split_bytes)
+        self.warehouse = warehouse
         self.landing = landing or {}
         self.land_pulls = land_pulls
         self.archive = archive
+        self.skip_unreadable = skip_unreadable
+        self.split_bytes = split_bytes
+        self._ledgers: dict[str, FileLedger] = {}
 
     def raw(
         self, name: str, market: str | None = None, selection: Selection = EVERYTHING
@@ -84,7 +91,7 @@ class CuratedStore(MarketSource):
 
     def renewable_files(self) -> DataFrame:
         if self.warehouse is None or self._expects_files("renewables"):
-            return scan_folder(self.spark, self._landing_folder("renewables"))
+            return list_folder(self.spark, self._landing_folder("renewables"))
         return self.warehouse.renewable_files()
 
     def cleaned(
@@ -179,6 +186,11 @@ class CuratedStore(MarketSource):
     def _landing_folder(self, table_name: str) -> str:
         return str(self.landing.get(table_name) or f"{self.root}/landing/{table_name}")
 
+    def _ledger(self, table_name: str, dataset: Dataset) -> FileLedger:
+        path = f"{self.root}/ledgers/landing/{table_name}"
+        ledger = FileLedger(self.spark, path, dataset.schema, self.split_bytes)
+        return self._ledgers.setdefault(table_name, ledger)
+
     def _pulled(self, table_name: str) -> Table:
         return Table(self.spark, f"{self.root}/pulled/{table_name}")
 
@@ -214,9 +226,14 @@ class CuratedStore(MarketSource):
         table_name = dataset.table_name(market)
         if self._expects_files(table_name):
             folder = self._landing_folder(table_name)
-            delivery = read_files(self.spark, folder, dataset.schema)
-            is_feed = dataset.schema.is_feed
-            rows = self.accept(table_name, delivery) if is_feed else delivery.whole(folder)
+            files = list_folder(self.spark, folder)
+            delivery = self._ledger(table_name, dataset).read(files, needed)
+            if dataset.schema.is_feed:
+                rows = self.accept(table_name, delivery)
+            elif self.skip_unreadable:
+                rows = self.accept(table_name, delivery).drop("file_name")
+            else:
+                rows = delivery.whole(folder)
         elif (rows := self._from_reports(dataset, needed)) is None:
             rows = self._pull(dataset, market, needed, fresh)
         return select_raw(rows, dataset, market and market.name, needed.hull())

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import zlib
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from os import PathLike
+from threading import Lock
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +22,12 @@ from gridmarket.operators.frames import stack
 from gridmarket.periods import DateRange
 from gridmarket.sources import schemas
 from gridmarket.sources.cleaning import with_operating_day
+from gridmarket.sources.coverage import Coverage
 from gridmarket.sources.datasets import DATASETS, EVERYTHING, Dataset, Selection, dataset_named
-from gridmarket.sources.files import (
-    MissingSourceError,
-    decode_files,
-    has_files,
-    read_files,
-    scan_folder,
-    split_delivery,
-)
+from gridmarket.sources.files import Delivery, MissingSourceError, deliver, has_files, list_folder
 from gridmarket.sources.filesystem import FileSystem, escape_glob
+from gridmarket.sources.formats import SPLIT_BYTES
+from gridmarket.sources.ledger import FileLedger
 from gridmarket.sources.schemas import TableSchema
 
 TableNames = Mapping[str, str | Sequence[str]]
@@ -46,7 +44,7 @@ class MarketSource(ABC):
 
     @abstractmethod
     def renewable_files(self) -> DataFrame:
-        """The landed wind and solar files as ``file_name``, ``modified_at`` and ``content``."""
+        """The wind and solar files: ``file_name``, ``modified_at``, and ``content`` or ``path``."""
 
     def cleaned(
         self, name: str, market: str | None = None, selection: Selection = EVERYTHING
@@ -54,6 +52,10 @@ class MarketSource(ABC):
         """The selected rows of a dataset after its cleaning step."""
         return dataset_named(name).clean(self.raw(name, market, selection))
 
+    def parquet_location(self, name: str) -> str | None:
+        """Where a raw table lies, if its rows are just those of the Parquet files there."""
+        return None
+
 
 Source = MarketSource | str | PathLike
 
@@ -80,7 +82,7 @@ class Warehouse(MarketSource):
 
     @abstractmethod
     def find(self, schema: TableSchema, dates: DateRange | None) -> DataFrame | None:
-        """The unchecked table, or ``None``. ``dates`` may be used to split the read."""
+        """The unchecked table, or ``None``. Rows outside ``dates`` may be left out."""
 
     def raw(
         self, name: str, market: str | None = None, selection: Selection = EVERYTHING
@@ -93,41 +95,71 @@ class Warehouse(MarketSource):
         return self.table(schemas.RENEWABLE_FILES).select(*schemas.RENEWABLE_FILES.columns)
 
     def table(self, schema: TableSchema, dates: DateRange | None = None) -> DataFrame:
-        """A whole raw table, checked against its schema."""
+        """A raw table with at least the rows of ``dates``, checked against its schema."""
         table = self.find(schema, dates)
         if table is not None:
             return schema.conform(table)
         if schema is schemas.RENEWABLES:
-            files = self.renewable_files().drop("modified_at")
-            return split_delivery(decode_files(files, schema), schema).rows
+            return self._deliver(self.renewable_files(), schema, dates).rows
         raise MissingSourceError(f"{self} has no table or raw files for {schema.name}")
 
+    def _deliver(self, files: DataFrame, schema: TableSchema, dates: DateRange | None) -> Delivery:
+        return deliver(files, schema)
+
 
 class FolderWarehouse(Warehouse):
-    """A folder in which each table is ``<name>.parquet`` or a subfolder ``<name>`` of raw files."""
+    """A folder in which each table is ``<name>.parquet`` or a subfolder ``<name>`` of raw files.
+
+    Given a folder for ``ledgers``, it decodes only the raw files that can hold the dates asked for.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        ledgers: str | None = None,
+        split_bytes: int = SPLIT_BYTES,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._found: dict[str, DataFrame | None] = {}
+        self.ledgers = ledgers
+        self.split_bytes = split_bytes
+        self._stored: dict[str, DataFrame] = {}
+        self._delivered: dict[tuple[str, DateRange | None], Delivery] = {}
+        self._decoding: dict[str, Lock] = defaultdict(Lock)
 
     def __str__(self) -> str:
         return f"folder {self.path}"
 
+    def parquet_location(self, name: str) -> str | None:
+        location = f"{self.path}/{name}.parquet"
+        return location if FileSystem(self.spark, location).exists(location) else None
+
     def find(self, schema: TableSchema, dates: DateRange | None) -> DataFrame | None:
-        if schema.name not in self._found:
-            self._found[schema.name] = self._open(schema)
-        return self._found[schema.name]
-
-    def _open(self, schema: TableSchema) -> DataFrame | None:
-        location = f"{self.path}/{schema.name}"
-        if FileSystem(self.spark, location).exists(f"{location}.parquet"):
-            return self.spark.read.parquet(escape_glob(f"{location}.parquet"))
-        if not has_files(self.spark, location):
-            return None
-        if schema is schemas.RENEWABLE_FILES:
-            return scan_folder(self.spark, location)
-        return read_files(self.spark, location, schema).whole(location)
+        name, folder = schema.name, f"{self.path}/{schema.name}"
+        if name not in self._stored and (location := self.parquet_location(name)):
+            self._stored[name] = self.spark.read.parquet(escape_glob(location))
+        if name in self._stored or not has_files(self.spark, folder):
+            return self._stored.get(name)
+        return self._deliver(list_folder(self.spark, folder), schema, dates).whole(folder)
+
+    def renewable_files(self) -> DataFrame:
+        name = schemas.RENEWABLE_FILES.name
+        if not self.parquet_location(name) and has_files(self.spark, f"{self.path}/{name}"):
+            return list_folder(self.spark, f"{self.path}/{name}")
+        return super().renewable_files()
+
+    def _deliver(self, files: DataFrame, schema: TableSchema, dates: DateRange | None) -> Delivery:
+        """Requests for the same rows, such as those of the two markets, share one decoding."""
+        request = schema.name, dates if self.ledgers else None
+        with self._decoding[schema.name]:
+            if request not in self._delivered and self.ledgers:
+                path = f"{self.ledgers}/{schema.name}"
+                ledger = FileLedger(self.spark, path, schema, self.split_bytes)
+                self._delivered[request] = ledger.read(files, Coverage([Selection(dates)]))
+            elif request not in self._delivered:
+                self._delivered[request] = deliver(files, schema, self.split_bytes)
+            return self._delivered[request]
 
 
 class FrameWarehouse(Warehouse):

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.functions import clock
-from gridmarket.session import output_folder, run_concurrently, stage
+from gridmarket.session import output_folder, run_concurrently
 from gridmarket.sources import schemas
 from gridmarket.sources.cleaning import clean_renewables
-from gridmarket.sources.files import decode_files, split_delivery
+from gridmarket.sources.files import deliver
 from gridmarket.sources.table import Batch, Table
 from gridmarket.streaming.runner import DEFAULT_BATCHES, LiveView, drain, replay
 
@@ -33,8 +33,7 @@ class DailyRenewables(LiveView):
         return files.select("file_name", "content")
 
     def apply(self, files: DataFrame, batch: Batch) -> None:
-        decoded = stage(decode_files(files, schemas.RENEWABLES))
-        delivery = split_delivery(decoded, schemas.RENEWABLES)
+        delivery = deliver(files, schemas.RENEWABLES)
         rows = clean_renewables(delivery.rows)
         readings = (
             rows.withColumn("local_date", clock.local_date("ts_utc"))

@@ -1,7 +1,7 @@
 """Jobs over landed files, checked against a plain row-by-row reading of the same files."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from statistics import fmean
 
 import pyarrow as pa
@@ -10,12 +10,14 @@ import pytest
 
 from gridmarket.plans.curation import curate_renewables
 from gridmarket.plans.demand import renewable_forecast_error
-from gridmarket.plans.quality import landed_file_audit
+from gridmarket.plans.quality import landed_file_audit, landed_file_calendar
 from gridmarket.plans.reads import read_renewables
 from gridmarket.sources import schemas
-from gridmarket.sources.decoding import ROWS_PER_BATCH, FileDecoder, StorageError, read_by_content
+from gridmarket.sources.decoding import SplitDecoder
 from gridmarket.sources.files import read_files
+from gridmarket.sources.formats import ROWS_PER_BATCH
 from gridmarket.sources.renewables import DecodedRenewables
+from gridmarket.sources.storage import StorageError
 from gridmarket.sources.store import CuratedStore
 from gridmarket.streaming.renewables import stream_file_ingest
 from tests.compare import assert_same_rows
@@ -112,6 +114,18 @@ def test_audit(spark, source, files):
     assert_close(landed_file_audit(spark, source), 1, expected)
 
 
+def test_calendar(spark, source, files):
+    def entry(name, rows):
+        if rows is None or name == ".DS_Store":
+            return name, "rejected" if rows is None else "skipped", None, None, None
+        dated = (row["opr_dt"] or row["ts_utc"] and local_day(row["ts_utc"]) for row in rows)
+        days = [date.fromisoformat(str(day)) for day in dated if day]
+        return name, "ok", len(rows), min(days, default=None), max(days, default=None)
+
+    expected = sorted(entry(file["file_name"], file["rows"]) for file in files)
+    assert records(landed_file_calendar(spark, source)) == expected
+
+
 def test_forecast_error(spark, source, files):
     hours, errors = defaultdict(lambda: defaultdict(list)), defaultdict(list)
     for row in complete_rows(files):
@@ -187,4 +201,4 @@ def test_a_very_wide_file_is_no_obstacle(spark, tmp_path):
 def test_a_failing_store_fails_the_task_rather_than_the_file(tmp_path):
     gone = pa.record_batch({"file_name": ["a.csv"], "path": [f"file:{tmp_path}/a.csv"]})
     with pytest.raises(StorageError):
-        list(FileDecoder(["mw"], ["mw"], False, read_by_content)([gone]))
+        list(SplitDecoder(["mw"], ["mw"])([gone]))
