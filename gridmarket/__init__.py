@@ -12,6 +12,7 @@ from gridmarket.functions.labels import ServiceGrouping
 from gridmarket.periods import DateRange, Period
 from gridmarket.session import build_session
 from gridmarket.sources.datasets import Selection
+from gridmarket.sources.publication import Publication
 from gridmarket.sources.store import CuratedStore
 from gridmarket.sources.warehouse import (
     CatalogWarehouse,
@@ -28,6 +29,7 @@ __all__ = [
     "FrameWarehouse",
     "JdbcWarehouse",
     "Period",
+    "Publication",
     "Selection",
     "ServiceGrouping",
     "build_session",

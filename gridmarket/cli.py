@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmarket.edition import CURRENT_PERIOD, FLEET_HISTORY, REFERENCE_PERIOD
 from gridmarket.jobs import all_jobs
 from gridmarket.periods import DateRange, Period
-from gridmarket.plans import charts, curation, ingestion, report
+from gridmarket.plans import charts, curation, ingestion, release, report
 from gridmarket.session import build_session, run_concurrently
 from gridmarket.sources.archive import REPORTS, HttpArchive
-from gridmarket.sources.datasets import STORED_TABLES
+from gridmarket.sources.datasets import DATASETS, STORED_TABLES
 from gridmarket.sources.store import CuratedStore
 
 PREVIEW_ROWS = 50
@@ -61,11 +61,23 @@ def _parser() -> argparse.ArgumentParser:
     review = commands.add_parser("review", help="export the key-drivers report and all charts")
     review.add_argument("source", help="the folder of raw tables")
     review.add_argument("target", help="the folder for the CSV files")
-    for period in (REFERENCE_PERIOD, CURRENT_PERIOD):
-        bounds = period.start, period.end
-        review.add_argument(f"--{period.name}", nargs=2, metavar=("START", "END"), default=bounds)
+    _add_periods(review)
     review.set_defaults(action=_review)
 
+    publish = commands.add_parser("release", help="publish the report and charts as one release")
+    publish.add_argument("source", help="the folder of raw tables")
+    publish.add_argument("store", help="the store of cleaned tables")
+    publish.add_argument("target", help="the folder of releases")
+    _add_periods(publish)
+    publish.set_defaults(action=_release)
+
+    load = commands.add_parser("load", help="load a dump of large raw files into a cleaned table")
+    load.add_argument("dataset", choices=sorted(DATASETS), metavar="dataset")
+    load.add_argument("files", help="a CSV, Parquet or zip file, or a folder of them")
+    load.add_argument("target", help="the store of cleaned tables")
+    load.add_argument("--dates", nargs=2, metavar=("FIRST", "FINAL"), help="FINAL is left out")
+    load.set_defaults(action=_load)
+
     backfill = commands.add_parser("backfill", help="fetch the operator's daily reports")
     backfill.add_argument("url", help="the address of the report archive")
     backfill.add_argument("target", help="the folder to land the reports in")
@@ -77,6 +89,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_periods(command: argparse.ArgumentParser) -> None:
+    for period in (REFERENCE_PERIOD, CURRENT_PERIOD):
+        bounds = period.start, period.end
+        command.add_argument(f"--{period.name}", nargs=2, metavar=("START", "END"), default=bounds)
+
+
+def _periods(arguments: argparse.Namespace) -> tuple[Period, Period]:
+    return Period.of("reference", *arguments.reference), Period.of("current", *arguments.current)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = all_jobs()[arguments.job]
     if arguments.target and "target" not in inspect.signature(job).parameters:
@@ -101,8 +123,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _review(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     where = spark, arguments.source, arguments.target
-    reference = Period.of("reference", *arguments.reference)
-    current = Period.of("current", *arguments.current)
+    reference, current = _periods(arguments)
     fleet_history = DateRange(FLEET_HISTORY.first, DateRange.day(current.end).final)
     exports = (
         lambda: report.driver_table(*where, reference, current),
@@ -115,6 +136,17 @@ def _review(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return run_concurrently(spark, call, exports)[0]
 
 
+def _release(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    folders = arguments.source, arguments.store, arguments.target
+    return release.article_release(spark, *folders, *_periods(arguments))
+
+
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    what = arguments.files, arguments.dataset, arguments.target
+    dates = arguments.dates and DateRange.of(*arguments.dates)
+    return ingestion.load_history(spark, *what, dates).groupBy().count()
+
+
 def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     outcomes = ingestion.backfill_reports(
         spark,

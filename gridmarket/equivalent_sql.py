@@ -2,13 +2,15 @@
 
 Each statement lies in the ``sql`` folder beside its job, under the job's name, and reads the raw
 tables by their names. It favours being obviously right over being fast, and the tests hold the
-jobs to it.
+jobs to it. In a statement, ``${name}`` stands for that of another job in the same folder.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 
 def equivalent_sql(job: Callable) -> str | None:
@@ -16,5 +18,10 @@ def equivalent_sql(job: Callable) -> str | None:
     package = job.__module__.rpartition(".")[0]
     if not package:
         return None
-    statement = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    folder = resources.files(package) / "sql"
+    return _statement(folder, job.__name__) if (folder / f"{job.__name__}.sql").is_file() else None
+
+
+def _statement(folder: Traversable, name: str) -> str:
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda other: _statement(folder, other[1]), text)

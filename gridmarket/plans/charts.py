@@ -26,9 +26,12 @@ from gridmarket.operators.revenue import service_worth, waterfall, wide_index
 from gridmarket.periods import DateLike, DateRange, Period, TimeLike, as_date, as_wall_clock
 from gridmarket.session import checkpoint, output_folder
 from gridmarket.sources.datasets import Selection
-from gridmarket.sources.export import chart_layout, write_csv, write_csv_parts
+from gridmarket.sources.export import chart_layout, publish_csv_parts, write_csv
 from gridmarket.sources.warehouse import Source, open_source
 
+# One of the writers of ``sources.export``.
+Writer = Callable[[DataFrame, str, Sequence[str], Sequence[Column]], None]
+
 REVIEW_SPAN = Period("review", REFERENCE_PERIOD.start, CURRENT_PERIOD.end)
 
 BUILDOUT_HEADINGS = {"existing_capacity": "Existing Capacity", "new_capacity": "New Capacity"}
@@ -50,7 +53,7 @@ def _export(
     path: str,
     axis: Sequence[str],
     headings: Mapping[str, str] | None = None,
-    write: Callable[..., None] = write_csv,
+    write: Writer = write_csv,
 ) -> DataFrame:
     """Compute ``chart`` once, write it in the order of its axis and return it."""
     chart = checkpoint(chart)
@@ -230,27 +233,32 @@ def new_operational_assets(
     source: Source,
     target: str | None = None,
     since: DateLike = YEAR_TO_DATE.first,
+    write: Writer = publish_csv_parts,
 ) -> DataFrame:
     """Every registry version of the batteries commissioned on or after a date.
 
     Planned dates in the future count too. The list grows with the fleet, so it is exported as CSV
-    parts, in order of commissioning, to the folder buildout/new_since_<date>.
+    parts, in order of commissioning, to the ``Publication`` buildout/new_since_<date>.
     """
     versions = battery_versions(open_source(spark, source).raw("unit_capabilities"))
     chart = versions.where(F.col("cod") >= as_date(since)).select(
         "resource_id", CAPACITY, "cod", "valid_from", "valid_to", "baa_id"
     )
     path = f"{output_folder(spark, target, 'charts')}/buildout/new_since_{as_date(since)}"
-    return _export(chart, path, ["cod", "resource_id"], write=write_csv_parts)
+    return _export(chart, path, ["cod", "resource_id"], write=write)
 
 
 def price_extremes(
-    spark: SparkSession, source: Source, target: str | None = None, period: Period | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    period: Period | None = None,
+    write: Writer = publish_csv_parts,
 ) -> DataFrame:
     """Each node's lowest and highest day-ahead price per local day.
 
     Days without prices inside a node's history are kept, so a chart shows them as breaks. The table
-    grows with the nodes, so it is exported as CSV parts to the folder markets/price_extremes.
+    grows with the nodes, so its CSV parts go to the ``Publication`` markets/price_extremes.
     """
     prices = open_source(spark, source).cleaned("energy_prices", "da")
     if period:
@@ -260,7 +268,7 @@ def price_extremes(
     )
     path = f"{output_folder(spark, target, 'charts')}/markets/price_extremes"
     chart = fill_gaps(days, ["node"], "local_date")
-    return _export(chart, path, ["node", "local_date"], EXTREMES_HEADINGS, write_csv_parts)
+    return _export(chart, path, ["node", "local_date"], EXTREMES_HEADINGS, write)
 
 
 def congestion_prices(

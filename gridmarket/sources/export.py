@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import csv
-import io
 import logging
-import uuid
 from collections.abc import Mapping, Sequence
-from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridmarket.session import output_folder
-from gridmarket.sources.filesystem import FileSystem
+from gridmarket.sources.filesystem import FileSystem, escape_glob
+from gridmarket.sources.publication import Publication
 from gridmarket.sources.schemas import quoted
 
 log = logging.getLogger(__name__)
@@ -32,6 +29,12 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# An empty field is null under any ``nullValue``, but under the default quoted empty text is too.
+_READING = {"multiLine": "true", "lineSep": "\n", "nullValue": "\0", "mode": "FAILFAST"}
+
+# Each task puts its own part in place. By default the driver would rename them one by one.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 
 def chart_layout(
     df: DataFrame, axis: Sequence[str], headings: Mapping[str, str] | None = None
@@ -64,7 +67,7 @@ def write_csv(
     draft = output_folder(spark, None, "csv")
     in_one_task = df.coalesce(1).sortWithinPartitions(*order)
     in_one_task.select(*columns).write.options(**CSV_OPTIONS).csv(draft)
-    (part,) = _parts(FileSystem(spark, draft), draft)
+    (part,) = (name for name in FileSystem(spark, draft).names(draft) if name.endswith(".csv"))
     FileSystem(spark, path).copy(f"{draft}/{part}", path)
     log.info("wrote %s", path)
 
@@ -75,24 +78,29 @@ def write_csv_parts(
     order: Sequence[Column | str],
     columns: Sequence[Column | str] = ("*",),
 ) -> None:
-    """Write a result of any size to the folder ``path``, as parts that continue each other.
+    """Write a result of any size to the new folder ``path``, as parts in order of their numbers.
 
-    They are named part-000000.csv and so on. Parts that only an earlier, longer export had are left
-    with just the headings. ``df`` is read twice, so checkpoint it first if it is costly.
+    Parts appear as their tasks end, so the folder should be part of a ``Publication``. ``df`` is
+    read twice, so checkpoint it first if it is costly.
     """
-    files, draft = FileSystem(df.sparkSession, path), f"{path}/_draft-{uuid.uuid4().hex}"
     rows = df.orderBy(*order).select(*columns)
-    rows.write.options(**CSV_OPTIONS).csv(draft)
-    parts = {name: f"{path}/part-{n:06d}.csv" for n, name in enumerate(_parts(files, draft))}
-    files.publish(draft, parts)
-    csv.writer(headings := io.StringIO(), lineterminator="\n").writerow(rows.columns)
-    surplus = (f"{path}/part-{n:06d}.csv" for n in count(len(parts)))
-    for stale in takewhile(files.exists, surplus):
-        files.write(stale, headings.getvalue().encode())
-    log.info("wrote %s", path)
+    rows.write.options(**CSV_OPTIONS, **_COMMIT_IN_TASKS).csv(path)
+
+
+def publish_csv_parts(
+    df: DataFrame,
+    path: str,
+    order: Sequence[Column | str],
+    columns: Sequence[Column | str] = ("*",),
+) -> None:
+    """``write_csv_parts`` as the next version of the ``Publication`` at ``path``.
+
+    All parts are published in one step, so a stop at any moment leaves the earlier export whole.
+    """
+    with Publication(df.sparkSession, path).new_version() as folder:
+        write_csv_parts(df, folder, order, columns)
 
 
-def _parts(files: FileSystem, folder: str) -> list[str]:
-    """The CSV files that Spark wrote to a folder, in the order of its tasks."""
-    names = (name for name in files.names(folder) if name.endswith(".csv"))
-    return sorted(names, key=lambda name: int(name.split("-")[1]))
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """An exported file or folder of parts, whose columns are those of ``schema`` in that order."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **_READING).csv(escape_glob(path))

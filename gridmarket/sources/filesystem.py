@@ -83,23 +83,17 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 
-    def publish(self, draft: str, files: Mapping[str, str]) -> None:
-        """Rename files of a ``draft`` folder to their paths, over older versions, and remove it."""
-        hadoop = self._jvm.org.apache.hadoop.fs
-        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
-        options = self._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        for name, path in files.items():
-            context.rename(self._path(f"{draft}/{name}"), self._path(path), options)
-        self._fs.delete(self._path(draft), True)
-
     def copy(self, source: str, target: str) -> None:
-        """Write the content of one file to ``target``, creating folders as needed."""
-        self._jvm.org.apache.hadoop.fs.FileUtil.copy(
-            self._path(source).getFileSystem(self._conf),
-            self._path(source),
-            self._fs,
-            self._path(target),
-            False,
-            self._conf,
-        )
+        """Make ``target`` a copy of a file, creating folders. It is never seen half-written."""
+        hadoop, origin = self._jvm.org.apache.hadoop.fs, self._path(source)
+        draft, path = self._path(f"{target}.{uuid.uuid4().hex}.draft"), self._path(target)
+        store = origin.getFileSystem(self._conf)
+        if self.is_folder(target):
+            raise IsADirectoryError(target)
+        hadoop.FileUtil.copy(store, origin, self._fs, draft, False, self._conf)
+        # A plain rename replaces a file on a mounted store. The others have to be told to.
+        if not self._fs.rename(draft, path):
+            context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context.rename(draft, path, options)

@@ -8,7 +8,6 @@ not at all. Nothing is ever deleted, and one job at a time may write to a table.
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridmarket.functions import clock
+from gridmarket.sources.commits import CommitLog
 from gridmarket.sources.filesystem import FileSystem, escape_glob
 from gridmarket.sources.schemas import quoted
 
@@ -61,8 +61,8 @@ class Table:
         self.partition = partition
         self._partitioning = [partition] if partition else []
         self._fs = FileSystem(spark, path)
-        self._version = 0
-        self._state = json.dumps({"version": 0, "folders": {}, "batches": {}, "properties": {}})
+        blank = {"folders": {}, "batches": {}, "properties": {}}
+        self._commits = CommitLog(self._fs, f"{path}/commits", blank)
         self.partition_days = self._latest().get("partition_days", partition_days)
 
     def with_partition(self, df: DataFrame, instant: str = "ts_utc") -> DataFrame:
@@ -227,19 +227,7 @@ class Table:
         return stored.select(*map(quoted, schema.names))
 
     def _latest(self) -> dict[str, Any]:
-        """Commits are numbered without gaps, so a galloping search finds the last one."""
-        version, step = self._version, 1
-        while step:
-            if self._fs.exists(self._commit_file(version + step)):
-                version, step = version + step, 2 * step
-            else:
-                step //= 2
-        if version > self._version:
-            self._state, self._version = self._fs.read(self._commit_file(version)), version
-        return json.loads(self._state)
-
-    def _commit_file(self, version: int) -> str:
-        return f"{self.path}/commits/{version:012d}.json"
+        return self._commits.latest()
 
     def _new_folder(self) -> str:
         return f"{self.path}/data/write={uuid.uuid4().hex}"
@@ -258,9 +246,8 @@ class Table:
             state["folders"].setdefault(subfolder, []).append(folder.rpartition("/")[2])
         if batch:
             state["batches"][batch.sender] = batch.number
-        state["version"] += 1
         state.update(schema=schema.jsonValue(), partition_days=self.partition_days)
-        self._fs.create(self._commit_file(state["version"]), json.dumps(state).encode())
+        self._commits.add(state)
 
 
 def _arranged(

@@ -31,7 +31,7 @@ def test_refresh_can_restate_a_month(spark, market, target, capsys):
 def test_review_exports_every_chart(spark, tiny, target):
     main(["review", tiny, target, "--current", "2025-01-01", "2025-03-31"])
     exports = (str(file.relative_to(target)) for file in Path(target).rglob("*.csv"))
-    assert sorted({export.partition("/part-")[0] for export in exports}) == [
+    assert sorted({export.partition("/v000001-")[0] for export in exports}) == [
         "buildout/fleet_monthly.csv",
         "buildout/fleet_quarterly.csv",
         "buildout/new_since_2025-01-01",
@@ -46,3 +46,14 @@ def test_review_exports_every_chart(spark, tiny, target):
 def test_backfill_survives_an_archive_that_never_answers(spark, tmp_path, target, capsys):
     main(["backfill", (tmp_path / "absent").as_uri(), target, "2025-01-01", "2025-01-03"])
     assert "|master_list|failed|2|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_load_takes_a_range_from_a_single_file(spark, tiny, target, capsys):
+    dates = ["--dates", "2021-01-01", "2021-01-04"]
+    main(["load", "index_capacity", f"{tiny}/index_capacity.parquet", target, *dates])
+    assert "|3|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_release_prints_its_manifest(spark, tiny, tmp_path, target, capsys):
+    main(["release", tiny, str(tmp_path / "store"), target])
+    assert "|fleet_buildout_quarter|new_capacity|18|17|" in capsys.readouterr().out.replace(" ", "")

@@ -4,6 +4,7 @@ import random
 import statistics
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -98,8 +99,8 @@ def test_extremes_honour_a_period(spark, market, target):
     source = market(energy_prices=hourly("2024-05-01", range(72)))
     extremes = price_extremes(spark, source, target, Period.of("p", "2024-05-02", "2024-05-03"))
     assert records(extremes) == [("N1", date(2024, 5, 2), 24, 47), ("N1", date(2024, 5, 3), 48, 48)]
-    with open(f"{target}/markets/price_extremes/part-000000.csv") as exported:
-        assert next(exported) == "node,local_date,Daily Minimum,Daily Maximum\n"
+    (exported,) = Path(target, "markets/price_extremes").rglob("*.csv")
+    assert exported.read_text().startswith("node,local_date,Daily Minimum,Daily Maximum\n")
 
 
 def test_gaps_span_days_and_ignore_clock_changes(spark, market):

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gridmarket.sources.export import chart_layout, write_csv, write_csv_parts
+from gridmarket.sources.export import chart_layout, write_csv
 from gridmarket.sources.filesystem import FileSystem
 from gridmarket.sources.table import Batch, Table, partition_days_for
 from tests.rows import records
@@ -114,15 +114,10 @@ def test_an_export_is_replaced_by_the_next_one(spark, tmp_path):
     path = tmp_path / "new" / "chart.csv"
     for n in (300_000, 2):
         write_csv(spark.range(n), str(path), [F.desc("id")])
-    assert path.read_text() == "id\n1\n0\n"
-
-
-def test_ordered_parts_replace_a_longer_export_at_the_same_path(spark, tmp_path):
-    for n in (300_000, 2, 0):
-        write_csv_parts(spark.range(0, n, 1, 4), str(tmp_path), ["id"])
-        parts = [part.read_text().split() for part in sorted(tmp_path.rglob("*.csv"))]
-        assert [part[0] for part in parts] == ["id"] * 4
-        assert [int(value) for part in parts for value in part[1:]] == list(range(n))
+    with path.open() as reader:
+        write_csv(spark.range(1), str(path), ["id"])
+        assert reader.read() == "id\n1\n0\n"
+    assert path.read_text() == "id\n0\n" and not list(path.parent.glob("*.draft*"))
 
 
 def test_rows_from_many_tasks_make_one_file_a_partition(table, rows):
