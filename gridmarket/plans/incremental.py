@@ -6,21 +6,26 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime, time, timezone
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.functions import clock
-from gridmarket.operators.frames import first_per_group
+from gridmarket.functions.numeric import total
+from gridmarket.operators.frames import first_per_group, stack
 from gridmarket.operators.revenue import per_capacity, service_revenue
 from gridmarket.periods import DateLike, as_date
 from gridmarket.session import output_folder
 from gridmarket.sources.cleaning import clean_index_revenue
+from gridmarket.sources.intake import FileIntake, Intake
 from gridmarket.sources.table import Batch, Table, partition_days_for
 from gridmarket.sources.warehouse import Source, open_source
 
 # Batches taken from the settlement table are numbered by their last arrival, in microseconds.
 _SETTLEMENT_TABLE = "settlement table"
 
+# Sums of the same rows differ by less than this share of their payments and charges.
+_ROUNDING = 1e-9
+
 
 def arrival_batches(rows: DataFrame, cutoffs: Sequence[DateLike]) -> Iterator[DataFrame]:
     """Split rows by ``ingested_at`` at the UTC midnights of ``cutoffs``."""
@@ -118,16 +123,23 @@ def revenue_index_incremental(
     """Bring the stored daily index up to date with the settlement table, in batches by arrival.
 
     Each commit records the last ``ingested_at`` that it took in, and only later rows are added, so
-    the job can be run again at any time and with any ``cutoffs``. Should rows turn up with an
-    earlier arrival time, their days are computed anew.
+    the job can be run again at any time and with any ``cutoffs``. A rerun also restates the days
+    whose rows were backdated, revised or withdrawn, and those whose capacity has changed, so it
+    ends as a fresh run would. Of a Parquet table it scans only the files that are new, and those
+    that hold a day to be restated.
     """
     data = open_source(spark, source)
     table = daily_index_table(spark, output_folder(spark, target, "daily_index"))
-    settlements, capacity = data.raw("index_revenue"), data.cleaned("index_capacity")
-    if (taken_in := table.last_applied(_SETTLEMENT_TABLE)) is not None:
-        is_new = F.col("ingested_at") > F.timestamp_micros(F.lit(taken_in))
-        _restate_miscounted_days(table, settlements.where(~is_new), capacity)
-        settlements = settlements.where(is_new)
+    history, capacity = data.raw("index_revenue"), data.cleaned("index_capacity")
+    if location := data.parquet_location("index_revenue"):
+        intake = FileIntake(history, _daily_totals, location, Table(spark, f"{table.path}/intake"))
+    else:
+        intake = Intake(history, _daily_totals)
+
+    settlements, taken_in = intake.unseen, table.last_applied(_SETTLEMENT_TABLE)
+    is_rerun = table.exists()
+    if taken_in is not None:
+        settlements = settlements.where(F.col("ingested_at") > F.timestamp_micros(F.lit(taken_in)))
     for arrivals in arrival_batches(settlements, cutoffs):
         (last,) = arrivals.agg(F.unix_micros(F.max("ingested_at"))).first()
         if last is not None:
@@ -135,17 +147,36 @@ def revenue_index_incremental(
             add_settlements(table, arrivals, capacity, Batch(_SETTLEMENT_TABLE, last))
     if not table.exists():
         add_settlements(table, settlements.limit(0), capacity, Batch("empty table"))
+    if is_rerun:
+        _restate_unbalanced_days(table, intake, capacity)
+        restate_divisors(table, capacity)
+    intake.commit()
     return table.read().select("local_date", "service", "n_rows", "revenue", "revenue_per_mw")
 
 
-def _restate_miscounted_days(table: Table, taken_in: DataFrame, capacity: DataFrame) -> None:
-    """Recompute the days on which the index counts other than the rows of ``taken_in``."""
-    day = clock.local_date("timestamp")
-    owed = taken_in.select(day.alias("local_date"), F.lit(-1).alias("n_rows"))
-    balances = (
-        owed.unionByName(table.read().select("local_date", "n_rows"))
-        .groupBy("local_date")
-        .agg(F.sum("n_rows").alias("balance"))
+def restate_divisors(table: Table, capacity: DataFrame) -> None:
+    """Divide anew the partitions of a stored index that a late or revised capacity has outdated."""
+    current = per_capacity(table.read().withColumn("due", F.col("revenue")), capacity, ["due"])
+    outdated = current.where(~F.col("due").eqNullSafe(F.col("revenue_per_mw")))
+    if partitions := table.partitions_of(outdated):
+        table.replace_partitions(_summed(table.read(partitions), capacity), partitions)
+
+
+def _daily_totals(settlements: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    return settlements.groupBy(*keys, clock.local_date("timestamp").alias("local_date")).agg(
+        F.count("*").alias("n_rows"),
+        F.sum("revenue").alias("revenue"),
+        F.sum(F.abs("revenue")).alias("turnover"),
     )
-    if days := table.partitions_of(balances.where(F.col("balance") != 0)):
-        table.replace_partitions(_summed(_earned(taken_in.where(day.isin(days))), capacity), days)
+
+
+def _restate_unbalanced_days(table: Table, intake: Intake, capacity: DataFrame) -> None:
+    """Recompute the days on which the index has other totals than the settlement table."""
+    booked = table.read().selectExpr("local_date", "-n_rows AS n_rows", "-revenue AS revenue")
+    is_off = (F.sum("n_rows") != 0) | (F.abs(F.sum("revenue")) > _ROUNDING * total("turnover"))
+    balances = stack([intake.daily_totals(), booked]).groupBy("local_date").agg(is_off.alias("off"))
+    if days := table.partitions_of(balances.where("off")):
+        rows = intake.holding(days).where(clock.local_date("timestamp").isin(days))
+        if (taken_in := table.last_applied(_SETTLEMENT_TABLE)) is not None:
+            rows = rows.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(taken_in)))
+        table.replace_partitions(_summed(_earned(rows), capacity), days)

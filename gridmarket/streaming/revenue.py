@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmarket.functions import clock
 from gridmarket.operators.revenue import service_revenue
-from gridmarket.plans.incremental import add_to_index
+from gridmarket.plans.incremental import add_to_index, restate_divisors
 from gridmarket.session import output_folder
 from gridmarket.sources import schemas
 from gridmarket.sources.cleaning import clean_index_revenue
@@ -40,8 +40,13 @@ class HourlyIndex(LiveView):
 def stream_revenue_index(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Stream the settlement table into ``HourlyIndex`` and return the index."""
+    """Stream the settlement table into ``HourlyIndex`` and return the index.
+
+    A later run first divides anew the months in which a day's capacity has changed.
+    """
     target = output_folder(spark, target, "revenue_stream")
     view = HourlyIndex(spark, target, open_source(spark, source).cleaned("index_capacity"))
+    if view.table.exists():
+        restate_divisors(view.table, view.capacity)
     settlements = replay(spark, source, schemas.INDEX_REVENUE, "ingested_at", target, batches)
     return drain(view, settlements.feed)

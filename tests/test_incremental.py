@@ -1,14 +1,27 @@
+import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from gridmarket.plans import incremental
 from gridmarket.plans.quality import price_quality_quarantine
 from gridmarket.sources.cleaning import clean_index_capacity
 from gridmarket.sources.table import Batch, Table
-from gridmarket.sources.warehouse import open_source
+from gridmarket.sources.warehouse import FrameWarehouse, open_source
+from gridmarket.streaming.revenue import stream_revenue_index
 from tests.compare import assert_same_rows
-from tests.rows import award, capacity, column, instant, price, raw_frame, records
+from tests.rows import (
+    award,
+    capacity,
+    column,
+    instant,
+    price,
+    raw_frame,
+    raw_table,
+    records,
+    write_tables,
+)
 
 
 def test_price_batches_may_come_twice_and_in_any_order(spark, messy, target):
@@ -65,6 +78,55 @@ def test_reruns_take_in_late_rows_once_whatever_the_cutoffs(spark, market, targe
     assert load([first, late], "2025-05-01", "2025-06-10") == [(2, 15, 3)]
 
 
+@pytest.mark.parametrize("job", [incremental.revenue_index_incremental, stream_revenue_index])
+def test_a_late_or_revised_capacity_reaches_the_stored_index(spark, tmp_path, target, job):
+    def run(*megawatts):
+        known = [capacity(day, mw) for day, mw in zip(days, megawatts) if mw is not None]
+        index = job(spark, write_tables(tmp_path, index_capacity=known), target)
+        return column(index, "revenue_per_mw", index.columns[0]), set(index.inputFiles())
+
+    days = [f"2024-0{month}-15" for month in (1, 2, 3, 4)]
+    write_tables(tmp_path, index_revenue=[award(day, "ifm ru", revenue=10) for day in days])
+    (first, files), (second, later_files) = run(None, 2, 2, 2), run(5, 4, None, 2)
+    assert (first, second) == ([None, 5, 5, 5], [2, 2.5, None, 5])
+    assert len(files & later_files) == 1
+
+
+def test_a_rerun_scans_only_the_files_that_it_has_to(spark, tmp_path, target):
+    def land(name, day, revenue, arrival):
+        row = award(day, "ifm ru", revenue=revenue, ingested_at=instant(arrival))
+        pq.write_table(raw_table("index_revenue", [row]), folder / name)
+
+    def run():
+        index = incremental.revenue_index_incremental(spark, folder.parent, target, cutoffs=())
+        return records(index, "local_date", "n_rows", "revenue")
+
+    (folder := tmp_path / "raw [1]" / "index_revenue.parquet").mkdir(parents=True)
+    write_tables(folder.parent, index_capacity=[])
+    for day in (1, 2, 3, 4):
+        land(f"day {day}", f"2024-01-0{day}", day, "2024-02-01")
+    run()
+    # Junk of the same size and time shows that the first day's file is never opened again.
+    untouched = (folder / "day 1").stat()
+    (folder / "day 1").write_bytes(b"?" * untouched.st_size)
+    os.utime(folder / "day 1", ns=(untouched.st_atime_ns, untouched.st_mtime_ns))
+    land("late", "2024-01-01", 10, "2024-03-01")
+    land("backdated", "2024-01-02", 20, "2024-01-15")
+    land("day 3", "2024-01-03", 30, "2024-02-01")
+    (folder / "day 4").unlink()
+    expected = [(date(2024, 1, 1), 2, 11), (date(2024, 1, 2), 2, 22), (date(2024, 1, 3), 1, 30)]
+    assert run() == run() == expected
+
+
+def test_a_source_without_files_is_balanced_against_all_its_rows(spark, target):
+    for dollars in (10, 7):
+        rows = raw_frame(spark, "index_revenue", [award("2024-01-01", "ifm ru", revenue=dollars)])
+        fleet = raw_frame(spark, "index_capacity", [])
+        source = FrameWarehouse(index_revenue=rows, index_capacity=fleet)
+        index = incremental.revenue_index_incremental(spark, source, target, cutoffs=())
+        assert column(index, "revenue") == [dollars]
+
+
 def test_every_price_row_is_either_passed_or_quarantined_whole(spark, messy, target):
     returned = price_quality_quarantine(spark, messy, target)
     raw = open_source(spark, messy).raw("energy_prices")
