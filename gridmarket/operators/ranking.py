@@ -22,14 +22,14 @@ def top_n(
 
 
 def number_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rank: str, kind: str = "int"
 ) -> DataFrame:
     """Number all rows of each group from 1, however large the group. Keys must not be null.
 
     Rows are cut into sorted slices, numbered within their slice and shifted by the sizes of the
     slices before. The slices are checkpointed because their bounds come from a sample. If
     ``order`` holds floating-point sums, checkpoint ``df`` too, so that a retried task cannot
-    round a row into another slice.
+    round a row into another slice. The numbers have the integer type ``kind``.
     """
     sliced = checkpoint(
         df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
@@ -44,7 +44,7 @@ def number_rows(
     return (
         sliced.withColumn(rank, within_slice)
         .join(offsets, [*keys, "_slice"])
-        .select(*df.columns, (F.col(rank) + F.col("_offset")).cast("int").alias(rank))
+        .select(*df.columns, (F.col(rank) + F.col("_offset")).cast(kind).alias(rank))
     )
 
 

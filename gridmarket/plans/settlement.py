@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.edition import SNAPSHOT_DATE
+from gridmarket.edition import CURRENT_PERIOD, REFERENCE_PERIOD, SNAPSHOT_DATE
 from gridmarket.functions import clock
-from gridmarket.functions.numeric import KW_PER_MW, ranking_key, steady_sum, total, weighted_mean
+from gridmarket.functions.numeric import (
+    KW_PER_MW,
+    or_zero,
+    ranking_key,
+    steady_sum,
+    total,
+    weighted_mean,
+)
 from gridmarket.market import DAY_AHEAD, REAL_TIME
 from gridmarket.operators.fleet import CAPACITY, battery_versions, capacity_in_force, has_day
 from gridmarket.operators.frames import first_per_group, stack
@@ -18,8 +25,8 @@ from gridmarket.operators.prices import interval_prices
 from gridmarket.operators.ranking import number_rows
 from gridmarket.operators.revenue import per_capacity
 from gridmarket.operators.spreads import full_day_spreads
-from gridmarket.periods import DateLike, DateRange
-from gridmarket.session import checkpoint
+from gridmarket.periods import DateLike, DateRange, Period, in_any_period
+from gridmarket.session import checkpoint, stage
 from gridmarket.sources.cleaning import without_mislabelled_reserves
 from gridmarket.sources.datasets import Selection
 from gridmarket.sources.warehouse import Source, open_source
@@ -32,8 +39,14 @@ DELIVERED_ENERGY = ("ifm energy", "fmm energy", "rtd energy")
 # The energy awards that a published nodal price values, with the market of that price.
 PRICED_BY = {"ifm energy": DAY_AHEAD.name, "rtd energy": REAL_TIME.name}
 
+# Pays for standing by, so its volume times its price is no sale of energy.
+STANDBY_AWARD = "ruc energy"
+
 MINUTES_PER_DAY = 24 * 60
 
+# The most tasks over which one day of a pooled resource is spread when it meets its nodes.
+NODE_SLICES = 64
+
 
 def _award_prices(prices: DataFrame) -> DataFrame:
     """The mean price of each award, so that revised prices never multiply it."""
@@ -96,6 +109,60 @@ def volume_weighted_prices(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def revenue_change_attribution(
+    spark: SparkSession,
+    source: Source,
+    reference: Period = REFERENCE_PERIOD,
+    current: Period = CURRENT_PERIOD,
+) -> DataFrame:
+    """Split the change in what awards were worth per MW into a price and a volume effect.
+
+    There is a row for each market label and side. Quantities are signed MWh per MW of the day's
+    fleet, and prices are weighted by them. ``price_effect`` values the change in price at the
+    current quantity, and ``volume_effect`` is the rest of ``value_change``, so a product that was
+    traded in only one period has just a volume effect. The periods may overlap.
+    """
+    data, periods = open_source(spark, source), {"ref": reference, "curr": current}
+
+    def in_periods(name: str) -> DataFrame:
+        rows = data.raw(name).withColumn("ts_utc", F.col("timestamp"))
+        rows = rows.where(in_any_period([reference, current]) & (F.col("market") != STANDBY_AWARD))
+        return without_mislabelled_reserves(rows)
+
+    def summed(period: str, value: str) -> Column:
+        return F.sum(F.when(F.col(f"in_{period}"), F.col(value)))
+
+    traded = in_periods("index_volume").where("volume_mw != 0 AND period_length > 0")
+    side = F.when(F.col("volume_mw") > 0, "sell").otherwise("buy").alias("side")
+    flags = (own.has_instant(F.col("timestamp")).alias(f"in_{n}") for n, own in periods.items())
+    days = (
+        _with_energy(traded)
+        .groupBy(*AWARD, side)
+        .agg(F.sum("mwh").alias("mwh"))
+        .transform(fact_join, _award_prices(in_periods("index_price")), AWARD)
+        .groupBy("market", "side", clock.local_date("timestamp").alias("local_date"), *flags)
+        .agg(F.sum("mwh").alias("quantity"), F.sum(F.col("mwh") * F.col("price")).alias("value"))
+    )
+    capacity = data.cleaned("index_capacity").where(F.col("mw_capacity") > 0)
+    price_change = F.col("curr_price") - F.col("ref_price")
+    value_change = or_zero(summed("curr", "value")) - or_zero(summed("ref", "value"))
+    return (
+        per_capacity(days, capacity, ["quantity", "value"])
+        .where(F.isnotnull("quantity"))
+        .groupBy("market", "side")
+        .agg(
+            *(or_zero(summed(name, "quantity")).alias(f"{name}_quantity") for name in periods),
+            *(
+                F.try_divide(summed(name, "value"), summed(name, "quantity")).alias(f"{name}_price")
+                for name in periods
+            ),
+            value_change.alias("value_change"),
+        )
+        .withColumn("price_effect", or_zero(price_change * F.col("curr_quantity")))
+        .withColumn("volume_effect", F.col("value_change") - F.col("price_effect"))
+    )
+
+
 def battery_revenue_league(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all batteries each month by revenue per kW of the capacity registered on each day.
 
@@ -174,9 +241,8 @@ def battery_congestion_value(spark: SparkSession, source: Source) -> DataFrame:
     An award is priced by the mean over the nodes that the battery had on its day, as far as they
     have a price and a congestion component then. ``n_unpriced`` counts the awards without any.
     """
-    data, day = open_source(spark, source), ["resource_id", "date"]
-    award = [*day, "market", "ts_utc"]
-    awards = (
+    data, award = open_source(spark, source), ["resource_id", "date", "market", "ts_utc"]
+    awards = stage(
         _with_energy(data.raw("index_volume").withColumnRenamed("timestamp", "ts_utc"))
         .where(F.col("market").isin(*PRICED_BY) & (F.col("period_length") > 0))
         .dropna(subset=["resource_id", "volume_mw"])
@@ -184,12 +250,6 @@ def battery_congestion_value(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum("mwh").alias("mwh"))
     )
     links = data.raw("resource_nodes").select("resource_id", "snapshot_date", "node_id").distinct()
-    snapshots = links.select("resource_id", F.col("snapshot_date").alias("date"), "snapshot_date")
-    nodes = (
-        as_of_join(awards.select(*day).distinct(), snapshots.distinct(), ["resource_id"], "date")
-        .transform(fact_join, links.dropna(), ["resource_id", "snapshot_date"])
-        .select(*day, F.col("node_id").alias("node"))
-    )
     parts = ["lmp", "congestion_price"]
     prices = (
         data.cleaned("energy_prices")
@@ -200,7 +260,7 @@ def battery_congestion_value(spark: SparkSession, source: Source) -> DataFrame:
         .replace({market: label for label, market in PRICED_BY.items()}, subset=["market"])
     )
     return (
-        awards.transform(fact_join, nodes, day, "left")
+        at_each_node(awards, links)
         .transform(fact_join, prices, ["node", "market", "ts_utc"], "left")
         .groupBy(*award)
         .agg(F.max("n").alias("n"), F.max("mwh").alias("mwh"), *(F.avg(p).alias(p) for p in parts))
@@ -214,6 +274,34 @@ def battery_congestion_value(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def at_each_node(awards: DataFrame, links: DataFrame) -> DataFrame:
+    """Each award once per ``node`` of its resource's latest snapshot, or once with a null node.
+
+    ``links`` are distinct mappings. A resource's nodes are dealt into slices and its awards are
+    copied only to those in use, so a pool's day is paired with its nodes in many tasks while an
+    ordinary battery's is not copied at all.
+    """
+    day, snapshot = ["resource_id", "date"], ["resource_id", "snapshot_date"]
+    nodes = links.select(
+        *snapshot,
+        F.col("node_id").alias("node"),
+        F.pmod(F.xxhash64("node_id"), NODE_SLICES).alias("slice"),
+    )
+    in_use = nodes.groupBy(*snapshot).agg(F.collect_set("slice").alias("slices"))
+    history = in_use.withColumn("date", F.col("snapshot_date"))
+    cells = as_of_join(awards.select(*day).distinct(), history, ["resource_id"], "date").select(
+        *day, "snapshot_date", F.explode("slices").alias("slice")
+    )
+    sides = (
+        fact_join(awards, cells.drop("snapshot_date"), day, "left"),
+        fact_join(cells, nodes, [*snapshot, "slice"]).drop("snapshot_date"),
+    )
+    # A fixed number of tasks, since adaptive execution would merge them by their small inputs.
+    tasks = int(awards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (side.repartition(tasks, *day, "slice") for side in sides)
+    return fact_join(*dealt, [*day, "slice"], "left").drop("slice")
+
+
 def owner_revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly revenue by owner, by zone and in total, under the ownership known on each day.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from gridmarket.jobs import all_jobs
 from gridmarket.operators.joins import dimension_join, lookup_join, measure
 from gridmarket.operators.ranking import number_rows
+from gridmarket.plans.settlement import at_each_node
+from gridmarket.session import checkpoint
 from tests.rows import records
 
 JOBS = all_jobs()
@@ -120,3 +122,14 @@ def test_rows_are_numbered_across_slices(spark, without_adaptive_help):
     assert records(numbered, "id", "place") == [
         (n, (500 if n >= 20 else 20) - n) for n in range(500)
     ]
+
+
+def test_a_pools_day_meets_its_nodes_in_many_tasks(spark):
+    pool, day = "'POOL' AS resource_id", "DATE'2024-05-01'"
+    awards = spark.range(288).selectExpr(pool, f"{day} AS date", "id AS award")
+    links = spark.range(3_000).selectExpr(pool, f"{day} AS snapshot_date", "'N' || id AS node_id")
+    pairs = at_each_node(checkpoint(awards), checkpoint(links))
+    pairs = pairs.withColumn("task", F.spark_partition_id())
+    tasks = pairs.groupBy("task").agg(F.count("*"), F.count_distinct("award", "node")).collect()
+    assert sum(row[1] for row in tasks) == sum(row[2] for row in tasks) == 288 * 3_000
+    assert max(row[1] for row in tasks) < 288 * 3_000 / 3

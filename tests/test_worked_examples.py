@@ -6,9 +6,13 @@ from pathlib import Path
 from pytest import approx
 
 from gridmarket.market import SYSTEM_HUB, TRADING_HUB
+from gridmarket.periods import Period
 from gridmarket.plans import charts, demand, index, prices, quality, reads, settlement
+from gridmarket.plans.impact import commissioning_impact
+from gridmarket.plans.panel import hourly_market_panel
 from tests.rows import (
     NAN,
+    ancillary,
     award,
     capacity,
     column,
@@ -179,7 +183,7 @@ def test_new_operational_assets(spark, market, target):
         *[("first day", 5, date(2025, 1, 1), date(2024, 6, 8), date(2024, 7, 1), "MAIN")] * 2,
         ("future", None, date(2031, 1, 1), None, None, "MAIN"),
     ]
-    parts = sorted(Path(target, "buildout/new_since_2025-01-01").glob("*.csv"))
+    parts = sorted(Path(target, "buildout/new_since_2025-01-01").rglob("*.csv"))
     exported = [line.split(",")[1] for part in parts for line in part.read_text().splitlines()[1:]]
     assert exported == ["first day", "first day", "future"]
 
@@ -316,3 +320,70 @@ def test_a_week_may_straddle_two_months(spark, market):
         ("week", date(2024, 5, 5), None),
         ("week", date(2024, 5, 12), 2),
     ]
+
+
+def test_commissioning_impact(spark, market):
+    def spreads(node, by_age):
+        days = {str(MAY_1 + timedelta(age)): spread for age, spread in by_age.items()}
+        return [row for day, spread in days.items() for row in with_spread(day, spread, node)]
+
+    own = {-91: 400, -90: 48, -1: 40, 0: 20, 5: 400, 89: 12, 90: 400}
+    source = market(
+        master_list=[
+            listing(1, "B", cod=f"{DAY} 00:00:00"),
+            listing(2, "B", cod="2020-01-01"),
+            listing(3, "undated", cod="TBD"),
+        ],
+        resource_nodes=[mapping(b, n) for b in ("B", "undated") for n in ("N", "N", "Z", None)],
+        energy_prices=[
+            *spreads("N", own),
+            *spreads(SYSTEM_HUB, {age: 8 for age in own if age != 5}),
+            price(DAY, 9_999, "N"),
+        ],
+    )
+    assert records(commissioning_impact(spark, source)) == [
+        ("B", "N", MAY_1, 2, 2, 36, 8, -28),
+        ("B", "Z", MAY_1, 0, 0, None, None, None),
+    ]
+
+
+def test_hourly_market_panel(spark, market):
+    first, second = "2024-11-03T01:00-07:00", "2024-11-03T01:00-08:00"
+    source = market(
+        energy_prices=[
+            *(price(first, lmp, congestion_price=1) for lmp in (10, 20, NAN)),
+            price("2024-11-03T01:55-07:00", 7, run="RTM"),
+            price(second, None, run="RTM"),
+            price(DAY, 5, run="HASP"),
+        ],
+        area_load=[reading(first, a, load=mw) for a, mw in (("X", 2), ("X", 4), ("MAIN", 99))],
+        fuel_mix=[reading(second, "X", solar=6, wind=NAN), reading(DAY, "X", solar=1, wind=1)],
+        as_prices=[ancillary(first, 8, 9, "R"), ancillary(first, 99, 99, "R", "RTM")],
+        index_revenue=[award(first, None, revenue=5)] * 2 + [award(second, "ifm ru", revenue=NAN)],
+        index_capacity=[capacity("2024-11-03", 4)],
+    )
+    on_the_clock = datetime(2024, 11, 3, 1)
+    assert records(hourly_market_panel(spark, source, area="X", region="R")) == [
+        ("N1", instant(first), on_the_clock, 15, 1, 7, 3, None, None, 8, 9, 2.5),
+        ("N1", instant(second), on_the_clock, None, None, None, None, 6, None, None, None, None),
+    ]
+
+
+def test_revenue_change_attribution(spark, market):
+    trades = [
+        (DAY, "ifm energy", 4, 10),
+        (NEXT_DAY, "ifm energy", 12, 30),
+        (NEXT_DAY, "ifm energy", -2, 30),
+        (NEXT_DAY, "ruc energy", 9, 9),
+        ("2024-05-03", "ifm energy", 9, 9),
+    ]
+    source = market(
+        index_volume=[award(day, label, volume_mw=mw) for day, label, mw, _ in trades],
+        index_price=[award(day, label, price=paid) for day, label, _, paid in trades],
+        index_capacity=[capacity(DAY, 2), capacity(NEXT_DAY, 2), capacity("2024-05-03", 0)],
+    )
+    overlapping = Period.of("one day", DAY, DAY), Period.of("three days", DAY, "2024-05-03")
+    assert records(settlement.revenue_change_attribution(spark, source, *overlapping)) == [
+        ("ifm energy", "buy", 0, -1, None, 30, -30, 0, -30),
+        ("ifm energy", "sell", 2, 8, 10, 25, 180, 120, 60),
+    ]
