@@ -4,5 +4,6 @@ They take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Th
 return ``doc_id`` with their own columns, and those that filter return the caller's columns, so no
 name ever clashes. ``queries`` applies each of them to the tables of a folder.
 
-Nothing else in the library imports this package. Its tasks also need ``regex`` and ``xxhash``.
+Nothing else in the library imports this package. Its tasks also need ``regex``, ``tokenizers`` and
+``xxhash``.
 """

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
@@ -62,6 +63,32 @@ def slices(rows: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatc
         yield rows
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``n_bytes``, whatever the session's batch size."""
+    held, n_held = [], 0
+    for batch in batches:
+        for rows in slices(batch):
+            held.append(rows)
+            if (n_held := n_held + rows.nbytes) >= n_bytes:
+                yield pa.concat_batches(held)
+                held, n_held = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def binary_parts(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of values without nulls end to end, as a view, and the bounds between them."""
+    _, offsets, data = (values := values.cast(pa.binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset).astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def from_binary_parts(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The reverse of ``binary_parts``."""
+    buffers = [None, pa.array(bounds).cast(pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def per_worker(spark: SparkSession, value: object) -> Broadcast:
     """Give each Python worker one copy of a model, so that what it caches outlasts a task."""
     return spark.sparkContext.broadcast(_WithItsCode(value))

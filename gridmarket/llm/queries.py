@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from gridmarket.llm import (
     bpe,
     decontamination,
+    divergence,
+    importance,
     language_id,
     line_dedup,
     lsh_forest,
     near_dedup,
+    packing,
     pii,
     quality,
     suffix_dedup,
     toxicity,
 )
 from gridmarket.llm.corpus import in_fold, read_table
+from gridmarket.llm.encoding import Encoder
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,3 +111,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.col("text").alias("masked_text"),
     )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, and its ids' CRC-32."""
+    docs = read_table(spark, folder, "documents")
+    pieces = packing.cut_documents(docs, Encoder.load(), end_id=2)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's distance from the others of its language, and its ten most telling terms."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark by single words, and the tenth that is drawn."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    words = importance.Features(longest=1, buckets=10_000)
+    return importance.resample_documents(docs, benchmark, 0.1, words, min_words=20, seed=2024)

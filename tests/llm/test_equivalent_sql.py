@@ -16,6 +16,7 @@ QUERIES = [
     queries.repeated_lines,
     queries.near_duplicate_groups,
     queries.benchmark_leaks,
+    queries.source_divergence,
 ]
 
 
@@ -30,7 +31,8 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     ]
     items = {"item_id": [1, 1, None, 2, 3], "text": [*[question] * 3, None, "two words"]}
     folder = tmp_path_factory.mktemp("corpus")
-    documents = pa.table({"doc_id": range(len(texts)), "text": texts})
+    origins = {"lang": ["xx"] * len(texts), "source": [text and text[0] for text in texts]}
+    documents = pa.table({"doc_id": range(len(texts)), "text": texts, **origins})
     pq.write_table(documents, folder / "documents.parquet")
     pq.write_table(pa.table(items), folder / "benchmark.parquet")
     return str(folder)
@@ -42,6 +44,7 @@ def test_query_matches_its_sql(spark, request, tables, query):
     folder = request.getfixturevalue(tables)
     actual, expected = query(spark, folder).toArrow(), run_sql(equivalent_sql(query), folder)
     assert actual.column_names == expected.column_names
-    in_order = (rows.sort_by("doc_id").to_pylist() for rows in (actual, expected))
+    key = [(field.name, "ascending") for field in actual.schema if not field.type.num_fields]
+    in_order = (rows.sort_by(key).to_pylist() for rows in (actual, expected))
     for found, wanted in zip(*in_order, strict=True):
         assert found == wanted

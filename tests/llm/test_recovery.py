@@ -14,6 +14,9 @@ from gridmarket.llm import queries
         queries.repeated_lines,
         queries.near_duplicate_groups,
         queries.embedding_neighbours,
+        queries.packed_pieces,
+        queries.source_divergence,
+        queries.resampled_documents,
     ],
 )
 def test_lost_shuffle_output_is_recomputed_to_the_same_rows(spark, tiny, query):
