@@ -50,7 +50,7 @@ class LanguageModel(NamedTuple):
         """The raw logits of a whole text from ``words.letters``, and its number of subwords."""
         total, n = np.zeros(DIMENSIONS), 0
         for start in range(0, len(folded), _BLOCK_BYTES):
-            ids = subwords(folded[start : start + _BLOCK_BYTES + 3])
+            ids = subwords(folded[start : start + _BLOCK_BYTES + 3], _BLOCK_BYTES)
             total += np.ones(len(ids), np.float32) @ self.embeddings.take(ids, axis=0)
             n += len(ids)
         return total / max(n, 1) @ self.output, n
@@ -64,14 +64,18 @@ class LanguageModel(NamedTuple):
         return self.languages[chances.argmax()], float(chances.max())
 
 
-def subwords(folded: bytes) -> np.ndarray:
-    """The buckets of all runs of 2 to 4 bytes within a word and the spaces that bound it."""
+def subwords(folded: bytes, n_starts: int | None = None) -> np.ndarray:
+    """The buckets of all runs of 2 to 4 bytes within a word and the spaces that bound it.
+
+    With ``n_starts``, the runs that start later are left to the text's next block.
+    """
     single = np.frombuffer(folded, np.uint8).astype(np.uint32)
     inside = single != SPACE
     two = single[:-1] << 8 | single[1:]
     three = two[:-1] << 8 | single[2:]
     four = three[:-1] << 8 | single[3:]
-    grams = [two[inside[:-1] | inside[1:]], three[inside[1:-1]], four[inside[1:-2] & inside[2:-1]]]
+    in_a_word = inside[:-1] | inside[1:], inside[1:-1], inside[1:-2] & inside[2:-1]
+    grams = [runs[:n_starts][fits[:n_starts]] for runs, fits in zip((two, three, four), in_a_word)]
     return np.concatenate(grams) * np.uint32(0x9E3779B1) >> 32 - BUCKET_BITS
 
 

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_BYTES = 32 * 1024 * 1024
 
-# No single example may take up more than this part of a sample's bytes.
-_LARGEST_SHARE = 1 / 64
 _DRAWS = 2**53
 
 
@@ -22,31 +20,42 @@ def balanced_sample(
     Each non-null ``label`` may fill an equal share, so rare ones are taken whole, and ``weight``
     says how many rows each example stands for. Rows are drawn and ordered by their hash, so the
     sample does not depend on how they are partitioned.
+
+    Every label gets at least one example, however long its examples are. Should those drawn exceed
+    its share of ``max_bytes``, the longest give way, and one that does so alone is cut to fit.
     """
     size = F.octet_length("example")
-    usable = rows.where(F.col("label").isNotNull() & (size <= max_bytes * _LARGEST_SHARE))
+    uniform = F.pmod(F.xxhash64("example", "label", F.lit(seed)), _DRAWS) / _DRAWS
+    usable = rows.where(F.isnotnull("label") & F.isnotnull("example"))
+    totals = {"n_rows": F.count("*"), "n_bytes": F.sum(size + 1), "lowest": F.min(uniform)}
     strata = (
         usable.groupBy("label")
-        .agg(F.count("*").alias("n_rows"), F.sum(size + 1).alias("n_bytes"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
         .orderBy(F.desc("n_rows"), "label")
         .take(max_rows)
     )
     if not strata:
         return usable.limit(0).withColumn("weight", F.lit(1.0)).toArrow()
-    rates = [min(max_rows / s.n_rows, max_bytes / s.n_bytes) / len(strata) for s in strata]
     labels = F.lit([s.label for s in strata]).cast(f"array<{dict(rows.dtypes)['label']}>")
-    rate = F.try_element_at(F.map_from_arrays(labels, F.lit(rates)), "label")
-    uniform = F.pmod(F.xxhash64("example", "label", F.lit(seed)), _DRAWS) / _DRAWS
+
+    def of_label(values: list[float]) -> Column:
+        return F.try_element_at(F.map_from_arrays(labels, F.lit(values)), "label")
+
+    rates = [min(max_rows / s.n_rows, max_bytes / s.n_bytes) / len(strata) for s in strata]
+    share = max_bytes // len(strata)
+    shortest_first = Window.partitionBy("label").orderBy(size, "draw")
+    draw = (uniform - of_label([s.lowest for s in strata])) / of_label(rates)
     sample = (
-        usable.withColumn("draw", uniform / rate)
+        usable.withColumn("draw", draw)
         .where(F.col("draw") < 1)
-        .dropDuplicates(["draw"])
-        .orderBy("draw")
+        .withColumn("example", F.substring("example", 1, share))
+        .dropDuplicates(["draw", "label"])
+        .orderBy("draw", "label")
         .limit(max_rows)
-        .withColumn("so_far", F.sum(size).over(Window.partitionBy("label").orderBy("draw")))
-        .where(F.col("so_far") <= max_bytes / len(strata))
+        .withColumn("so_far", F.sum(size).over(shortest_first))
+        .where(F.col("so_far") <= share)
         .toArrow()
-        .sort_by("draw")
+        .sort_by([("draw", "ascending"), ("label", "ascending")])
         .drop_columns(["draw", "so_far"])
     )
     drawn = sample["label"].to_pylist()

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from gridmarket.llm import queries
+from gridmarket.llm import language_id, queries
 from gridmarket.llm.language_id import fit_language_model, identify_languages
 from tests.llm.texts import babble, documents, with_clashes
 
@@ -45,6 +45,34 @@ def test_scores_are_calibrated_and_rejection_buys_precision(model):
     assert right[scores >= model.threshold].mean() > right.mean()
 
 
+def test_scores_match_plain_averaging_of_subwords(model):
+    draw = random.Random(3)
+    for n_words in (1, 2, 5, 40, 12_000):
+        text = babble(draw, "ka lo mi ne ge rü ço", n_words)
+        padded = [f" {word} ".encode() for word in text.split()]
+        grams = [w[at : at + n] for w in padded for n in (2, 3, 4) for at in range(len(w) - n + 1)]
+        hashes = (int.from_bytes(gram) * 0x9E3779B1 % 2**32 for gram in grams)
+        rows = [model.embeddings[own >> 32 - language_id.BUCKET_BITS] for own in hashes]
+        trust = model.sharpness * len(grams) / (len(grams) + model.half_trust)
+        odds = np.exp(trust * np.mean(rows, axis=0, dtype=float) @ model.output)
+        expected = model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+        assert model.predict(text.encode()) == expected
+        assert model.logits(f" {text} ".encode())[1] == len(grams)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(model):
+    untrained = model._replace(embeddings=np.zeros_like(model.embeddings))
+    assert untrained.predict(b"quieau") == ("aa", pytest.approx(1 / 3))
+
+
+@pytest.mark.parametrize("max_bytes", [32 * 1024 * 1024, 100_000])
+def test_a_language_seen_only_in_a_very_long_text_is_learned(spark, max_bytes):
+    draw, lengths = random.Random(4), {"aa": 20, "bb": 140_000}
+    rows = [(n, babble(draw, SYLLABLES[lang], n), lang) for lang, n in lengths.items()]
+    fitted = fit_language_model(labelled(spark, rows), max_bytes=max_bytes)
+    assert [fitted.predict(text.encode())[0] for _, text, _ in rows] == ["aa", "bb"]
+
+
 def test_odd_rows(spark, model):
     draw = random.Random(2)
     long = f"{babble(draw, SYLLABLES['aa'], 20_000)} {babble(draw, SYLLABLES['bb'], 300_000)}"
