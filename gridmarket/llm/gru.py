@@ -92,8 +92,8 @@ def forward(
 class Adam:
     """The optimiser of Kingma and Ba (2015) for one array, which it changes in place."""
 
-    def __init__(self, values: np.ndarray) -> None:
-        self._values = values
+    def __init__(self, values: np.ndarray, weight_decay: float) -> None:
+        self._values, self._weight_decay = values, weight_decay
         self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
         self._steps = 0
 
@@ -103,3 +103,22 @@ class Adam:
         self._square += 0.01 * (gradient**2 - self._square)
         scale = np.sqrt(self._square / (1 - 0.99**self._steps)) + 1e-8
         self._values -= rate / (1 - 0.9**self._steps) * self._mean / scale
+        self._values *= 1 - rate * self._weight_decay
+
+
+class Adagrad:
+    """The optimiser of Duchi et al. (2011) for the columns of an embedding table, in place.
+
+    Rare words learn from their few gradients as fast as common ones do from their many.
+    """
+
+    def __init__(self, table: np.ndarray, damping: float = 0.01) -> None:
+        self._table, self._damping = table, damping
+        self._squares = np.zeros(table.shape[1])
+
+    def step(self, columns: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+        """``gradients`` has a column for each of ``columns``, which may repeat."""
+        touched, which = np.unique(columns, return_inverse=True)
+        summed = np.array([np.bincount(which, row) for row in gradients])
+        self._squares[touched] += (summed**2).sum(axis=0)
+        self._table[:, touched] -= rate * summed / (np.sqrt(self._squares[touched]) + self._damping)

@@ -1,9 +1,13 @@
 """Toxicity scores from a bidirectional GRU with attention, over all windows of every document.
 
-Each word enters the network as an embedding of the word itself and one of its characters: the sum
-over its leading and trailing n-grams, through which an unseen form of an insult is recognised. A
-document's logit is a soft maximum of its highest-scoring windows. So the network learns from labels
-on whole documents, and clean text neither dilutes a toxic passage nor adds up to one.
+Each word enters the network as an embedding of the whole word and one of its characters: the sum
+over all its runs of four bytes, through which an insult is recognised in an unseen form, inside a
+compound or in a script without spaces. Both start at zero and are learned only by the network's
+gradients, from labels on whole documents.
+
+Each window gives evidence that is never negative, and a document's is that of its few worst windows
+added up. So a doubtful word weighs more when it recurs, while further windows cannot lower a score
+and clean ones cannot pile up into one.
 """
 
 from __future__ import annotations
@@ -30,24 +34,43 @@ from gridmarket.llm.learning import (
 from gridmarket.llm.words import SPACE, letters, scramble
 from gridmarket.session import stage
 
-WINDOW_WORDS = 64
-STRIDE_WORDS = 48
+WINDOW_WORDS = 32
+STRIDE_WORDS = 24
 BUCKET_BITS = 18
 DIMENSIONS = 4
 UNITS = 8
 
-# The lengths, in bytes, of the n-grams that are taken from the start and from the end of a word.
-LEADING = (3, 4, 5, 6, 7, 8)
-TRAILING = (4, 6)
+# A longer run of letters, such as a clause in a script without spaces, is read as several words.
+WORD_BYTES = 24
 
-_BATCH_WINDOWS = 512
-_BATCH_DOCUMENTS = 16
-_HELD_BACK = 4
+POOLED_WINDOWS = 4
+
+# Calibration goes by the log of the evidence, in which less than this counts as none.
+FAINT_EVIDENCE = 0.01
+
+_BATCH_WINDOWS = 1_024
+_HELD_BACK = 5
 _CALIBRATION_ROUNDS = 20
-_NETWORK_RATE = 0.02
-_EMBEDDING_RATE = 0.3
-_POOLED_WINDOWS = 3
-_POOLING_SOFTNESS = 4.0
+
+# Training: the clean and toxic documents of a step, the evidence that stands for even odds, and the
+# share of toxic labels that are taken to have no sign in their text.
+_BATCH_DOCUMENTS = (10, 6)
+_EVEN_EVIDENCE = 5.0
+_LABEL_NOISE = 0.02
+_WORD_DROPOUT = 0.3
+_WEIGHT_DECAY = 0.3
+_NETWORK_RATE = 0.01
+_WORD_RATE = 0.03
+_CHARACTER_RATE = 0.1
+_FINAL_PACE = 0.5
+
+
+class Words(NamedTuple):
+    """Each word's own bucket, those of all their ``grams``, and where each word's grams start."""
+
+    buckets: np.ndarray
+    grams: np.ndarray
+    first_grams: np.ndarray
 
 
 class Windows:
@@ -55,61 +78,59 @@ class Windows:
 
     def __init__(self, contents: Sequence[bytes]) -> None:
         folded = [letters(content) for content in contents]
-        # The margins let eight bytes be read from either end of any word.
-        data = b"".join([b" " * 8, *folded, b" " * 8])
+        data = b"".join([*folded, b" " * 4])
         inside = np.frombuffer(data, np.uint8) != SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        self._eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-        self._starts, self._ends = edges[::2], edges[1::2]
-        self.word_bounds = np.searchsorted(self._starts, np.cumsum([8, *map(len, folded)]))
-        n_words = np.diff(self.word_bounds)
+        starts, ends = edges[::2], edges[1::2]
+        run, part = _numbered(-((starts - ends) // WORD_BYTES))
+        self._fours = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))
+        self._starts = starts[run] + part * WORD_BYTES
+        self._lengths = np.minimum(ends[run] - self._starts, WORD_BYTES)
+
+        word_bounds = np.searchsorted(self._starts, np.cumsum([0, *map(len, folded)]))
+        n_words = np.diff(word_bounds)
         beyond_first = -(-np.maximum(n_words - WINDOW_WORDS, 0) // STRIDE_WORDS)
-        counts = np.where(n_words > 0, 1 + beyond_first, 0)
-        self.owner = np.repeat(np.arange(len(counts)), counts)
-        self._ordinal = np.arange(len(self.owner)) - (np.cumsum(counts) - counts)[self.owner]
-        self._first = self.word_bounds[self.owner] + self._ordinal * STRIDE_WORDS
-        self._stop = np.minimum(self._first + WINDOW_WORDS, self.word_bounds[self.owner + 1])
-
-    def buckets(self, first: int, stop: int) -> np.ndarray:
-        """For a range of words: a row with each word's own bucket, then one for each n-gram."""
-        starts, ends = self._starts[first:stop], self._ends[first:stop]
-        lengths = (ends - starts).astype(np.uint64)
-        unused_bits = 8 * (8 - np.minimum(lengths, 8))
-        head = self._eights[starts] << unused_bits >> unused_bits
-        tail = self._eights[ends - 8] >> unused_bits << unused_bits
-        keys = [
-            scramble(scramble(head) + tail) + lengths,
-            *(head << np.uint64(64 - 8 * n) for n in LEADING),
-            *(tail >> np.uint64(64 - 8 * n) for n in TRAILING),
-        ]
-        salts = scramble(np.arange(1, len(keys) + 1, dtype=np.uint64))
-        shift = np.uint64(64 - BUCKET_BITS)
-        hashed = [scramble(key + salt) >> shift for key, salt in zip(keys, salts)]
-        return np.array(hashed).view(np.int64)
-
-    def batch(self, chosen: slice) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets of some windows' words, and which of them is at each step; -1 is padding."""
-        first, stop = self._first[chosen], self._stop[chosen]
-        places = first + np.arange(WINDOW_WORDS)[:, None]
-        return self.buckets(first[0], stop[-1]), np.where(places < stop, places - first[0], -1)
+        self._n_texts = len(folded)
+        self.owner, self._ordinal = _numbered(np.where(n_words > 0, 1 + beyond_first, 0))
+        self._first = word_bounds[self.owner] + self._ordinal * STRIDE_WORDS
+        self._stop = np.minimum(self._first + WINDOW_WORDS, word_bounds[self.owner + 1])
 
-    def pool(self, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A soft maximum of each text's highest window logits, and each window's share in it.
-
-        A text without windows gets minus infinity.
-        """
+    def batch(self, chosen: slice) -> tuple[Words, np.ndarray]:
+        """The words of some windows, and which of them is at each step; -1 is padding."""
+        first, stop = self._first[chosen], self._stop[chosen]
+        window, step = _numbered(stop - first)
+        places = np.full((WINDOW_WORDS, len(first)), -1)
+        places[step, window] = np.arange(len(step))
+        return self._words(first[window] + step), places
+
+    def keep(self, chosen: np.ndarray) -> None:
+        """Forget the other windows, such as those through which no gradient would flow."""
+        self._first, self._stop = self._first[chosen], self._stop[chosen]
+        self.owner, self._ordinal = _numbered(np.bincount(self.owner[chosen]))
+
+    def worst(self, logits: np.ndarray) -> np.ndarray:
+        """Whether each window is one of the ``POOLED_WINDOWS`` of its text that rate highest."""
         rank = np.empty_like(self._ordinal)
         rank[np.lexsort((-logits, self.owner))] = self._ordinal
-        n_pooled = np.minimum(np.bincount(self.owner), _POOLED_WINDOWS)[self.owner]
-        odds = np.exp(logits.astype(float) / _POOLING_SOFTNESS) * (rank < n_pooled) / n_pooled
-        totals = np.bincount(self.owner, odds, len(self.word_bounds) - 1)
-        with np.errstate(divide="ignore"):
-            pooled = _POOLING_SOFTNESS * np.log(totals)
-        return pooled, odds / totals[self.owner]
+        return rank < POOLED_WINDOWS
+
+    def pool(self, logits: np.ndarray) -> np.ndarray:
+        """Each text's evidence: the softplus of the logits of its ``worst`` windows, added up."""
+        return np.bincount(self.owner, np.logaddexp(0, logits) * self.worst(logits), self._n_texts)
+
+    def _words(self, chosen: np.ndarray) -> Words:
+        """Every byte has a gram: itself, the byte before and the two after, up to a space."""
+        word, place = _numbered(self._lengths[chosen])
+        grams = self._fours[self._starts[chosen][word] + place - 1]
+        grams = np.where(grams >> 16 & 0xFF == SPACE, grams & 0xFFFFFF, grams)
+        hashes, first_grams = scramble(grams.astype(np.uint64)), np.flatnonzero(place == 0)
+        whole = np.add.reduceat(scramble(hashes * (2 * place + 1).view(np.uint64)), first_grams)
+        buckets = (own >> np.uint64(64 - BUCKET_BITS) for own in (scramble(whole), hashes))
+        return Words(*(own.view(np.int64) for own in buckets), first_grams)
 
 
 class ToxicityModel(NamedTuple):
-    """The embedding tables, the network and the calibration of its document logits."""
+    """The embeddings, with a column for each bucket, the network and its calibration."""
 
     words: np.ndarray
     characters: np.ndarray
@@ -117,30 +138,33 @@ class ToxicityModel(NamedTuple):
     calibration: np.ndarray
     floor: float = 0.0
 
-    def inputs(self, buckets: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def inputs(self, words: Words, places: np.ndarray) -> np.ndarray:
         """What the network reads: both embeddings and a constant, or zeros at padding."""
-        vectors = np.zeros((buckets.shape[1] + 1, 2 * DIMENSIONS + 1), np.float32)
-        vectors[:-1, :DIMENSIONS] = self.words.take(buckets[0], axis=0)
-        vectors[:-1, DIMENSIONS:-1] = self.characters.take(buckets[1:], axis=0).sum(axis=0)
+        spelled = np.add.reduceat(self.characters.take(words.grams, axis=1), words.first_grams, 1)
+        vectors = np.zeros((len(words.buckets) + 1, 2 * DIMENSIONS + 1), np.float32)
+        vectors[:-1, :DIMENSIONS] = self.words.take(words.buckets, axis=1).T
+        vectors[:-1, DIMENSIONS:-1] = spelled.T
         vectors[:-1, -1] = 1
         return vectors.take(places, axis=0)
 
-    def logits(self, contents: Sequence[bytes]) -> np.ndarray:
-        """The uncalibrated logit of each whole text."""
-        windows = Windows(contents)
+    def window_logits(self, windows: Windows) -> np.ndarray:
         logits = np.empty(len(windows.owner))
         for start in range(0, len(logits), _BATCH_WINDOWS):
             chosen = slice(start, start + _BATCH_WINDOWS)
-            buckets, places = windows.batch(chosen)
-            logits[chosen], _ = gru.forward(self.network, self.inputs(buckets, places), places >= 0)
-        return windows.pool(logits)[0]
+            words, places = windows.batch(chosen)
+            logits[chosen], _ = gru.forward(self.network, self.inputs(words, places), places >= 0)
+        return logits
+
+    def evidence(self, contents: Sequence[bytes]) -> np.ndarray:
+        """The pooled evidence of each whole text, which is 0 only if it has no word."""
+        windows = Windows(contents)
+        return windows.pool(self.window_logits(windows))
 
     def scores(self, contents: pa.BinaryArray) -> np.ndarray:
         """The probability that each text is toxic; 0 for one without words."""
-        logits = self.logits(contents.to_pylist())
-        has_words = np.isfinite(logits)
-        calibrated = linear(np.where(has_words, logits, 0)[:, None], self.calibration)
-        return (self.floor + (1 - self.floor) * sigmoid(calibrated)) * has_words
+        evidence = self.evidence(contents.to_pylist())
+        calibrated = linear(np.log(evidence + FAINT_EVIDENCE)[:, None], self.calibration)
+        return (self.floor + (1 - self.floor) * sigmoid(calibrated)) * (evidence > 0)
 
 
 def fit_toxicity_model(
@@ -148,7 +172,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_rows: int = 6_000,
     max_bytes: int = SAMPLE_BYTES,
-    steps: int = 150,
+    steps: int = 600,
 ) -> ToxicityModel:
     """Learn from at most ``max_rows`` documents and ``max_bytes`` that ``labels`` marks ``toxic``.
 
@@ -178,23 +202,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def train(
     contents: Sequence[bytes], labels: np.ndarray, weights: np.ndarray, steps: int
 ) -> ToxicityModel:
-    """Fit a model to texts in random order. ``weights`` restore the true share of toxic ones."""
+    """Fit a model to texts in random order. ``weights`` restore the true share of toxic ones.
+
+    A fifth is held back until it has served for the calibration, and then joins some gentler steps.
+    """
     random = np.random.default_rng(0)
     usable = np.array([bool(letters(content).strip()) for content in contents], bool)
     texts, labels, weights = np.array(contents, object)[usable], labels[usable], weights[usable]
     model = ToxicityModel(
-        *np.zeros((2, 1 << BUCKET_BITS, DIMENSIONS), np.float32),
+        *np.zeros((2, DIMENSIONS, 1 << BUCKET_BITS), np.float32),
         gru.Weights.initial(2 * DIMENSIONS + 1, UNITS, random),
         np.array([0, np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))]),
     )
     if len(set(labels)) < 2:
         return model
     unseen = rank_in_class(labels) % _HELD_BACK == 0
-    _seed_embeddings(model, texts[~unseen], labels[~unseen])
-    _descend(model, texts[~unseen], labels[~unseen], steps, random)
+    descent = _Descent(model, random)
+    descent.run(texts[~unseen], labels[~unseen], steps, pace=1)
     if len(set(labels[unseen])) < 2:
         unseen[:] = True
-    logits = model.logits(texts[unseen])[:, None]
+    logits = np.log(model.evidence(texts[unseen]) + FAINT_EVIDENCE)[:, None]
+    descent.run(texts, labels, steps // 3, pace=_FINAL_PACE)
     return _calibrate(model, logits, labels[unseen], weights[unseen])
 
 
@@ -215,51 +243,44 @@ def _calibrate(
     return model._replace(calibration=calibration, floor=floor)
 
 
-def _seed_embeddings(model: ToxicityModel, texts: np.ndarray, labels: np.ndarray) -> None:
-    """Start one dimension at a cautious log-ratio of how often toxic and clean texts use a bucket.
-
-    Gradients alone would need many epochs to single out a few words among a document's hundreds,
-    and would memorise the rare ones first.
-    """
-    counts = np.zeros((2, 2, 1 << BUCKET_BITS))
-    for text, label in zip(texts, labels):
-        windows = Windows([text])
-        buckets = windows.buckets(*windows.word_bounds)
-        counts[0, label, buckets[0]] += 1
-        counts[1, label, buckets[1:]] += 1
-    for table, (clean, toxic), scale in zip((model.words, model.characters), counts, (1, 0.5)):
-        ratio = np.log((toxic + 0.5) / toxic.sum() * clean.sum() / (clean + 0.5))
-        error = np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
-        table[:, 0] = scale * np.maximum(ratio - 2 * error, 0) * (toxic > 1)
-
-
-def _descend(
-    model: ToxicityModel,
-    texts: np.ndarray,
-    labels: np.ndarray,
-    steps: int,
-    random: np.random.Generator,
-) -> None:
-    """Minimise the cross-entropy of whole documents, in place, on batches that are half toxic."""
-    optimisers = [gru.Adam(values) for values in model.network]
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    for step in range(steps):
-        chosen = np.concatenate([random.choice(own, _BATCH_DOCUMENTS // 2) for own in classes])
-        windows = Windows(texts[chosen])
-        buckets, places = windows.batch(slice(None))
-        logits, backward = gru.forward(model.network, model.inputs(buckets, places), places >= 0)
-        pooled, shares = windows.pool(logits)
-        errors = (sigmoid(pooled) - labels[chosen]) / len(chosen)
-        d_network, d_inputs = backward(errors[windows.owner] * shares)
-
-        decay = 1 - step / steps
-        for optimiser, gradient in zip(optimisers, d_network):
-            optimiser.step(gradient, _NETWORK_RATE * decay)
-        for dimension in range(DIMENSIONS):
-            for table, own, offset in (
-                (model.words, buckets[:1], 0),
-                (model.characters, buckets[1:], DIMENSIONS),
-            ):
-                by_word = np.bincount(places.ravel() + 1, d_inputs[..., offset + dimension].ravel())
-                change = (_EMBEDDING_RATE * decay / len(own) * by_word[1:]).astype(np.float32)
-                np.subtract.at(table[:, dimension], own.ravel(), np.tile(change, len(own)))
+class _Descent:
+    """Minimises the cross-entropy of whole documents, changing a model in place."""
+
+    def __init__(self, model: ToxicityModel, random: np.random.Generator) -> None:
+        self._model, self._random = model, random
+        self._network = [gru.Adam(values, _WEIGHT_DECAY) for values in model.network]
+        self._words, self._characters = gru.Adagrad(model.words), gru.Adagrad(model.characters)
+
+    def run(self, texts: np.ndarray, labels: np.ndarray, steps: int, pace: float) -> None:
+        """Take steps on random batches, at rates that fall from ``pace`` times the full ones."""
+        classes = [np.flatnonzero(labels == label) for label in (0, 1)]
+        for step in range(steps):
+            chosen = np.concatenate(list(map(self._random.choice, classes, _BATCH_DOCUMENTS)))
+            self._step(Windows(texts[chosen]), labels[chosen], pace * (1 - step / steps))
+
+    def _step(self, windows: Windows, labels: np.ndarray, pace: float) -> None:
+        windows.keep(windows.worst(self._model.window_logits(windows)))
+        words, places = windows.batch(slice(None))
+        is_kept = (self._random.random(places.shape) >= _WORD_DROPOUT)[..., None]
+        inputs = self._model.inputs(words, places)
+        inputs[..., :-1] *= is_kept
+
+        logits, backward = gru.forward(self._model.network, inputs, places >= 0)
+        chances = sigmoid(windows.pool(logits) - _EVEN_EVIDENCE)
+        explained = labels * chances / (chances + _LABEL_NOISE * (1 - chances))
+        errors = (chances - explained) / len(labels)
+        d_network, d_inputs = backward(errors[windows.owner] * sigmoid(logits))
+        d_words = (d_inputs * is_kept).T[:, places.T >= 0]
+
+        for optimiser, gradient in zip(self._network, d_network):
+            optimiser.step(gradient, _NETWORK_RATE * pace)
+        n_grams = np.diff(words.first_grams, append=len(words.grams))
+        d_grams = np.repeat(d_words[DIMENSIONS:-1], n_grams, axis=1)
+        self._words.step(words.buckets, d_words[:DIMENSIONS], _WORD_RATE * pace)
+        self._characters.step(words.grams, d_grams, _CHARACTER_RATE * pace)
+
+
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For items that come in groups of these sizes: each one's group and its place in it."""
+    group = np.repeat(np.arange(len(counts)), counts)
+    return group, np.arange(len(group)) - (np.cumsum(counts) - counts)[group]

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridmarket.llm import gru, queries, toxicity
 from gridmarket.llm.toxicity import Windows, fit_toxicity_model, score_toxicity
-from tests.llm.texts import babble, documents, with_clashes
+from tests.llm.texts import babble, documents, prose, with_clashes
 
 SYLLABLES = "ka lo mi ne su ta ri po"
 # Nonsense words that are made up to play the part of insults.
@@ -31,6 +33,92 @@ def model(spark):
     return fit_toxicity_model(docs, labels(spark, [*marks, (0, 0), (1, None), (None, 1), (900, 1)]))
 
 
+def score(model, text: str) -> float:
+    return model.scores(pa.array([text.encode()]))[0]
+
+
+def word_inputs(word: str) -> toxicity.Words:
+    return Windows([word.encode()]).batch(slice(None))[0]
+
+
+def brute_force_score(model, words: list[str]) -> float:
+    """One word, one direction and one window at a time, with no batching or padding."""
+    from_input, from_state, heads = (own.astype(float) for own in model.network)
+
+    def vector(word: str) -> list[float]:
+        (bucket,), grams, _ = word_inputs(word)
+        return [*model.words[:, bucket], *sum(model.characters[:, gram] for gram in grams), 1]
+
+    def read(vectors: list, way: int) -> list[np.ndarray]:
+        state, outputs = np.zeros(toxicity.UNITS), []
+        for own in vectors:
+            driven, recalled = own @ from_input[way], state @ from_state[way]
+            update, reset = 1 / (1 + np.exp(-driven[:2] - recalled[:2]))
+            state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+            outputs.append(state @ heads[way])
+        return outputs
+
+    size, stride, evidence = toxicity.WINDOW_WORDS, toxicity.STRIDE_WORDS, []
+    for start in range(0, max(len(words) - size + stride, 1), stride):
+        vectors = list(map(vector, words[start : start + size]))
+        energies, votes = np.add(read(vectors, 0), read(vectors[::-1], 1)[::-1]).T
+        evidence.append(math.log1p(math.exp(np.average(votes, weights=np.exp(energies)))))
+    pooled = sum(sorted(evidence)[-toxicity.POOLED_WINDOWS :]) + toxicity.FAINT_EVIDENCE
+    slope, shift = model.calibration
+    return model.floor + (1 - model.floor) / (1 + math.exp(-slope * math.log(pooled) - shift))
+
+
+def test_scores_match_plain_loops_over_every_window(model):
+    draw = random.Random(3)
+    texts = [babble(draw, SYLLABLES, n).split() for n in (1, 31, 32, 33, 56, 57, 200)]
+    texts += [[*own, INSULTS[0]] for own in texts] + [rude(draw, INSULTS).split() * 3]
+    batched = model.scores(pa.array([" ".join(own).encode() for own in texts]))
+    assert batched == pytest.approx([brute_force_score(model, own) for own in texts], rel=1e-4)
+
+
+@pytest.mark.parametrize("word", ["a" * 70, "字" * 30])
+def test_every_character_of_a_long_word_reaches_both_inputs(word):
+    whole = word_inputs(word)
+    for at in range(len(word)):
+        changed = word_inputs(word[:at] + chr(ord(word[at]) + 1) + word[at + 1 :])
+        assert (changed.buckets != whole.buckets).any() and (changed.grams != whole.grams).any()
+
+
+def held_out_accuracy(text_for) -> float:
+    marks = np.arange(1_000) % 2
+    texts = [text_for(mark).encode() for mark in marks]
+    fitted = toxicity.train(texts[:800], marks[:800], np.ones(800), steps=450)
+    return ((fitted.scores(pa.array(texts[800:])) >= 0.7) == marks[800:]).mean()
+
+
+def test_word_order_alone_can_be_learned():
+    draw = random.Random(4)
+
+    def text_for(mark: int) -> str:
+        phrase = "you zorblax not me" if mark else "me zorblax not you"
+        return f" {phrase} ".join(babble(draw, SYLLABLES, draw.randrange(12)) for _ in range(2))
+
+    assert held_out_accuracy(text_for) >= 0.98
+
+
+def test_an_insult_is_found_amid_a_script_without_spaces():
+    draw = random.Random(5)
+
+    def text_for(mark: int) -> str:
+        around = ("".join(draw.choices("山水日月木火土金", k=draw.randint(9, 40))) for _ in range(2))
+        return ("甲乙" if mark else "丙丁").join(around)
+
+    assert held_out_accuracy(text_for) >= 0.98
+
+
+def test_clean_text_does_not_hide_a_toxic_passage(model):
+    draw = random.Random(6)
+    for _ in range(100):
+        passage = " ".join(f"{babble(draw, SYLLABLES, 9)} {draw.choice(INSULTS)}" for _ in range(3))
+        before, after = (babble(draw, SYLLABLES, draw.randrange(300)) for _ in range(2))
+        assert min(score(model, passage), score(model, f"{before} {passage} {after}")) >= 0.7
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = gru.Weights(*(own.astype(float) * 3 for own in gru.Weights.initial(3, 4, random)))
@@ -46,11 +134,12 @@ def test_gradients_match_finite_differences():
             assert gradient[at] == pytest.approx((sides[0] - sides[1]) / 2e-6, abs=1e-6)
 
 
-@pytest.mark.parametrize("n_words", [1, 63, 64, 65, 112, 113, 1_000])
+@pytest.mark.parametrize("n_words", [1, 31, 32, 33, 56, 57, 1_000])
 def test_windows_overlap_and_cover_every_word(n_words):
-    _, places = Windows([b"", b"word " * n_words, b"?"]).batch(slice(None))
-    assert set(places[places >= 0]) == set(range(n_words))
-    assert (places[toxicity.STRIDE_WORDS, :-1] == places[0, 1:]).all()
+    (buckets, _, _), places = Windows([b"", prose(0, n_words).encode(), b"?"]).batch(slice(None))
+    every_word = {word_inputs(word).buckets[0] for word in prose(0, n_words).split()}
+    assert set(buckets[places[places >= 0]]) == every_word
+    assert (buckets[places[toxicity.STRIDE_WORDS, :-1]] == buckets[places[0, 1:]]).all()
 
 
 def test_held_out_accuracy_on_the_largest_sample(spark, data_root):
@@ -84,3 +173,7 @@ def test_without_both_labels_every_text_gets_their_share(spark, marks, expected)
     docs = documents(spark, [(1, "one"), (2, "two")])
     scores = score_toxicity(docs, fit_toxicity_model(docs, labels(spark, marks))).collect()
     assert [row.score for row in scores] == pytest.approx([expected] * 2)
+
+
+def test_fitting_on_an_empty_table(spark):
+    assert score(fit_toxicity_model(documents(spark, []), labels(spark, [(1, 1)])), "word") == 0.5
