@@ -7,18 +7,23 @@ minimum hashes that it has estimates just that (Broder, 1997).
 Items are partitioned by size, in powers of two, and each partition is tuned to its upper bound
 (Zhu et al., "LSH Ensemble", 2016): it keeps so many minima of an item that a containing document
 cannot lack them all. A document is sketched only for the partitions that it is large enough to
-hold, by its hashes up to their highest minimum. Candidates are verified on the shingles' words.
+hold, by its hashes up to their highest minimum, and a Bloom filter of the minima thins these out
+before any join. Candidates are verified on the shingles' words.
+
+An item with fewer words than a shingle is one shingle of its own width. Documents are shingled at
+every width that some item has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmarket.llm.corpus import keyed_rows, keyed_texts
-from gridmarket.llm.skew import sized
+from gridmarket.llm.skew import likely_among, sized
 from gridmarket.operators.joins import dimension_join, measure
 from gridmarket.session import checkpoint
 
@@ -39,7 +44,7 @@ def contained_items(
 
     A document contains an item (``item_id``, ``text``) if it has at least ``threshold`` of the
     item's distinct shingles. None is missed. Words are runs of letters and digits, in lower case,
-    and a text with fewer words than a shingle is one shingle.
+    and an item with fewer words than a shingle has to occur as a whole.
 
     Texts that are null or have no word neither contain nor are contained; ``containment`` is 0
     without an item. Work is linear in a text's length. Repeated rows and null or shared ids follow
@@ -83,11 +88,12 @@ def _matches(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float
         raise ValueError(f"containment is a share above 0 and up to 1, not {threshold}")
     texts = keyed_texts(docs)
     items = checkpoint(_item_shingles(benchmark, width, Fraction(str(threshold))))
-    candidates = checkpoint(_candidates(texts, items.where("is_minimum"), width))
+    widths = sorted(row.width for row in items.select("width").distinct().take(width)) or [width]
+    hashed = _shingles(texts, width, widths)
+    candidates = checkpoint(_candidates(hashed, items.where("is_minimum")))
 
     suspects = texts.join(sized(candidates.select("doc").distinct()), "doc", "left_semi")
-    known = measure(items.select("hash").distinct())
-    present = dimension_join(_shingles(suspects, width), known, ["hash"], "left_semi")
+    present = likely_among(_shingles(suspects, width, widths), items, "hash")
     wanted = measure(items.select("item", "item_id", "n_shingles", "may_lack", "shingle"))
     return (
         dimension_join(candidates, wanted, ["item"], "inner")
@@ -112,8 +118,9 @@ def _item_shingles(benchmark: DataFrame, width: int, threshold: Fraction) -> Dat
 
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     shingles = (
-        _shingles(items, width)
-        .select(F.col("doc").alias("item"), F.col("doc_id").alias("item_id"), "shingle", "hash")
+        _shingles(items, width, range(1, width + 1))
+        .where(F.col("width") == F.least("n_words", F.lit(width)))
+        .selectExpr("doc AS item", "doc_id AS item_id", "width", "shingle", "hash")
         .distinct()
     )
     unshared = (
@@ -134,7 +141,7 @@ def _item_shingles(benchmark: DataFrame, width: int, threshold: Fraction) -> Dat
     )
 
 
-def _candidates(texts: DataFrame, minima: DataFrame, width: int) -> DataFrame:
+def _candidates(hashed: DataFrame, minima: DataFrame) -> DataFrame:
     """Each ``doc`` and ``item`` of which it lacks no more minima than it may lack shingles."""
     partitions = minima.groupBy("partition").agg(
         F.min(F.col("n_shingles") - F.col("may_lack")).alias("least_size"),
@@ -142,9 +149,10 @@ def _candidates(texts: DataFrame, minima: DataFrame, width: int) -> DataFrame:
     )
     ceiling = F.lit(-(2**63))
     for partition in partitions.orderBy("ceiling").take(64):
-        is_large_enough = F.col("n_places") >= partition.least_size
+        is_large_enough = F.col("n_words") >= partition.least_size
         ceiling = F.when(is_large_enough, partition.ceiling).otherwise(ceiling)
-    sketches = _shingles(texts, width).where(F.col("hash") <= ceiling).select("doc", "hash")
+    sketches = hashed.where(F.col("hash") <= ceiling).select("doc", "hash")
+    sketches = likely_among(sketches, minima, "hash")
     needed = (F.col("n_minima") - F.col("may_lack")).alias("needed")
     return (
         dimension_join(sketches, measure(minima.select("hash", "item", needed)), ["hash"], "inner")
@@ -155,18 +163,23 @@ def _candidates(texts: DataFrame, minima: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _shingles(texts: DataFrame, width: int) -> DataFrame:
-    """A row with the ``shingle`` and its ``hash`` for each of a text's ``n_places``.
+def _shingles(texts: DataFrame, widest: int, widths: Sequence[int]) -> DataFrame:
+    """Each ``shingle`` of each ``width`` in a text of ``n_words``, with its ``hash``.
 
-    Zipping shifted slices, rather than mapping a lambda, keeps the work in generated code.
+    Shingles are padded with nulls to ``widest`` words. Zipping shifted slices, rather than mapping
+    a lambda, keeps the work in generated code.
     """
     words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"), "")
-    n_words = F.coalesce(F.array_size("words"), F.lit(0))
-    n_places = F.greatest(n_words - (width - 1), F.least(n_words, F.lit(1)))
-    shifted = [F.slice("words", 1 + shift, "n_places").alias(f"w{shift}") for shift in range(width)]
+    names, width = [f"w{shift}" for shift in range(widest)], F.col("width")
+    shifted = (F.slice("words", 1 + shift, "n_words").alias(n) for shift, n in enumerate(names))
+    leading = (F.when(width > shift, F.col("run")[n]).alias(n) for shift, n in enumerate(names))
+    each_width = F.explode(F.lit(list(widths))) if len(widths) > 1 else F.lit(widths[0])
     return (
         texts.select("doc", "doc_id", words.alias("words"))
-        .withColumn("n_places", n_places)
-        .select("doc", "doc_id", "n_places", F.explode(F.arrays_zip(*shifted)).alias("shingle"))
+        .withColumn("n_words", F.coalesce(F.array_size("words"), F.lit(0)))
+        .select("*", F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
+        .withColumn("width", each_width)
+        .where(F.col("place") + width <= F.col("n_words"))
+        .select("doc", "doc_id", "n_words", "width", F.struct(*leading).alias("shingle"))
         .withColumn("hash", F.xxhash64("shingle"))
     )

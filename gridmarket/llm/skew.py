@@ -11,6 +11,7 @@ BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 HOT_KEYS = 1_000
 HOT_ROWS = 1_000
 SLICES = 256
+FILTER_WORDS = 2**21
 
 
 def sized(df: DataFrame) -> DataFrame:
@@ -37,3 +38,17 @@ def split_join(rows: DataFrame, lookup: DataFrame, key: str, hot: list) -> DataF
     dealt = rows.withColumn("slice", F.pmod(F.hash(*rows.columns), n_slices))
     copies = lookup.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
     return dealt.join(copies, [key, "slice"]).drop("slice")
+
+
+def likely_among(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, a 64-bit hash, passes a Bloom filter of those in ``known``.
+
+    No row with a known key is lost, and ``rows`` is not shuffled. A key sets four bits in one of
+    ``FILTER_WORDS`` words, which bounds the broadcast however many keys there are. With ten million
+    of them, about one in a hundred others passes.
+    """
+    word = F.col(key).bitwiseAND(FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"(1L << int(({key} >> {at}) & 63))" for at in (24, 30, 36, 42)))
+    words = known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")

@@ -10,13 +10,16 @@ WITH texts AS (
     SELECT is_item, id, variant, len(words) AS n_words, generate_subscripts(words, 1) AS place,
            unnest(words) AS word
     FROM split
-), shingles AS (
-    SELECT DISTINCT is_item, id, variant, string_agg(word, ' ') OVER next_five AS shingle
+), runs AS (
+    SELECT is_item, id, variant, n_words, list(word) OVER next_five AS run
     FROM words
     WINDOW next_five AS (
         PARTITION BY is_item, id, variant ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING
     )
-    QUALIFY place <= greatest(n_words - 4, 1)
+), shingles AS (
+    SELECT DISTINCT is_item, id, variant, array_to_string(run[:width], ' ') AS shingle
+    FROM runs, generate_series(1, 5) AS widths(width)
+    WHERE len(run) >= width AND (NOT is_item OR width = least(n_words, 5))
 ), items AS (
     SELECT id AS item_id, variant, shingle, count(*) OVER (PARTITION BY id, variant) AS n_shingles
     FROM shingles

@@ -3,11 +3,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 
-from gridmarket.llm import queries
+from gridmarket.llm import decontamination, queries
 from gridmarket.llm.decontamination import contained_items, without_contamination
+from gridmarket.operators.joins import dimension_join
 from tests.llm.texts import by_id, documents, keeps_clashes, plan, prose, with_clashes, words
 
 
@@ -16,13 +18,16 @@ def benchmark(spark, rows):
 
 
 def brute_force(texts: dict[int, str], items: dict[int, str]) -> dict[int, tuple]:
-    def shingles(text: str) -> set:
-        own = re.findall(r"[^\W_]+", text.lower())
-        return {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} if own else set()
+    def split(text: str) -> list[str]:
+        return re.findall(r"[^\W_]+", text.lower())
 
-    wanted, expected = {key: shingles(text) for key, text in sorted(items.items())}, {}
+    def shingles(own: list[str], widths) -> set:
+        return {tuple(own[at : at + n]) for n in widths if n for at in range(len(own) - n + 1)}
+
+    spelled, expected = {key: split(text) for key, text in sorted(items.items())}, {}
+    wanted = {key: shingles(own, [min(len(own), 5)]) for key, own in spelled.items()}
     for doc_id, text in texts.items():
-        present = shingles(text)
+        present = shingles(split(text), range(1, 6))
         shares = {key: len(own & present) / len(own) for key, own in wanted.items() if own}
         found = {key: share for key, share in shares.items() if share >= 0.8}
         expected[doc_id] = (doc_id, bool(found), list(found), max(found.values(), default=0.0))
@@ -50,7 +55,21 @@ def test_case_and_punctuation_hide_nothing_and_the_threshold_is_inclusive(spark)
     }
 
 
-def test_partial_copies_of_items_of_all_sizes_match_brute_force(spark):
+def test_items_shorter_than_a_shingle_are_found_inside_long_texts(spark):
+    items = {1: "Ishmael", 2: "white whale", 3: "call me later", 4: "Who wrote Moby Dick?"}
+    texts = [
+        f"{prose(1, 300)} Quiz night. Who wrote Moby Dick? Answer below. {prose(2, 300)}",
+        f"ISHMAEL {prose(3, 300)} white, whale",
+        "call me later",
+        "who wrote moby the dick whale white ishmaels call me",
+    ]
+    found = contained_items(documents(spark, enumerate(texts)), benchmark(spark, items.items()))
+    assert [row.item_ids for row in found.orderBy("doc_id").collect()] == [[4], [1, 2], [3], []]
+
+
+def test_partial_copies_of_all_sizes_match_brute_force_without_a_broadcast(spark, monkeypatch):
+    never_broadcast = partial(dimension_join, broadcast_limit=0)
+    monkeypatch.setattr(decontamination, "dimension_join", never_broadcast)
     draw = random.Random(0)
     template = words(-1, 8)
     items = {n: (template if n % 2 else []) + words(n + 2, int(1.13**n)) for n in range(45)}

@@ -36,3 +36,11 @@ def test_a_hot_key_is_joined_in_many_slices(spark):
     assert hot == [0]
     assert skew.split_join(rows, lookup, "key", hot).select("id").distinct().count() == 9_000
     assert skew.split_join(rows, lookup, "key", hot).count() == 9_000
+
+
+def test_a_bloom_filter_loses_no_known_key_and_passes_few_others(spark, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 2**11)
+    rows = spark.range(200_000).select("id", F.xxhash64("id").alias("key"))
+    passed = skew.likely_among(rows, rows.where("id < 10000"), "key")
+    n_known, n_others = passed.selectExpr("count_if(id < 10000)", "count_if(id >= 10000)").first()
+    assert n_known == 10_000 and n_others < 0.015 * 190_000
