@@ -1,209 +1,287 @@
 """Approximate nearest neighbours by cosine, from a forest of hash prefixes.
 
-Each tree is a sorted array of 32-bit strings, the sides of random hyperplanes that the vectors lie
-on (Bawa, Condie and Ganesan, "LSH Forest", 2005). A query descends to its longest matching prefix
-and then ascends in all trees at once, a bit at a time, scoring exactly what comes into range. It
-stops when a vector as near as its current last neighbour would have been met with the probability
-``recall`` (Aumüller et al., "PUFFINN", 2019), so easy queries stop early and hard ones go on.
-
-Rows are dealt into shards of bounded size by their id, not their hash, so that no crowd of equal
-vectors can overfill a task. Each shard's forest answers the queries in blocks of bounded size. A
-shallow first pass tells a query how near its neighbours are at least, so that it does not climb
-high in the many shards that hold none of them.
+Each tree is one sorted array of long strings, the sides of random hyperplanes that the vectors lie
+on (Bawa, Condie and Ganesan, "LSH Forest", 2005). It is cut into ranges of about equal size that
+lie across the cluster, so a prefix names the few ranges to which a query has to be sent.
+
+1. Descent. In each tree a query goes to the range of its own string, and scores the rows under the
+   longest prefix of it that enough of them share.
+2. Ascent. Its last neighbour so far gives the depth at which a vector that near would be met with
+   the probability ``recall`` (Aumüller et al., "PUFFINN", 2019). All trees ascend to that depth
+   together. A query whose descent has covered it already is finished and is sent nowhere.
+
+Equal vectors are collapsed first, on both sides. Strings end in a few bits of a plain hash, so even
+a crowd of nearly equal vectors is cut into many ranges.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HASH_BITS = 32
-TREES = 64
-CELL_BYTES = 64 * 1024 * 1024
+from gridmarket.llm.batches import map_slices
+from gridmarket.operators.frames import first_per_group
+from gridmarket.operators.joins import fact_join, lookup_join
+from gridmarket.operators.ranking import top_n
+from gridmarket.session import stage
 
-_LEAST_BLOCK_QUERIES = 128
-_HASHING_ROWS = 1_024
-_PREFIX_MASKS = np.array([2**32 - 2 ** (32 - depth) for depth in range(HASH_BITS + 1)], np.uint32)
+HASH_BITS = 48
+TREES = 16
+RANGE_ROWS = 2_048
 
+# The most ranges that a tree is cut into. It bounds the sample and the table of their limits.
+MAX_RANGES = 65_536
 
+# How many rows a descent scores in each tree at least, and how many queries meet a range at a time.
+DESCENT_ROWS = 32
+BLOCK_QUERIES = 2_048
+
+_TIE_BITS = 63 - HASH_BITS
+_SAMPLE_PER_RANGE = 8
+# For each depth, the bits of a string that lie beyond a prefix of that length.
+_BEYOND = np.array([2 ** (63 - depth) - 1 for depth in range(HASH_BITS + 1)], np.int64)
+
+_RANGE = ["length", "tree", "part"]
+_FOUND = "query long, tree int, depth int, ids array<long>, scores array<double>"
+
+
+@dataclass(frozen=True)
 class Forest:
-    """The trees over one shard's vectors, which are finite, not zero and equally long."""
-
-    def __init__(self, vectors: np.ndarray, trees: int = TREES) -> None:
-        self._vectors = _rescaled(vectors)
-        self._norms = np.sqrt(np.einsum("ij,ij->i", self._vectors, self._vectors))
-        shape = (vectors.shape[1], trees * HASH_BITS)
-        self._planes = np.random.default_rng(0).standard_normal(shape, np.float32)
-        hashes = self._hashes(self._vectors)
-        self._rows = np.argsort(hashes, axis=1).astype(np.int32)
-        self._sorted = np.take_along_axis(hashes, self._rows, axis=1)
-
-    def search(
-        self, query: np.ndarray, k: int, recall: float, skip: int | None = None, floor: float = -1
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ``k`` nearest rows found other than ``skip``, their cosines and the rows scored.
-
-        Ties go to the lower row. Rows below the cosine ``floor`` are not worth searching for.
-        """
-        query = _rescaled(query[None])
-        lows, highs = self._ranges(self._hashes(query))
-        seen = np.zeros(len(self._vectors), bool)
-        if skip is not None:
-            seen[skip] = True
-        best, cosines, n_scored = np.empty(0, np.int32), np.empty(0), 0
-        longest_match = np.flatnonzero((highs > lows).any(axis=1)).max()
-        for depth in range(longest_match, -1, -1):
-            starts = np.append(lows[depth], highs[depth + 1])
-            lengths = np.append(lows[depth + 1], highs[depth]) - starts
-            places = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-            met = self._rows.take(places + np.arange(len(places)))
-            met = np.sort(met[~seen[met]])
-            new = met[np.diff(met, prepend=-1) > 0]
-            seen[new] = True
-            best, cosines = np.append(best, new), np.append(cosines, self._cosines(new, query[0]))
-            best, cosines = _highest(best, cosines, k)
-            n_scored += len(new)
-            has_probed = n_scored >= max(k, len(self._sorted))
-            if has_probed and self._chance_to_meet(max(cosines[-1], floor), depth) >= recall:
-                break
-        return best, cosines, n_scored
-
-    def _hashes(self, vectors: np.ndarray) -> np.ndarray:
-        """One row of hash strings for each tree."""
-        blocks = np.split(vectors, range(_HASHING_ROWS, len(vectors), _HASHING_ROWS))
-        sides = [np.packbits(own.astype(np.float32) @ self._planes > 0, axis=1) for own in blocks]
-        return np.ascontiguousarray(np.concatenate(sides).view(">u4").T, np.uint32)
-
-    def _ranges(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each depth and tree, the stretch of the flattened trees that shares that prefix.
-
-        A last depth, beyond the whole string, holds empty stretches to start from.
-        """
-        firsts, lasts = hashes & _PREFIX_MASKS, hashes | ~_PREFIX_MASKS
-        lows = np.array([tree.searchsorted(own) for tree, own in zip(self._sorted, firsts)]).T
-        highs = np.array([t.searchsorted(own, "right") for t, own in zip(self._sorted, lasts)]).T
-        offsets = np.arange(len(self._sorted)) * len(self._vectors)
-        return np.vstack([lows, lows[-1]]) + offsets, np.vstack([highs, lows[-1]]) + offsets
-
-    def _cosines(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        """Unlike a matrix product, ``einsum`` rounds alike in every row, so equal vectors tie."""
-        products = np.einsum("ij,j->i", self._vectors.take(rows, axis=0), query)
-        return products / (self._norms[rows] * math.sqrt(query @ query))
-
-    def _chance_to_meet(self, cosine: float, depth: int) -> float:
-        same_side = 1 - math.acos(min(1.0, max(-1.0, cosine))) / math.pi
-        return 1 - (1 - same_side**depth) ** len(self._sorted)
+    """For each tree, the strings at which its second and later ranges start."""
+
+    limits: np.ndarray
+
+    @classmethod
+    def over(cls, members: DataFrame, trees: int, range_rows: int) -> Forest:
+        """Cut at the quantiles of a sample, which is drawn by hash and so is always the same."""
+        n_ranges = min(1 + members.count() // range_rows, MAX_RANGES)
+        sample = members.select(F.xxhash64("vec_id").alias("draw"), "strings")
+        sample = sample.orderBy("draw").limit(n_ranges * _SAMPLE_PER_RANGE).toArrow()["strings"]
+        in_order = np.sort(sample.combine_chunks().flatten().to_numpy().reshape(-1, trees).T)
+        return cls(in_order[:, _SAMPLE_PER_RANGE::_SAMPLE_PER_RANGE].copy())
+
+    def parts(self, depth: Column) -> Column:
+        """The ``first`` and ``last`` range that a prefix of ``strings`` covers, in each tree."""
+
+        def covered(strings: pa.ListArray, depths: pa.Array) -> pa.StructArray:
+            own, beyond = _matrix(strings), _BEYOND[depths.to_numpy()][:, None]
+            ends = [_lists(self._part_of(end)) for end in (own & ~beyond, own | beyond, own)]
+            return pa.StructArray.from_arrays(ends, ["first", "last", "home"])
+
+        returns = "first array<int>, last array<int>, home array<int>"
+        return map_slices(covered, returns, F.col("strings"), depth)
+
+    def _part_of(self, strings: np.ndarray) -> np.ndarray:
+        parts = [limits.searchsorted(own, "right") for limits, own in zip(self.limits, strings.T)]
+        return np.array(parts, np.int32).T
 
 
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    recall: float = 0.95,
+    recall: float = 0.9,
     trees: int = TREES,
-    cell_bytes: int = CELL_BYTES,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and cosine ``score``.
 
-    Both frames have a ``vec_id`` and an ``embedding``; other columns are ignored. Every row is
-    indexed, and is a candidate for all queries of its length but the one with its own id. A query
-    with fewer than ``k`` candidates gets them all. Ties go to the lower id. Rows take no part if
-    their id is null or their vector is null, empty, zero or has a null or non-finite component. An
-    id that is repeated counts once, with its lexicographically lowest vector. No rows give none.
+    Each true neighbour is found with a probability of at least ``recall``. ``n_visits`` counts the
+    ranges that the query was sent to.
+
+    Both frames have a ``vec_id`` and an ``embedding``; other columns are ignored. Every row is a
+    candidate for all queries of its length but the one with its own id. A query with fewer than
+    ``k`` candidates gets them all. Ties go to the lower id. Rows take no part if their id is null
+    or their vector is null, empty, zero or has a null or non-finite component. An id that is
+    repeated counts once, with its lexicographically lowest vector. No rows give none.
+    """
+    if k < 1 or not 0 < recall < 1:
+        raise ValueError(f"cannot search for {k} neighbours with a recall of {recall}")
+    # One more is sought, as one may be the query. Further copies of a vector would lose every tie.
+    wanted, asking = k + 1, _usable(queries)
+    members = top_n(_usable(vectors), ["vector"], ["vec_id"], wanted, "copy").drop("copy")
+    members = stage(_with_strings(members, trees))
+    distinct = _with_strings(asking.select("vector").distinct(), trees)
+    distinct = stage(distinct.withColumn("query", F.monotonically_increasing_id()))
+
+    forest = Forest.over(members, trees, range_rows)
+    answers = fact_join(distinct, _search(members, distinct, forest, wanted, recall), ["query"])
+    others = F.filter("nearest", lambda near: near["vec_id"] != F.col("query_id"))
+    return (
+        lookup_join(asking, answers.select("vector", "nearest", "n_visits"), ["vector"], ["vec_id"])
+        .withColumnRenamed("vec_id", "query_id")
+        .select("query_id", "n_visits", F.posexplode(F.slice(others, 1, k)).alias("place", "near"))
+        .selectExpr("query_id", "place + 1 AS rank", "near.vec_id", "near.score", "n_visits")
+    )
+
+
+def _search(
+    members: DataFrame, queries: DataFrame, forest: Forest, wanted: int, recall: float
+) -> DataFrame:
+    """Per ``query``: the ``nearest`` of both phases, and their ``n_visits``.
+
+    Both join the same ranges within one plan, so the forest crosses the shuffle only once.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    sizes = (
-        vectors.withColumn("is_query", F.lit(False))
-        .unionByName(queries.withColumn("is_query", F.lit(True)))
-        .agg(F.count_if(~F.col("is_query")), F.count_if("is_query"), F.max("length"))
+    ranges = (
+        _in_each_tree(members, forest, F.lit(HASH_BITS))
+        .withColumnRenamed("home", "part")
+        .repartition(*_RANGE)
+        .groupBy(*_RANGE)
+        .agg(F.collect_list(F.struct("string", "vec_id", "vector")).alias("members"))
+    )
+    at_home = _in_each_tree(queries, forest, F.lit(HASH_BITS)).withColumnRenamed("home", "part")
+    descent = _visit(ranges, at_home.withColumn("depth", F.lit(-1)), wanted)
+
+    needed = _depth_needed(F.get("nearest", wanted - 1)["score"], len(forest.limits), recall)
+    reached = F.try_element_at(F.map_from_entries("depths"), F.col("tree"))
+    is_covered = (F.col("part") == F.col("home")) & (reached <= F.col("depth"))
+    unfinished = (
+        fact_join(queries, _per_query(descent, wanted), ["query"], "left")
+        .withColumn("depth", needed)
+        .transform(_in_each_tree, forest, F.col("depth"))
+        # At the root every tree holds all rows, so one of them is enough.
+        .where("depth > 0 OR tree = 0")
+        .withColumn("part", F.explode(F.sequence("first", "last")))
+        .where(~is_covered.eqNullSafe(True))
     )
-    n_vectors, n_queries, length = sizes.first()
-    cell_rows = max(1, cell_bytes // (8 * ((length or 0) + trees)))
-    shards = max(1, math.ceil(n_vectors / cell_rows))
-    idle_cores = vectors.sparkSession.sparkContext.defaultParallelism // shards
-    blocks = max(
-        1, math.ceil(n_queries / cell_rows), min(idle_cores, n_queries // _LEAST_BLOCK_QUERIES)
+    return _per_query(descent.union(_visit(ranges, unfinished, wanted)), wanted)
+
+
+def _in_each_tree(rows: DataFrame, forest: Forest, depth: Column) -> DataFrame:
+    """Each row once per ``tree``, with its ``string`` and the fields of ``Forest.parts``."""
+    ends = (F.col("parts")[name].alias(name) for name in ("first", "last", "home"))
+    places = F.arrays_zip(F.col("strings").alias("string"), *ends)
+    return (
+        rows.withColumn("parts", forest.parts(depth))
+        .select(*rows.columns, F.posexplode_outer(places).alias("tree", "place"))
+        .select(*rows.columns, F.size("vector").alias("length"), "tree", "place.*")
+        .drop("strings")
     )
 
-    def search(asking: DataFrame, wanted_recall: float) -> DataFrame:
-        indexed = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-        asked = asking.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
-        cell, n_tasks = ("length", "shard", "block"), 2 * shards * blocks
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return (
-            indexed.repartition(n_tasks, *cell)
-            .groupBy(*cell)
-            .cogroup(asked.repartition(n_tasks, *cell).groupBy(*cell))
-            .applyInArrow(
-                lambda shard, block: _search_cell(shard, block, k, wanted_recall, trees),
-                "query_id long, vec_id long, score double",
-            )
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-            .where(F.col("rank") <= k)
-        )
 
-    uninformed = queries.withColumn("floor", F.lit(-1.0))
-    if shards == 1:
-        return search(uninformed, recall)
-    last_found = search(uninformed, 0.0).where(F.col("rank") == k)
-    floors = last_found.selectExpr("query_id AS vec_id", "score AS floor")
-    return search(queries.join(floors, "vec_id", "left").fillna(-1.0, ["floor"]), recall)
+def _depth_needed(cosine: Column, trees: int, recall: float) -> Column:
+    """The longest prefix that a vector this near shares in some tree, with that probability.
+
+    Without a cosine it is the empty prefix.
+    """
+    within_bounds = F.least(F.greatest(cosine, F.lit(1e-12 - 1)), F.lit(1 - 1e-12))
+    same_side = 1 - F.acos(within_bounds) / math.pi
+    in_one_tree = 1 - (1 - recall) ** (1 / trees)
+    depth = math.log(in_one_tree) / F.log(same_side)
+    return F.least(F.floor(depth), F.lit(HASH_BITS)).cast("int")
+
+
+def _visit(ranges: DataFrame, visits: DataFrame, wanted: int) -> DataFrame:
+    """Bring the visitors of each range to it, in blocks of bounded size. A depth of -1 descends."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tree, members, visitors in zip(*batch.columns):
+                yield _score_range(tree.as_py(), members.values, visitors.values, wanted)
+
+    arrival = F.row_number().over(Window.partitionBy(*_RANGE).orderBy("query"))
+    blocks = (
+        visits.withColumn("block", F.floor(arrival / BLOCK_QUERIES))
+        .groupBy(*_RANGE, "block")
+        .agg(F.collect_list(F.struct("string", "query", "vector", "depth")).alias("visitors"))
+    )
+    meetings = fact_join(blocks, ranges, _RANGE).select("tree", "members", "visitors")
+    # A descent has two uses. They share this exchange as long as they filter and prune it alike.
+    return meetings.mapInArrow(score, _FOUND).where(F.isnotnull("query")).repartition("query")
+
+
+def _per_query(found: DataFrame, wanted: int) -> DataFrame:
+    """Per ``query``: the ``nearest`` distinct rows, ``n_visits`` and their trees' ``depths``."""
+    near = F.zip_with(
+        "scores", "ids", lambda own, row: F.struct(-own, row.alias("vec_id"), own.alias("score"))
+    )
+    in_order = F.sort_array(F.flatten(F.collect_list(near)))
+    return (
+        found.groupBy("query")
+        .agg(
+            in_order.alias("all"),
+            F.expr("count(tree, depth)").alias("n_visits"),
+            F.collect_list(F.struct("tree", "depth")).alias("depths"),
+        )
+        .withColumn("all", F.filter("all", lambda own, at: ~own.eqNullSafe(F.get("all", at - 1))))
+        .select("query", F.slice("all", 1, wanted).alias("nearest"), "n_visits", "depths")
+    )
 
 
-def _search_cell(shard: pa.Table, block: pa.Table, k: int, recall: float, trees: int) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if shard.num_rows and block.num_rows:
-        ids, matrix = _by_id(shard)
-        forest, row_of = Forest(matrix, trees), dict(zip(ids.tolist(), range(len(ids))))
-        floor_of = dict(zip(block["vec_id"].to_pylist(), block["floor"].to_pylist()))
-        for own, query in zip(*_by_id(block)):
-            rows, cosines, _ = forest.search(query, k, recall, row_of.get(own), floor_of[own])
-            found.append((np.full(len(rows), own), ids[rows], cosines))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+def _score_range(
+    tree: int, members: pa.StructArray, visitors: pa.StructArray, wanted: int
+) -> pa.RecordBatch:
+    """Each visitor's nearest among the rows of one range that share its prefix."""
+    strings, ids = (members.field(name).to_numpy() for name in ("string", "vec_id"))
+    order = np.argsort(strings)
+    strings, ids, rows = strings[order], ids[order], _unit(_matrix(members.field("vector"))[order])
+
+    own, asked = (visitors.field(name).to_numpy() for name in ("string", "depth"))
+    lows = strings.searchsorted(own[:, None] & ~_BEYOND)
+    highs = strings.searchsorted(own[:, None] | _BEYOND, "right")
+    descended = (highs - lows >= min(max(DESCENT_ROWS, wanted), len(ids))).sum(axis=1) - 1
+    depths = np.where(asked < 0, descended, asked).astype(np.int32)
+
+    queries, nearest, cosines = _unit(_matrix(visitors.field("vector"))), [], []
+    for query, low, high, depth in zip(queries, lows, highs, depths):
+        under = slice(low[depth], high[depth])
+        # Unlike a matrix product, this rounds alike in every row and range, so equal vectors tie.
+        best, scores = _highest(ids[under], np.einsum("ij,j->i", rows[under], query), wanted)
+        nearest.append(best)
+        cosines.append(scores)
+    found = [visitors.field("query"), np.full_like(depths, tree), depths, nearest, cosines]
+    return pa.record_batch(found, ["query", "tree", "depth", "ids", "scores"])
+
+
+def _highest(ids: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(ids) > k:
+        close = cosines >= np.partition(cosines, -k)[-k]
+        ids, cosines = ids[close], cosines[close]
+    order = np.lexsort((ids, -cosines))[:k]
+    return ids[order], cosines[order]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     is_not_zero = F.exists("embedding", lambda value: value != 0)
-    return rows.where(F.isnotnull("vec_id") & is_finite & is_not_zero).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.col("embedding").alias("vector"),
-        F.size("embedding").alias("length"),
-    )
+    valid = rows.where(F.isnotnull("vec_id") & is_finite & is_not_zero)
+    typed = valid.selectExpr("CAST(vec_id AS long) AS vec_id", "embedding AS vector")
+    return first_per_group(typed, ["vec_id"], ["vector"])
 
 
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(parts))
+def _with_strings(rows: DataFrame, trees: int) -> DataFrame:
+    """Add the ``strings`` of each ``vector``, one for each tree."""
 
+    def hash_strings(vectors: pa.ListArray, ties: pa.Array) -> pa.ListArray:
+        lengths = vectors.value_lengths().to_numpy()
+        packed = np.zeros((len(vectors), trees, 8), np.uint8)
+        for length in np.unique(lengths):
+            planes = np.random.default_rng(0).standard_normal((length, trees * HASH_BITS))
+            sides = _unit(_matrix(vectors.filter(lengths == length))) @ planes > 0
+            bits = np.packbits(sides.reshape(-1, trees, HASH_BITS), axis=2)
+            packed[lengths == length, :, -HASH_BITS // 8 :] = bits
+        return _lists(packed.view(">i8")[..., 0] << _TIE_BITS | ties.to_numpy()[:, None])
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    tie = F.pmod(F.xxhash64("vector"), 2**_TIE_BITS)
+    return rows.withColumn("strings", map_slices(hash_strings, "array<long>", F.col("vector"), tie))
 
 
-def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and the lowest vector of each."""
-    ids = rows["vec_id"].to_numpy()
-    matrix = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    distinct, firsts = np.unique(ids, return_index=True)
-    if len(distinct) < len(ids):
-        order = np.lexsort((*matrix.T[::-1], ids))
-        firsts = order[np.searchsorted(ids[order], distinct)]
-    return distinct, matrix[firsts]
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _rescaled(vectors: np.ndarray) -> np.ndarray:
-    """In doubles and scaled by a power of two, which changes no cosine and prevents overflow."""
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return np.ldexp(vectors, -exponents, dtype=float)
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def _highest(rows: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(rows) > k:
-        close = cosines >= np.partition(cosines, -k)[-k]
-        rows, cosines = rows[close], cosines[close]
-    order = np.lexsort((rows, -cosines))[:k]
-    return rows[order], cosines[order]
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """In doubles and of length 1. Scaling by a power of two first prevents overflow."""
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    scaled = np.ldexp(vectors, -exponents, dtype=float)
+    return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
 
-from gridmarket.llm import queries
-from gridmarket.llm.lsh_forest import Forest, nearest_neighbours
-from tests.llm.texts import with_clashes
+from gridmarket.llm import lsh_forest, queries
+from gridmarket.llm.lsh_forest import nearest_neighbours
+from tests.llm.texts import plan, with_clashes
 
 
 def embeddings(spark, rows):
@@ -35,33 +36,30 @@ def test_recall_on_the_largest_sample(spark, data_root):
     assert recall(found, vectors, range(0, len(vectors), 50)) >= 0.9
 
 
-def test_recall_over_many_shards_and_blocks(spark):
+def test_recall_over_many_ranges_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(lsh_forest, "BLOCK_QUERIES", 50)
     vectors = np.random.default_rng(0).standard_normal((1_500, 16))
     table = embeddings(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(table, table.where("vec_id % 3 = 0"), cell_bytes=200_000)
+    found = nearest_neighbours(table, table.where("vec_id % 3 = 0"), range_rows=100)
     assert recall(found, vectors, range(0, 1_500, 3)) >= 0.9
 
 
-def test_clustered_vectors_need_few_candidates():
+def test_clustered_queries_visit_few_ranges_of_a_forest_that_is_shuffled_once(spark):
     random = np.random.default_rng(0)
-    vectors = np.repeat(random.standard_normal((1_000, 48)), 20, axis=0)
+    vectors = np.repeat(random.standard_normal((300, 48)), 20, axis=0)
     vectors += 0.3 * random.standard_normal(vectors.shape)
-    forest = Forest(vectors)
-    for query in range(0, len(vectors), 1_000):
-        rows, _, n_scored = forest.search(vectors[query], 5, 0.95, skip=query)
-        assert set(rows // 20) == {query // 20} and n_scored < len(vectors) / 100
-
-
-def test_a_floor_cuts_the_search_short_in_a_shard_without_neighbours():
-    vectors = np.random.default_rng(0).standard_normal((10_000, 48))
-    forest = Forest(vectors[1:])
-    informed, blind = (forest.search(vectors[0], 5, 0.95, floor=floor)[2] for floor in (0.9, -1))
-    assert 20 * informed < blind
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), range_rows=100)
+    assert np.mean([row.n_visits for row in found.collect()]) < 0.05 * 60 * lsh_forest.TREES
+    final = plan(found).partition("== Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(length.*REPARTITION_BY_COL", final)) == 1
+    assert final.count("MapInArrow") == 2
+    assert recall(found, vectors, range(0, len(vectors), 50)) >= 0.9
 
 
 def test_equal_vectors_tie_to_the_lower_id(spark):
     table = embeddings(spark, ((n, [0.1, 0.7, -0.3, 0.9, 0.2]) for n in range(300, 0, -1)))
-    found = nearest_neighbours(table, table.where("vec_id = 3"), cell_bytes=50_000)
+    found = nearest_neighbours(table, table.where("vec_id = 3"), range_rows=2)
     assert [row.vec_id for row in found.orderBy("rank").collect()] == [1, 2, 4, 5, 6]
 
 
@@ -78,6 +76,6 @@ def test_odd_rows(spark):
     ]
     table = with_clashes(embeddings(spark, rows))
     found = nearest_neighbours(table, table.where("vec_id NOT IN (1, 2)"))
-    assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 0.0), (0, 2, 1, -1.0)]
+    assert sorted(row[:4] for row in found.collect()) == [(0, 1, 2, 0.0), (0, 2, 1, -1.0)]
     assert nearest_neighbours(embeddings(spark, []), table).collect() == []
     assert nearest_neighbours(table, embeddings(spark, [])).collect() == []
