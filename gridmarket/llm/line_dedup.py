@@ -39,16 +39,21 @@ def dedup_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """``docs`` with the texts of ``dedup_lines``, less the documents that it leaves blank.
+def without_repeated_lines(
+    docs: DataFrame, window: int = WINDOW_LINES, min_remaining: float = 0.0
+) -> DataFrame:
+    """``docs`` with the texts of ``dedup_lines``, less the documents of which too little is left.
 
-    All other columns are kept unchanged, whatever their names. Texts that were blank or null to
-    begin with stay.
+    That is only white space, or less than the share ``min_remaining`` of their characters. All
+    other columns are kept unchanged, whatever their names. Texts that were blank or null stay.
     """
-    remaining = _remaining(F.col("row.text").cast("string"), F.col("removed"))
-    worth_keeping = F.filter(
-        F.array(remaining), lambda text: (F.size("removed") == 0) | text.rlike(r"\S")
-    )
+    whole = F.col("row.text").cast("string")
+
+    def is_enough(text: Column) -> Column:
+        has_substance = (F.length(text) >= min_remaining * F.length(whole)) & text.rlike(r"\S")
+        return (F.size("removed") == 0) | has_substance
+
+    worth_keeping = F.filter(F.array(_remaining(whole, F.col("removed"))), is_enough)
     return (
         _with_removed(docs, window)
         .select("row", F.explode(worth_keeping).alias("text"))

@@ -116,45 +116,29 @@ def page_features(content: bytes, tags: Sequence[str]) -> bytes | None:
     return np.concatenate(parts).astype(np.float16).tobytes()
 
 
-def fit_quality_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    metadata_columns: Sequence[str] = METADATA_COLUMNS,
-    max_labelled: int = 4_000,
-    rounds: int = 3,
-    per_round: int = 1_000,
-    confidence: float = 0.95,
-) -> QualityModel:
-    """Co-train from at most ``max_labelled`` documents that ``labels`` gives a ``quality``.
+class CoTraining(NamedTuple):
+    """The settings: at most ``max_labelled`` true labels, and ``rounds`` of exchanging others.
 
     Each round draws up to ``per_round`` new pseudo-labels from all the documents on which one view
-    has that ``confidence`` and the other does not have it for the opposite. Labels other than 0
-    and 1 count as absent, and a document with both as bad. Unless both kinds occur, nothing is
-    learned and every text with a word scores 0.5, which keeps it.
+    has that ``confidence`` and the other does not have it for the opposite.
     """
-    packed = map_values(page_features, "binary", *_inputs(docs, metadata_columns))
-    known = binary_labels(labels, "quality", on_conflict=0)
-    features = stage(docs.select("doc_id", packed.alias("example")).join(known, "doc_id", "left"))
-    sample = balanced_sample(features.drop("doc_id"), max_labelled)
-    truth = _Examples(
-        _unpacked(sample["example"]), sample["label"].to_numpy(), sample["weight"].to_numpy()
-    )
-    if len(set(truth.labels)) < 2:
-        blank = [np.zeros(at.stop - at.start + 1) for at in _VIEWS]
-        return QualityModel(blank, np.zeros(3), (0.0, 0.0), metadata_columns)
 
-    unlabelled = features.where(F.isnull("label") & F.isnotnull("example")).select("example")
-    offered, offers = truth.features[:0], truth.labels[:0]
-    model = _fit(truth, offered, offers, metadata_columns)
-    for round_number in range(rounds):
-        on_offer = _offers(unlabelled, model, confidence)
-        drawn = balanced_sample(on_offer, per_round, seed=round_number)
-        if not drawn.num_rows:
-            break
-        offered = np.vstack([offered, _unpacked(drawn["example"])])
-        offers = np.append(offers, drawn["label"].to_numpy())
-        model = _fit(truth, offered, offers, metadata_columns)
-    return model
+    metadata_columns: Sequence[str] = METADATA_COLUMNS
+    max_labelled: int = 4_000
+    rounds: int = 3
+    per_round: int = 1_000
+    confidence: float = 0.95
+
+
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()
+) -> QualityModel:
+    """Co-train on all documents, from those that ``labels`` gives a ``quality``.
+
+    Labels other than 0 and 1 count as absent, and a document with both as bad. Unless both kinds
+    occur, nothing is learned and every text with a word scores 0.5, which keeps it.
+    """
+    return _co_train(_with_labels(_described(docs, settings.metadata_columns), labels), settings)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -165,22 +149,86 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     column that is null or absent is an unknown value. Null ids and repeated rows pass through,
     other columns are ignored, and no rows give none.
     """
-    scored = docs.select("doc_id", _scores(docs, model).alias("all")).select("doc_id", "all.*")
-    return scored.withColumn("kept", F.col("score") >= threshold)
+    return _report(_described(docs, model.metadata_columns), model, threshold)
 
 
 def without_low_quality(
     docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that ``score_quality`` keeps, with all their columns unchanged."""
-    return docs.where(_scores(docs, model)["score"] >= threshold)
+    return _kept(_described(docs, model.metadata_columns), model, threshold)
+
+
+def fit_and_score(
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: CoTraining = CoTraining(),
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """``fit_quality_model`` and ``score_quality`` on the same documents, read only once."""
+    features = _with_labels(_described(docs, settings.metadata_columns), labels)
+    return _report(features, _co_train(features, settings), threshold)
 
 
-def _inputs(docs: DataFrame, metadata_columns: Sequence[str]) -> tuple[Column, Column]:
-    """The arguments of ``page_features``."""
+def fit_and_filter(
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: CoTraining = CoTraining(),
+    threshold: float = THRESHOLD,
+) -> DataFrame:
+    """The rows that ``fit_and_score`` keeps. They are stored with their features, not shuffled."""
+    pages = stage(_described(docs, settings.metadata_columns))
+    return _kept(pages, _co_train(_with_labels(pages, labels), settings), threshold)
+
+
+def _described(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
+    """Each ``doc_id`` with its packed ``row`` and its ``page_features`` as ``example``."""
     present = (name for name in metadata_columns if name in docs.columns)
-    tags = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in present)
-    return utf8("text"), F.array_compact(F.array(*tags).cast("array<string>"))
+    tags = F.array(*(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in present))
+    inputs = utf8("text"), F.array_compact(tags.cast("array<string>"))
+    example = map_values(page_features, "binary", *inputs)
+    return docs.select("doc_id", F.struct("*").alias("row"), example.alias("example"))
+
+
+def _with_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    known = binary_labels(labels, "quality", on_conflict=0)
+    return stage(pages.select("doc_id", "example").join(known, "doc_id", "left"))
+
+
+def _co_train(features: DataFrame, settings: CoTraining) -> QualityModel:
+    sample = balanced_sample(features.drop("doc_id"), settings.max_labelled)
+    truth = _Examples(
+        _unpacked(sample["example"]), sample["label"].to_numpy(), sample["weight"].to_numpy()
+    )
+    if len(set(truth.labels)) < 2:
+        blank = [np.zeros(at.stop - at.start + 1) for at in _VIEWS]
+        return QualityModel(blank, np.zeros(3), (0.0, 0.0), settings.metadata_columns)
+
+    unlabelled = features.where(F.isnull("label") & F.isnotnull("example")).select("example")
+    offered, offers, taken = truth.features[:0], truth.labels[:0], []
+    model = _fit(truth, offered, offers, settings.metadata_columns)
+    for round_number in range(settings.rounds):
+        on_offer = _offers(unlabelled, model, settings.confidence)
+        on_offer = on_offer.withColumn("key", F.xxhash64("example", "label"))
+        if taken:
+            on_offer = on_offer.where(f"key NOT IN ({', '.join(map(str, taken))})")
+        drawn = balanced_sample(on_offer, settings.per_round, seed=round_number)
+        if not drawn.num_rows:
+            break
+        taken += drawn["key"].to_pylist()
+        offered = np.vstack([offered, _unpacked(drawn["example"])])
+        offers = np.append(offers, drawn["label"].to_numpy())
+        model = _fit(truth, offered, offers, settings.metadata_columns)
+    return model
+
+
+def _report(pages: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
+    scored = pages.select("doc_id", _scores(model).alias("all")).select("doc_id", "all.*")
+    return scored.withColumn("kept", F.col("score") >= threshold)
+
+
+def _kept(pages: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
+    return pages.where(_scores(model)["score"] >= threshold).select("row.*")
 
 
 def _unpacked(packed: pa.Array | Sequence[bytes]) -> np.ndarray:
@@ -189,9 +237,9 @@ def _unpacked(packed: pa.Array | Sequence[bytes]) -> np.ndarray:
     return halves.reshape(len(rows), _N_CONTENT + _N_METADATA).astype(float)
 
 
-def _scores(docs: DataFrame, model: QualityModel) -> Column:
-    def quality(contents: pa.BinaryArray, tags: pa.ListArray) -> list[tuple]:
-        packed = list(map(page_features, contents.to_pylist(), tags.to_pylist()))
+def _scores(model: QualityModel) -> Column:
+    def quality(examples: pa.BinaryArray) -> list[tuple]:
+        packed = examples.to_pylist()
         logits = model.view_logits(_unpacked([row for row in packed if row]))
         scores = np.zeros((len(packed), 3))
         scores[[row is not None for row in packed]] = sigmoid(
@@ -200,7 +248,7 @@ def _scores(docs: DataFrame, model: QualityModel) -> Column:
         return list(map(tuple, scores.tolist()))
 
     returns = "content_score double, metadata_score double, score double"
-    return map_slices(quality, returns, *_inputs(docs, model.metadata_columns))
+    return map_slices(quality, returns, F.col("example"))
 
 
 def _offers(unlabelled: DataFrame, model: QualityModel, confidence: float) -> DataFrame:

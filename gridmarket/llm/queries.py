@@ -69,9 +69,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being good, by a model co-trained on the whole corpus."""
-    docs = read_table(spark, folder, "documents")
-    model = quality.fit_quality_model(docs, read_table(spark, folder, "labels"))
-    return quality.score_quality(docs, model)
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return quality.fit_and_score(docs, labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from gridmarket.llm.corpus import read_table
-from tests.llm.texts import by_id, keeps_clashes, prose, with_clashes
+from tests.llm.texts import by_id, documents, keeps_clashes, prose, with_clashes
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -40,14 +40,23 @@ def test_each_stage_removes_what_it_should(spark, sample, tmp_path, target):
     assert all(row.is_lossless and row.n_tokens == len(row.token_ids) for row in tokens.values())
 
 
+def test_an_edited_copy_leaves_no_remnant(spark, tiny):
+    page = [prose(line, 12) for line in range(30)]
+    copy = [f"{line} edited" if at in (2, 5, 8) else line for at, line in enumerate(page)]
+    quoting = [*page[:10], *(prose(line, 12) for line in range(100, 110))]
+    docs = documents(spark, enumerate(map("\n".join, (page, copy, quoting))))
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, tiny).collect()
+    assert {row.doc_id: row.text.split("\n") for row in kept} == {0: page, 2: quoting[10:]}
+
+
 @pytest.mark.parametrize(("name", "apply_stage"), corpus_pipeline.STAGES)
 def test_odd_rows(spark, tiny, name, apply_stage):
     texts = [None, "", prose(1, 50_000), "same", "same"]
-    rows = [(None,) * 5, *((min(n, 3), text, None, None, None) for n, text in enumerate(texts))]
+    rows = [(None,) * 5, *((min(n, 3) - 9, text, None, None, None) for n, text in enumerate(texts))]
     docs = with_clashes(spark.createDataFrame(rows, COLUMNS))
     result = apply_stage(spark, docs, tiny)
     if name == "quality":
-        assert all(row.text for row in result.collect())
+        assert sorted(row.text for row in result.collect()) == sorted(filter(None, texts))
     else:
         assert result.count() == len(rows) - (name == "near_dedup")
     if name != "tokenization":

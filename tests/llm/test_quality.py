@@ -3,11 +3,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from gridmarket.llm import queries
+from gridmarket.llm import quality, queries
 from gridmarket.llm.corpus import read_table
-from gridmarket.llm.quality import fit_quality_model, score_quality, without_low_quality
+from gridmarket.llm.quality import CoTraining, fit_quality_model, score_quality, without_low_quality
 from tests.llm.texts import babble, documents, keeps_clashes, with_clashes
 
 SYLLABLES = "ka lo mi ne su ta ri po"
@@ -51,13 +52,40 @@ def test_metadata_teaches_content_a_kind_of_junk_without_labels(farm):
     docs, marks = farm
 
     def content_score(rounds: int) -> float:
-        model = fit_quality_model(docs, marks, rounds=rounds)
+        model = fit_quality_model(docs, marks, CoTraining(rounds=rounds))
         scores = score_quality(docs.where("doc_id % 3 = 2"), model)
         return scores.toPandas().content_score.mean()
 
     assert content_score(rounds=0) > 0.5 > content_score(rounds=3)
 
 
+def test_co_training_matches_plain_loops(spark, farm):
+    docs = farm[0].where("doc_id < 360")
+    rows, marks = docs.collect(), dict(farm[1].collect())
+    tagged = ((row.text.encode(), [f"source={row.source}", f"lang={row.lang}"]) for row in rows)
+    features = quality._unpacked([quality.page_features(*page) for page in tagged])
+
+    def chances(model, page: np.ndarray) -> list[float]:
+        held = iter(min(max(value, low), high) for value, low, high in zip(page, *model.bounds))
+        logits = [sum(weight * next(held) for weight in own[:-1]) + own[-1] for own in model.views]
+        return [1 / (1 + np.exp(-own)) for own in (*logits, model.combination @ [*logits, 1])]
+
+    def after(rounds: int):
+        return fit_quality_model(docs, farm[1], CoTraining(rounds=rounds, per_round=10_000))
+
+    model, taught = after(0), [set(), set()]
+    for rounds in (1, 2):
+        for row, page in zip(rows, features):
+            sure = [round(p) if max(p, 1 - p) >= 0.95 else None for p in chances(model, page)[:2]]
+            for teacher, pupil in ((0, 1), (1, 0)) if row.doc_id not in marks else ():
+                if sure[teacher] is not None and sure[pupil] != 1 - sure[teacher]:
+                    taught[pupil].add((row.doc_id, sure[teacher]))
+        model = after(rounds)
+        assert model.n_pseudo_labels == tuple(map(len, taught)) and all(taught)
+    scores = [row[1:4] for row in score_quality(docs, model).collect()]
+    assert np.array(scores) == pytest.approx(np.array([chances(model, own) for own in features]))
+
+
 def test_odd_rows(spark, farm):
     draw = random.Random(1)
     good, long = babble(draw, SYLLABLES, 150), babble(draw, SYLLABLES, 300_000)
@@ -65,7 +93,7 @@ def test_odd_rows(spark, farm):
     go = [(-3, None, None, None), (-4, "", "press", "xx"), (-1, good.upper(), "farm", "xx")]
     odd = with_clashes(pages(spark, stay + go))
     marks = farm[1].union(labels(spark, [(None, 1), (-3, 1), (-2, None), (1, 1), (5, 7)]))
-    model = fit_quality_model(with_clashes(farm[0]).union(odd), marks, rounds=1)
+    model = fit_quality_model(with_clashes(farm[0]).union(odd), marks, CoTraining(rounds=1))
     kept = without_low_quality(odd, model)
     assert Counter(row[:4] for row in kept.collect()) == Counter(stay)
     assert kept.columns == odd.columns and keeps_clashes(kept)
