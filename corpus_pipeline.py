@@ -15,16 +15,19 @@ from gridmarket.llm import bpe, decontamination, line_dedup, near_dedup, quality
 from gridmarket.llm.corpus import read_table
 from gridmarket.session import output_folder
 
+# A document of which the line stage leaves less than this is an edited copy of earlier ones. Its
+# few scraps would no longer resemble them, so the near-duplicate stage could not remove it.
+MIN_REMAINING = 1 / 3
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier co-trained on these documents rejects, and texts without a word."""
-    model = quality.fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return quality.without_low_quality(docs, model)
+    return quality.fit_and_filter(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut three-line windows seen before, drop what that leaves blank and recount ``n_chars``."""
-    cut = line_dedup.without_repeated_lines(docs)
+    """Cut three-line windows seen before, drop what is mostly gone and recount ``n_chars``."""
+    cut = line_dedup.without_repeated_lines(docs, min_remaining=MIN_REMAINING)
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
