@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from threading import Lock
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ class FileLedger:
     An entry holds the verdict on the file, the split's ``first_day`` and ``last_day``, and its
     undeclared columns. Days are those by which ranges are selected, so a file's name means nothing
     and a misdated row is still found. A read therefore has the rows, column types and verdicts that
-    decoding every file would give.
+    decoding every file would give. Like any table, a ledger has one writer at a time.
     """
 
     def __init__(
@@ -41,7 +39,6 @@ class FileLedger:
         self.table = Table(spark, path)
         self.schema = schema
         self.split_bytes = split_bytes
-        self._writing = Lock()
 
     def read(self, files: DataFrame, wanted: Coverage) -> Delivery:
         """At least the ``wanted`` days' rows of a listing or table of files, and all verdicts.
@@ -70,24 +67,22 @@ class FileLedger:
         if "path" in files.columns:
             # Files keep landing, so all steps work from the same listing.
             files = checkpoint(files)
-        with self._writing:
-            if not self.table.exists():
-                decoded = decode_files(files, self.schema, None, self.split_bytes)
-                self.table.replace(self._entries(decoded))
-                return decoded.rows, self.table.read()
-
-            entries = self.table.read().join(files.select(*FILE), FILE, "left_semi")
-            due = _due(files, entries, wanted)
-            decoded = decode_files(due, self.schema, None, self.split_bytes)
-            # A known file that no longer reads is entered anew, so no rows vanish unnoticed.
-            is_news = F.col("is_new") | (F.col("status") != OK)
-            new = Decoded(decoded.rows.where("is_new"), decoded.splits.where(is_news))
-            if new.splits.isEmpty():
-                return decoded.rows, entries
-            unchanged = entries.join(new.splits.select(*FILE), FILE, "left_anti")
-            self.table.replace(stack([unchanged, self._entries(new)]))
+        if not self.table.exists():
+            decoded = decode_files(files, self.schema, None, self.split_bytes)
+            self.table.replace(self._entries(decoded))
             return decoded.rows, self.table.read()
 
+        entries = self.table.read().join(files.select(*FILE), FILE, "left_semi")
+        decoded = decode_files(_due(files, entries, wanted), self.schema, None, self.split_bytes)
+        # A known file that no longer reads is entered anew, so that no rows vanish unnoticed.
+        is_news = F.col("is_new") | (F.col("status") != OK)
+        new = Decoded(decoded.rows.where("is_new"), decoded.splits.where(is_news))
+        if new.splits.isEmpty():
+            return decoded.rows, entries
+        unchanged = entries.join(new.splits.select(*FILE), FILE, "left_anti")
+        self.table.replace(stack([unchanged, self._entries(new)]))
+        return decoded.rows, self.table.read()
+
     def _entries(self, decoded: Decoded) -> DataFrame:
         undeclared = F.collect_list(F.struct("name", "is_numeric")).alias("extra")
         columns = extra_columns(decoded.rows, SPLIT_KEY).groupBy(*SPLIT_KEY).agg(undeclared)

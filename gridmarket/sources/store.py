@@ -13,8 +13,11 @@ Layout under the store's root:
 from __future__ import annotations
 
 import logging
+import zlib
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,7 @@ from gridmarket.sources.files import Delivery, MissingSourceError, has_files, li
 from gridmarket.sources.formats import SPLIT_BYTES
 from gridmarket.sources.ledger import FileLedger
 from gridmarket.sources.reports import REQUEST, LandedReports
+from gridmarket.sources.schemas import TableSchema
 from gridmarket.sources.table import Table
 from gridmarket.sources.warehouse import FolderWarehouse, MarketSource, Source, select_raw
 
@@ -77,13 +81,15 @@ class CuratedStore(MarketSource):
         self.archive = archive
         self.skip_unreadable = skip_unreadable
         self.split_bytes = split_bytes
-        self._ledgers: dict[str, FileLedger] = {}
+        self._deliveries: dict[tuple, Delivery] = {}
+        self._decoding: dict[str, Lock] = defaultdict(Lock)
 
     def raw(
         self, name: str, market: str | None = None, selection: Selection = EVERYTHING
     ) -> DataFrame:
         dataset = dataset_named(name)
         markets, wanted = dataset.markets(market), Coverage([selection])
+        self._deliveries = {}
         if self._goes_to_warehouse(dataset, markets):
             # One scan serves both markets, and keeps the rows of unknown runs for quality checks.
             return self.warehouse.raw(name, market, selection)
@@ -108,6 +114,7 @@ class CuratedStore(MarketSource):
         dataset = dataset_named(name)
         markets = dataset.markets(market)
         wanted = selection if isinstance(selection, Coverage) else Coverage([selection])
+        self._deliveries = {}
         if len(markets) > 1 and not rebuild and self._goes_to_warehouse(dataset, markets):
             self._build_side_by_side(dataset, markets, wanted)
 
@@ -186,10 +193,15 @@ class CuratedStore(MarketSource):
     def _landing_folder(self, table_name: str) -> str:
         return str(self.landing.get(table_name) or f"{self.root}/landing/{table_name}")
 
-    def _ledger(self, table_name: str, dataset: Dataset) -> FileLedger:
-        path = f"{self.root}/ledgers/landing/{table_name}"
-        ledger = FileLedger(self.spark, path, dataset.schema, self.split_bytes)
-        return self._ledgers.setdefault(table_name, ledger)
+    def _deliver(self, folder: str, schema: TableSchema, needed: Coverage) -> Delivery:
+        """Read a folder by its ledger. Markets that land together share a request's decoding."""
+        path = f"{self.root}/ledgers/landing/{schema.name}-{zlib.crc32(folder.encode()):08x}"
+        deliveries, key = self._deliveries, (path, *needed.parts)
+        with self._decoding[path]:
+            if key not in deliveries:
+                ledger = FileLedger(self.spark, path, schema, self.split_bytes)
+                deliveries[key] = ledger.read(list_folder(self.spark, folder), needed)
+            return deliveries[key]
 
     def _pulled(self, table_name: str) -> Table:
         return Table(self.spark, f"{self.root}/pulled/{table_name}")
@@ -226,8 +238,7 @@ class CuratedStore(MarketSource):
         table_name = dataset.table_name(market)
         if self._expects_files(table_name):
             folder = self._landing_folder(table_name)
-            files = list_folder(self.spark, folder)
-            delivery = self._ledger(table_name, dataset).read(files, needed)
+            delivery = self._deliver(folder, dataset.schema, needed)
             if dataset.schema.is_feed:
                 rows = self.accept(table_name, delivery)
             elif self.skip_unreadable:

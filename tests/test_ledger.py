@@ -14,6 +14,7 @@ import pytest
 from gridmarket.periods import DateRange
 from gridmarket.plans.ingestion import load_history
 from gridmarket.plans.quality import landed_file_calendar
+from gridmarket.sources import ledger
 from gridmarket.sources.datasets import Selection
 from gridmarket.sources.schemas import SchemaError
 from gridmarket.sources.store import CuratedStore
@@ -114,6 +115,15 @@ def test_prices_go_by_their_operating_day_even_if_it_is_wrong(spark, tmp_path, t
     assert prices(may(1, 3)) == [1, 2]
 
 
+def test_a_dump_of_both_markets_is_decoded_once(spark, folder, target, monkeypatch):
+    rows = [price("2024-05-01", 1), price("2024-05-01", 2, run="RTM")]
+    pq.write_table(raw_table("energy_prices", rows), folder / "prices")
+    calls, decode = [], ledger.decode_files
+    monkeypatch.setattr(ledger, "decode_files", lambda *what: calls.append(what) or decode(*what))
+    loaded = load_history(spark, str(folder), "energy_prices", target)
+    assert records(loaded, "market", "lmp") == [("da", 1), ("rt", 2)] and len(calls) == 1
+
+
 def test_a_table_of_files_is_skipped_by_its_calendar(spark, market, target):
     def source(first: bytes):
         contents = {"1.csv": first, "2.csv": f"{HEADER}\n2024-05-03T05:00Z,N,Wind,DAM,2".encode()}
