@@ -15,8 +15,8 @@ from gridmarket.llm import bpe, decontamination, line_dedup, near_dedup, quality
 from gridmarket.llm.corpus import read_table
 from gridmarket.session import output_folder
 
-# A document of which the line stage leaves less than this is an edited copy of earlier ones. Its
-# few scraps would no longer resemble them, so the near-duplicate stage could not remove it.
+# A document of which the line stage leaves less than this mostly repeats itself or earlier ones.
+# The scraps of an edited copy no longer resemble it, so the next stage could not remove them.
 MIN_REMAINING = 1 / 3
 
 
