@@ -31,6 +31,7 @@ from gridmarket.llm.learning import (
     rank_in_class,
     sigmoid,
 )
+from gridmarket.llm.skew import sized
 from gridmarket.llm.words import word_hashes
 from gridmarket.session import stage
 
@@ -156,7 +157,8 @@ def without_low_quality(
     docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that ``score_quality`` keeps, with all their columns unchanged."""
-    return _kept(_described(docs, model.metadata_columns), model, threshold)
+    pages = _described(docs, model.metadata_columns)
+    return pages.where(_scores(model)["score"] >= threshold).select("row.*")
 
 
 def fit_and_score(
@@ -176,27 +178,30 @@ def fit_and_filter(
     settings: CoTraining = CoTraining(),
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """The rows that ``fit_and_score`` keeps. They are stored with their features, not shuffled."""
-    pages = stage(_described(docs, settings.metadata_columns))
-    return _kept(pages, _co_train(_with_labels(pages, labels), settings), threshold)
+    """The rows that ``fit_and_score`` keeps, with all their columns unchanged."""
+    pages = _described(docs, settings.metadata_columns)
+    features = _with_labels(pages, labels)
+    rejected = features.where(_scores(_co_train(features, settings))["score"] < threshold)
+    return pages.join(sized(rejected.select("page")), "page", "left_anti").select("row.*")
 
 
 def _described(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
-    """Each ``doc_id`` with its packed ``row`` and its ``page_features`` as ``example``."""
+    """Each ``doc_id`` and packed ``row``, with its features as ``example`` and a key ``page``."""
     present = (name for name in metadata_columns if name in docs.columns)
     tags = F.array(*(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in present))
     inputs = utf8("text"), F.array_compact(tags.cast("array<string>"))
-    example = map_values(page_features, "binary", *inputs)
-    return docs.select("doc_id", F.struct("*").alias("row"), example.alias("example"))
+    example = map_values(page_features, "binary", *inputs).alias("example")
+    page = F.struct("doc_id", F.xxhash64(*inputs).alias("variant")).alias("page")
+    return docs.select("doc_id", F.struct("*").alias("row"), page, example)
 
 
 def _with_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
     known = binary_labels(labels, "quality", on_conflict=0)
-    return stage(pages.select("doc_id", "example").join(known, "doc_id", "left"))
+    return stage(pages.drop("row").join(known, "doc_id", "left"))
 
 
 def _co_train(features: DataFrame, settings: CoTraining) -> QualityModel:
-    sample = balanced_sample(features.drop("doc_id"), settings.max_labelled)
+    sample = balanced_sample(features.select("example", "label"), settings.max_labelled)
     truth = _Examples(
         _unpacked(sample["example"]), sample["label"].to_numpy(), sample["weight"].to_numpy()
     )
@@ -227,10 +232,6 @@ def _report(pages: DataFrame, model: QualityModel, threshold: float) -> DataFram
     return scored.withColumn("kept", F.col("score") >= threshold)
 
 
-def _kept(pages: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
-    return pages.where(_scores(model)["score"] >= threshold).select("row.*")
-
-
 def _unpacked(packed: pa.Array | Sequence[bytes]) -> np.ndarray:
     rows = packed if isinstance(packed, Sequence) else packed.to_pylist()
     halves = np.frombuffer(b"".join(rows), np.float16)
