@@ -38,6 +38,8 @@ def map_slices(
         for batch in batches:
             for rows in slices(batch):
                 yield pa.array(compute(*rows.flatten()), arrow_type)
+            # A worker outlives its task, and Arrow would hold on to its peak for good.
+            pa.default_memory_pool().release_unused()
 
     run.__name__ = compute.__name__
     packed = F.struct(*(column.alias(f"_{place}") for place, column in enumerate(inputs)))
