@@ -82,6 +82,7 @@ def load_history(
     """Load a dump of a dataset's history, however few and large its files, into a cleaned table.
 
     CSV files are decoded by ranges of records, Parquet files by row groups and archives by members.
+    A large member or compressed CSV file is inflated by one task and decoded by many.
     A file that is damaged anywhere is left out whole and listed in ``CuratedStore.rejected``. A
     later call with other ``dates`` decodes only the splits that can hold the days not yet loaded.
     """

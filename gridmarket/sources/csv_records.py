@@ -45,22 +45,33 @@ def read_csv(
 
     Given the ``header_end``, only the records from byte ``start`` up to ``end`` are read.
     """
+    return map(_parsed, headed_blocks(stream, BLOCK_BYTES, header_end, start, end))
+
+
+def headed_blocks(
+    stream: BinaryIO, block_bytes: int, header_end: int = 0, start: int = 0, end: int = sys.maxsize
+) -> Iterator[bytes]:
+    """Blocks of whole records, each behind the header and so a CSV file of its own.
+
+    Without a ``header_end`` the stream is only read forwards, as a decompressor requires.
+    """
     header = stream.read(header_end).removeprefix(BOM_UTF8).lstrip(_LINE_BREAKS)
     if header:
         stream.seek(start)
-    else:
-        _skip_byte_order_mark(stream)
-    for block in record_blocks(stream, BLOCK_BYTES, end - start):
+    begun = b"" if header else stream.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
+    for block in record_blocks(stream, block_bytes, end - start, begun):
         if text := (header + block).lstrip(_LINE_BREAKS):
             header = header or _REST_OF_RECORD.match(text)[0]
-            yield _parsed(text, header)
+            yield text
     if not header:
         raise ValueError("the file is empty")
 
 
-def record_blocks(stream: BinaryIO, block_bytes: int, limit: int = sys.maxsize) -> Iterator[bytes]:
-    """The next ``limit`` bytes in blocks of whole records. A block grows until it holds one."""
-    rest = b""
+def record_blocks(
+    stream: BinaryIO, block_bytes: int, limit: int = sys.maxsize, begun: bytes = b""
+) -> Iterator[bytes]:
+    """``begun`` and the next ``limit`` bytes, in blocks that grow until they hold whole records."""
+    rest = begun
     while more := stream.read(min(max(block_bytes, len(rest)), limit)):
         rest, limit = rest + more, limit - len(more)
         if end := _end_of_last_record(rest):
@@ -124,8 +135,9 @@ def _past_quotes(stream: BinaryIO, offset: int) -> int:
     return stream.tell()
 
 
-def _parsed(text: bytes, header: bytes) -> pa.RecordBatch:
+def _parsed(text: bytes) -> pa.RecordBatch:
     """The header is parsed as a row, which lets every column be text before its name is known."""
+    header = _REST_OF_RECORD.match(text)[0]
     as_text = {f"f{n}": pa.string() for n in range(header.count(b",") + 1)}
     (batch,) = arrow_csv.read_csv(
         pa.BufferReader(text),

@@ -21,15 +21,22 @@ from gridmarket.sources.formats import (
     SPLIT_TYPE,
     WHOLE,
     Formats,
+    Piece,
     Split,
     is_ignored,
+    takes_several_tasks,
 )
 from gridmarket.sources.storage import StorageError, open_stored
 
 OK, REJECTED, SKIPPED, DEFERRED = "ok", "rejected", "skipped", "deferred"
 
-# The columns that say where a file is and which splits of it to read.
-INPUTS = ("content", "path", "splits")
+# The columns that say where a file is and which splits of it, or piece of a split, to read.
+INPUTS = ("content", "path", "splits", "piece")
+
+# A ``Piece``, or the ``damage`` at which inflating stopped.
+PIECE_TYPE = pa.struct(
+    {"content": pa.binary(), "name": pa.string(), "split": SPLIT_TYPE, "damage": pa.string()}
+)
 
 _BATCH_BYTES = 16 * 1024 * 1024
 
@@ -40,8 +47,9 @@ class SplitDecoder:
 
     A row stands for its ``splits``, or without any for all that its file is cut into. A single
     split is read on the spot: it gives one ``record`` per data row, as far as it gets, and then an
-    ``outcome``. Several are deferred instead, each with its path or its own bytes, to be dealt out
-    to other tasks. The input's other columns are repeated on every row.
+    ``outcome``. Several, or a packed one, are deferred instead, each with its path or its own
+    bytes, to be dealt out to a decoder that no longer ``defers``. A row with a ``piece`` stands for
+    just that part of its split. The input's other columns are repeated on every row.
     """
 
     columns: Sequence[str]
@@ -49,6 +57,7 @@ class SplitDecoder:
     formats: Formats = Formats()
     keep_extra: bool = False
     split_bytes: int = SPLIT_BYTES
+    defers: bool = True
 
     @cached_property
     def added(self) -> pa.Schema:
@@ -73,31 +82,69 @@ class SplitDecoder:
                         yield from output.flush()
             yield from output.flush()
 
+    def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A ``mapInArrow`` function that inflates each row's packed split into rows of pieces.
+
+        It adds ``piece_number`` and ``piece``, and holds one piece at a time. A split that gives no
+        piece is passed on as it is, for the decoder to read or reject.
+        """
+        for batch in batches:
+            for row in (batch.slice(at, 1) for at in range(len(batch))):
+                (file,), number = row.to_pylist(), None
+                bare = _without_content(row)
+                for number, piece in enumerate(self._pieces(file)):
+                    yield _with_piece(bare, number, piece)
+                if number is None:
+                    yield _with_piece(row, 0, None)
+
+    def _pieces(self, file: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        split, has_begun = Split(**file["splits"][0]), False
+        try:
+            with _open(file, split) as stream:
+                for own in self.formats.unpack(file["file_name"], stream, split, self.split_bytes):
+                    has_begun = True
+                    yield own._asdict()
+        except (MemoryError, StorageError):
+            raise
+        except Exception as error:
+            if has_begun:
+                yield {"damage": _reason(error)}
+
     def _work_on(self, file: dict[str, Any]) -> Iterator[pa.StructArray | dict[str, Any]]:
         """The records and outcomes of one input row."""
         name, split, n_rows = file["file_name"], WHOLE, 0
         if is_ignored(name):
             yield {"status": SKIPPED, "split": split, "n_rows": 0}
             return
+        if damage := (file.get("piece") or {}).get("damage"):
+            split = Split(**file["splits"][0])
+            yield {"status": REJECTED, "reason": damage, "split": split, "n_rows": 0}
+            return
         # Damaged input surfaces as many kinds of error in zlib, Arrow and the XML parser.
         try:
             splits = [Split(**known) for known in file.get("splits") or ()] or self._cut(file)
-            if len(splits) > 1:
+            if self.defers and takes_several_tasks(splits):
                 yield from (_deferred(file, each) for each in splits)
                 return
             (split,) = splits
-            with _open(file, split) as stream:
-                for batch in self.formats.read(name, stream, split):
-                    yield self._records(batch, split.number, n_rows)
-                    n_rows += len(batch)
+            for batch in self._read(file, split):
+                yield self._records(batch, split.number, n_rows)
+                n_rows += len(batch)
         except (MemoryError, StorageError):
             raise
         except Exception as error:
-            reason = f"{type(error).__name__}: {error}"
-            yield {"status": REJECTED, "reason": reason, "split": split, "n_rows": n_rows}
+            yield {"status": REJECTED, "reason": _reason(error), "split": split, "n_rows": n_rows}
         else:
             yield {"status": OK, "split": split, "n_rows": n_rows}
 
+    def _read(self, file: dict[str, Any], split: Split) -> Iterator[pa.RecordBatch]:
+        if piece := file.get("piece"):
+            inner = Split(**piece["split"])
+            yield from self.formats.read_piece(Piece(piece["content"], piece["name"], inner))
+            return
+        with _open(file, split) as stream:
+            yield from self.formats.read(file["file_name"], stream, split)
+
     def _cut(self, file: dict[str, Any]) -> list[Split]:
         with _open(file, WHOLE) as stream:
             return self.formats.cut(file["file_name"], stream, self.split_bytes)
@@ -161,6 +208,20 @@ def _deferred(file: dict[str, Any], split: Split) -> dict[str, Any]:
     return {"status": DEFERRED, "split": split, "path": file.get("path"), "content": content}
 
 
+def _reason(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def _without_content(row: pa.RecordBatch) -> pa.RecordBatch:
+    at = row.schema.get_field_index("content")
+    return row if at < 0 else row.set_column(at, row.field(at), pa.array([b""], row.field(at).type))
+
+
+def _with_piece(row: pa.RecordBatch, number: int, piece: dict[str, Any] | None) -> pa.RecordBatch:
+    numbered = row.append_column("piece_number", pa.array([number], pa.int32()))
+    return numbered.append_column("piece", pa.array([piece], PIECE_TYPE))
+
+
 def _as_text(column: pa.Array) -> pa.Array:
     return column if column.type == pa.string() else column.cast(pa.string())
 

@@ -2,11 +2,15 @@
 
 A split is a run of a Parquet file's row groups, of an archive's members or of a CSV file's records.
 A small file is a single split, so one reader serves every size.
+
+A compressed stream can only be entered at its start, so a large member or compressed file is one
+packed split. It is inflated into pieces, which other tasks then decode.
 """
 
 from __future__ import annotations
 
 import io
+import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,7 +22,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as arrow_parquet
 
-from gridmarket.sources.csv_records import end_of_header, read_csv, record_blocks
+from gridmarket.sources.compression import USUAL_RATIO, decompressor
+from gridmarket.sources.csv_records import end_of_header, headed_blocks, read_csv, record_blocks
 from gridmarket.sources.workbook import read_first_sheet
 
 # How much of a file, once inflated, one task decodes.
@@ -30,6 +35,12 @@ PARQUET_MAGIC = b"PAR1"
 # A member that is read out of order is held in memory up to this size, and rewound beyond it.
 HELD_MEMBER_BYTES = 256 * 1024 * 1024
 
+# How much of a larger member's end is kept, to cut it by its footer or directory.
+FOOTER_BYTES = 64 * 1024 * 1024
+
+# Each piece repeats its file's header or footer, so tiny ones would mostly be that.
+LEAST_PIECE_BYTES = 64 * 1024
+
 # What a Parquet value counts for at least, however tightly it is encoded.
 _CELL_BYTES = 8
 
@@ -40,6 +51,7 @@ class Split(NamedTuple):
     It holds the row groups or members from ``first`` up to ``stop``, in the bytes from ``start`` up
     to ``end``. Reading it also takes the file's header, which ends at ``head``, and its footer,
     which starts at ``tail``. A CSV split ``is_rough`` until its ends are moved to those of records.
+    A packed split is expected to inflate to ``n_pieces``, and any other has none.
     """
 
     number: int = 0
@@ -51,6 +63,7 @@ class Split(NamedTuple):
     tail: int = 0
     size: int = 0
     is_rough: bool = False
+    n_pieces: int = 0
 
     def excerpt(self, content: bytes) -> bytes:
         """Just those bytes of the file that this split needs."""
@@ -73,6 +86,14 @@ SPLIT_TYPE = pa.struct(
 )
 
 
+class Piece(NamedTuple):
+    """Part of a packed split, inflated: a ``split`` of the file inside, and its excerpt."""
+
+    content: bytes
+    name: str = ""
+    split: Split = WHOLE
+
+
 class _Unit(NamedTuple):
     """A row group or member: where it lies in its file, and its size once inflated."""
 
@@ -86,20 +107,20 @@ class Formats:
     """A *.zip is an archive of files. Any other file is Parquet or CSV, by its content.
 
     With ``workbooks`` a *.xlsx is read by its first sheet. With ``reports`` an archive must hold
-    .csv members, the others are passed over, and column names are put in lower case.
+    .csv members, the others are passed over, and column names are put in lower case. With
+    ``compressed`` a CSV file may come as gzip, bzip2, xz or Zstandard.
     """
 
     workbooks: bool = False
     reports: bool = False
+    compressed: bool = False
 
     def cut(self, name: str, stream: BinaryIO, split_bytes: int) -> list[Split]:
         """A file's splits. Of a stored file this reads only the header, footer or directory."""
         size = stream.seek(0, io.SEEK_END)
         stream.seek(0)
         if name.endswith(".zip"):
-            with ZipFile(stream) as archive:
-                units = _members_as_units(archive, self._members(name, archive))
-                splits = _runs(units, Split(tail=archive.start_dir, size=size), split_bytes)
+            splits = list(self._archive_splits(name, stream, size, split_bytes))
         elif self._is_workbook(name):
             splits = []
         elif _is_parquet(stream):
@@ -107,9 +128,12 @@ class Formats:
             tail = size - footer.serialized_size - 2 * len(PARQUET_MAGIC)
             frame = Split(head=len(PARQUET_MAGIC), tail=tail, size=size)
             splits = _runs(list(_row_groups_as_units(footer)), frame, split_bytes)
+        elif self.compressed and decompressor(stream):
+            n_pieces = _n_pieces(size * USUAL_RATIO, split_bytes)
+            splits = [Split(end=size, tail=size, size=size, n_pieces=n_pieces)]
         else:
             splits = _csv_splits(stream, size, split_bytes)
-        return splits if len(splits) > 1 else [WHOLE]
+        return splits if takes_several_tasks(splits) else [WHOLE]
 
     def read(self, name: str, stream: BinaryIO, split: Split = WHOLE) -> Iterator[pa.RecordBatch]:
         """A split's rows in batches: at least one, perhaps empty, for each table in it."""
@@ -122,9 +146,81 @@ class Formats:
             yield from read_first_sheet(stream)
         elif _is_parquet(stream):
             yield from _read_row_groups(stream, own)
+        elif self.compressed and (opener := decompressor(stream)):
+            yield from read_csv(opener(stream))
         else:
             yield from read_csv(stream, split.head, split.start, split.end)
 
+    def unpack(
+        self, name: str, stream: BinaryIO, split: Split, split_bytes: int
+    ) -> Iterator[Piece]:
+        """A packed split's pieces in order, or none if it cannot be cut and has to be ``read``."""
+        piece_bytes = max(split_bytes, LEAST_PIECE_BYTES)
+        if not name.endswith(".zip"):
+            yield from self._csv_pieces(stream, piece_bytes)
+            return
+        with ZipFile(stream) as archive:
+            member = self._members(name, archive)[split.first]
+            with archive.open(member) as inflated:
+                if self._is_read_from_the_end(member, inflated):
+                    yield from self._container_pieces(member, inflated, piece_bytes)
+                else:
+                    yield from self._csv_pieces(inflated, piece_bytes)
+
+    def read_piece(self, piece: Piece) -> Iterator[pa.RecordBatch]:
+        """A piece's rows, just as ``read`` gives them for its packed split."""
+        stream = piece.split.open(piece.content)
+        return map(self._named, self.read(piece.name, stream, piece.split))
+
+    def _archive_splits(
+        self, name: str, stream: BinaryIO, size: int, split_bytes: int
+    ) -> Iterator[Split]:
+        """Runs of members. One that is larger than a split is a run of its own, and packed."""
+        with ZipFile(stream) as archive:
+            members = self._members(name, archive)
+            frame = Split(tail=archive.start_dir, size=size)
+            for run in _runs(_members_as_units(archive, members), frame, split_bytes):
+                first = members[run.first]
+                n_bytes = 0 if self._is_workbook(first.filename) else first.file_size
+                yield run._replace(n_pieces=_n_pieces(n_bytes, split_bytes))
+
+    def _csv_pieces(self, stream: BinaryIO, piece_bytes: int) -> Iterator[Piece]:
+        opener = self.compressed and decompressor(stream)
+        return map(Piece, headed_blocks(opener(stream) if opener else stream, piece_bytes))
+
+    def _container_pieces(
+        self, member: ZipInfo, stream: BinaryIO, piece_bytes: int
+    ) -> Iterator[Piece]:
+        """Runs of the row groups of a zipped Parquet file, or of a zipped archive's members.
+
+        What is too large to hold is inflated twice: up to its footer, and then run by run.
+        """
+        name, size = member.filename, member.file_size
+        if size <= HELD_MEMBER_BYTES:
+            stream = ends = io.BytesIO(stream.read())
+        else:
+            ends = _both_ends(stream, size)
+        if not (name.endswith(".zip") or _is_parquet(ends)):
+            stream.seek(0)
+            yield from self._csv_pieces(stream, piece_bytes)
+            return
+        runs = self.cut(name, ends, piece_bytes)
+        if runs == [WHOLE]:
+            runs = [Split(end=size, tail=size, size=size)]
+        if any(run.end - run.start > HELD_MEMBER_BYTES for run in runs):
+            return
+        head, tail = _between(ends, 0, runs[0].head), _between(ends, runs[0].tail, size)
+        for run in runs:
+            yield Piece(head + _between(stream, run.start, run.end) + tail, name, run)
+
+    def _is_read_from_the_end(self, member: ZipInfo, stream: BinaryIO) -> bool:
+        is_container = member.filename.endswith(".zip") or self._is_workbook(member.filename)
+        return is_container or stream.peek(len(PARQUET_MAGIC)).startswith(PARQUET_MAGIC)
+
+    def _named(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        names = [column.lower() for column in batch.column_names]
+        return batch.rename_columns(names) if self.reports else batch
+
     def _is_workbook(self, name: str) -> bool:
         return self.workbooks and name.endswith(".xlsx")
 
@@ -138,14 +234,16 @@ class Formats:
 
     def _read_member(self, archive: ZipFile, member: ZipInfo) -> Iterator[pa.RecordBatch]:
         """CSV is parsed as it is inflated. The other formats start with their last bytes."""
-        name = member.filename
         with archive.open(member) as stream:
-            is_container = name.endswith(".zip") or self._is_workbook(name)
-            jumps = is_container or stream.peek(len(PARQUET_MAGIC)).startswith(PARQUET_MAGIC)
-            is_held = jumps and member.file_size <= HELD_MEMBER_BYTES
-            for batch in self.read(name, io.BytesIO(stream.read()) if is_held else stream):
-                names = [column.lower() for column in batch.column_names]
-                yield batch.rename_columns(names) if self.reports else batch
+            fits = member.file_size <= HELD_MEMBER_BYTES
+            is_held = fits and self._is_read_from_the_end(member, stream)
+            content = io.BytesIO(stream.read()) if is_held else stream
+            yield from map(self._named, self.read(member.filename, content))
+
+
+def takes_several_tasks(splits: Sequence[Split]) -> bool:
+    """Whether these splits of a file are dealt out, rather than read on the spot."""
+    return len(splits) > 1 or any(split.n_pieces for split in splits)
 
 
 def is_ignored(name: str) -> bool:
@@ -153,6 +251,25 @@ def is_ignored(name: str) -> bool:
     return name.rpartition("/")[2] in ("", ".DS_Store")
 
 
+def _n_pieces(n_inflated: int, split_bytes: int) -> int:
+    piece_bytes = max(split_bytes, LEAST_PIECE_BYTES)
+    return math.ceil(n_inflated / piece_bytes) if n_inflated > piece_bytes else 0
+
+
+def _between(stream: BinaryIO, start: int, end: int) -> bytes:
+    stream.seek(start)
+    return stream.read(end - start)
+
+
+def _both_ends(stream: BinaryIO, size: int) -> BinaryIO:
+    """A member's first and last bytes in their places. The rest is only read for its checksum."""
+    head = stream.read(len(PARQUET_MAGIC))
+    tail = max(len(head), size - FOOTER_BYTES)
+    for start in range(len(head), tail, SPLIT_BYTES):
+        stream.read(min(SPLIT_BYTES, tail - start))
+    return Split(head=len(head), end=0, tail=tail, size=size).open(head + stream.read())
+
+
 def _is_parquet(stream: BinaryIO) -> bool:
     found = stream.read(len(PARQUET_MAGIC))
     if found == PARQUET_MAGIC:

@@ -1,8 +1,9 @@
 """Decode files split by split across the cluster, and judge each file by all of its splits.
 
 1. Every file is looked at once. A small one is decoded on the spot, and a large one is cut up.
-2. The rough cuts of a stored CSV file are moved to where its records start.
-3. The splits are dealt out, about one to a task, and decoded.
+2. The rough cuts of a stored CSV file are moved to where its records start, and each packed split
+   is inflated into pieces.
+3. The splits and pieces are dealt out, about one to a task, and decoded.
 4. A window over each file's outcomes gives its verdict, and a join withdraws the rows that
    rejected files have given by then.
 
@@ -12,18 +13,20 @@ Rows go to the shared folder as they are decoded, so no split is held in memory
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
+from gridmarket.operators.frames import stack
 from gridmarket.operators.joins import dimension_join, measure
 from gridmarket.session import stage
 from gridmarket.sources.csv_records import passages
-from gridmarket.sources.decoding import DEFERRED, INPUTS, OK, REJECTED, SplitDecoder
+from gridmarket.sources.decoding import DEFERRED, INPUTS, OK, PIECE_TYPE, REJECTED, SplitDecoder
 from gridmarket.sources.formats import SPLIT_BYTES, Formats
 from gridmarket.sources.schemas import TableSchema, parse_text
 from gridmarket.sources.storage import open_stored
@@ -62,7 +65,7 @@ def decode_files(
     """
     if split_bytes < 1:
         raise ValueError(f"a split needs at least one byte, not {split_bytes}")
-    formats = formats or Formats(workbooks=not schema.is_feed)
+    formats = formats or Formats(workbooks=not schema.is_feed, compressed=not schema.is_feed)
     keep_extra = not (schema.is_feed or formats.reports)
     decoder = SplitDecoder(list(schema.columns), schema.required, formats, keep_extra, split_bytes)
     origin = "content" if "content" in files.columns else "path"
@@ -76,28 +79,56 @@ def decode_files(
     decoded = _decoding_pass(files, decoder, schema)
     status = F.col("outcome.status")
     failed_midway = (status == REJECTED) & (F.col("outcome.n_rows") > 0)
-    totals = decoded.agg(F.count_if(status == DEFERRED), F.count_if(failed_midway))
-    n_deferred, n_failed_midway = totals.first()
-    if n_deferred:
-        work = decoded.where(status == DEFERRED)
-        work = work.select(*carried, f"outcome.{origin}", "outcome.split")
-        work = _aligned(work, n_deferred) if origin == "path" else work
-        dealt = _dealt(work, n_deferred).withColumn("splits", F.array("split")).drop("split")
-        decoded = decoded.unionByName(_decoding_pass(dealt, decoder, schema))
-
-    rows = decoded.where(status.isNull()).drop("outcome")
+    pieces = F.coalesce("outcome.split.n_pieces", F.lit(0))
+    is_plain, is_packed = ((status == DEFERRED) & kind for kind in (pieces == 0, pieces > 0))
+    totals = decoded.agg(*map(F.count_if, (is_plain, is_packed, failed_midway)), F.sum(pieces))
+    n_plain, n_packed, n_failed_midway, n_pieces = totals.first()
+
+    def deferred(kind: Column) -> DataFrame:
+        return decoded.where(kind).select(*carried, f"outcome.{origin}", "outcome.split")
+
+    work = []
+    if n_plain:
+        plain = _aligned(deferred(is_plain), n_plain) if origin == "path" else deferred(is_plain)
+        work.append(_listed(_dealt(plain, n_plain)).withColumn("piece_number", F.lit(0)))
+    if n_packed:
+        work.append(_unpacked(_listed(_dealt(deferred(is_packed), n_packed)), decoder, n_pieces))
+    results = decoded.withColumn("piece_number", F.lit(0))
+    if work:
+        dealt_out = _decoding_pass(stack(work), replace(decoder, defers=False), schema)
+        results = results.unionByName(dealt_out)
+
+    rows = results.where(status.isNull()).drop("outcome")
     splits = (
-        decoded.where(status != DEFERRED)
-        .select(*carried, "split_number", "outcome.*")
+        results.where(status != DEFERRED)
+        .select(*carried, "split_number", "piece_number", "outcome.*")
         .drop("content", "path")
     )
-    return _judged(rows, splits) if n_deferred or n_failed_midway else Decoded(rows, splits)
+    if work or n_failed_midway:
+        rows, splits = _judged(rows, splits)
+    return Decoded(rows.drop("piece_number"), splits.drop("piece_number"))
 
 
 def _dealt(work: DataFrame, n_splits: int) -> DataFrame:
     return work.repartition(min(n_splits, MAX_TASKS))
 
 
+def _listed(work: DataFrame) -> DataFrame:
+    return work.withColumn("splits", F.array("split")).drop("split")
+
+
+def _unpacked(packed: DataFrame, decoder: SplitDecoder, n_pieces: int) -> DataFrame:
+    """The pieces of packed splits, streamed into a shuffle that gives each the next task in turn.
+
+    That task follows from the piece's number, so it is the same when a lost one is inflated again.
+    """
+    output = StructType(list(packed.schema)).add("piece_number", "integer")
+    pieces = packed.mapInArrow(decoder.unpack, output.add("piece", from_arrow_type(PIECE_TYPE)))
+    n_tasks = min(n_pieces, MAX_TASKS)
+    turn = F.hash("file_name", "splits").cast("long") + F.col("piece_number")
+    return pieces.repartitionById(n_tasks, F.pmod(turn, F.lit(n_tasks)).cast("int"))
+
+
 def _decoding_pass(files: DataFrame, decoder: SplitDecoder, schema: TableSchema) -> DataFrame:
     carried, record = files.drop(*INPUTS), F.col("record")
     output = StructType([*carried.schema, *from_arrow_schema(decoder.added)])
@@ -158,24 +189,30 @@ def _add_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.append_column("passages", pa.array(found, _PASSAGES))
 
 
-def _judged(rows: DataFrame, splits: DataFrame) -> Decoded:
-    """Give each split its file's verdict, drop rejected files' rows and number the others."""
-    file, number = Window.partitionBy("file_id"), F.col("split_number")
+def _judged(rows: DataFrame, outcomes: DataFrame) -> Decoded:
+    """Give each split its file's verdict, drop rejected files' rows and number the others.
+
+    A packed split has an outcome for each of its pieces, and these are summed up into one.
+    """
+    key = [*SPLIT_KEY, "piece_number"]
+    file, number = Window.partitionBy("file_id"), F.struct("split_number", "piece_number")
     first_reason = F.min_by("reason", F.when(F.col("status") == REJECTED, number)).over(file)
-    splits = splits.withColumns(
+    outcomes = outcomes.withColumns(
         {
             "status": F.when(first_reason.isNotNull(), REJECTED).otherwise(F.col("status")),
             "reason": first_reason,
             "_before": F.sum("n_rows").over(file.orderBy(number)) - F.col("n_rows"),
         }
     )
-    amendments = splits.where(F.col("n_rows") > 0).select(
-        *SPLIT_KEY, "_before", (F.col("status") != OK).alias("_is_withdrawn")
+    amendments = outcomes.where(F.col("n_rows") > 0).select(
+        *key, "_before", (F.col("status") != OK).alias("_is_withdrawn")
     )
     amendments = measure(amendments.where("_is_withdrawn OR _before > 0"))
     accepted = (
-        dimension_join(rows, amendments, SPLIT_KEY, "left")
+        dimension_join(rows, amendments, key, "left")
         .where(~F.col("_is_withdrawn").eqNullSafe(True))
         .withColumn("row_position", F.col("row_position") + F.coalesce("_before", F.lit(0)))
     )
+    in_split = F.sum("n_rows").over(Window.partitionBy(*SPLIT_KEY))
+    splits = outcomes.withColumn("n_rows", in_split).where("piece_number = 0")
     return Decoded(accepted.select(*rows.columns), splits.drop("_before"))

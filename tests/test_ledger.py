@@ -3,6 +3,7 @@
 To show that a file is not opened, the tests overwrite it with junk of the same size and time.
 """
 
+import gzip
 import os
 from datetime import date
 from pathlib import Path
@@ -136,3 +137,17 @@ def test_a_table_of_files_is_skipped_by_its_calendar(spark, market, target):
     second_day = CuratedStore(spark, target, spoilt).raw("renewables", None, Selection(may(2, 3)))
     assert column(second_day, "mw") == [2]
     assert records(landed_file_calendar(spark, spoilt, target)) == calendar
+
+
+def test_packed_splits_are_entered_once_and_unpacked_again_only_if_wanted(spark, folder, target):
+    def load(final: int) -> list[tuple]:
+        rows = load_history(spark, str(folder), "fuel_mix", target, may(1, final), split_bytes=1)
+        return records(rows.groupBy("solar").count())
+
+    (folder / "a.csv.gz").write_bytes(gzip.compress(readings(*[1, 2] * 1_500).encode(), 0))
+    (folder / "b.zip").write_bytes(zipped({"only.csv": readings(*[1, 3] * 2_000)}))
+    (folder / "c.zip").write_bytes(zipped({"only.csv": readings(*[9] * 3_000)}))
+    assert load(2) == [(1, 3_500)]
+    spoil_unnoticed(folder / "c.zip")
+    assert load(4) == [(1, 3_500), (2, 1_500), (3, 2_000)]
+    assert CuratedStore(spark, target).rejected("fuel_mix").isEmpty()

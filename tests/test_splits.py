@@ -3,8 +3,11 @@
 All files are made up, and some are deliberately damaged.
 """
 
+import bz2
 import csv
+import gzip
 import io
+import lzma
 import random
 import zipfile
 
@@ -42,6 +45,13 @@ FIELDS = (
     '"' + "a long field\n" * 60 + '"',
 )
 
+COMPRESSORS = {
+    "gz": gzip.compress,
+    "bz2": bz2.compress,
+    "xz": lzma.compress,
+    "zst": lambda content: pa.compress(content, "zstd", asbytes=True),
+}
+
 
 def awkward_csv(seed: int, n_rows: int) -> bytes:
     draw = random.Random(seed)
@@ -68,6 +78,12 @@ def with_last_group_damaged(content: bytes) -> bytes:
     return content[:at] + b"\xff" * 16 + content[at + 16 :]
 
 
+def with_wrong_checksum(archive: bytes) -> bytes:
+    """The last member still inflates to its end, where its CRC-32 then does not match."""
+    at = archive.rindex(b"PK\x01\x02") + 16
+    return archive[:at] + bytes(4) + archive[at + 4 :]
+
+
 def members(n_members: int) -> dict[str, str]:
     return {
         f"{n_members - m}.csv": "n,note\n" + "".join(f"{100 * m + n},x\n" for n in range(100))
@@ -79,13 +95,13 @@ def members(n_members: int) -> dict[str, str]:
 def decode(request, spark, tmp_path):
     """Decodes files that lie in a folder, or that are the rows of a table."""
 
-    def run(contents: dict[str, bytes], split_bytes: int = formats.SPLIT_BYTES):
+    def run(contents: dict[str, bytes], split_bytes: int = formats.SPLIT_BYTES, kinds=None):
         for name, content in contents.items():
             (tmp_path / name).write_bytes(content)
         table = pa.table({"file_name": contents.keys(), "content": contents.values()})
         in_folder = request.param == "folder"
         landed = list_folder(spark, str(tmp_path)) if in_folder else spark.createDataFrame(table)
-        return decode_files(landed, NOTES, split_bytes=split_bytes)
+        return decode_files(landed, NOTES, kinds, split_bytes)
 
     return run
 
@@ -190,6 +206,100 @@ def test_each_member_is_inflated_once_from_its_own_bytes(monkeypatch, held_bytes
     assert (sum(map(len, inflated)) == n_bytes) == bool(held_bytes)
 
 
+def test_one_large_member_is_decoded_by_many_tasks_and_rejected_whole(spark, decode):
+    table, groups = awkward_csv(seed=3, n_rows=5_000), row_groups(12, 5_000)
+    contents = {
+        "csv.zip": zipped({"a.csv": "n,note\n-1,a", "b.csv": table, "c.csv": "n,note\n-2,c"}),
+        "parquet.zip": zipped({"only": groups}),
+        "short_row.zip": zipped({"only.csv": table + b"\none field"}),
+        "checksum.zip": with_wrong_checksum(zipped({"only.csv": table})),
+        "footer.zip": with_wrong_checksum(zipped({"only": groups})),
+        "last_group.zip": zipped({"only": with_last_group_damaged(groups)}),
+    }
+    decoded = decode(contents, split_bytes=1)
+    n_rows = {"csv.zip": 5_002, "parquet.zip": 60_000}
+    assert verdicts(decoded) == {name: "ok" if name in n_rows else "rejected" for name in contents}
+    in_order = enumerate([(-1, "a"), *read_plainly(table), (-2, "c")])
+    assert records(decoded.rows, "file_name", "row_position", "n", "note") == [
+        *(("csv.zip", at, *row) for at, row in in_order),
+        *(("parquet.zip", n, n, f"row {n}") for n in range(60_000)),
+    ]
+    assert column(decoded.splits.where("file_name = 'csv.zip'"), "n_rows", "split_number") == [
+        1,
+        5_000,
+        1,
+    ]
+    (reason,) = column(decoded.splits.where("file_name = 'checksum.zip'"), "reason")
+    assert reason.startswith("BadZipFile: Bad CRC-32")
+    for name, n in n_rows.items():
+        tasks = decoding_tasks(spark, decoded, name)
+        assert sum(tasks) == n and max(tasks) < n / 5
+
+
+def test_compressed_csv_is_read_at_any_size_and_rejected_when_cut_off(spark, decode):
+    large, small = awkward_csv(seed=4, n_rows=10_000), awkward_csv(seed=5, n_rows=10)
+    plain, contents = {}, {}
+    for suffix, compress in COMPRESSORS.items():
+        plain |= {f"large.{suffix}": large, f"{suffix} under another name": small}
+        # Tools that compress in parallel write several streams, cut anywhere, into one file.
+        contents[f"large.{suffix}"] = compress(large[:1_001]) + compress(large[1_001:])
+        contents[f"{suffix} under another name"] = compress(small)
+        contents[f"cut_off.{suffix}"] = contents[f"large.{suffix}"][:-3]
+    decoded = decode(contents, 1, Formats(compressed=True))
+    assert verdicts(decoded) == {name: "ok" if name in plain else "rejected" for name in contents}
+    assert records(decoded.rows, "file_name", "row_position", "n", "note") == [
+        (name, n, n, note) for name in sorted(plain) for n, note in read_plainly(plain[name])
+    ]
+    assert len(decoding_tasks(spark, decoded, "large.gz")) > 5
+
+
+def test_a_feed_takes_no_compressed_files(decode):
+    assert verdicts(decode({"a.csv.gz": gzip.compress(b"n,note\n1,a")})) == {"a.csv.gz": "rejected"}
+
+
+@pytest.mark.parametrize("is_held", [True, False])
+@pytest.mark.parametrize("name", ["a.csv", "a.parquet", "a.zip", "like_parquet.csv"])
+def test_pieces_hold_their_members_rows_and_inflate_it_at_most_twice(monkeypatch, name, is_held):
+    member = {
+        "a.csv": lambda: awkward_csv(seed=6, n_rows=5_000),
+        "a.parquet": lambda: row_groups(40, 1_000),
+        "a.zip": lambda: zipped(members(1_000)),
+        "like_parquet.csv": lambda: b"PAR1,n\n" + b"x,1\n" * 100_000,
+    }[name]()
+    content = zipped({name: member})
+    expected = pa.Table.from_batches(Formats().read("all.zip", io.BytesIO(content)))
+    n_inflated, inflate = [], zipfile.ZipExtFile._read1
+
+    def counted(*arguments) -> bytes:
+        n_inflated.append(len(data := inflate(*arguments)))
+        return data
+
+    monkeypatch.setattr(zipfile.ZipExtFile, "_read1", counted)
+    monkeypatch.setattr(formats, "HELD_MEMBER_BYTES", len(member) if is_held else 100_000)
+    monkeypatch.setattr(formats, "FOOTER_BYTES", 80_000)
+    (split,) = Formats().cut("all.zip", io.BytesIO(content), 1)
+    pieces = list(Formats().unpack("all.zip", io.BytesIO(content), split, 1))
+    assert sum(n_inflated) <= len(member) * (1 if is_held or name == "a.csv" else 2)
+    assert len(pieces) > 5 and max(len(piece.content) for piece in pieces) < len(member) / 3
+    batches = (batch for piece in pieces for batch in Formats().read_piece(piece))
+    assert pa.Table.from_batches(batches).equals(expected)
+
+
+@pytest.mark.parametrize("limits", [(1_000, 80_000), (100_000, 100)], ids=["group", "footer"])
+def test_a_member_too_coarse_for_pieces_is_still_read(decode, monkeypatch, limits):
+    for name, limit in zip(("HELD_MEMBER_BYTES", "FOOTER_BYTES"), limits):
+        monkeypatch.setattr(formats, name, limit)
+    decoded = decode({"a.zip": zipped({"only": row_groups(4, 4_000)})}, split_bytes=1)
+    assert column(decoded.rows, "row_position", "n") == list(range(16_000))
+
+
+def test_pieces_of_a_report_have_their_columns_in_lower_case():
+    content, reports = zipped({"a.csv": "N,NOTE\n" + "1,x\n" * 50_000}), Formats(reports=True)
+    (split,) = reports.cut("a.zip", io.BytesIO(content), 1)
+    *_, last = reports.unpack("a.zip", io.BytesIO(content), split, 1)
+    assert next(reports.read_piece(last)).column_names == ["n", "note"]
+
+
 def test_copies_are_recognised_across_blocks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "SPLIT_BYTES", 64)
     (folder := tmp_path / "renewable_files").mkdir()
