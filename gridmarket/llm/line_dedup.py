@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.llm.corpus import keyed_rows, keyed_texts, let
+from gridmarket.llm.skew import build_side, source_bytes
 
 WINDOW_LINES = 3
 
@@ -87,7 +88,7 @@ def _with_removed(docs: DataFrame, window: int) -> DataFrame:
     repeats = F.array_except(starts, F.coalesce("firsts", F.array().cast("array<int>")))
     return (
         keyed_rows(docs)
-        .join(firsts.hint("shuffle_hash"), "doc", "left")
+        .join(build_side(firsts, source_bytes(docs)), "doc", "left")
         .select("row", let(repeats, lambda later: _merged(later, window)).alias("removed"))
     )
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from gridmarket.llm import minhash
 from gridmarket.llm.batches import map_values, utf8
 from gridmarket.llm.corpus import NO_ID, keyed_rows, keyed_texts
-from gridmarket.llm.skew import hot_keys, sized, split_join
+from gridmarket.llm.skew import build_side, hot_keys, sized, source_bytes, split_join
 from gridmarket.operators.components import connected_components
 from gridmarket.session import stage
 
@@ -85,7 +85,7 @@ def without_near_duplicates(
     repeats = Window.partitionBy("doc").orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
         keyed_rows(docs)
-        .join(copies.hint("shuffle_hash"), "doc", "left_anti")
+        .join(build_side(copies, source_bytes(docs)), "doc", "left_anti")
         .withColumn("repeat", F.row_number().over(repeats))
         .where(F.col("repeat") == 1)
         .select("row.*")
@@ -131,7 +131,7 @@ def _components(sets: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
     shared = stage(banded.groupBy("bucket").count().where(F.col("count") > 1))
     hot = hot_keys(shared)
     candidates = stage(
-        split_join(banded, shared.hint("shuffle_hash"), "bucket", hot)
+        split_join(banded, build_side(shared, source_bytes(sets)), "bucket", hot)
         .groupBy("vertex")
         .agg(F.collect_list("bucket").alias("buckets"))
         .join(sets.select("vertex", "doc", "n_shingles", "sketch"), "vertex")
@@ -215,8 +215,10 @@ def _bridges(labelled: DataFrame, hot: list, rule: _Rule) -> DataFrame:
             F.col("profile").alias(name),
         )
 
+    (mean_tiles,) = visitors.agg(F.avg(F.ceil(F.col("n_members") / TILE_ROWS))).first()
+    visiting_bytes = source_bytes(visitors) * (mean_tiles or 0)
     meetings = tiles(members, "members", "visitors", "other").join(
-        tiles(visitors, "visitors", "members", "one").hint("shuffle_hash"),
+        build_side(tiles(visitors, "visitors", "members", "one"), visiting_bytes),
         ["cell", "members", "visitors"],
     )
     return _likely_pairs(meetings, "component", rule)

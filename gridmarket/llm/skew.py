@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridmarket.operators.joins import measure
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+HASHED_PARTITION_BYTES = 128 * 1024 * 1024
 HOT_KEYS = 1_000
 HOT_ROWS = 1_000
 SLICES = 256
@@ -17,7 +18,23 @@ FILTER_WORDS = 2**21
 def sized(df: DataFrame) -> DataFrame:
     """Checkpoint one side of a join, and broadcast it if it proves to be small."""
     rows, n_bytes = measure(df)
-    return F.broadcast(rows) if n_bytes <= BROADCAST_LIMIT_BYTES else rows.hint("shuffle_hash")
+    return F.broadcast(rows) if n_bytes <= BROADCAST_LIMIT_BYTES else build_side(rows, n_bytes)
+
+
+def build_side(df: DataFrame, n_bytes: float) -> DataFrame:
+    """The smaller side of a shuffled join, given ``n_bytes`` as an upper estimate of its size.
+
+    Hashing it spares sorting the other side, which is often the texts. A hash table cannot spill
+    though, so beyond ``HASHED_PARTITION_BYTES`` a partition both sides are sorted and merged.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("shuffle_hash" if n_bytes <= partitions * HASHED_PARTITION_BYTES else "merge")
+
+
+def source_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` reads, found without a job. An unknown size counts as huge."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
 
 
 def hot_keys(sizes: DataFrame) -> list:
