@@ -8,9 +8,10 @@
 3. Each suffix is compared with its neighbour. That extends a match to the right, and the words
    before the head then extend it to the left, until it spans a window.
 
-The array is range-partitioned down to the single occurrence, so a passage in a third of all
-documents is spread over many tasks. Matches that may continue in another block are settled
-afterwards from one row per block, and so no repeat is lost. Words are compared by their hashes.
+The array is partitioned by head, which takes no sampling pass. A crowded head is cut into slices by
+its count, so a passage in a third of all documents is spread over many tasks. Matches that may
+continue in another block are settled afterwards from one row per block, and so no repeat is lost.
+Words are compared by their hashes.
 """
 
 from __future__ import annotations
@@ -26,10 +27,16 @@ from pyspark.sql import functions as F
 
 from gridmarket.llm.batches import map_values, slices, utf8
 from gridmarket.llm.corpus import NO_ID, keyed_texts
+from gridmarket.llm.skew import build_side, source_bytes
 from gridmarket.llm.words import gram_hashes, scramble, word_hashes
+from gridmarket.operators.joins import dimension_join, measure
+from gridmarket.session import stage
 
 MIN_WORDS = 50
 
+# A head with more places than this is crowded, and cut into slices of about so many.
+SLICE_PLACES = 1_000
+
 _WORD = re.compile(r"[^ \t-\r]+")
 _SUFFIXES = "array<struct<head:long,position:int,before:binary,after:binary>>"
 _MATCHES = (
@@ -68,19 +75,20 @@ def dedup_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if min_words < 2:
         raise ValueError(f"a passage needs at least two words, not {min_words}")
     shape = _Shape(min_words, max(1, min_words // 3))
-    # Both joins below need exactly these columns, so Spark shuffles the texts once for the two.
+    # Both joins with them need exactly these columns, so Spark shuffles the texts once for the two.
     texts = keyed_texts(docs).drop("doc_id")
     doc_id = F.nullif("doc.id", F.lit(NO_ID)).cast(docs.schema["doc_id"].dataType)
-    suffixes = _suffixes(texts, _lone_minimisers(texts, shape), shape)
+    lone_minimisers, crowded_heads = _count_heads(texts, shape)
+    suffixes = _suffixes(texts, lone_minimisers, shape)
     ranges = (
-        _settle(_compare_neighbours(suffixes, shape))
+        _settle(_compare_neighbours(suffixes, crowded_heads, shape))
         .repartition("doc")
         .groupBy("doc")
         .agg(F.collect_list(F.array("start", "end", F.col("is_later").cast("int"))).alias("ranges"))
     )
     cut = map_values(_cut, _CUT, F.when(F.isnotnull("ranges"), utf8("text")), F.col("ranges"))
     return (
-        texts.join(ranges.hint("shuffle_hash"), "doc", "left")
+        texts.join(build_side(ranges, source_bytes(texts)), "doc", "left")
         .select(doc_id.alias("doc_id"), "text", cut.alias("cut"))
         .select(
             "doc_id",
@@ -112,18 +120,20 @@ def _minimisers(hashes: np.ndarray, shape: _Shape) -> tuple[np.ndarray, np.ndarr
     return positions, heads[positions], bounds
 
 
-def _lone_minimisers(texts: DataFrame, shape: _Shape) -> DataFrame:
-    """Per ``doc``: the ordinals of the minimisers whose head is ``lone``, and if ``all_lone``.
+def _count_heads(texts: DataFrame, shape: _Shape) -> tuple[DataFrame, DataFrame]:
+    """The rarest and the most frequent heads, from one count of them all.
 
-    Sending back these, and not the shared heads, spares a join on heads that may be very frequent.
+    First, per ``doc``: the ordinals of the minimisers whose head is ``lone``, and if ``all_lone``.
+    Sending back these, and not the shared heads, spares a shuffle of the suffixes that match none.
+    Second, each crowded ``head`` with its ``n_slices``.
     """
 
     def heads(content: bytes) -> np.ndarray:
         return _minimisers(word_hashes(content), shape)[1]
 
     every = texts.select("doc", map_values(heads, "array<long>", utf8("text")).alias("heads"))
-    fields = ("id", "variant", "n_heads", "ordinal")
-    return (
+    fields, is_lone = ("id", "variant", "n_heads", "ordinal"), F.col("n_places") == 1
+    counted = stage(
         every.select(
             "doc.*",
             F.size("heads").alias("n_heads"),
@@ -131,15 +141,25 @@ def _lone_minimisers(texts: DataFrame, shape: _Shape) -> DataFrame:
         )
         .groupBy("head")
         .agg(F.count("ordinal").alias("n_places"), *(F.max(name).alias(name) for name in fields))
-        .where(F.col("n_places") == 1)
-        .select(F.struct("id", "variant").alias("doc"), "n_heads", "ordinal")
-        .repartition("doc")
-        .groupBy("doc")
+        .where(is_lone | (F.col("n_places") > SLICE_PLACES))
+        .select(
+            F.when(is_lone, F.struct("id", "variant")).alias("doc"),
+            F.when(~is_lone, F.struct("head", "n_places")).alias("crowd"),
+            "n_heads",
+            "ordinal",
+        )
+        .repartition("doc", "crowd")
+        .groupBy("doc", "crowd")
         .agg(
             F.collect_list("ordinal").alias("lone"),
             (F.count("*") == F.max("n_heads")).alias("all_lone"),
         )
     )
+    n_slices = F.ceil(F.col("crowd.n_places") / SLICE_PLACES).alias("n_slices")
+    return (
+        counted.where(F.isnull("crowd")).drop("crowd"),
+        counted.where(F.isnotnull("crowd")).select("crowd.head", n_slices),
+    )
 
 
 def _suffixes(texts: DataFrame, lone_minimisers: DataFrame, shape: _Shape) -> DataFrame:
@@ -157,7 +177,7 @@ def _suffixes(texts: DataFrame, lone_minimisers: DataFrame, shape: _Shape) -> Da
 
     suffixes = map_values(shared_suffixes, _SUFFIXES, utf8("text"), F.col("lone"))
     return (
-        texts.join(lone_minimisers.hint("shuffle_hash"), "doc", "left")
+        texts.join(build_side(lone_minimisers, source_bytes(texts)), "doc", "left")
         .where(~F.col("all_lone").eqNullSafe(True))
         .select("doc", suffixes.alias("suffixes"))
         .select("doc", F.inline_outer("suffixes"))
@@ -165,22 +185,25 @@ def _suffixes(texts: DataFrame, lone_minimisers: DataFrame, shape: _Shape) -> Da
     )
 
 
-def _compare_neighbours(suffixes: DataFrame, shape: _Shape) -> DataFrame:
+def _compare_neighbours(suffixes: DataFrame, crowded_heads: DataFrame, shape: _Shape) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in slices(batch):
                 yield from _block_matches(block, shape)
 
-    order = ("head", "after", "doc", "position")
-    in_order = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.mapInArrow(compare, _MATCHES)
+    return (
+        dimension_join(suffixes, measure(crowded_heads), ["head"], "left")
+        .repartition("head", F.pmod(F.xxhash64("doc", "position"), "n_slices"))
+        .sortWithinPartitions("head", "after", "doc", "position")
+        .mapInArrow(compare, _MATCHES)
+    )
 
 
 def _block_matches(block: pa.RecordBatch, shape: _Shape) -> Iterator[pa.RecordBatch]:
     """The ranges of words that repeat within one block of the sorted array.
 
-    The heads at the block's two ends may go on in other blocks. The first occurrence of each of
-    their windows is left open, and carries the window's ``head`` and ``print``.
+    Crowded heads, and those at the block's two ends, may go on in other blocks. The first
+    occurrence of each of their windows is left open, and carries its ``head`` and ``print``.
     """
     heads, positions = block["head"].to_numpy(), block["position"].to_numpy()
     (before, n_before), (after, n_after) = (
@@ -221,7 +244,8 @@ def _block_matches(block: pa.RecordBatch, shape: _Shape) -> Iterator[pa.RecordBa
 
     for later, chosen in ((True, is_later), (False, is_first & has_later)):
         yield matches(*_merged(places[chosen], places[chosen] + shape.window), later)
-    is_open = is_first & np.isin(heads[row], heads[[0, -1]])
+    is_crowded = block["n_slices"].is_valid().to_numpy(zero_copy_only=False)
+    is_open = is_first & (is_crowded | np.isin(heads, heads[[0, -1]]))[row]
     row, right, starts = row[is_open], right[is_open], places[is_open]
     prints = scramble(to_the_left[is_open]) + _prefix_hashes(after)[row, right]
     yield matches(starts, starts + shape.window, False, heads[row], prints.view(np.int64))

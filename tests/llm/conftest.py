@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+COALESCE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture(scope="session")
@@ -21,3 +22,11 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(BATCH_SETTING, "7")
     yield
     spark.conf.unset(BATCH_SETTING)
+
+
+@pytest.fixture
+def every_partition(spark: SparkSession) -> Iterator[None]:
+    """Give each shuffle partition a task of its own, however few rows it has."""
+    spark.conf.set(COALESCE_SETTING, "false")
+    yield
+    spark.conf.unset(COALESCE_SETTING)

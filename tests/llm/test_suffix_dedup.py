@@ -5,9 +5,9 @@ from collections import Counter
 
 import pytest
 
-from gridmarket.llm import queries
+from gridmarket.llm import queries, suffix_dedup
 from gridmarket.llm.suffix_dedup import dedup_passages
-from tests.llm.texts import by_id, documents, prose, with_clashes
+from tests.llm.texts import by_id, documents, plan, prose, with_clashes
 
 
 def brute_force(texts: dict[int, str], length: int) -> dict[int, tuple[int, int, list[str]]]:
@@ -61,6 +61,25 @@ def test_a_passage_in_most_documents_survives_once(spark, small_batches):
     assert outcome(dedup_passages(documents(spark, texts.items()))) == brute_force(texts, 50)
 
 
+@pytest.mark.parametrize("slice_places", [1, 20])
+def test_crowded_heads_are_sliced_over_tasks_and_lose_no_repeat(
+    spark, every_partition, monkeypatch, slice_places
+):
+    monkeypatch.setattr(suffix_dedup, "SLICE_PLACES", slice_places)
+    draw = random.Random(slice_places)
+    texts = {n: " ".join(draw.choices("abcd", k=draw.randint(0, 90))) for n in range(300)}
+    found = dedup_passages(documents(spark, texts.items()), 9)
+    assert outcome(found) == brute_force(texts, 9)
+
+
+def test_suffixes_are_built_once_and_texts_shuffled_once(spark, sample):
+    found = dedup_passages(spark.read.parquet(f"{sample}/documents.parquet"))
+    found.collect()
+    final = plan(found).partition("== Initial Plan ==")[0]
+    assert "rangepartitioning" not in final and "ReusedExchange" in final
+    assert final.count("shared_suffixes(") == 1
+
+
 def test_the_sample_matches_brute_force(spark, sample, sample_texts):
     assert outcome(queries.repeated_passages(spark, sample)) == brute_force(sample_texts, 50)
 
