@@ -9,7 +9,8 @@ are the same on every run.
    counts and the document frequencies, and are added up before they leave the task.
 3. Pairs are evaluated sparsely. All terms that a source lacks have the same share, its floor. So a
    pair starts from the two floors, is corrected by a histogram of each side's shares, and then
-   only by the terms that both sides use.
+   only by the terms that both sides use. Those are summed in tiles, of one band of sources against
+   another, so what a task holds does not grow with the number of sources.
 """
 
 from __future__ import annotations
@@ -29,8 +30,15 @@ from gridmarket.session import stage
 # Shares are in parts of this many.
 SCALE = 1_000_000_000
 
-# How much text is counted up at a time.
+# How much text is counted up at a time, and about how many of its counts for single sources.
 BLOCK_BYTES = 12 * 1024 * 1024
+BLOCK_COUNTS = 2_000_000
+
+# The most sources that one row of a text lists, and the sources on each side of a tile of pairs.
+ROW_SOURCES = 16_384
+BAND_SOURCES = 512
+
+_SLICES_PER_TASK = 8
 
 _GROUP = ["lang", "source"]
 _COUNTS = "lang binary, term binary, source binary, n long, n_docs long"
@@ -100,48 +108,66 @@ def collapsed_texts(docs: DataFrame) -> DataFrame:
     """Each distinct ``content`` of a ``lang`` once, with the ``copies`` that each source has.
 
     Texts are told apart by SHA-256. Copies collapse before the shuffle, and are counted apart from
-    the texts, so that these cross it just once.
+    the texts, so that these cross it just once. Only a text that more than ``ROW_SOURCES`` sources
+    hold has further rows, for the rest of them.
     """
     named = docs.select(*(utf8(name).alias(name) for name in _GROUP), utf8("text").alias("content"))
     rows, text = named.withColumn("digest", F.unhex(F.sha2("content", 256))), ["lang", "digest"]
     copies = (
         rows.groupBy(*text, "source")
         .count()
-        .groupBy(*text)
+        .withColumn("band", _band(text, ROW_SOURCES))
+        .groupBy(*text, "band")
         .agg(F.collect_list(F.struct("source", "count")).alias("copies"))
     )
     distinct = rows.groupBy(*text).agg(F.first("content").alias("content"))
-    return distinct.join(copies.hint("merge"), text).drop("digest")
+    return distinct.join(copies.hint("merge"), text).drop("digest", "band")
+
+
+def _band(keys: list[str], n_sources: int) -> Column:
+    """Number the runs of ``n_sources`` rows that share the ``keys``, from 0."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("source")) - 1
+    return F.floor(place / n_sources)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The weighted counts of each block of collapsed texts, by term and then by group."""
     for block in gathered(batches, BLOCK_BYTES):
-        terms, term, text, n = _terms_of_texts(block["content"])
+        terms, *found = _terms_of_texts(block["content"])
         owners = block["copies"].value_parent_indices()
         sources, copies = block["copies"].flatten().flatten()
         langs = block["lang"].take(owners)
         codes = (own.dictionary_encode().indices.to_numpy() for own in (langs, sources))
         _, group = np.unique(np.column_stack(list(codes)), axis=0, return_inverse=True)
 
-        # Each term of a text is repeated for each source that holds the text.
-        n_holders = np.bincount(owners, minlength=len(block))
-        repeats, first_holder = n_holders[text], (np.cumsum(n_holders) - n_holders)[text]
-        holder = np.repeat(first_holder - np.cumsum(repeats) + repeats, repeats)
+        for term, holder, n in _for_each_holder(*found, np.bincount(owners, minlength=len(block))):
+            cells = term * len(group) + group[holder]
+            order = np.argsort(cells)
+            firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+            weights, leading = copies.to_numpy()[holder[order]], order[firsts]
+            yield pa.record_batch(
+                {
+                    "lang": langs.take(holder[leading]),
+                    "term": terms.take(term[leading]),
+                    "source": sources.take(holder[leading]),
+                    "n": np.add.reduceat(n[order] * weights, firsts),
+                    "n_docs": np.add.reduceat(weights, firsts),
+                }
+            )
+        pa.default_memory_pool().release_unused()
+
+
+def _for_each_holder(
+    term: np.ndarray, text: np.ndarray, n: np.ndarray, n_holders: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Repeat each term and count of a text for each source that holds it, in bounded portions."""
+    first_holder, so_far = np.cumsum(n_holders) - n_holders, np.cumsum(n_holders[text])
+    cuts = 1 + np.flatnonzero(np.diff(so_far // BLOCK_COUNTS))
+    for terms, texts, counts in zip(*(np.split(own, cuts) for own in (term, text, n))):
+        repeats = n_holders[texts]
+        holder = np.repeat(first_holder[texts] - np.cumsum(repeats) + repeats, repeats)
         holder += np.arange(len(holder))
-        cells = np.repeat(term, repeats) * len(group) + group[holder]
-        order = np.argsort(cells)
-        firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
-        weights, leading = copies.to_numpy()[holder[order]], order[firsts]
-        yield pa.record_batch(
-            {
-                "lang": langs.take(holder[leading]),
-                "term": terms.take(cells[leading] // len(group)),
-                "source": sources.take(holder[leading]),
-                "n": np.add.reduceat(np.repeat(n, repeats)[order] * weights, firsts),
-                "n_docs": np.add.reduceat(weights, firsts),
-            }
-        )
+        yield np.repeat(terms, repeats), holder, np.repeat(counts, repeats)
 
 
 def _terms_of_texts(contents: pa.BinaryArray) -> tuple[pa.Array, *tuple[np.ndarray, ...]]:
@@ -174,7 +200,7 @@ def _kept_counts(counts: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _group_sizes(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each group's occurrences ``n_terms``, and its language's ``n_lang_terms`` and ``n_kept``."""
+    """Each group's occurrences ``n_terms`` and its ``band``, beside its language's totals."""
     occurring = docs.select(*(utf8(name).cast("string").alias(name) for name in _GROUP))
     lang = Window.partitionBy("lang")
     return (
@@ -183,6 +209,8 @@ def _group_sizes(docs: DataFrame, counts: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n_terms"), F.count_if("is_first").alias("n_first"))
         .withColumn("n_lang_terms", F.sum("n_terms").over(lang))
         .withColumn("n_kept", F.sum("n_first").over(lang))
+        .withColumn("band", _band(["lang"], BAND_SOURCES))
+        .withColumn("n_bands", F.max("band").over(lang) + 1)
     )
 
 
@@ -233,12 +261,34 @@ def _common_terms(shares: DataFrame) -> DataFrame:
         - _difference(one.floor, other.p)
         + _difference(one.floor, other.floor)
     )
+    others = F.when(F.col("low") == F.col("high"), F.slice("ones", 1, F.col("place")))
     return (
-        shares.repartition("lang", "term")
-        .groupBy("lang", "term")
-        .agg(F.collect_list(F.struct("source", "p", "floor")).alias("users"))
-        .select("lang", "users", F.posexplode("users").alias("place", "one"))
-        .select("lang", "one", F.explode(F.slice("users", 1, F.col("place"))).alias("other"))
+        _users_by_tile(shares)
+        .select("*", F.posexplode("ones").alias("place", "one"))
+        .select("lang", "one", F.explode(others.otherwise(F.col("others"))).alias("other"))
         .select("lang", one.source, other.source, correction)
         .toDF("lang", "one", "other", "value")
     )
+
+
+def _users_by_tile(shares: DataFrame) -> DataFrame:
+    """Per term and two bands: the ``ones`` that use it in the ``low`` band, and the ``others``.
+
+    A tile's terms stay together, so that its pairs are summed before they cross a shuffle. Only if
+    a language has too few tiles to keep all tasks busy are they sliced by term.
+    """
+    tasks = int(shares.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_bands, tile = F.col("n_bands"), ["lang", "low", "high", "slice"]
+    n_slices = F.ceil(_SLICES_PER_TASK * tasks / (n_bands * n_bands))
+    user, is_low = F.struct("source", "p", "floor"), F.col("band") == F.col("low")
+    return (
+        shares.withColumn("partner", F.explode(F.sequence(F.lit(0), n_bands - 1)))
+        .withColumns({"low": F.least("band", "partner"), "high": F.greatest("band", "partner")})
+        .withColumn("slice", F.pmod(F.xxhash64("term"), n_slices))
+        .repartition(tasks, *tile)
+        .groupBy(*tile, "term")
+        .agg(
+            F.collect_list(F.when(is_low, user)).alias("ones"),
+            F.collect_list(F.when(~is_low, user)).alias("others"),
+        )
+    )

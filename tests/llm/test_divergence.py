@@ -3,7 +3,9 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
+import pyarrow as pa
 import pytest
 
 from gridmarket.llm import divergence
@@ -72,6 +74,41 @@ def test_odd_rows_match_brute_force(spark, rows, small_batches, monkeypatch):
     assert outcome(audit_sources(pages(spark, rows))) == brute_force(rows)
 
 
+def test_many_sources_are_compared_in_bounded_tiles(spark, rows, monkeypatch):
+    def recorded(shares):
+        tiles.append(users_by_tile(shares))
+        return tiles[-1]
+
+    tiles, users_by_tile = [], divergence._users_by_tile
+    monkeypatch.setattr(divergence, "_users_by_tile", recorded)
+    for name, bound in {"BAND_SOURCES": 7, "ROW_SOURCES": 16, "BLOCK_COUNTS": 50}.items():
+        monkeypatch.setattr(divergence, name, bound)
+    draw = random.Random(1)
+    mirrors = [("xx", f"mirror {n}", "the same notice ka") for n in range(40)]
+    crowd = rows + mirrors + [(*mirror[:2], babble(draw, "ka lo mi", 20)) for mirror in mirrors]
+
+    assert outcome(audit_sources(pages(spark, crowd))) == brute_force(crowd)
+    assert outcome(tiles[0].selectExpr("max(size(ones))", "max(size(others))")) == [(7, 7)]
+    listed = collapsed_texts(pages(spark, mirrors)).selectExpr("size(copies)")
+    assert outcome(listed) == [(8,), (16,), (16,)]
+
+
+def test_a_long_text_of_many_sources_is_counted_in_portions(monkeypatch):
+    monkeypatch.setattr(divergence, "BLOCK_COUNTS", 1_000)
+    words = [bytes(letters) for letters in product(b"abcdefgh", repeat=3)]
+    copies = [{"source": b"%d" % n, "count": n + 1} for n in range(30)]
+    listed = pa.array([copies], pa.list_(pa.struct({"source": pa.binary(), "count": pa.int64()})))
+    text = pa.record_batch({"lang": [b"xx"], "content": [b" ".join(words * 2)], "copies": listed})
+    portions = list(divergence._count_terms([text]))
+
+    assert max(map(len, portions)) <= 1_000 + len(copies)
+    assert sorted(tuple(row.values()) for own in portions for row in own.to_pylist()) == sorted(
+        (b"xx", word, own["source"], 2 * own["count"], own["count"])
+        for word in words
+        for own in copies
+    )
+
+
 def test_copies_are_tokenized_once_and_count_towards_the_frequencies(spark):
     rows = [("xx", "a", "common")] * 7 + [("xx", "b", "common")] * 3 + [("xx", "b", "scarce")] * 9
     collapsed = collapsed_texts(pages(spark, rows)).collect()
