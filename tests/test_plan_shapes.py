@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmarket.jobs import all_jobs
+from gridmarket.operators.frames import count_copies
 from gridmarket.operators.joins import dimension_join, lookup_join, measure
 from gridmarket.operators.ranking import number_rows
 from gridmarket.plans.settlement import at_each_node
@@ -133,3 +134,31 @@ def test_a_pools_day_meets_its_nodes_in_many_tasks(spark):
     tasks = pairs.groupBy("task").agg(F.count("*"), F.count_distinct("award", "node")).collect()
     assert sum(row[1] for row in tasks) == sum(row[2] for row in tasks) == 288 * 3_000
     assert max(row[1] for row in tasks) < 288 * 3_000 / 3
+
+
+def test_more_rows_are_counted_up_in_more_tasks_and_only_after_the_shuffle(spark):
+    n_rows = 5_000_000
+    counted = count_copies(spark.range(n_rows).withColumn("at", F.lit(0)), "at")
+    assert "Aggregate" not in plan_of(counted).partition("Exchange")[2]
+    sizes = [row[1] for row in counted.groupBy(F.spark_partition_id()).sum("copies").collect()]
+    assert sum(sizes) == n_rows and max(sizes) < 550_000
+
+
+def test_a_crowded_rows_copies_are_counted_up_before_the_shuffle(spark):
+    prices = "0.0D, double('-0.0'), double('NaN'), NULL"
+    rows = spark.range(0, 20_000, 1, 4).selectExpr(
+        "IF(id % 3 = 0, NULL, id DIV 8) AS node",
+        f"array({prices})[int(id % 4)] AS lmp",
+        "map('unit', id % 5 = 0) AS notes",
+        "id AS at",
+    )
+    counted = count_copies(rows, "at", rows_per_task=1_000)
+    assert "Aggregate" in plan_of(counted).rpartition("Exchange")[2]
+    expected = rows.groupBy("node", "lmp", "notes").agg(
+        F.count("*").alias("copies"), F.min("at").alias("first_at")
+    )
+    found, wanted = (
+        df.withColumns({"lmp": df.lmp.cast("string"), "notes": df.notes["unit"]})
+        for df in (counted, expected)
+    )
+    assert records(found) == records(wanted)
