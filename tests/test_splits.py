@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gridmarket.plans.quality import landed_file_audit
 from gridmarket.sources import csv_records, files, formats
+from gridmarket.sources.decoding import SplitDecoder
 from gridmarket.sources.files import list_folder
 from gridmarket.sources.formats import Formats
 from gridmarket.sources.schemas import TableSchema
@@ -253,6 +254,34 @@ def test_compressed_csv_is_read_at_any_size_and_rejected_when_cut_off(spark, dec
     assert len(decoding_tasks(spark, decoded, "large.gz")) > 5
 
 
+@pytest.mark.parametrize("name", ["a.zip", "a" * 250 + ".zip"], ids=["short", "long"])
+def test_decoded_batches_are_small_with_all_that_each_row_repeats(name):
+    numbers = list(map(str, range(100_000)))
+    table = "n,note,more\n" + "".join(f"{n},x,{n}\n" for n in numbers)
+    landed = pa.record_batch({"file_name": [name], "content": [zipped({"a.csv": table})]})
+    *batches, last = SplitDecoder(["n", "note"], ["n"], keep_extra=True)([landed])
+    assert max(batch.get_total_buffer_size() for batch in batches) < 3_000_000
+    rows = [row for batch in batches for row in batch["record"].to_pylist()]
+    assert [(row["_position"], row["n"], row["_extra"]) for row in rows] == [
+        (at, n, [("more", n)]) for at, n in enumerate(numbers)
+    ]
+    assert last["outcome"].field("n_rows").to_pylist() == [len(numbers)]
+
+
+def test_a_task_gets_its_share_of_a_large_member_in_small_pieces(spark, decode):
+    table = "n,note\n" + "".join(f"{n},{'x' * 10_000}\n" for n in range(4_000))
+    content = zipped({"only.csv": table})
+    (split,) = Formats().cut("a.zip", io.BytesIO(content), formats.SPLIT_BYTES)
+    pieces = Formats().unpack("a.zip", io.BytesIO(content), split, formats.SPLIT_BYTES)
+    assert max(len(piece.content) for piece in pieces) < 5_000_000
+
+    decoded = decode({"a.zip": content, "checksum.zip": with_wrong_checksum(content)})
+    assert verdicts(decoded) == {"a.zip": "ok", "checksum.zip": "rejected"}
+    assert records(decoded.rows, "row_position", "n") == [(n, n) for n in range(4_000)]
+    # Each archive is work for two tasks, and its ten pieces go round all four.
+    assert len(decoding_tasks(spark, decoded, "a.zip")) == 4
+
+
 def test_a_feed_takes_no_compressed_files(decode):
     assert verdicts(decode({"a.csv.gz": gzip.compress(b"n,note\n1,a")})) == {"a.csv.gz": "rejected"}
 
