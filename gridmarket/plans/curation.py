Build both markets of a price table in one pass in refresh_all_datasets

Symptom: refresh_all_datasets built the day-ahead and real-time tables apart, so it scanned each price source four times.
Evidence: On 0.12 GB it read 54.1 million rows; each market's sort sampled and then shuffled all 6.0 million energy prices and 0.7 million ancillary prices.
Fix: Ask the store for both markets at once, and give their shared sort up to the tasks that two sorts had, so that no task holds more rows.
Effect: at 1 GB of input CPU 1321 -> 1090 s, shuffle 2.65 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.17 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 503 -> 570 MB; at 6 GB of input CPU 4662 -> 4637 s, shuffle 15.91 -> 15.96 GB, spill 0.00 -> 0.00 GB, read 22.12 -> 12.90 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 1171 -> 1213 s, shuffle 2.74 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.23 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -7,6 +7,7 @@ An unreadable raw file stops a job before it stores anything, except among the w
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -231,19 +232,24 @@ def refresh_all_datasets(
     """Build the interval tables over all dates, side by side, and return a manifest of them.
 
     Finished tables are skipped unless ``rebuild`` is set, so a stopped run can simply be started
-    again. The manifest is counted from the stored files: one row per table and local month.
+    again. A dataset's two markets are built in one pass over its source if neither exists yet.
+    The manifest is counted from the stored files: one row per table and local month.
     """
     if not datasets or any(name not in INTERVAL_TABLES for name in datasets):
         raise ValueError(f"unknown dataset in {list(datasets)}: expected some of {INTERVAL_TABLES}")
     store = CuratedStore(spark, output_folder(spark, target, "refresh"), source)
+    markets: dict[str, list[str | None]] = defaultdict(list)
+    for dataset, market in map(STORED_TABLES.get, dict.fromkeys(datasets)):
+        markets[dataset.name].append(market and market.name)
 
     def build(name: str) -> DataFrame:
-        dataset, market = STORED_TABLES[name]
-        stored = store.cleaned(dataset.name, market and market.name, rebuild=rebuild)
-        return stored.select(F.lit(name).alias("dataset"), clock.local_time("ts_utc").alias("time"))
+        market = markets[name][0] if len(markets[name]) == 1 else None
+        stored = store.cleaned(name, market, rebuild=rebuild)
+        table = F.concat(F.lit(f"{name}_"), "market") if DATASETS[name].by_market else F.lit(name)
+        return stored.select(table.alias("dataset"), clock.local_time("ts_utc").alias("time"))
 
     return (
-        stack(run_concurrently(spark, build, dict.fromkeys(datasets)))
+        stack(run_concurrently(spark, build, markets))
         .groupBy("dataset", F.trunc(F.col("time").cast("date"), "month").alias("month_start"))
         .agg(
             F.count("*").alias("n_rows"),

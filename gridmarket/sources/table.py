@@ -27,6 +27,9 @@ MAX_PARTITION_DAYS = 28
 # The number of appends after which a partition is rewritten in one piece.
 MAX_FRAGMENTS = 64
 
+# Spark's scan splits are twice its target for a shuffle task, and rows about double out of Parquet.
+RANGES_PER_SCAN_TASK = 4
+
 # The folder name that Spark gives to rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -141,12 +144,16 @@ class Table:
         order: Sequence[Column | str] = (),
         properties: Mapping[str, Any] | None = None,
     ) -> None:
-        """Replace tables that are partitioned alike in one pass. ``which`` gives a row's key."""
+        """Replace tables that are partitioned alike in one pass. ``which`` gives a row's key.
+
+        The tables share one sort, which gets up to as many tasks as they would have had together.
+        """
         first = next(iter(tables.values()))
         draft, partitioning = first._new_folder(), ["table_key", *first._partitioning]
         # A number, since Spark sorts rows anew before it writes them by a text column.
         number = F.coalesce(*(F.when(which == key, n) for n, key in enumerate(tables)))
-        rows = _arranged(df.withColumn("table_key", number), partitioning, order)
+        ranges = _shared_ranges(df, len(tables)) if order else None
+        rows = _arranged(df.withColumn("table_key", number), partitioning, order, ranges)
         rows.write.partitionBy(*partitioning).parquet(draft)
         for key, table in enumerate(tables.values()):
             folder = table._new_folder()
@@ -250,12 +257,28 @@ class Table:
         self._commits.add(state)
 
 
+def _shared_ranges(df: DataFrame, n_tables: int) -> int | None:
+    """The tasks for one sort of several tables, or ``None`` while one table's share will do."""
+    per_table = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = RANGES_PER_SCAN_TASK * df.rdd.getNumPartitions()
+    return min(needed, n_tables * per_table) if needed > per_table else None
+
+
 def _arranged(
-    df: DataFrame, partitioning: Sequence[str], order: Sequence[Column | str]
+    df: DataFrame,
+    partitioning: Sequence[str],
+    order: Sequence[Column | str],
+    ranges: int | None = None,
 ) -> DataFrame:
-    """Bring each partition's rows together into few files, sorted if asked. Large ones split."""
+    """Bring each partition's rows together into few files, sorted if asked. Large ones split.
+
+    A sort is cut into so many ``ranges`` if given, and else as Spark sees fit.
+    """
     if not order:
         return df.hint("rebalance", *partitioning) if partitioning else df
     # The input task breaks ties, so that a flood of equal rows spans several ranges.
     tagged = df.withColumn("_origin", F.spark_partition_id())
-    return tagged.orderBy(*partitioning, *order, "_origin").drop("_origin")
+    keys = [*partitioning, *order, "_origin"]
+    if ranges:
+        return tagged.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys).drop("_origin")
+    return tagged.orderBy(*keys).drop("_origin")

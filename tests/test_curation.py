@@ -13,9 +13,20 @@ from gridmarket.sources.files import MissingSourceError
 from gridmarket.sources.filesystem import FileSystem
 from gridmarket.sources.schemas import SchemaError
 from gridmarket.sources.store import CuratedStore
+from gridmarket.sources.warehouse import FolderWarehouse, FrameWarehouse
 from tests.compare import assert_same_rows
 from tests.landed_files import parquet, zipped
-from tests.rows import column, instant, listing, mapping, price, raw_table, reading, records
+from tests.rows import (
+    column,
+    instant,
+    listing,
+    mapping,
+    price,
+    raw_frame,
+    raw_table,
+    reading,
+    records,
+)
 
 FEBRUARY = DateRange.of("2025-02-01", "2025-03-01")
 
@@ -183,6 +194,46 @@ def test_a_stopped_refresh_keeps_what_it_finished(spark, market, target):
     ]
 
 
+def test_a_refresh_reads_the_source_of_both_markets_once(spark, market, target, monkeypatch):
+    hour = "2025-01-31T23"
+    rows = [price(hour, 1), price(hour, None, None, "RTM"), price(hour, 3, run="RUC")] * 2
+    reads, raw = [], FolderWarehouse.raw
+
+    def recorded(warehouse, name, *bounds):
+        reads.append(name)
+        return raw(warehouse, name, *bounds)
+
+    monkeypatch.setattr(FolderWarehouse, "raw", recorded)
+    tables = ["energy_prices_rt", "energy_prices_da", "energy_prices_rt"]
+    manifest = curation.refresh_all_datasets(spark, market(energy_prices=rows), target, tables)
+    assert records(manifest, "dataset", "month_start", "n_rows") == [
+        ("energy_prices_da", date(2025, 1, 1), 2),
+        ("energy_prices_rt", date(2025, 1, 1), 2),
+    ]
+    assert reads == ["energy_prices"]
+
+
+def test_a_refresh_builds_just_the_markets_that_are_named_and_absent(spark, market, target):
+    def refresh(copies, *tables, rebuild=False):
+        rows = [price("2025-01-15", 1, run=run) for run in ("DAM", "RTM")] * copies
+        source, names = market(energy_prices=rows), [f"energy_prices_{name}" for name in tables]
+        manifest = curation.refresh_all_datasets(spark, source, target, names, rebuild)
+        return column(manifest, "n_rows", "dataset")
+
+    assert refresh(1, "rt") == [1]
+    assert refresh(2, "da", "rt") == [2, 1]
+    assert refresh(3, "da", "rt", rebuild=True) == [3, 3]
+
+
+def test_markets_that_share_a_large_sort_keep_their_tasks_and_their_order(spark, target):
+    rows = [price(f"2025-01-{1 + n % 28:02}", n, run=("DAM", "RTM")[n % 2]) for n in range(2_000)]
+    source = FrameWarehouse(energy_prices=raw_frame(spark, "energy_prices", rows).repartition(6))
+    stored = curation.curate_energy_prices(spark, source, target)
+    assert len(stored.inputFiles()) >= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = in_file_order(stored, "market", "local_time")
+    assert len(found) == len(rows) and found == sorted(found)
+
+
 def test_an_unknown_dataset_is_rejected_before_anything_is_written(spark, tiny, target):
     with pytest.raises(ValueError, match="unknown dataset"):
         curation.refresh_all_datasets(spark, tiny, target, ["area_load", "weather"])
