Shuffle only the prices that awards can use in battery_congestion_value

Symptom: battery_congestion_value shuffled 306 MB for 0.08 GB of input.
Evidence: 4.66 million prices crossed two shuffles (241 MB) to value 0.39 million awards, because the nodes of every mapped resource were kept, for all hours.
Fix: Keep only the node links of resources that have awards, and only prices at those nodes in hours when their market has an award. The key sets follow the fleet and the calendar, and are broadcast only after a size check.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 775 -> 473 s, shuffle 3.59 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.82 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 571 -> 252 MB; at 6 GB of input CPU 2741 -> 1420 s, shuffle 21.77 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 4.92 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 573 -> 386 MB; with hot keys, at 1 GB of input CPU 728 -> 521 s, shuffle 3.11 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.85 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 504 -> 252 MB.

@@ -250,17 +250,21 @@ def battery_congestion_value(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum("mwh").alias("mwh"))
     )
     links = data.raw("resource_nodes").select("resource_id", "snapshot_date", "node_id").distinct()
-    parts = ["lmp", "congestion_price"]
+    awarded_links = filter_by_keys(links, awards.select("resource_id"))
+    parts, hour = ["lmp", "congestion_price"], clock.utc_hour("ts_utc")
+    awarded_hours = awards.select("market", hour.alias("hour")).replace(PRICED_BY, subset="market")
     prices = (
         data.cleaned("energy_prices")
         .dropna(subset=parts)
-        .transform(filter_by_keys, links.select(F.col("node_id").alias("node")))
+        .transform(filter_by_keys, awarded_links.select(F.col("node_id").alias("node")))
+        .withColumn("hour", hour)
+        .transform(filter_by_keys, awarded_hours)
         .groupBy("node", "market", "ts_utc")
         .agg(*(F.avg(part).alias(part) for part in parts))
         .replace({market: label for label, market in PRICED_BY.items()}, subset=["market"])
     )
     return (
-        at_each_node(awards, links)
+        at_each_node(awards, awarded_links)
         .transform(fact_join, prices, ["node", "market", "ts_utc"], "left")
         .groupBy(*award)
         .agg(F.max("n").alias("n"), F.max("mwh").alias("mwh"), *(F.avg(p).alias(p) for p in parts))

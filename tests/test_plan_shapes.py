@@ -11,9 +11,10 @@ from gridmarket.jobs import all_jobs
 from gridmarket.operators.frames import count_copies
 from gridmarket.operators.joins import dimension_join, lookup_join, measure
 from gridmarket.operators.ranking import number_rows
+from gridmarket.plans import settlement
 from gridmarket.plans.settlement import at_each_node
 from gridmarket.session import checkpoint
-from tests.rows import records
+from tests.rows import award, mapping, price, records
 
 JOBS = all_jobs()
 
@@ -136,6 +137,32 @@ def test_a_pools_day_meets_its_nodes_in_many_tasks(spark):
     assert max(row[1] for row in tasks) < 288 * 3_000 / 3
 
 
+def test_only_prices_at_awarded_nodes_and_hours_are_joined(spark, market, monkeypatch):
+    noon, night = "2025-07-01T12:00", "2025-07-01T23:00"
+    awards = [award(noon, "ifm energy", name, volume_mw=2) for name in ("B1", "B1", "B2", None)]
+    source = market(
+        index_volume=[*awards, {**awards[0], "timestamp": None}],
+        resource_nodes=[mapping("B1", "A"), mapping("B1", None), mapping("B2", None)]
+        + [mapping("solar farm", "B"), mapping(None, "B")],
+        energy_prices=[price(noon, 10, "A"), price(noon, 20, "A"), price(noon, 99, "A", "RTM")]
+        + [price(night, 99, "A"), price(noon, 99, "B"), price(noon, 99, None)],
+    )
+    joined, fact_join = [], settlement.fact_join
+
+    def recorded(left, right, *how):
+        if "lmp" in right.columns:
+            joined.extend(records(right, "node", "lmp"))
+        return fact_join(left, right, *how)
+
+    monkeypatch.setattr(settlement, "fact_join", recorded)
+    values = settlement.battery_congestion_value(spark, source)
+    assert joined == [("A", 15)]
+    assert records(values, "resource_id", "n_awards", "n_unpriced", "energy_value") == [
+        ("B1", 3, 1, 60),
+        ("B2", 1, 1, None),
+    ]
+
+
 def test_more_rows_are_counted_up_in_more_tasks_and_only_after_the_shuffle(spark):
     n_rows = 5_000_000
     counted = count_copies(spark.range(n_rows).withColumn("at", F.lit(0)), "at")
